@@ -1,22 +1,43 @@
-"""The aggregate measures of traces that every rollup picks from. Each skips its own nulls."""
+"""The aggregate measures of traces that every rollup picks from. Each skips its own nulls.
+
+A measure is a total, or a ratio of two totals, so it can also be put together from the totals of
+finer groups.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DEFINITIONS = {
-    "traces": "count(*)",
-    "tokens": "sum(total_tokens)",
-    "cost_usd": "sum(cost_usd)",
-    "cost_per_1k_traces": "1000 * avg(cost_usd)",
-    "avg_latency": "avg(latency_ms)",
-    "error_rate": "avg(int(is_error))",
-    "timeout_rate": "avg(int(is_timeout))",
-    "halluc_rate": "avg(int(is_hallucination))",
+_TOTALS = {
+    "traces": ["count(*)"],
+    "tokens": ["sum(total_tokens)"],
+    "cost_usd": ["sum(cost_usd)"],
+    "cost_per_1k_traces": ["1000 * sum(cost_usd)", "count(cost_usd)"],
+    "avg_latency": ["sum(latency_ms)", "count(latency_ms)"],
+    "error_rate": ["count_if(is_error)", "count(is_error)"],
+    "timeout_rate": ["count_if(is_timeout)", "count(is_timeout)"],
+    "halluc_rate": ["count_if(is_hallucination)", "count(is_hallucination)"],
 }
 
 RATES = ("error_rate", "timeout_rate", "halluc_rate")
 
 
 def measures(*names: str) -> list[Column]:
-    """The named measures as aggregate columns under those names."""
-    return [F.expr(f"{_DEFINITIONS[name]} as {name}") for name in names]
+    """The named measures, as aggregates over traces."""
+    return [_measure(name, _TOTALS[name]) for name in names]
+
+
+def measure_parts(*names: str) -> list[Column]:
+    """The totals behind the named measures, as aggregates over traces."""
+    return [F.expr(f"{total} as {name}_{i}") for name in names for i, total in enumerate(_TOTALS[name])]
+
+
+def measures_of_parts(*names: str) -> list[Column]:
+    """The named measures, as aggregates over rows of :func:`measure_parts`."""
+    return [_measure(name, [f"sum({name}_{i})" for i in range(len(_TOTALS[name]))]) for name in names]
+
+
+def _measure(name: str, totals: Sequence[str]) -> Column:
+    value = totals[0] if len(totals) == 1 else f"try_divide({totals[0]}, {totals[1]})"
+    return F.expr(f"{value} as {name}")

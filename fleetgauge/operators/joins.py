@@ -41,14 +41,14 @@ def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFram
     )
 
 
-def split_join(rows: DataFrame, heavy: DataFrame, light: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Inner or left join to a table that is too large to broadcast and has very popular keys.
+def split_join(rows: DataFrame, heavy: DataFrame, light: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join to a table that is too large to broadcast and has very popular keys.
 
     ``heavy`` holds the popular keys' rows, in a number that the caller has bounded, and is
     broadcast. Only the rows that miss it are shuffled to meet ``light``, the rest of the table.
     """
     missed = join_on(rows, F.broadcast(heavy.select(*keys)), keys, "left_anti")
-    return join_on(rows, F.broadcast(heavy), keys).unionByName(join_on(missed, light, keys, how))
+    return join_on(rows, F.broadcast(heavy), keys).unionByName(join_on(missed, light, keys, "left"))
 
 
 class KeySet:

@@ -11,50 +11,68 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.joins import attach, split_join, stack
+from fleetgauge.operators.joins import attach, stack
 from fleetgauge.sources.scratch import cached, checkpoint
 
 MAX_PASSES = 300
 
+_NO_NUMBERS = "cast(array() as array<double>)"
 
-def leading_vector_by_joins(entries: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
+
+def leading_vector_by_joins(rows: DataFrame, by: Sequence[str], common: DataFrame, tolerance: float) -> DataFrame:
     """Each ``column`` with one-element arrays ``loadings`` and ``singular_values``.
 
-    ``entries`` hold the keys, ``row``, ``column``, a non-negative ``weight`` and ``is_common``. That
-    flag marks the most used columns, in a number that the caller has bounded for broadcast. A
-    column belongs to one group. ``tolerance`` bounds the residual, relative to the eigenvalue.
+    ``rows`` hold the keys, a ``row`` id and the arrays ``columns`` and non-negative ``weights``; a
+    column belongs to one group. ``common`` lists each of the most used columns, in a number that
+    the caller has bounded for broadcast. ``tolerance`` bounds the residual, relative to the eigenvalue.
     """
-    identity = [*by, "column", "is_common"]
-    with cached(entries.repartition("row").sortWithinPartitions("row")) as matrix:
-        sums = matrix.groupBy(*identity).agg(F.sum("weight").alias("rest"))
-        state = checkpoint(sums.withColumn("basis", F.expr("cast(array() as array<double>)")))
-        steps = state.groupBy(*by).agg(
-            F.expr("cast(array() as array<double>) as alphas"), F.expr("array(sqrt(sum(rest * rest))) as betas")
+    common = F.broadcast(common.selectExpr("column", "true as is_common"))
+    by_row = rows.repartition("row").sortWithinPartitions("row")
+    by_column = _cells(rows).join(common, "column", "left_anti").repartition("column").sortWithinPartitions("column")
+    with cached(by_row) as matrix, cached(by_column.drop(*by)) as rare_cells:
+        sums = _cells(matrix).groupBy(*by, "column").agg(F.expr("sum(weight) as rest"))
+        columns = checkpoint(sums.join(common, "column", "left").withColumn("basis", F.expr(_NO_NUMBERS)))
+        steps = columns.groupBy(*by).agg(
+            F.expr(f"{_NO_NUMBERS} as alphas"), F.expr("array(sqrt(sum(rest * rest))) as betas")
         )
-        state = attach(state, steps, by)
-        finished = []
+        state, finished = attach(columns, steps, by), []
         for _ in range(MAX_PASSES):
             vectors = state.selectExpr(
-                *identity,
+                *by,
+                "column",
+                "is_common",
                 "rest / element_at(betas, -1) as current",
                 "coalesce(element_at(betas, -1) * try_element_at(basis, -1), 0) as behind",
                 "array_append(basis, current) as basis",
             )
-            stepped, steps = _step(matrix, checkpoint(vectors), steps, by, tolerance)
-            state = attach(stepped, steps, by)
-            if not steps.where("eigenpair is not null").isEmpty():
+            imaged = checkpoint(vectors.join(_gram_times(matrix, rare_cells, vectors), "column"))
+            columns, steps = _extend_recurrence(imaged, steps, by, tolerance)
+            state = attach(columns, steps, by)
+            groups, converged = steps.selectExpr("count(*)", "count(eigenpair)").first()
+            if converged:
                 finished.append(checkpoint(_combine_basis(state.where("eigenpair is not null"))))
-            if steps.where("eigenpair is null").isEmpty():
+            if converged == groups:
                 return stack(finished)
             state = state.where("eigenpair is null")
     raise ArithmeticError(f"the leading vector did not converge in {MAX_PASSES} passes")
 
 
-def _step(
-    matrix: DataFrame, vectors: DataFrame, steps: DataFrame, by: Sequence[str], tolerance: float
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "inline(arrays_zip(columns, weights)) as (column, weight)").drop("columns", "weights")
+
+
+def _gram_times(matrix: DataFrame, rare_cells: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One pass. Most cells meet their column by broadcast; the rest already lie sorted by column."""
+    common, rare = (vectors.where(side).select("column", "current") for side in ("is_common", "is_common is null"))
+    products = stack([_cells(matrix).join(F.broadcast(common), "column"), rare_cells.join(rare, "column")])
+    projections = products.groupBy("row").agg(F.expr("sum(weight * current) as projection"))
+    return _cells(matrix.join(projections, "row")).groupBy("column").agg(F.expr("sum(weight * projection) as image"))
+
+
+def _extend_recurrence(
+    imaged: DataFrame, steps: DataFrame, by: Sequence[str], tolerance: float
 ) -> tuple[DataFrame, DataFrame]:
-    """One pass. Returns the columns with the ``rest`` of the image, and each group's recurrence."""
-    imaged = checkpoint(vectors.join(_gram_times(matrix, vectors), "column"))
+    """The columns with the ``rest`` of their image outside the basis, and each group's coefficients."""
     alphas = imaged.groupBy(*by).agg(F.expr("sum(current * image) as alpha"))
     stepped = attach(imaged, alphas, by).withColumn("rest", F.expr("image - alpha * current - behind"))
     latest = stepped.groupBy(*by).agg(F.expr("max(alpha) as alpha"), F.expr("sqrt(sum(rest * rest)) as beta"))
@@ -65,13 +83,6 @@ def _step(
     return columns, checkpoint(extended.withColumn("eigenpair", _converged_eigenpair(tolerance)))
 
 
-def _gram_times(matrix: DataFrame, vectors: DataFrame) -> DataFrame:
-    common, rare = (vectors.where(side).select("column", "current") for side in ("is_common", "not is_common"))
-    products = split_join(matrix.select("row", "column", "weight"), common, rare, ["column"], "inner")
-    projections = products.groupBy("row").agg(F.expr("sum(weight * current) as projection"))
-    return matrix.join(projections, "row").groupBy("column").agg(F.expr("sum(weight * projection) as image"))
-
-
 def _converged_eigenpair(tolerance: float) -> Column:
     """The top eigenvalue of the recurrence followed by its eigenvector, or null before convergence."""
 

@@ -7,7 +7,7 @@ looks at the values of those few bands alone. Both passes aggregate before they
 Ranks count from 0 and are SQL expressions over the keys and ``n``, the group's number of values.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,25 +26,43 @@ _BAND = "if(value = 0, 0, int(signum(value) * (floor(100 * ln(abs(double(value))
 CROWDED_BAND_ROWS = 2_000_000
 
 
-def values_near_ranks(rows: DataFrame, value: str, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Pooling:
+    """For groups that overlap, such as trailing windows or subtotals.
+
+    ``spread`` repeats each row of a frame once for every group that it counts in, going by the
+    ``cell`` columns. Rows are counted per cell first, so few of them are ever repeated.
+    """
+
+    cell: Sequence[str]
+    spread: Callable[[DataFrame], DataFrame]
+
+
+def values_near_ranks(
+    rows: DataFrame, value: str, by: Sequence[str], ranks: Sequence[str], pooling: Pooling | None = None
+) -> DataFrame:
     """The distinct non-null values of each group that lie at or close to the given ranks.
 
     Returns the keys, ``n``, ``value`` and ``below``, the number of smaller values in the group.
     Group the result by the keys and pick from it with :func:`at_rank`.
     """
-    values = rows.selectExpr(*by, f"{value} as value").where("value is not null")
-    values = values.withColumn("band", F.expr(_BAND))
+    cell = pooling.cell if pooling else by
     in_band = [*by, "band"]
+    values = rows.selectExpr(*cell, f"{value} as value").where("value is not null").withColumn("band", F.expr(_BAND))
+    bands = values.groupBy(*cell, "band").count()
+    if pooling:
+        bands = pooling.spread(bands).groupBy(*in_band).agg(F.expr("sum(count) as count"))
 
     group = Window.partitionBy(*by)
     holding = checkpoint(
-        values.groupBy(*in_band)
-        .count()
-        .withColumns({"n": F.sum("count").over(group), "band_end": F.sum("count").over(group.orderBy("band"))})
+        bands.withColumns({"n": F.sum("count").over(group), "band_end": F.sum("count").over(group.orderBy("band"))})
         .where(f"exists(array({', '.join(ranks)}), rank -> rank >= band_end - count and rank < band_end)")
         .selectExpr(*in_band, "n", "count as band_rows", "band_end - count as band_start")
     )
 
+    if pooling:
+        # Doubles fall into fewer than 300,000 bands in all.
+        values = pooling.spread(values.join(F.broadcast(holding.select("band").distinct()), "band", "left_semi"))
     nearby = join_on(values, broadcast_if_small(holding), in_band)
     tallies = nearby.groupBy(*in_band, "n", "band_start", "value").count()
     few_distinct = isinstance(values.schema["value"].dataType, FloatType)
@@ -89,8 +107,10 @@ class Percentile:
         return f"{lower} + ({upper} - {lower}) * ({self.percent} * (max(n) - 1) % 100 / 100)"
 
 
-def exact_percentiles(rows: DataFrame, value: str, by: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, value: str, by: Sequence[str], percents: Mapping[str, int], pooling: Pooling | None = None
+) -> DataFrame:
     """One row per group that has values, with a column for each ``name: percent``."""
     wanted = {name: Percentile(percent) for name, percent in percents.items()}
-    nearby = values_near_ranks(rows, value, by, [rank for each in wanted.values() for rank in each.ranks])
+    nearby = values_near_ranks(rows, value, by, [rank for each in wanted.values() for rank in each.ranks], pooling)
     return nearby.groupBy(*by).agg(*(each.value().alias(name) for name, each in wanted.items()))

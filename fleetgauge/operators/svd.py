@@ -14,34 +14,33 @@ from pyspark.sql import functions as F
 from fleetgauge.settings import SEED
 from fleetgauge.sources.scratch import cached
 
-MAX_COLUMNS = 2**18
+MAX_COLUMNS = 2**19
 MAX_PASSES = 500
 
 # The search space is cut back to its better half when it reaches this many directions.
-MAX_BASIS = 72
+MAX_BASIS = 60
 
 # Below this share of the largest eigenvalue, a number is rounding noise.
 NOISE = 1e-13
 
 
 def sparse_singular_vectors(
-    entries: DataFrame, by: Sequence[str], count: int, tolerance: float, seed: int = SEED
+    rows: DataFrame, by: Sequence[str], count: int, tolerance: float, seed: int = SEED
 ) -> DataFrame:
     """The ``count`` leading vectors of each group's matrix, by a block Krylov method.
 
-    ``entries`` hold the keys, ``row``, ``column`` and ``weight``. A column belongs to one group, and
-    there are at most ``MAX_COLUMNS`` in all. Returns ``column`` with the arrays ``loadings`` and
-    ``singular_values``; directions that the matrix lacks are zero. ``tolerance`` bounds each
+    ``rows`` hold the keys and the arrays ``columns`` and ``weights``. A column belongs to one group,
+    and there are at most ``MAX_COLUMNS`` in all. Returns each ``column`` with the arrays ``loadings``
+    and ``singular_values``; directions that the matrix lacks are zero. ``tolerance`` bounds each
     vector's residual, relative to its eigenvalue.
     """
-    rows = entries.groupBy(*by, "row").agg(F.expr("collect_list(struct(column, weight)) as cells"))
-    with cached(rows.selectExpr(*by, "cells.column as columns", "cells.weight as weights")) as matrix:
+    with cached(rows.select(*by, "columns", "weights")) as matrix:
         columns, sums, groups = _column_sums(matrix, by)
         searches = [(places, _Search(sums[places], count, tolerance, seed)) for places in groups]
         for _ in range(MAX_PASSES):
             unfinished = [(places, search) for places, search in searches if search.trials.size]
             if not unfinished:
-                return entries.sparkSession.createDataFrame(_results(columns, searches, count))
+                return matrix.sparkSession.createDataFrame(_results(columns, searches, count))
             trials = np.zeros((len(columns), max(search.trials.shape[1] for _, search in unfinished)))
             for places, search in unfinished:
                 trials[places, : search.trials.shape[1]] = search.trials

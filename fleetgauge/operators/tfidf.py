@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fleetgauge.functions.numeric import order_free_sum
-from fleetgauge.functions.text import HASH_BUCKETS, term_counts
+from fleetgauge.functions.text import term_counts
 from fleetgauge.operators.joins import attach, join_on, split_join
 from fleetgauge.operators.lanczos import leading_vector_by_joins
-from fleetgauge.operators.svd import sparse_singular_vectors
+from fleetgauge.operators.svd import MAX_COLUMNS, sparse_singular_vectors
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import cached, checkpoint
 
 # The most frequent terms are broadcast, up to this many and this much text. Rarer ones are shuffled.
-COMMON_TERMS = HASH_BUCKETS
+COMMON_TERMS = MAX_COLUMNS
 COMMON_TERM_BYTES = 32 * 2**20
 
 # A residual at which the leading vector is exact to about ten digits.
@@ -61,26 +61,22 @@ class TfidfModel:
 
     @classmethod
     def fit_embedding(
-        cls,
-        baseline: DataFrame,
-        id_column: str,
-        by: Sequence[str] = (),
-        dimensions: int = 1,
-        tolerance: float = FULL_CONVERGENCE,
+        cls, baseline: DataFrame, by: Sequence[str] = (), dimensions: int = 1, tolerance: float = FULL_CONVERGENCE
     ) -> "TfidfModel":
         """Fit the weights and the leading right singular vectors of the uncentred baseline matrix.
 
-        Several dimensions need a vocabulary of bounded size, which hashing ensures.
+        The documents' id is ``trace_id``. Several dimensions need a vocabulary of bounded size,
+        which hashing ensures.
         """
-        with cached(baseline.select(id_column, *by, "term_counts")) as documents:
+        with cached(baseline.selectExpr("trace_id as row", *by, "term_counts")) as documents:
             model = cls.fit(documents, by)
-            entries = model.weights(documents).selectExpr(*by, f"{id_column} as row", "column", "is_common", "weight")
-            if model.all_common:
-                vectors = sparse_singular_vectors(entries, by, dimensions, tolerance)
-            elif dimensions == 1:
-                vectors = leading_vector_by_joins(entries, by, tolerance)
-            else:
-                raise ValueError("this vocabulary is too large for several dimensions; hash the terms")
+            matrix = checkpoint(model._matrix(documents).hint("rebalance", "row"))
+        if model.all_common:
+            vectors = sparse_singular_vectors(matrix, by, dimensions, tolerance)
+        elif dimensions == 1:
+            vectors = leading_vector_by_joins(matrix, by, model.terms.where("is_common"), tolerance)
+        else:
+            raise ValueError("this vocabulary is too large for several dimensions; hash the terms")
         return replace(model, terms=checkpoint(model.terms.join(vectors, "column")))
 
     @classmethod
@@ -121,6 +117,21 @@ class TfidfModel:
         floored = F.expr(f"if(embedding[0] < {SCORE_FLOOR}D, 0D, embedding[0])")
         return self.embed(documents, 1).withColumn("score", floored).drop("embedding")
 
+    def _matrix(self, documents: DataFrame) -> DataFrame:
+        """Each baseline document that has terms, as the arrays ``columns`` and unit-length ``weights``."""
+        rows = (
+            self._look_up(documents)
+            .where("term is not null")
+            .groupBy(*_carried(documents))
+            .agg(
+                F.expr("collect_list(struct(column, raw_weight)) as cells"),
+                F.expr("sqrt(sum(raw_weight * raw_weight)) as length"),
+            )
+        )
+        return rows.selectExpr(
+            *_carried(documents), "cells.column as columns", "transform(cells.raw_weight, x -> x / length) as weights"
+        )
+
     def _look_up(self, documents: DataFrame) -> DataFrame:
         """A row per document and term, with its ``raw_weight``; a null term for an empty document."""
         sized = attach(documents, self.corpora.select(*self.by, _idf(F.lit(0)).alias("unseen_idf")), self.by)
@@ -129,7 +140,7 @@ class TfidfModel:
         if self.all_common:
             found = join_on(entries, F.broadcast(self.terms), keys, "left")
         else:
-            found = split_join(entries, self.terms.where("is_common"), self.terms.where("not is_common"), keys, "left")
+            found = split_join(entries, self.terms.where("is_common"), self.terms.where("not is_common"), keys)
         return found.withColumn("raw_weight", F.expr("tf * coalesce(idf, unseen_idf)"))
 
 

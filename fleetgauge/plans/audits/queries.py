@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.plans.audits import findings, validation
 from fleetgauge.sources.scratch import new_folder
 from fleetgauge.sources.tables import read_as_stored, read_table
-from fleetgauge.sources.trace_store import read_traces
+from fleetgauge.sources.trace_store import read_traces, read_traces_as_stored
 
 
 def dataset_validation_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all checks and write their reports; return those of the table itself."""
     folder = output_dir or new_folder(spark, "validation")
     lists = (read_table(spark, data_dir, name) for name in ("fleet_models", "tenant_roster"))
-    validation.validate(read_as_stored(spark, data_dir, "traces"), *lists, folder)
+    validation.validate(read_traces_as_stored(spark, data_dir), *lists, folder)
     return validation.TABLE_REPORT.read(spark, folder)
 
 
@@ -23,7 +23,8 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_and_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns the current and the legacy traces have, and how many values are missing."""
-    return findings.null_profile({name: read_as_stored(spark, data_dir, name) for name in ("traces", "legacy_traces")})
+    legacy = read_as_stored(spark, data_dir, "legacy_traces")
+    return findings.null_profile({"traces": read_traces_as_stored(spark, data_dir), "legacy_traces": legacy})
 
 
 def duplicate_trace_ids(spark: SparkSession, data_dir: str) -> DataFrame:

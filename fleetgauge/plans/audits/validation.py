@@ -7,8 +7,9 @@ from fleetgauge.functions.calendar import with_date
 from fleetgauge.functions.measures import measures
 from fleetgauge.functions.numeric import sum_or_zero
 from fleetgauge.operators.joins import attach, side_by_side, stack
+from fleetgauge.operators.quantiles import exact_percentiles
 from fleetgauge.plans.audits.findings import roster_mismatches, with_list_cost
-from fleetgauge.plans.metrics.rollups import LATENCY_PERCENTS, latency_percentiles
+from fleetgauge.plans.metrics.grouping import LATENCY_PERCENTS
 from fleetgauge.session import run_together
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.schemas import REQUIRED_TRACE_COLUMNS, require_columns
@@ -71,7 +72,7 @@ def table_checks(traces: DataFrame, fleet_models: DataFrame, tenant_roster: Data
 
 def rollup_checks(traces: DataFrame) -> DataFrame:
     """That each model's percentiles ascend, and that the rollups add up to the fleet's totals."""
-    percentiles = latency_percentiles(traces, ["model"], LATENCY_PERCENTS)
+    percentiles = exact_percentiles(traces, "latency_ms", ["model"], LATENCY_PERCENTS)
     disorder = percentiles.selectExpr("count_if(p50_ms > p90_ms or p90_ms > p99_ms) as percentiles_out_of_order")
     off_total = reconcile(traces).selectExpr("count_if(not agrees) as rollups_off_total")
     return _judge(side_by_side([disorder, off_total]), ROLLUP_CHECKS)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.divergence import PSI_ALERT
 from fleetgauge.operators import stability
 from fleetgauge.operators.sampling import fixed_size_sample
-from fleetgauge.operators.tfidf import TfidfModel, count_terms
+from fleetgauge.operators.tfidf import TfidfModel
 from fleetgauge.plans.drift.numeric import baseline_of
-from fleetgauge.plans.drift.text import fit_direction
+from fleetgauge.plans.drift.text import MONITOR_TOLERANCE, baseline_documents, documents
 from fleetgauge.settings import BASELINE_FRACTION, CUTOVER_DAY_INDEX, DRIFT_SAMPLE_PER_DAY, SEED
 from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
@@ -56,10 +56,12 @@ def response_sample(traces: DataFrame, per_day: int = DRIFT_SAMPLE_PER_DAY, seed
 
 def fit_sample(sample: DataFrame, baseline_fraction: float = BASELINE_FRACTION) -> DriftFit:
     """Fit weights, direction and bins on a sample's baseline days, and score the whole sample."""
-    texts = checkpoint(count_terms(sample, "response", hashed=True))
-    baseline = baseline_of(texts, baseline_fraction)
-    model = fit_direction(texts, baseline)
-    scores = checkpoint(model.score(texts).selectExpr("date", "score as value"))
+    sample = checkpoint(sample)
+    baseline = baseline_of(sample, baseline_fraction)
+    fitted_on = baseline_documents(sample, "response", baseline, hashed=True)
+    model = TfidfModel.fit_embedding(fitted_on, tolerance=MONITOR_TOLERANCE)
+    scored = model.score(documents(sample, "response", ["date"], hashed=True))
+    scores = checkpoint(scored.selectExpr("date", "score as value"))
     return DriftFit(baseline, model, stability.baseline_profile(scores.where(stability.in_baseline(baseline))), scores)
 
 

@@ -5,7 +5,6 @@ Those that write take an ``output_dir``; without one they use a new folder in sh
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators.stability import in_baseline
 from fleetgauge.operators.tfidf import TfidfModel
 from fleetgauge.plans.drift import monitor, numeric, text, vectors
 from fleetgauge.plans.drift.numeric import baseline_of
@@ -43,29 +42,26 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many baseline responses hold each term, and the weight that its rarity earns it."""
     traces = read_traces(spark, data_dir)
-    responses = text.documents(traces, "response")
-    return TfidfModel.fit(responses.where(in_baseline(baseline_of(traces)))).terms.select("term", "df", "idf")
+    return TfidfModel.fit(_baseline_responses(traces)).terms.select("term", "df", "idf")
 
 
 def response_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response's terms, weighted by their rarity in the baseline and scaled to unit length."""
     traces = read_traces(spark, data_dir)
-    responses = text.documents(traces, "response")
-    model = TfidfModel.fit(responses.where(in_baseline(baseline_of(traces))))
-    return model.weights(responses).select("trace_id", "term", "tf", "weight")
+    model = TfidfModel.fit(_baseline_responses(traces))
+    return model.weights(text.documents(traces, "response")).select("trace_id", "term", "tf", "weight")
 
 
 def baseline_leading_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's part in the leading direction of the baseline responses."""
-    traces = read_traces(spark, data_dir)
-    model = text.fit_direction(text.documents(traces, "response"), baseline_of(traces))
+    model = TfidfModel.fit_embedding(_baseline_responses(read_traces(spark, data_dir)))
     return model.terms.selectExpr("term", "loadings[0] as loading", "singular_values[0] as singular_value")
 
 
 def response_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response's position along the baseline's leading direction."""
     traces = read_traces(spark, data_dir)
-    return text.drift_scores(text.documents(traces, "response"), baseline_of(traces))
+    return text.drift_scores(traces, "response", baseline_of(traces))
 
 
 def response_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +74,7 @@ def response_embeddings(spark: SparkSession, data_dir: str, output_dir: str | No
 def prompt_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily drift of all prompts, which shows a changed template or a wave of abuse."""
     traces = read_traces(spark, data_dir)
-    return text.text_timeline(text.documents(traces, "prompt"), baseline_of(traces))
+    return text.text_timeline(traces, "prompt", baseline_of(traces))
 
 
 def tenant_response_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +120,7 @@ def topic_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily drift of precomputed response embeddings."""
     return vectors.vector_timeline(read_table(spark, data_dir, "trace_vectors"))
+
+
+def _baseline_responses(traces: DataFrame) -> DataFrame:
+    return text.baseline_documents(traces, "response", baseline_of(traces))

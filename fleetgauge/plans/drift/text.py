@@ -23,15 +23,22 @@ from fleetgauge.sources.scratch import checkpoint
 EMBEDDING_DIMENSIONS = 8
 EMERGING_WORDS = 100
 
-# Residuals at which a fit may stop. Directions of nearly equal weight take long to tell apart,
-# and any mix of them serves an embedding or a monitor equally well.
+# The residual at which an embedding's fit stops. Directions of nearly equal weight take long to
+# tell apart, and any mix of them serves equally well.
 EMBEDDING_TOLERANCE = 1e-2
-MONITOR_TOLERANCE = 1e-4
+
+# The residual at which a monitor's fit stops: low enough for scores that should be 0 to tie there.
+MONITOR_TOLERANCE = 1e-7
 
 
 def documents(traces: DataFrame, column: str, carry: Sequence[str] = (), hashed: bool = False) -> DataFrame:
-    """One row per trace: ``trace_id``, ``date``, the columns to ``carry`` and a text's term counts."""
-    return count_terms(traces.select("trace_id", "date", *carry, column).distinct(), column, hashed)
+    """One row per trace: ``trace_id``, the columns to ``carry`` and a text's term counts."""
+    return count_terms(traces.select("trace_id", *carry, column).dropDuplicates(["trace_id"]), column, hashed)
+
+
+def baseline_documents(traces: DataFrame, column: str, baseline: Sequence[date], hashed: bool = False) -> DataFrame:
+    """The :func:`documents` of the baseline days; the other days' texts are not read."""
+    return documents(traces.where(stability.in_baseline(baseline)), column, hashed=hashed)
 
 
 def bucket_counts(traces: DataFrame) -> DataFrame:
@@ -44,30 +51,25 @@ def bucket_counts(traces: DataFrame) -> DataFrame:
     )
 
 
-def fit_direction(texts: DataFrame, baseline: Sequence[date]) -> TfidfModel:
-    """Fit weights and the leading direction on the baseline days of :func:`documents`."""
-    return TfidfModel.fit_embedding(texts.where(stability.in_baseline(baseline)), "trace_id")
-
-
-def drift_scores(texts: DataFrame, baseline: Sequence[date]) -> DataFrame:
-    """The score of each of the :func:`documents` under a fit on the baseline days."""
-    scored = fit_direction(texts, baseline).score(texts)
+def drift_scores(traces: DataFrame, column: str, baseline: Sequence[date]) -> DataFrame:
+    """The score of every trace's text under a fit on the baseline days."""
+    model = TfidfModel.fit_embedding(baseline_documents(traces, column, baseline))
+    scored = model.score(documents(traces, column, ["date"]))
     return scored.select("trace_id", "date", stability.in_baseline(baseline).alias("is_baseline"), "score")
 
 
-def text_timeline(texts: DataFrame, baseline: Sequence[date]) -> DataFrame:
-    """The daily drift of the scores of :func:`documents`."""
-    return column_timeline(checkpoint(drift_scores(texts, baseline).select("date", "score")), "score", baseline)
+def text_timeline(traces: DataFrame, column: str, baseline: Sequence[date]) -> DataFrame:
+    """The daily drift of the :func:`drift_scores` of a text column."""
+    return column_timeline(checkpoint(drift_scores(traces, column, baseline).select("date", "score")), "score", baseline)
 
 
 def store_embeddings(traces: DataFrame, baseline: Sequence[date], folder: str) -> DataFrame:
     """Fit an embedding of responses on the baseline, save it, and store every trace's by day."""
-    texts = documents(traces, "response", hashed=True).withColumn("is_baseline", stability.in_baseline(baseline))
-    model = TfidfModel.fit_embedding(
-        texts.where("is_baseline"), "trace_id", dimensions=EMBEDDING_DIMENSIONS, tolerance=EMBEDDING_TOLERANCE
-    )
+    fitted_on = baseline_documents(traces, "response", baseline, hashed=True)
+    model = TfidfModel.fit_embedding(fitted_on, dimensions=EMBEDDING_DIMENSIONS, tolerance=EMBEDDING_TOLERANCE)
     model.save(under(folder, "embedding_model"))
-    embedded = model.embed(texts, EMBEDDING_DIMENSIONS)
+    embedded = model.embed(documents(traces, "response", ["date"], hashed=True), EMBEDDING_DIMENSIONS)
+    embedded = embedded.withColumn("is_baseline", stability.in_baseline(baseline))
     table = DayTable(traces.sparkSession, under(folder, "embeddings"), embedded.drop("date").schema)
     table.write(embedded)
     return table.read()
@@ -83,9 +85,9 @@ def tenant_timelines(traces: DataFrame, baseline_fraction: float = BASELINE_FRAC
     baseline_ends = checkpoint(stability.baseline_ends(traces, by, baseline_fraction))
     is_baseline = F.expr("date <= last_baseline_day")
 
-    texts = documents(traces, "response", by)
+    texts = documents(traces, "response", [*by, "date"])
     own_baselines = documents(attach(traces, baseline_ends, by).where(is_baseline), "response", by)
-    model = TfidfModel.fit_embedding(own_baselines, "trace_id", by, tolerance=MONITOR_TOLERANCE)
+    model = TfidfModel.fit_embedding(own_baselines, by, tolerance=MONITOR_TOLERANCE)
     scores = checkpoint(model.score(texts).selectExpr(*by, "date", "score as value"))
 
     profile = stability.baseline_profile(attach(scores, baseline_ends, by).where(is_baseline), by)

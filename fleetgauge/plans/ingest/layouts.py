@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetgauge.functions.calendar import with_date
 from fleetgauge.functions.measures import measures
@@ -32,8 +31,7 @@ class TenantStore:
     @classmethod
     def open(cls, spark: SparkSession, path: str, buckets: int = TENANT_BUCKETS) -> "TenantStore":
         """The store at ``path``. One that exists keeps the number of buckets it was made with."""
-        marker = under(path, _BUCKET_COUNT)
-        return cls(spark, path, int(files.read_marker(spark, marker)) if files.exists(spark, marker) else buckets)
+        return cls(spark, path, int(files.read_marker(spark, under(path, _BUCKET_COUNT)) or buckets))
 
     def write(self, traces: DataFrame) -> None:
         """Store ``traces``, replacing each day's buckets that they fall into."""

@@ -22,22 +22,22 @@ def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each model costs, how fast it answers and how often it fails."""
-    return rollups.by_model(read_traces(spark, data_dir))
+    return rollups.BY_MODEL.of(read_traces(spark, data_dir))
 
 
 def metrics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series of volume, spend, latency and failure rates."""
-    return rollups.by_day(read_traces(spark, data_dir))
+    return rollups.BY_DAY.of(read_traces(spark, data_dir))
 
 
 def tenant_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's bill, with the tail latency and hallucination rate it was served."""
-    return rollups.by_tenant(read_traces(spark, data_dir))
+    return rollups.BY_TENANT.of(read_traces(spark, data_dir))
 
 
 def latency_by_model_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily latency percentiles, where a slower tail shows first."""
-    return rollups.by_model_day(read_traces(spark, data_dir))
+    return rollups.BY_MODEL_DAY.of(read_traces(spark, data_dir))
 
 
 def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +101,13 @@ def top_users_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grade each model on groundedness, reliability and tail latency, and write the cards as CSV."""
-    cards = scorecard.scorecard(rollups.by_model(read_traces(spark, data_dir)))
+    cards = scorecard.scorecard(rollups.BY_MODEL.of(read_traces(spark, data_dir)))
     return scorecard.best_first(reports.SCORECARD.publish(cards, output_dir or new_folder(spark, "scorecard")))
 
 
 def fleet_quality_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fleet's traffic-weighted quality with its best and worst model, also written as JSON."""
-    cards = scorecard.scorecard(rollups.by_model(read_traces(spark, data_dir)))
+    cards = scorecard.scorecard(rollups.BY_MODEL.of(read_traces(spark, data_dir)))
     return reports.FLEET.publish(scorecard.fleet_quality(cards), output_dir or new_folder(spark, "fleet-quality"))
 
 

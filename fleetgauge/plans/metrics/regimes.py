@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.measures import RATES, measures
 from fleetgauge.operators.joins import attach
-from fleetgauge.plans.metrics.rollups import latency_percentiles
+from fleetgauge.operators.quantiles import exact_percentiles
 from fleetgauge.sources.scratch import checkpoint
 
 # A tail latency that grew by more than this factor has regressed.
@@ -23,7 +23,7 @@ def rates_by_regime(traces: DataFrame) -> DataFrame:
 def tail_latency_by_regime(traces: DataFrame, regression_factor: float = REGRESSION_FACTOR) -> DataFrame:
     """Each model's p99 latency of successful requests in both regimes, and whether it regressed."""
     successful = traces.where("status = 'ok'")
-    tails = latency_percentiles(successful, ["model", "regime"], {"p99_ms": 99})
+    tails = exact_percentiles(successful, "latency_ms", ["model", "regime"], {"p99_ms": 99})
     every_model = tails.unionByName(successful.select("model").distinct(), allowMissingColumns=True)
     paired = every_model.groupBy("model").agg(
         F.expr("max(p99_ms) filter (where regime = 'baseline') as baseline_p99_ms"),

@@ -34,33 +34,20 @@ FLEET = Report(
     "best_model string, worst_model string",
 )
 
-ROLLUPS = {
-    OVERVIEW: rollups.overview,
-    BY_MODEL: rollups.by_model,
-    BY_DAY: rollups.by_day,
-    BY_TENANT: rollups.by_tenant,
-    BY_MODEL_DAY: rollups.by_model_day,
-    THROUGHPUT: rollups.throughput,
-}
-
-
-def publish_rollup(report: Report, traces: DataFrame, folder: str) -> DataFrame:
-    """Compute one of the six rollups and write it into ``folder``."""
-    return report.publish(ROLLUPS[report](traces), folder)
+ROLLUPS = (OVERVIEW, BY_MODEL, BY_DAY, BY_TENANT, BY_MODEL_DAY, THROUGHPUT)
 
 
 def publish_rollups(traces: DataFrame, folder: str) -> None:
-    """Compute the six rollups side by side and write them into ``folder``."""
-    run_together(traces.sparkSession, *(partial(publish_rollup, report, traces, folder) for report in ROLLUPS))
+    """Compute the six rollups from shared scans and write them into ``folder``."""
+    computed = rollups.all_rollups(traces)
+    run_together(traces.sparkSession, *(partial(report.publish, computed[report.name], folder) for report in ROLLUPS))
 
 
 def read_common_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The measures that the overview and the model, day and tenant reports share, as written."""
-    overview = OVERVIEW.read(spark, folder).withColumnsRenamed(
-        {"total_traces": "traces", "total_tokens": "tokens", "total_cost": "cost_usd", "p99_latency": "p99_ms"}
-    )
+    measure_names = {name: measure for measure, name in rollups.OVERVIEW_NAMES.items()}
     sliced_by = {
-        "overview": (overview, "null"),
+        "overview": (OVERVIEW.read(spark, folder).withColumnsRenamed(measure_names), "null"),
         "by_model": (BY_MODEL.read(spark, folder), "model"),
         "by_day": (BY_DAY.read(spark, folder), "date"),
         "by_tenant": (BY_TENANT.read(spark, folder), "tenant"),

@@ -1,86 +1,94 @@
 """The six operational rollups. Every row counts, repeats and failed requests included."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import start_of
-from fleetgauge.functions.measures import RATES, measures
+from fleetgauge.functions.measures import RATES
 from fleetgauge.operators.joins import broadcast_if_small, side_by_side
 from fleetgauge.operators.quantiles import exact_percentiles
+from fleetgauge.plans.metrics.grouping import LATENCY_PERCENTS, grain_name, rollup, rollup_grains
+from fleetgauge.sources.scratch import checkpoint
 
-LATENCY_PERCENTS = {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99}
 
+@dataclass(frozen=True)
+class Breakdown:
+    """A rollup by some keys. A daily one is ordered by its keys, any other dearest first."""
 
-def rollup(traces: DataFrame, by: Sequence[str], columns: Sequence[str], *extras: DataFrame) -> DataFrame:
-    """One row per group with the named measures and exact latency percentiles, in the order given.
+    keys: tuple[str, ...]
+    columns: tuple[str, ...]
 
-    ``extras`` are further frames of one row per group, whose columns are added at the end.
-    """
-    percents = {name: LATENCY_PERCENTS[name] for name in columns if name in LATENCY_PERCENTS}
-    totals = traces.groupBy(*by).agg(*measures(*(name for name in columns if name not in percents)))
-    combined = side_by_side([totals, latency_percentiles(traces, by, percents), *extras], by)
-    return combined.select(*by, *columns, *(name for extra in extras for name in extra.columns if name not in by))
+    def of(self, traces: DataFrame) -> DataFrame:
+        """This rollup of the traces."""
+        return self._ordered(rollup(traces, self.keys, self.columns))
 
+    def picked_from(self, grains: DataFrame) -> DataFrame:
+        """This rollup out of several that were computed together."""
+        return self._ordered(grains.where(F.col("grain") == grain_name(self.keys)).select(*self.keys, *self.columns))
 
-def latency_percentiles(traces: DataFrame, by: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
-    """Exact, linearly interpolated percentiles of ``latency_ms``, for groups that have any."""
-    return exact_percentiles(traces, "latency_ms", by, percents)
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.keys) if "date" in self.keys else rows.orderBy(F.desc("cost_usd"), *self.keys)
 
 
-def overview(traces: DataFrame) -> DataFrame:
-    """The fleet's key figures in one row, also for an empty table."""
-    # Counting the names among their few distinct pairs spares Spark expanding every trace.
-    pairs = traces.select("tenant", "model").distinct()
-    names = pairs.selectExpr("count(distinct tenant) as tenants", "count(distinct model) as models")
-    totals = rollup(traces, [], ["traces", "tokens", "cost_usd", "avg_latency", "p50_ms", "p99_ms", *RATES], names)
-    return totals.withColumnsRenamed(
-        {
-            "traces": "total_traces",
-            "tokens": "total_tokens",
-            "cost_usd": "total_cost",
-            "p50_ms": "p50_latency",
-            "p99_ms": "p99_latency",
-        }
-    )
+BY_MODEL = Breakdown(("model",), ("traces", "tokens", "cost_usd", "cost_per_1k_traces", *LATENCY_PERCENTS, *RATES))
+BY_DAY = Breakdown(("date",), ("traces", "cost_usd", "tokens", *LATENCY_PERCENTS, *RATES))
+BY_TENANT = Breakdown(("tenant",), ("traces", "cost_usd", "tokens", "p99_ms", "halluc_rate"))
+BY_MODEL_DAY = Breakdown(("date", "model"), ("traces", *LATENCY_PERCENTS))
 
+BREAKDOWNS = {"by_model": BY_MODEL, "by_day": BY_DAY, "by_tenant": BY_TENANT, "by_model_day": BY_MODEL_DAY}
 
-def by_model(traces: DataFrame) -> DataFrame:
-    """Spend, tokens, latency and failure rates per model, dearest first."""
-    columns = ["traces", "tokens", "cost_usd", "cost_per_1k_traces", *LATENCY_PERCENTS, *RATES]
-    return rollup(traces, ["model"], columns).orderBy(F.desc("cost_usd"), "model")
+# The measures of the overview, and the names they go by there.
+OVERVIEW_NAMES = {
+    "traces": "total_traces",
+    "tokens": "total_tokens",
+    "cost_usd": "total_cost",
+    "avg_latency": "avg_latency",
+    "p50_ms": "p50_latency",
+    "p99_ms": "p99_latency",
+    **{rate: rate for rate in RATES},
+}
 
 
-def by_day(traces: DataFrame) -> DataFrame:
-    """Volume, spend, latency and failure rates per day with traffic."""
-    return rollup(traces, ["date"], ["traces", "cost_usd", "tokens", *LATENCY_PERCENTS, *RATES]).orderBy("date")
+def overview(traces: DataFrame) -> DataFrame:
+    """The fleet's key figures in one row, also for an empty table."""
+    # Counting the names among their few distinct pairs spares Spark expanding every trace.
+    return _as_overview(rollup(traces, [], list(OVERVIEW_NAMES)), traces.select("tenant", "model").distinct())
 
 
-def by_tenant(traces: DataFrame) -> DataFrame:
-    """Spend, tokens, tail latency and hallucination rate per tenant, dearest first."""
-    columns = ["traces", "cost_usd", "tokens", "p99_ms", "halluc_rate"]
-    return rollup(traces, ["tenant"], columns).orderBy(F.desc("cost_usd"), "tenant")
+def all_rollups(traces: DataFrame) -> dict[str, DataFrame]:
+    """The six rollups by name, from four narrow scans of the traces instead of seventeen."""
+    grains = [(), *(each.keys for each in BREAKDOWNS.values())]
+    columns = {*OVERVIEW_NAMES, *(name for each in BREAKDOWNS.values() for name in each.columns)}
+    shared = checkpoint(rollup_grains(traces, grains, sorted(columns)))
+    return {
+        "overview": _as_overview(shared.where(F.col("grain") == grain_name(())), shared),
+        **{name: each.picked_from(shared) for name, each in BREAKDOWNS.items()},
+        "throughput": throughput(traces),
+    }
 
 
-def by_model_day(traces: DataFrame) -> DataFrame:
-    """Latency percentiles per day and model."""
-    return rollup(traces, ["date", "model"], ["traces", *LATENCY_PERCENTS]).orderBy("date", "model")
+def _as_overview(totals: DataFrame, named: DataFrame) -> DataFrame:
+    figures = totals.selectExpr(*(f"{measure} as {name}" for measure, name in OVERVIEW_NAMES.items()))
+    names = named.selectExpr("count(distinct tenant) as tenants", "count(distinct model) as models")
+    return side_by_side([figures, names]).fillna({"total_traces": 0})
 
 
 def watched_by_day(traces: DataFrame, fleet_models: DataFrame) -> DataFrame:
     """The daily tail latency of the models marked as watched, pooled."""
     watched = traces.join(broadcast_if_small(fleet_models.where("watched")), "model", "left_semi")
-    return latency_percentiles(watched, ["date"], {"watched_p99_ms": 99})
+    return exact_percentiles(watched, "latency_ms", ["date"], {"watched_p99_ms": 99})
 
 
 def by_model_between(traces: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Spend and latency per model over a range of days, both ends included."""
     in_range = traces.where(F.col("date").between(first_day, last_day))
     days = in_range.groupBy("model").agg(F.expr("count(distinct date) as days"))
-    columns = ["traces", "tokens", "cost_usd", "p50_ms", "p99_ms"]
-    return rollup(in_range, ["model"], columns, days).select("model", "days", *columns)
+    totals = rollup(in_range, ["model"], ["traces", "tokens", "cost_usd", "p50_ms", "p99_ms"])
+    return side_by_side([days, totals], ["model"])
 
 
 def throughput(traces: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.measures import RATES
 from fleetgauge.functions.quality import with_quality
-from fleetgauge.plans.metrics.rollups import rollup
+from fleetgauge.plans.metrics.grouping import rollup
 
 
 def scorecard(by_model: DataFrame) -> DataFrame:

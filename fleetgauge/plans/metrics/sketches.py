@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import week_start, windows_holding
-from fleetgauge.plans.metrics.rollups import LATENCY_PERCENTS
+from fleetgauge.plans.metrics.grouping import LATENCY_PERCENTS
 from fleetgauge.plans.metrics.usage import TRAILING_DAYS
 from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.schemas import schema_of

@@ -10,57 +10,36 @@ from fleetgauge.functions.measures import measures
 from fleetgauge.functions.numeric import sum_or_zero
 from fleetgauge.functions.quality import LATENCY_OBJECTIVE_MS, latency_health
 from fleetgauge.operators.joins import join_on, side_by_side
-from fleetgauge.plans.metrics.rollups import latency_percentiles
+from fleetgauge.operators.quantiles import Pooling, exact_percentiles
+from fleetgauge.plans.metrics.grouping import DIMENSIONS, rollup_grains
 
-CUBE_DIMENSIONS = ("date", "model", "tenant")
 TRAILING_DAYS = 7
 TOP_USERS = 10
 
 
 def cube(traces: DataFrame) -> DataFrame:
     """Usage for every subset of day, model and tenant; ``grain`` names the subset."""
-    keys = ["grain", *CUBE_DIMENSIONS]
-    cells = traces.groupBy(*CUBE_DIMENSIONS).agg(
-        *measures("traces", "tokens", "cost_usd"), F.expr("count_if(is_error) as errors")
-    )
-    totals = (
-        _in_every_grain(cells)
-        .groupBy(*keys)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("traces", "tokens", "cost_usd")),
-            F.expr("sum(errors) / sum(traces) as error_rate"),
-        )
-    )
-    tails = latency_percentiles(_in_every_grain(traces), keys, {"p99_ms": 99})
-    return side_by_side([totals, tails], keys)
-
-
-def _in_every_grain(rows: DataFrame) -> DataFrame:
-    """Each row once per subset of the dimensions, with those outside the subset set to null."""
-    grains = []
-    for size in range(len(CUBE_DIMENSIONS) + 1):
-        for subset in combinations(CUBE_DIMENSIONS, size):
-            fields = (f"{name if name in subset else 'null'} as {name}" for name in CUBE_DIMENSIONS)
-            grains.append(f"struct('{'+'.join(subset) or 'all'}' as grain, {', '.join(fields)})")
-    others = [name for name in rows.columns if name not in CUBE_DIMENSIONS]
-    return rows.selectExpr(*others, f"inline(array({', '.join(grains)}))")
+    subsets = [subset for size in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)]
+    return rollup_grains(traces, subsets, ["traces", "tokens", "cost_usd", "error_rate", "p99_ms"])
 
 
 def trailing_latency(traces: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """Per model and day with latencies: the pooled p99 and slow share of the trailing days."""
+
+    def in_every_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("date", "day").withColumn("date", windows_holding("day", days))
+
     keys = ["model", "date"]
     timed = traces.where("latency_ms is not null")
     daily = timed.groupBy(*keys).agg(
         F.expr("count(*) as n"), F.count_if(F.col("latency_ms") > LATENCY_OBJECTIVE_MS).alias("slow")
     )
     windows = (
-        daily.withColumnRenamed("date", "day")
-        .withColumn("date", windows_holding("day", days))
+        in_every_window(daily)
         .groupBy(*keys)
         .agg(F.expr("sum(n) as n"), F.expr("sum(slow) / sum(n) as slow_rate"), F.expr("max(day) as latest_day"))
     )
-    pooled = timed.select("model", "latency_ms", windows_holding("date", days).alias("date"))
-    tails = latency_percentiles(pooled, keys, {"p99_ms": 99})
+    tails = exact_percentiles(timed, "latency_ms", keys, {"p99_ms": 99}, Pooling(keys, in_every_window))
     return (
         side_by_side([windows, tails], keys)
         .where("latest_day = date")

@@ -34,9 +34,9 @@ def publish_report(
     Stages that do not depend on each other run at the same time, so their timings overlap.
     """
     independent = {
+        "metrics": partial(reports.publish_rollups, traces, folder),
         "drift": lambda: monitor.publish_drift(monitor.fit_sample(monitor.response_sample(traces, drift_per_day)), folder),
         "detector": partial(_publish_detector, traces, hedge_terms, eval_sample, folder),
-        **{report.name: partial(reports.publish_rollup, report, traces, folder) for report in reports.ROLLUPS},
     }
     spark = traces.sparkSession
     timings = run_together(spark, *(partial(_timed, *stage) for stage in independent.items()))

@@ -65,8 +65,7 @@ class PublishingRun:
 
     def has_finished(self, stage: str) -> bool:
         """Whether the stage's output is complete and newer than that of the stages before it."""
-        marker = self._marker(stage)
-        return files.exists(self.spark, marker) and files.read_marker(self.spark, marker) == _FINISHED
+        return files.read_marker(self.spark, self._marker(stage)) == _FINISHED
 
     def _marker(self, stage: str) -> str:
         return under(self.folder, "_stages", stage)

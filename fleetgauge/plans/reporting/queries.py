@@ -57,7 +57,7 @@ def dashboard_tiles(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Publish the overview, and turn that file into the dashboard's ten formatted tiles."""
     folder = output_dir or new_folder(spark, "tiles")
     store = store_to_read(spark, data_dir, folder)
-    overview = reports.publish_rollup(reports.OVERVIEW, store.read(), folder)
+    overview = reports.OVERVIEW.publish(rollups.overview(store.read()), folder)
     return panels.TILES.publish(panels.tiles(overview, layout(store)), folder).drop("caption")
 
 
@@ -72,7 +72,7 @@ def latency_band_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     traces = read_traces(spark, data_dir)
     by_day, watched, days = run_together(
         spark,
-        lambda: rollups.by_day(traces),
+        lambda: rollups.BY_DAY.of(traces),
         lambda: rollups.watched_by_day(traces, read_table(spark, data_dir, "fleet_models")),
         lambda: days_of(traces),
     )

@@ -17,11 +17,11 @@ from landed group by date order by date
 
 DASHBOARD_TILES = f"""
 with amounts as (
-    unpivot ({FLEET_OVERVIEW})
-    on total_traces as "Total Traces", total_tokens as "Total Tokens", total_cost as "Total Spend",
+    select * from ({FLEET_OVERVIEW})
+    unpivot include nulls (amount for label in (
+        total_traces as "Total Traces", total_tokens as "Total Tokens", total_cost as "Total Spend",
         p99_latency as "p99 Latency", p50_latency as "p50 Latency", error_rate as "Error rate",
-        timeout_rate as "Timeout rate", halluc_rate as "Halluc rate", tenants as "Tenants", models as "Models"
-    into name label value amount
+        timeout_rate as "Timeout rate", halluc_rate as "Halluc rate", tenants as "Tenants", models as "Models"))
 ),
 styled as (
     select *, unnest(

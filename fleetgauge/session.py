@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative fits and reports plan more distinct stages than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Stream state outgrows the heap when redelivered traces must be recognised however late.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -18,6 +18,8 @@ from fleetgauge.sources.schemas import conform, extended
 from fleetgauge.sources.scratch import checkpoint
 from fleetgauge.sources.tables import no_rows, read_if_present
 
+MAX_ROWS_PER_FILE = 5_000_000
+
 # Readers of Parquet skip names that start with an underscore.
 _STAGING = "_staging"
 _DAYS = "_DAYS"
@@ -29,14 +31,15 @@ _RETIRED = "_RETIRED"
 def partitioned_writer(rows: DataFrame, folders: Sequence[str], sort_by: Sequence[str]) -> DataFrameWriter:
     """A zstd writer that puts ``rows`` into partition folders, each file sorted.
 
-    Rebalancing gives a small partition one file and spreads a heavy one over many tasks. In
-    overwrite mode only the partitions that receive rows are replaced.
+    Tasks get equally long ranges of the sort order, so a heavy day is written by many of them, in
+    files that do not overlap. Even exact copies are split, by the task they come from. In overwrite
+    mode only the partitions that receive rows are replaced.
     """
     return (
-        rows.hint("rebalance", *folders)
+        rows.repartitionByRange(*folders, *sort_by, F.spark_partition_id())
         .sortWithinPartitions(*folders, *sort_by)
         .write.partitionBy(*folders)
-        .options(compression="zstd", partitionOverwriteMode="dynamic")
+        .options(compression="zstd", partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
     )
 
 

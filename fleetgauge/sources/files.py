@@ -39,9 +39,11 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    """The text of a file written by :func:`write_marker`."""
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a file written by :func:`write_marker`, or None if there is none."""
     file_system, hadoop_path = resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -9,7 +9,7 @@ from fleetgauge.sources import files, schemas
 from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
-from fleetgauge.sources.tables import read_table, table_path
+from fleetgauge.sources.tables import read_as_stored, read_table, table_path
 
 LAYOUT = Report(
     "store_summary.json",
@@ -23,10 +23,15 @@ def trace_store(spark: SparkSession, folder: str) -> DayTable:
     return DayTable(spark, under(folder, "traces"), schemas.TRACES, sort_by=("ts",))
 
 
-def starting_store(traces: DataFrame, folder: str) -> DayTable:
-    """The trace store of ``folder``, filled with ``traces`` unless an earlier run has done so."""
-    store = trace_store(traces.sparkSession, folder)
-    files.run_once(store.spark, under(store.path, "_FILLED"), lambda: store.write(traces))
+def store_to_change(spark: SparkSession, data_dir: str, folder: str, drop_copies: bool = False) -> DayTable:
+    """The trace store of ``folder`` as it is or, if there is none yet, a copy of a data folder's traces."""
+    store = trace_store(spark, folder)
+    marker = under(store.path, "_COPY")
+    if not files.exists(spark, store.path) or files.read_marker(spark, marker) == "started":
+        traces = read_traces(spark, data_dir)
+        files.write_marker(spark, marker, "started")
+        store.write(traces.distinct() if drop_copies else traces)
+        files.write_marker(spark, marker, "finished")
     return store
 
 
@@ -52,6 +57,15 @@ def read_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_date(read_table(spark, data_dir, "traces"))
 
 
+def read_traces_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's traces without the declared columns that none of their files has."""
+    if not holds_store(spark, data_dir):
+        return read_as_stored(spark, data_dir, "traces")
+    store = trace_store(spark, data_dir)
+    in_files = spark.read.parquet(store.path, mergeSchema=True).columns
+    return store.read().select(*(name for name in store.columns.names if name in in_files))
+
+
 def layout(store: DayTable) -> DataFrame:
     """One row on what a fresh read of the store finds: rows, days, data files and their size."""
     rows = store.read().groupBy("date").count()

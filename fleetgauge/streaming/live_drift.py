@@ -33,10 +33,14 @@ def score_responses(job: StreamJob, traces: DataFrame) -> DataFrame:
     path = under(job.folder, "response_model")
 
     def freeze() -> None:
-        text.fit_direction(text.documents(traces, "response"), baseline_of(traces)).save(path)
+        TfidfModel.fit_embedding(text.baseline_documents(traces, "response", baseline_of(traces))).save(path)
 
     run_once(job.spark, under(path, _FROZEN), freeze)
     model = TfidfModel.load(job.spark, path)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return model.score(count_terms(batch.repartition("delivery_id"), "response"))
+
     responses = with_date(job.read("request_feed"), "received_at").select("delivery_id", "trace_id", "date", "response")
     columns = schema_of(delivery_id="long", trace_id="long", score="double")
-    return job.append(responses, "response_scores", columns, lambda batch: model.score(count_terms(batch, "response")))
+    return job.append(responses, "response_scores", columns, score)

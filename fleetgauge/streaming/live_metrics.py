@@ -14,6 +14,7 @@ from fleetgauge.functions.numeric import sum_or_zero
 from fleetgauge.functions.quality import with_quality
 from fleetgauge.plans.metrics.sketches import PERCENTILE_ACCURACY
 from fleetgauge.sources.reports import Report
+from fleetgauge.streaming.redelivery import first_arrivals
 
 HOURLY_KEYS = ("hour_start", "model", "tenant")
 
@@ -30,9 +31,9 @@ SCORECARD = Report(
 def hourly_cube(traces: DataFrame) -> DataFrame:
     """Counts and sums per hour, model and tenant, in which a redelivered trace counts once."""
     counted = ("is_error", "is_timeout", "is_hallucination", "total_tokens", "cost_usd")
-    first_deliveries = traces.select("trace_id", "ts", "model", "tenant", *counted).dropDuplicates(["trace_id"])
+    unseen = first_arrivals(traces.select("trace_id", "ts", "model", "tenant", *counted))
     cells = (
-        first_deliveries.withColumn("hour_start", start_of("hour"))
+        unseen.withColumn("hour_start", start_of("hour"))
         .groupBy(*HOURLY_KEYS)
         .agg(
             F.expr("count(*) as traces"),

@@ -14,6 +14,7 @@ from fleetgauge.sources.schemas import RELEASE_SCORES
 from fleetgauge.sources.tables import read_hedge_terms, read_table
 from fleetgauge.sources.trace_store import read_traces, trace_store
 from fleetgauge.streaming import live_drift, live_metrics, review_match
+from fleetgauge.streaming.redelivery import first_arrivals
 from fleetgauge.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
@@ -64,7 +65,7 @@ def stream_inline_scoring(
     job = StreamJob(spark, data_dir, output_dir, pace)
     releases = read_releases(spark, data_dir)
     featured = with_features(job.read("traces").where("status = 'ok'"), read_hedge_terms(spark, data_dir))
-    unseen = with_date(featured.select("trace_id", "ts", *FEATURES).dropDuplicates(["trace_id"]))
+    unseen = with_date(first_arrivals(featured.select("trace_id", "ts", *FEATURES)))
     return job.append(unseen, "inline_scores", RELEASE_SCORES, lambda batch: score_when_live(batch, releases)).drop("date")
 
 

@@ -1,0 +1,22 @@
+"""Recognising traces that a stream delivers more than once."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(traces: DataFrame) -> DataFrame:
+    """Each ``trace_id`` of a stream once, however late its copies come; the state holds every id.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` combines nothing before it shuffles, so a
+    flood of one trace's copies would all go to one task. They are thinned out where they are read.
+    """
+
+    def drop_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["trace_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return traces.mapInArrow(drop_neighbouring_copies, traces.schema).dropDuplicates(["trace_id"])

@@ -80,3 +80,7 @@ def daily_precision(pairs: DataFrame) -> DataFrame:
     confirmed, cleared = F.expr("if(verdict, pairs, 0)"), F.expr("if(verdict, 0, pairs)")
     counts = pairs.groupBy("scorer", "date").agg(*confusion_counts(F.col("score") >= FLAG_THRESHOLD, confirmed, cleared))
     return counts.withColumns(confusion_rates()).drop("f1")
+
+
+def _shifted(days: Iterable[date], offsets: range) -> set[date]:
+    return {day + timedelta(days=offset) for day in days for offset in offsets}

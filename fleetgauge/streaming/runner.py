@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,19 +44,10 @@ class StreamJob:
     def each_batch(
         self, stream: DataFrame, name: str, apply: Callable[[DataFrame, int], object], output_mode: str = "append"
     ) -> None:
-        """Call ``apply(rows, batch_id)`` for every batch; after a stop, the last one comes again.
-
-        The rows are first written to scratch space. So ``apply`` may read them as often as it
-        likes, and in the caller's session, where adaptive execution is not switched off.
-        """
-
-        def hand_over(batch: DataFrame, batch_id: int) -> None:
-            with own_folder(self.spark, name) as scratch:
-                batch.write.parquet(under(scratch, "rows"))
-                apply(self.spark.read.schema(batch.schema).parquet(under(scratch, "rows")), batch_id)
-
+        """Call ``apply(rows, batch_id)`` for every batch; after a stop, the last one comes again."""
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(hand_over).trigger(**trigger)
+        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+        writer = writer.foreachBatch(partial(self._hand_over, apply))
         query = writer.start(checkpointLocation=under(self.folder, "_progress", name))
         try:
             query.awaitTermination()
@@ -94,3 +86,13 @@ class StreamJob:
 
         self.each_batch(stream, name, write)
         return read_if_present(self.spark, path, schema).drop("batch_id")
+
+    def _hand_over(self, apply: Callable[[DataFrame, int], object], batch: DataFrame, batch_id: int) -> None:
+        """Pass a batch on through scratch space.
+
+        So ``apply`` may read it as often as it likes, and in the caller's session instead of the
+        stream's, in which adaptive execution is switched off.
+        """
+        with own_folder(self.spark, "batch") as scratch:
+            batch.write.parquet(under(scratch, "rows"))
+            apply(self.spark.read.schema(batch.schema).parquet(under(scratch, "rows")), batch_id)
