@@ -1,4 +1,4 @@
-"""Joins on grouping keys, where null is a key of its own and broadcasts are checked for size."""
+"""Joins that bear a heavy key. Null is a key of its own, and every broadcast is checked for size."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,19 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.session import shuffle_partitions
 from fleetgauge.sources.scratch import checkpoint
 
 # The most rows, each a few keys and numbers, that are sent to every executor.
 BROADCAST_ROWS = 200_000
 
+# A key is heavy if it holds more than one in this many rows, and more than a handful.
+HEAVY_KEYS = 1_000
+HANDFUL = 100
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if they are few enough; else leave the join to a shuffle.
 
-    The check runs a job, so pass a stored or checkpointed frame. Such a frame is shuffled
-    afresh for the join, which lets adaptive execution split the partitions of heavy keys.
+def is_small(rows: DataFrame, row_weight: int = 1) -> bool:
+    """Whether ``rows`` may be broadcast, if each is as large as ``row_weight`` ordinary ones.
+
+    The check runs a job, so pass a stored or checkpointed frame.
     """
-    return F.broadcast(rows) if rows.select().offset(BROADCAST_ROWS).isEmpty() else rows
+    return rows.select().offset(BROADCAST_ROWS // row_weight).isEmpty()
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,29 +32,55 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its group's one row in ``per_group``; null if there is none.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_weight: int = 1) -> DataFrame:
+    """Join to a stored or checkpointed table of one row a key: by broadcast if it is small, else salted."""
+    if is_small(table, row_weight):
+        return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
 
-    Without keys there is a single group, whose values become constants.
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner, left, semi or anti join by shuffle, to a table of one row a key.
+
+    A first pass over the keys of ``rows`` finds the heavy ones. Their rows are kept apart by the
+    task that they come from, and their row of the table is repeated for each part.
     """
-    if by:
-        return join_on(rows, broadcast_if_small(checkpoint(per_group)), by, "left")
-    only = per_group.first()
-    return rows.withColumns(
-        {field.name: F.lit(only and only[field.name]).cast(field.dataType) for field in per_group.schema}
-    )
+    salts = shuffle_partitions(rows.sparkSession)
+    key_hash = f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
+    size, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {HEAVY_KEYS})").first()
+    heavy = [f"{each['item']}L" for each in frequent if each["count"] > max(size / HEAVY_KEYS, HANDFUL)]
+    if not heavy:
+        return join_on(rows, table, keys, how)
+    is_heavy = f"{key_hash} in ({', '.join(heavy)})"
+    parted = rows.withColumn("_salt", F.expr(f"if({is_heavy}, spark_partition_id() % {salts}, 0)"))
+    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_heavy}, {salts - 1}, 0)))"))
+    return join_on(parted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def split_join(rows: DataFrame, heavy: DataFrame, light: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join to a table that is too large to broadcast and has very popular keys.
+    """Left join to a table that is too large to broadcast, and whose popular keys are known.
 
-    ``heavy`` holds the popular keys' rows, in a number that the caller has bounded, and is
-    broadcast. Only the rows that miss it are shuffled to meet ``light``, the rest of the table.
+    ``heavy`` holds those keys' rows, in a number that the caller has bounded, and is broadcast.
+    Only the rows that miss it are shuffled to meet ``light``, the rest of the table. Should one
+    of their keys be heavy after all, adaptive execution splits its partition.
     """
     missed = join_on(rows, F.broadcast(heavy.select(*keys)), keys, "left_anti")
     return join_on(rows, F.broadcast(heavy), keys).unionByName(join_on(missed, light, keys, "left"))
 
 
+def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], row_weight: int = 1) -> DataFrame:
+    """Give each row the columns of its group's one row in ``per_group``; null if there is none.
+
+    Without keys there is a single group, whose values become constants.
+    """
+    if by:
+        return look_up(rows, checkpoint(per_group), by, "left", row_weight)
+    only = per_group.first()
+    return rows.withColumns(
+        {field.name: F.lit(only and only[field.name]).cast(field.dataType) for field in per_group.schema}
+    )
+
+
 class KeySet:
     """The values of a non-null key in a batch, for finding that batch's rows in a far larger table.
 
@@ -60,17 +90,22 @@ class KeySet:
 
     def __init__(self, batch: DataFrame, key: str):
         size, lowest, highest = batch.selectExpr("count(*)", f"min({key})", f"max({key})").first()
-        self._key = key
+        self._keys = batch.select(key)
+        self._are_few = size <= BROADCAST_ROWS
         self._in_range = F.col(key).between(lowest, highest) if size else F.lit(False)
-        self._keys = F.broadcast(batch.select(key)) if size <= BROADCAST_ROWS else batch.select(key)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return rows.where(self._in_range).join(self._keys, self._key, "left_semi")
+        return self._join(rows.where(self._in_range), "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return rows.join(self._keys, self._key, "left_anti")
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._are_few:
+            return rows.join(F.broadcast(self._keys), self._keys.columns, how)
+        return salted_join(rows, self._keys.distinct(), self._keys.columns, how)
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

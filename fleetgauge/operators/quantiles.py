@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from fleetgauge.operators.joins import broadcast_if_small, join_on
+from fleetgauge.operators.joins import look_up
 from fleetgauge.operators.running import running_totals
 from fleetgauge.sources.scratch import checkpoint
 
@@ -63,7 +63,7 @@ def values_near_ranks(
     if pooling:
         # Doubles fall into fewer than 300,000 bands in all.
         values = pooling.spread(values.join(F.broadcast(holding.select("band").distinct()), "band", "left_semi"))
-    nearby = join_on(values, broadcast_if_small(holding), in_band)
+    nearby = look_up(values, holding, in_band, "inner")
     tallies = nearby.groupBy(*in_band, "n", "band_start", "value").count()
     few_distinct = isinstance(values.schema["value"].dataType, FloatType)
     if few_distinct or holding.where(f"band_rows > {CROWDED_BAND_ROWS}").isEmpty():

@@ -31,7 +31,8 @@ def coarse_tallies(examples: DataFrame, by: Sequence[str], cuts: int = COARSE_CU
     """
     fractions = F.expr(f"array({', '.join(f'{step / cuts}D' for step in range(cuts + 1))})")
     quantiles = F.array_distinct(F.percentile_approx("score", fractions, 4 * cuts))
-    placed = attach(examples, examples.where("label").groupBy(*by).agg(quantiles.alias("cuts")), by)
+    per_group = examples.where("label").groupBy(*by).agg(quantiles.alias("cuts"))
+    placed = attach(examples, per_group, by, row_weight=cuts // 10)
     placed = with_position(placed, "cell", F.col("score"), F.col("cuts"), cuts + 1)
     cells = placed.groupBy(*by, "cell", F.expr("score = get(cuts, cell - 1) as on_cut"))
     return cells.agg(F.expr("min(score) as score"), *map(F.expr, _LABEL_COUNTS)).drop("cell", "on_cut")

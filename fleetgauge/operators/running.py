@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import stack
+from fleetgauge.session import shuffle_partitions
 from fleetgauge.sources.scratch import checkpoint
 
 # Several slabs to a shuffle partition even out the luck of hashing them to tasks.
@@ -53,7 +54,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Column, amounts: S
 
 
 def _with_slab(ordered: DataFrame) -> DataFrame:
-    slabs = SLABS_PER_PARTITION * int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slabs = SLABS_PER_PARTITION * shuffle_partitions(ordered.sparkSession)
     fractions = [slab / slabs for slab in range(1, slabs)]
     cuts = np.unique(ordered.approxQuantile("_order", fractions, 1 / (4 * slabs)))
     return with_position(ordered, "_slab", F.col("_order").cast("double"), F.lit(cuts), len(cuts))

@@ -8,11 +8,11 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.draws import as_fraction, lot
-from fleetgauge.operators.joins import attach
+from fleetgauge.operators.joins import attach, side_by_side
 from fleetgauge.operators.quantiles import at_rank, values_near_ranks
 from fleetgauge.sources.scratch import checkpoint
 
@@ -45,13 +45,13 @@ def _last_winning_lots(lots: DataFrame, oversized: DataFrame, size: int, by: Seq
     The shortlist's length rests on an estimate. Should it come out short, a longer one is drawn.
     """
     sized = attach(lots, oversized, by)
-    lowest_first = Window.partitionBy(*by).orderBy("_lot")
+    last_rank = str(size - 1)
     for attempt in itertools.count():
         odds = (SHORTLIST_FACTOR * size + SHORTLIST_SPARE) * 4**attempt / F.col("_traces")
-        shortlist = sized.where(as_fraction(F.col("_lot")) <= odds).select(*by, "_lot").distinct()
-        placed = shortlist.withColumn("_place", F.row_number().over(lowest_first))
-        found = checkpoint(placed.where(F.col("_place") == size).selectExpr(*by, "_lot as _last_lot"))
-        if attach(oversized, found, by).where(F.isnull("_last_lot") & (odds < 1)).isEmpty():
+        shortlist = checkpoint(sized.where(as_fraction(F.col("_lot")) <= odds).select(*by, "_lot").distinct())
+        nearby = values_near_ranks(shortlist, "_lot", by, [last_rank])
+        found = checkpoint(nearby.groupBy(*by).agg(F.expr(f"{at_rank(last_rank)} as _last_lot")))
+        if side_by_side([oversized, found], by).where(F.isnull("_last_lot") & (odds < 1)).isEmpty():
             return found
 
 

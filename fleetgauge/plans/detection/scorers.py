@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.confusion import confusion_counts, confusion_rates
 from fleetgauge.operators import ranking
-from fleetgauge.operators.joins import attach
+from fleetgauge.operators.joins import attach, salted_join
 from fleetgauge.plans.detection.features import labelled
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.scratch import checkpoint
@@ -22,13 +22,9 @@ _SCORER = ["scorer"]
 
 
 def labelled_scores(score_log: DataFrame, traces: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Every logged score of a labelled trace, with its ``label`` and the trace columns to ``carry``.
-
-    Both sides are shuffled afresh for the join, so adaptive execution can split a trace that was
-    scored very often.
-    """
+    """Every logged score of a labelled trace, with its ``label`` and the trace columns to ``carry``."""
     labels = labelled(traces).select("trace_id", "label", *carry).distinct()
-    return score_log.where("score is not null").join(labels, "trace_id").select("scorer", "score", "label", *carry)
+    return salted_join(score_log.where("score is not null"), labels, ["trace_id"]).drop("trace_id", "scored_at")
 
 
 def curves(examples: DataFrame) -> DataFrame:

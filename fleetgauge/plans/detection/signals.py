@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.draws import as_fraction, lot
 from fleetgauge.functions.text import jaccard, tokens
-from fleetgauge.operators.joins import broadcast_if_small, side_by_side
+from fleetgauge.operators.joins import look_up, side_by_side
 from fleetgauge.operators.ranking import ranking_metrics
 from fleetgauge.operators.sampling import fixed_size_sample
 from fleetgauge.plans.detection import features
@@ -46,7 +46,7 @@ def hedge_usage(traces: DataFrame, lexicon: DataFrame) -> DataFrame:
     """How often each lexicon ``term`` is used in labelled responses, and how it lifts the label rate."""
     judged = features.labelled(traces)
     said = judged.select("trace_id", "label", F.posexplode(tokens("response")).alias("position", "term"))
-    hedges = said.join(broadcast_if_small(lexicon), "term", "left_semi")
+    hedges = look_up(said, lexicon, ["term"], "left_semi")
     per_trace = hedges.groupBy("term", "trace_id", "label").agg(F.expr("count(distinct position) as uses"))
     usage = per_trace.groupBy("term").agg(
         F.expr("sum(uses) as occurrences"), F.expr("count(*) as traces"), F.expr("count_if(label) as hallucinated")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import billing
 from fleetgauge.functions.calendar import with_date
 from fleetgauge.functions.numeric import clip
-from fleetgauge.operators.joins import broadcast_if_small
+from fleetgauge.operators.joins import look_up
 from fleetgauge.settings import CUTOVER_DATE
 from fleetgauge.sources import schemas
 
@@ -23,7 +23,7 @@ FLAWS = {
 
 def with_prices(rows: DataFrame, fleet_models: DataFrame) -> DataFrame:
     """Add the ``price_in`` and ``price_out`` of each row's model; null for a model not listed."""
-    return rows.join(broadcast_if_small(fleet_models.select("model", "price_in", "price_out")), "model", "left")
+    return look_up(rows, fleet_models.select("model", "price_in", "price_out"), ["model"], "left")
 
 
 def with_flaws(feed: DataFrame, fleet_models: DataFrame) -> DataFrame:

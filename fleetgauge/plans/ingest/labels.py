@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import days_of
-from fleetgauge.operators.joins import KeySet, broadcast_if_small
+from fleetgauge.operators.joins import KeySet, look_up
 from fleetgauge.session import run_together
 from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.files import under
@@ -40,7 +40,7 @@ def winning_reviews(reviews: DataFrame) -> DataFrame:
 
 def with_verdicts(traces: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Relabel successful traces by ``verdicts``, a stored or checkpointed frame of one row a trace."""
-    judged = traces.join(broadcast_if_small(verdicts.select("trace_id", "verdict")), "trace_id", "left")
+    judged = look_up(traces, verdicts.select("trace_id", "verdict"), ["trace_id"], "left")
     label = F.expr("coalesce(if(status = 'ok', verdict, null), is_hallucination)")
     return judged.withColumn("is_hallucination", label).drop("verdict")
 
@@ -62,7 +62,7 @@ def merge_reviews(reviews: DataFrame, folder: str) -> DayTable:
         .withColumn("previous_label", F.expr("if(merged_id is null, is_hallucination, previous_label)"))
     )
     changes = decided.where("verdict is distinct from is_hallucination")
-    unknown = reviews.distinct().join(stored, "trace_id", "left_anti")
+    unknown = look_up(reviews, stored, ["trace_id"], "left_anti").distinct()
 
     *_, days = run_together(
         spark,

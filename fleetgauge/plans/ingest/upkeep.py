@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.billing import list_cost
 from fleetgauge.functions.calendar import days_of
-from fleetgauge.operators.joins import stack
+from fleetgauge.operators.joins import KeySet, stack
 from fleetgauge.plans.ingest.deliveries import with_prices
 from fleetgauge.sources.day_table import DayTable, on_days
 
@@ -28,10 +28,12 @@ def read_tiers(hot: DayTable, cold: DayTable) -> DataFrame:
     A day is in both tiers while it is being moved, or when traces for it have landed since.
     A trace that is in both then comes from the hot one.
     """
-    in_both = hot.days() & cold.days()
-    not_shadowed = cold.read_days(in_both).join(hot.read_days(in_both).select("trace_id"), "trace_id", "left_anti")
-    archived = cold.read().where(~on_days(in_both)).unionByName(not_shadowed)
-    return stack([hot.read().withColumn("tier", F.lit("hot")), archived.withColumn("tier", F.lit("cold"))])
+    recent, archived = hot.read(), cold.read()
+    if shared_days := hot.days() & cold.days():
+        in_both = on_days(shared_days)
+        only_cold = KeySet(recent.where(in_both), "trace_id").drop(archived.where(in_both))
+        archived = archived.where(~in_both).unionByName(only_cold)
+    return stack([recent.withColumn("tier", F.lit("hot")), archived.withColumn("tier", F.lit("cold"))])
 
 
 def archive_expired_days(hot: DayTable, cold: DayTable, hot_days: int = HOT_DAYS) -> list[date]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import start_of
 from fleetgauge.functions.measures import RATES
-from fleetgauge.operators.joins import broadcast_if_small, side_by_side
+from fleetgauge.operators.joins import look_up, side_by_side
 from fleetgauge.operators.quantiles import exact_percentiles
 from fleetgauge.plans.metrics.grouping import LATENCY_PERCENTS, grain_name, rollup, rollup_grains
 from fleetgauge.sources.scratch import checkpoint
@@ -79,7 +79,7 @@ def _as_overview(totals: DataFrame, named: DataFrame) -> DataFrame:
 
 def watched_by_day(traces: DataFrame, fleet_models: DataFrame) -> DataFrame:
     """The daily tail latency of the models marked as watched, pooled."""
-    watched = traces.join(broadcast_if_small(fleet_models.where("watched")), "model", "left_semi")
+    watched = look_up(traces, fleet_models.where("watched"), ["model"], "left_semi")
     return exact_percentiles(watched, "latency_ms", ["date"], {"watched_p99_ms": 99})
 
 

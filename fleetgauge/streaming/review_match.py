@@ -40,7 +40,7 @@ def match_streams(job: StreamJob) -> DataFrame:
         log.append(batch)
         score_days = _shifted(days_of(batch), range(-MATCH_DAYS, 1))
         nearby = KeySet(batch, "trace_id").keep(log.read_days(_shifted(score_days, range(MATCH_DAYS + 1))))
-        matched.upsert(matched_pairs(nearby).where(on_days(score_days)), ["trace_id"])
+        matched.upsert(matched_pairs(nearby).where(on_days(score_days)), [*SCORE_LOG.names, "verdict"])
 
     job.each_batch(events, "matched_pairs", match_again)
     return matched.read()

@@ -2,6 +2,15 @@
 
 from contextlib import contextmanager
 
+from pyspark.sql import functions as F
+
+# Every join shuffles, and adaptive execution neither merges nor splits partitions.
+PLAIN_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 @contextmanager
 def session_settings(spark, settings):
@@ -13,3 +22,8 @@ def session_settings(spark, settings):
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+def largest_task(rows):
+    """The most rows that one task of the frame's last stage produces."""
+    return rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max()

@@ -18,7 +18,7 @@ from fleetgauge.sources.schemas import TRACES, MissingColumnsError
 from fleetgauge.sources.trace_store import read_traces, store_to_change, trace_store
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.odd_fleet import TENANTS
-from tests.support.sessions import session_settings
+from tests.support.sessions import PLAIN_SHUFFLES, session_settings
 from tests.support.stops import stopped_at
 from tests.support.tables import at, frame, table_frame, trace
 
@@ -58,7 +58,7 @@ def test_store_keeps_every_value_in_sorted_zstd_files_and_describes_them(spark,
 
 def test_a_day_of_nothing_but_copies_is_written_by_several_tasks(spark, out):
     copies = with_date(table_frame(spark, "traces", [trace(1)] * 4_000))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, PLAIN_SHUFFLES):
         trace_store(spark, out).write(copies.repartition(8))
     (paths,) = data_files(f"{out}/traces").values()
     assert max(pq.ParquetFile(path).metadata.num_rows for path in paths) <= 1_000
