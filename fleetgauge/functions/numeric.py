@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Fixed-point unit of `order_free_sum`: 4e-12 of precision, and room for 33 million addends.
 _FRACTION_STEPS = float(2**38)
 
+_TASK_SHARDS = 256
+
 
 def clip(value: Column, bounds: tuple[int, int]) -> Column:
     """Move a non-null value into ``bounds``, both included."""
@@ -28,6 +30,14 @@ def sum_or_zero(value: str | Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def task_shard() -> Column:
+    """One of a few hundred groups of tasks.
+
+    Merging sketches per shard first spares a single task the sketches of a million others.
+    """
+    return F.expr(f"spark_partition_id() % {_TASK_SHARDS} as shard")
+
+
 def order_free_sum(value: Column) -> Column:
     """Aggregate: a sum of doubles that is the same to the last bit in whatever order rows arrive.
 

@@ -1,11 +1,13 @@
 """Joins that bear a heavy key. Null is a key of its own, and every broadcast is checked for size."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numeric import task_shard
 from fleetgauge.session import shuffle_partitions
 from fleetgauge.sources.scratch import checkpoint
 
@@ -13,7 +15,7 @@ from fleetgauge.sources.scratch import checkpoint
 BROADCAST_ROWS = 200_000
 
 # A key is heavy if it holds more than one in this many rows, and more than a handful.
-HEAVY_KEYS = 1_000
+HEAVY_KEYS = 500
 HANDFUL = 100
 
 
@@ -47,8 +49,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     salts = shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
-    size, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {HEAVY_KEYS})").first()
-    heavy = [f"{each['item']}L" for each in frequent if each["count"] > max(size / HEAVY_KEYS, HANDFUL)]
+    heavy = [f"{value}L" for value in _heavy_values(rows, key_hash)]
     if not heavy:
         return join_on(rows, table, keys, how)
     is_heavy = f"{key_hash} in ({', '.join(heavy)})"
@@ -57,15 +58,17 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return join_on(parted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def split_join(rows: DataFrame, heavy: DataFrame, light: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join to a table that is too large to broadcast, and whose popular keys are known.
-
-    ``heavy`` holds those keys' rows, in a number that the caller has bounded, and is broadcast.
-    Only the rows that miss it are shuffled to meet ``light``, the rest of the table. Should one
-    of their keys be heavy after all, adaptive execution splits its partition.
-    """
-    missed = join_on(rows, F.broadcast(heavy.select(*keys)), keys, "left_anti")
-    return join_on(rows, F.broadcast(heavy), keys).unionByName(join_on(missed, light, keys, "left"))
+def _heavy_values(rows: DataFrame, value: str) -> list[int]:
+    """The at most ``HEAVY_KEYS`` heavy values of an expression, from sketches of frequent items."""
+    sketched = rows.groupBy(task_shard()).agg(
+        F.expr("count(*) as size"), F.expr(f"approx_top_k({value}, {HEAVY_KEYS}, {2 * HEAVY_KEYS}) as frequent")
+    )
+    shards = sketched.selectExpr("size", "filter(frequent, each -> each.count > 1)").collect()
+    counts = Counter()
+    for _, frequent in shards:
+        counts.update(dict(frequent))
+    heavy_from = max(sum(size for size, _ in shards) / HEAVY_KEYS, HANDFUL)
+    return [item for item, count in counts.items() if count > heavy_from]
 
 
 def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], row_weight: int = 1) -> DataFrame:

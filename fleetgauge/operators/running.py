@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import stack
 from fleetgauge.session import shuffle_partitions
+from fleetgauge.settings import SEED
 from fleetgauge.sources.scratch import checkpoint
 
 # Several slabs to a shuffle partition even out the luck of hashing them to tasks.
 SLABS_PER_PARTITION = 4
+MAX_SLABS = 2**14
+
+# The cuts between slabs are placed by looking at about this many rows for each.
+PROBES_PER_SLAB = 100
 
 
 def with_position(rows: DataFrame, name: str, value: Column, edges: Column, most_edges: int) -> DataFrame:
@@ -54,7 +59,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Column, amounts: S
 
 
 def _with_slab(ordered: DataFrame) -> DataFrame:
-    slabs = SLABS_PER_PARTITION * shuffle_partitions(ordered.sparkSession)
-    fractions = [slab / slabs for slab in range(1, slabs)]
-    cuts = np.unique(ordered.approxQuantile("_order", fractions, 1 / (4 * slabs)))
+    slabs = min(SLABS_PER_PARTITION * shuffle_partitions(ordered.sparkSession), MAX_SLABS)
+    probes = ordered.sample(min(1.0, PROBES_PER_SLAB * slabs / max(ordered.count(), 1)), SEED)
+    cuts = np.unique(probes.approxQuantile("_order", [slab / slabs for slab in range(1, slabs)], 1 / (4 * slabs)))
     return with_position(ordered, "_slab", F.col("_order").cast("double"), F.lit(cuts), len(cuts))

@@ -55,7 +55,7 @@ def _last_winning_lots(lots: DataFrame, oversized: DataFrame, size: int, by: Seq
             return found
 
 
-def stratified_holdout(examples: DataFrame, test_fraction: float, seed: int) -> DataFrame:
+def stratified_holdout(examples: DataFrame, test_fraction: float, seed: int, purpose: str = "holdout") -> DataFrame:
     """Add ``split_name``: ``test`` for exactly ``ceil(test_fraction * n)`` rows, else ``train``.
 
     ``examples`` hold one row per trace with a boolean ``label``, and each label gives its
@@ -68,7 +68,7 @@ def stratified_holdout(examples: DataFrame, test_fraction: float, seed: int) ->
     test_positives = round(Fraction(n_test * positives, n or 1))
     last_rank = f"if(label, {test_positives}L, {n_test - test_positives}L) - 1"
 
-    drawn = examples.withColumn("_lot", lot("holdout", seed))
+    drawn = examples.withColumn("_lot", lot(purpose, seed))
     nearby = values_near_ranks(drawn, "_lot", ["label"], [last_rank])
     last_lots = dict(nearby.groupBy("label").agg(F.expr(at_rank(last_rank))).collect())
     last_lot = F.when(F.col("label"), last_lots.get(True)).otherwise(last_lots.get(False))

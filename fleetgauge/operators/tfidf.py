@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 
 from fleetgauge.functions.numeric import order_free_sum
 from fleetgauge.functions.text import term_counts
-from fleetgauge.operators.joins import attach, join_on, split_join
+from fleetgauge.operators.joins import attach, join_on
 from fleetgauge.operators.lanczos import leading_vector_by_joins
 from fleetgauge.operators.svd import MAX_COLUMNS, sparse_singular_vectors
 from fleetgauge.sources.files import under
@@ -137,10 +137,12 @@ class TfidfModel:
         sized = attach(documents, self.corpora.select(*self.by, _idf(F.lit(0)).alias("unseen_idf")), self.by)
         entries = sized.select(*_carried(documents), "unseen_idf", F.inline_outer("term_counts"))
         keys = [*self.by, "term"]
-        if self.all_common:
-            found = join_on(entries, F.broadcast(self.terms), keys, "left")
-        else:
-            found = split_join(entries, self.terms.where("is_common"), self.terms.where("not is_common"), keys)
+        found = join_on(entries, F.broadcast(self.terms.where("is_common")), keys, "left")
+        if not self.all_common:
+            # Should a term that was rare in the baseline have become heavy, adaptive execution splits it.
+            settled = F.expr("is_common is not null or term is null")
+            missed = found.where(~settled).select(entries.columns)
+            found = found.where(settled).unionByName(join_on(missed, self.terms.where("not is_common"), keys, "left"))
         return found.withColumn("raw_weight", F.expr("tf * coalesce(idf, unseen_idf)"))
 
 

@@ -29,6 +29,14 @@ def hallucination_detector_job(
     return metrics.drop("coefficients")
 
 
+def detector_validated_thresholds(
+    spark: SparkSession, data_dir: str, size: int = EVAL_SAMPLE_SIZE, seed: int = SEED
+) -> DataFrame:
+    """Precision, recall and F1 at thresholds chosen on other traces than those they are tested on."""
+    detector, split = evaluation.fit_on_sample(*_traces_and_hedges(spark, data_dir), size, seed=seed)
+    return evaluation.validated_operating_points(detector, split, seed)
+
+
 def eval_sample(spark: SparkSession, data_dir: str, size: int = EVAL_SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """A repeatable uniform sample of successful traces, of a fixed size, for evaluation."""
     return evaluation.evaluation_sample(read_traces(spark, data_dir), size, seed)
@@ -137,7 +145,7 @@ def scorer_metrics_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the threshold that suited a scorer before the cutover still does after it."""
-    return scorers.carried_over_thresholds(_examples(spark, data_dir, ["regime"]))
+    return scorers.carried_over_thresholds(_examples(spark, data_dir, ["regime"]), "regime", tuned_on="baseline")
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

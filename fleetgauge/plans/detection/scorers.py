@@ -60,11 +60,12 @@ def estimated_metrics(examples: DataFrame) -> DataFrame:
     )
 
 
-def carried_over_thresholds(examples: DataFrame) -> DataFrame:
-    """Each scorer in each ``regime``, judged at the threshold that was best in the baseline regime."""
-    by = [*_SCORER, "regime"]
+def carried_over_thresholds(examples: DataFrame, part: str, tuned_on: str) -> DataFrame:
+    """Each scorer on each ``part`` of the examples, at the threshold that is best on one of them."""
+    by = [*_SCORER, part]
     tallies = checkpoint(ranking.tally_scores(examples, by))
-    tuned = ranking.summarise_curve(ranking.threshold_curve(tallies.where("regime = 'baseline'"), _SCORER), _SCORER)
+    curve = ranking.threshold_curve(tallies.where(F.col(part) == tuned_on), _SCORER)
+    tuned = ranking.summarise_curve(curve, _SCORER)
     judged = attach(tallies, tuned.select("scorer", "threshold"), _SCORER).where("threshold is not null")
     return (
         judged.groupBy(*by, "threshold")

@@ -55,7 +55,7 @@ def response_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_leading_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's part in the leading direction of the baseline responses."""
     model = TfidfModel.fit_embedding(_baseline_responses(read_traces(spark, data_dir)))
-    return model.terms.selectExpr("term", "loadings[0] as loading", "singular_values[0] as singular_value")
+    return model.terms.selectExpr("term", "greatest(loadings[0], 0) as loading", "singular_values[0] as singular_value")
 
 
 def response_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from fleetgauge.sources.day_table import DayTable, on_days
 from fleetgauge.sources.files import under
 from fleetgauge.sources.journal import Journal
 from fleetgauge.sources.schemas import REQUEST_FEED, extended, schema_of
-from fleetgauge.sources.scratch import checkpoint
+from fleetgauge.sources.scratch import checkpoint, stored_copy
 from fleetgauge.sources.trace_store import publish_layout, trace_store
 
 
@@ -53,17 +53,17 @@ def merge_feed(feed: DataFrame, fleet_models: DataFrame, folder: str, cutover: d
     store.finish_rewrites()
     checked = deliveries.with_flaws(feed, fleet_models)
     winners = _against_store(checkpoint(deliveries.latest_deliveries(checked)), store)
-    judged = checkpoint(deliveries.with_superseded(checked, winners))
-    incoming = deliveries.as_traces(judged.where("reason is null"), cutover)
     replaced = KeySet(winners.where("previous_date is not null"), "trace_id")
 
-    *_, days = run_together(
-        spark,
-        lambda: quarantine(spark, folder).append_unseen(judged.where("reason is not null"), "delivery_id"),
-        lambda: delivery_ledger(store).append(winners.where("is_new")),
-        lambda: _days_that_change(store, incoming, winners, replaced),
-    )
-    store.rewrite(replaced.drop(store.read_days(days)).unionByName(incoming.where(on_days(days))), days)
+    with stored_copy(spark, deliveries.with_superseded(checked, winners)) as judged:
+        incoming = deliveries.as_traces(judged.where("reason is null"), cutover)
+        *_, days = run_together(
+            spark,
+            lambda: quarantine(spark, folder).append_unseen(judged.where("reason is not null"), "delivery_id"),
+            lambda: delivery_ledger(store).append(winners.where("is_new")),
+            lambda: _days_that_change(store, incoming, winners, replaced),
+        )
+        store.rewrite(replaced.drop(store.read_days(days)).unionByName(incoming.where(on_days(days))), days)
     return store
 
 

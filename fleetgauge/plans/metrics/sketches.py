@@ -4,34 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import week_start, windows_holding
+from fleetgauge.functions.measures import measure_parts, measures_of_parts
+from fleetgauge.functions.numeric import task_shard
 from fleetgauge.plans.metrics.grouping import LATENCY_PERCENTS
 from fleetgauge.plans.metrics.usage import TRAILING_DAYS
 from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.schemas import schema_of
 
-# A one-pass percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2_000
-
-# Size of a stored KLL latency summary: about 25 kB, with rank errors near 0.1%.
+# Sizes of the KLL latency summaries: rank errors near 0.03%, and near 0.1% for about 25 kB stored.
+FLEET_LATENCY_K = 8_192
 LATENCY_SUMMARY_K = 2_048
 
 # Sizes of the distinct-count sketches, as powers of two: standard errors of 0.4% and 0.8%.
 FLEET_USERS_LG_K = 16
 TENANT_USERS_LG_K = 14
 
+_PERCENTILES = [
+    f"if(kll_sketch_get_n_float(summary) > 0, double(kll_sketch_get_quantile_float(summary, {percent / 100}D)), null) "
+    f"as {name}"
+    for name, percent in LATENCY_PERCENTS.items()
+]
+
 
 def estimated_overview(traces: DataFrame) -> DataFrame:
     """Exact totals with estimated latency percentiles and users, from a single pass."""
-    fractions = [percent / 100 for percent in LATENCY_PERCENTS.values()]
-    summary = traces.agg(
-        F.expr("count(*) as total_traces"),
-        F.expr("sum(total_tokens) as total_tokens"),
-        F.expr("sum(cost_usd) as total_cost"),
-        F.percentile_approx(F.expr("double(latency_ms)"), fractions, PERCENTILE_ACCURACY).alias("latencies"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", FLEET_USERS_LG_K)).alias("users"),
+    totals = ("traces", "tokens", "cost_usd")
+    shards = traces.groupBy(task_shard()).agg(
+        *measure_parts(*totals),
+        F.kll_sketch_agg_float("latency_ms", FLEET_LATENCY_K).alias("summary"),
+        F.hll_sketch_agg("user_id", FLEET_USERS_LG_K).alias("users"),
+    )
+    merged = shards.agg(
+        *measures_of_parts(*totals),
+        F.kll_merge_agg_float("summary", FLEET_LATENCY_K).alias("summary"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"),
+    )
+    return merged.selectExpr(
+        "coalesce(traces, 0) as total_traces", "tokens as total_tokens", "cost_usd as total_cost", *_PERCENTILES, "users"
     )
-    percentiles = (f"latencies[{i}] as {name}" for i, name in enumerate(LATENCY_PERCENTS))
-    return summary.selectExpr("total_traces", "total_tokens", "total_cost", *percentiles, "users")
 
 
 def latency_summary_table(spark: SparkSession, path: str) -> DayTable:
@@ -53,11 +63,7 @@ def weekly_latency(summaries: DataFrame) -> DataFrame:
     merged = summaries.groupBy(week_start().alias("week_start"), "model").agg(
         F.expr("sum(n) as n"), F.kll_merge_agg_float("summary", LATENCY_SUMMARY_K).alias("summary")
     )
-    percentiles = (
-        f"double(kll_sketch_get_quantile_float(summary, {percent / 100}D)) as {name}"
-        for name, percent in LATENCY_PERCENTS.items()
-    )
-    return merged.selectExpr("week_start", "model", "n", *percentiles)
+    return merged.selectExpr("week_start", "model", "n", *_PERCENTILES)
 
 
 def active_users(traces: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:

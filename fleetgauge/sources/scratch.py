@@ -34,15 +34,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared folder, which is removed again at the end of the block."""
-    folder = new_folder(spark, purpose)
-    file_system, created = resolve(spark, folder)
-    file_system.mkdirs(created)
+def stored_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a new Parquet folder, which is removed at the end of the block.
+
+    For wide rows this is smaller than a checkpoint, and its readers can skip columns.
+    """
+    folder = new_folder(spark, "copy")
     try:
-        yield folder
+        rows.write.parquet(folder, compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        file_system.delete(created, True)
+        file_system, own_folder = resolve(spark, folder)
+        file_system.delete(own_folder, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

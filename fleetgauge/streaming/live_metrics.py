@@ -12,7 +12,6 @@ from fleetgauge.functions.calendar import start_of, with_date
 from fleetgauge.functions.measures import RATES, measures
 from fleetgauge.functions.numeric import sum_or_zero
 from fleetgauge.functions.quality import with_quality
-from fleetgauge.plans.metrics.sketches import PERCENTILE_ACCURACY
 from fleetgauge.sources.reports import Report
 from fleetgauge.streaming.redelivery import first_arrivals
 
@@ -21,6 +20,9 @@ HOURLY_KEYS = ("hour_start", "model", "tenant")
 # A delivery that comes later than this after its request is counted apart from the live load.
 LATE_AFTER = "interval 1 hour"
 
+# The running tail latency's rank is off by at most one part in this many.
+PERCENTILE_ACCURACY = 2_000
+
 SCORECARD = Report(
     "live_scorecard.csv",
     "model string, traces bigint, error_rate double, timeout_rate double, halluc_rate double, "

@@ -12,7 +12,7 @@ from fleetgauge.sources.day_table import DayTable, partitioned_writer
 from fleetgauge.sources.files import exists, under
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.schemas import conform, extended
-from fleetgauge.sources.scratch import new_folder, own_folder
+from fleetgauge.sources.scratch import new_folder, stored_copy
 from fleetgauge.sources.tables import no_rows, read_if_present, stream_table
 
 
@@ -93,6 +93,5 @@ class StreamJob:
         So ``apply`` may read it as often as it likes, and in the caller's session instead of the
         stream's, in which adaptive execution is switched off.
         """
-        with own_folder(self.spark, "batch") as scratch:
-            batch.write.parquet(under(scratch, "rows"))
-            apply(self.spark.read.schema(batch.schema).parquet(under(scratch, "rows")), batch_id)
+        with stored_copy(self.spark, batch) as rows:
+            apply(rows, batch_id)

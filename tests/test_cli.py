@@ -38,8 +38,9 @@ def test_a_job_prints_or_saves_its_result(spark, odd_dir, out, capsys, monkeypat
 
 def test_jobs_without_a_statement_cope_with_empty_tables(spark, empty_dir):
     jobs = {name: job for name, job in cli.jobs().items() if name not in STATEMENTS}
-    with pytest.raises(ValueError, match="two traces of each label"):
-        jobs.pop("hallucination_detector_job")(spark, empty_dir)
+    for name in ("hallucination_detector_job", "detector_validated_thresholds"):
+        with pytest.raises(ValueError, match="two traces of each label"):
+            jobs.pop(name)(spark, empty_dir)
 
     def size_of(job):
         return len(job(spark, empty_dir).collect())

@@ -10,8 +10,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from fleetgauge.operators.logistic import fit_logistic
+from fleetgauge.operators.sampling import stratified_holdout
 from fleetgauge.plans.detection import evaluation, queries, training
 from fleetgauge.plans.detection.features import FEATURES
+from fleetgauge.settings import SEED
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.stops import stopped_at
@@ -111,6 +113,16 @@ def test_classifier_beats_chance_and_its_files_agree(spark, sample_dir, out):
     assert evaluation.CURVE.read(spark, out).count() == len(set(scores)) + 1
 
 
+def test_validated_threshold_is_best_on_one_half_and_reported_on_both(spark, odd_dir):
+    held_out = queries.detector_holdout_scores(spark, odd_dir).dropna().withColumnRenamed("is_hallucination", "label")
+    halves = stratified_holdout(held_out, 0.5, SEED, purpose="validation").toPandas().replace("train", "validation")
+    parts = {name: (half.score.to_numpy(), half.label.to_numpy()) for name, half in halves.groupby("split_name")}
+    best = max(np.unique(parts["validation"][0]), key=lambda each: brute_force.f1_at(each, *parts["validation"]))
+    expected = [(name, best, len(part[0]), brute_force.f1_at(best, *part)) for name, part in parts.items()]
+    found = queries.detector_validated_thresholds(spark, odd_dir).where("scorer = 'clf'")
+    assert_same_rows(found.select("split_name", "threshold", "n", "f1").collect(), expected)
+
+
 def test_one_label_gives_no_detector(spark, tmp_path):
     data_dir = write_tables(tmp_path, traces=[trace(1), trace(2), trace(3), trace(4, is_hallucination=None)])
     assert queries.detector_coefficients(spark, data_dir).isEmpty()

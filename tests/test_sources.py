@@ -131,10 +131,10 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(stand_in_session("local-cluster[2,1,1024]", {}))
 
 
-def test_own_folder_is_gone_after_its_block(spark):
-    with scratch.own_folder(spark, "trial") as folder:
-        assert files.exists(spark, folder)
-    assert not files.exists(spark, folder)
+def test_a_stored_copy_is_gone_after_its_block(spark):
+    with scratch.stored_copy(spark, spark.range(3)) as copy:
+        assert copy.count() == 3
+    assert not any(files.exists(spark, path) for path in copy.inputFiles())
 
 
 def stand_in_session(master, settings):
