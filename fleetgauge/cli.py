@@ -7,7 +7,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +21,6 @@ from fleetgauge.plans.metrics import queries as metrics
 from fleetgauge.plans.reporting import queries as reporting
 from fleetgauge.session import build_session
 from fleetgauge.streaming import queries as streams
-from fleetgauge.streaming.runner import Pace
-
-_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -42,37 +41,48 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+        for parameter in _own_parameters(job):
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--save", metavar="FOLDER", help="write the result into a new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
     return parser
 
 
+def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
+    """The chosen job's own arguments, from its parsed options."""
+
+    def value_of(name: str, default: Any) -> Any:
+        if is_dataclass(default):
+            return replace(default, **{field.name: getattr(options, field.name) for field in fields(default)})
+        return getattr(options, name)
+
+    return {each.name: value_of(each.name, each.default) for each in _own_parameters(options.job)}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or print its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
-    if "interval" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
+    options = build_parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
 
-    result = job(build_session(), **options)
-    if save:
-        result.write.parquet(save)
+    result = options.job(build_session(), options.data_dir, **job_arguments(options))
+    if options.save:
+        result.write.parquet(options.save)
     else:
-        result.show(show, truncate=40)
+        result.show(options.show, truncate=40)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.annotation is Pace:
-        command.add_argument("--files-per-batch", type=int, default=parameter.default.files_per_batch)
-        command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
-    else:
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=_OPTION_TYPES.get(parameter.annotation, str),
-            default=parameter.default,
-            help="default: %(default)s",
-        )
+def _own_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    _session, _data_dir, *own = inspect.signature(job).parameters.values()
+    return own
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+    """Add an option for a parameter or, if it is a dataclass, one for each of its fields."""
+    if is_dataclass(default):
+        for field in fields(default):
+            _add_option(command, field.name, field.type, getattr(default, field.name))
+        return
+    kind, *_ = get_args(annotation) or [annotation]
+    parse = date.fromisoformat if kind is date else kind
+    command.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help="default: %(default)s")

@@ -1,11 +1,31 @@
 """Days, weeks and clock periods of zone-less timestamps, whatever the session's time zone."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Period:
+    """A range of days, both ends included. A missing end is open."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``date`` lies in the period; a store's other days are not read."""
+        if self.first_day:
+            rows = rows.where(F.col("date") >= self.first_day)
+        if self.last_day:
+            rows = rows.where(F.col("date") <= self.last_day)
+        return rows
+
+
+ALL_DAYS = Period()
+
+
 def with_date(rows: DataFrame, timestamp: str = "ts") -> DataFrame:
     """Add ``date``, the calendar day of a timestamp column."""
     return rows.withColumn("date", F.col(timestamp).cast("date"))

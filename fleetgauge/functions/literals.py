@@ -1,4 +1,4 @@
-"""A short Python list of records as one constant in a query plan."""
+"""Short Python lists as constants in a query plan, each sent in one call instead of one an item."""
 
 import json
 from collections.abc import Iterable, Mapping
@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """The numbers as an array of doubles."""
+    listed = ", ".join(f"{float(value)!r}D" for value in values)
+    return F.expr(f"cast(array({listed}) as array<double>)")
+
+
 def records(rows: Iterable[Mapping[str, Any]], schema: StructType) -> Column:
     """The records as an array of structs; a field that a record lacks is null."""
     text = json.dumps(list(rows), default=lambda moment: moment.isoformat())

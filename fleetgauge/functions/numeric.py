@@ -20,11 +20,6 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def share_true(flag: str | Column) -> Column:
-    """Aggregate: the share of true among the non-null values of a flag."""
-    return F.try_divide(F.count_if(flag), F.count(flag))
-
-
 def sum_or_zero(value: str | Column) -> Column:
     """Aggregate: a sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

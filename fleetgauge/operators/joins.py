@@ -24,7 +24,7 @@ def is_small(rows: DataFrame, row_weight: int = 1) -> bool:
 
     The check runs a job, so pass a stored or checkpointed frame.
     """
-    return rows.select().offset(BROADCAST_ROWS // row_weight).isEmpty()
+    return rows.count() * row_weight <= BROADCAST_ROWS
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,13 +11,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.literals import doubles
 from fleetgauge.operators.joins import attach, stack
 from fleetgauge.sources.scratch import cached, checkpoint
 
 MAX_PASSES = 300
 
-_NO_NUMBERS = "cast(array() as array<double>)"
-
 
 def leading_vector_by_joins(rows: DataFrame, by: Sequence[str], common: DataFrame, tolerance: float) -> DataFrame:
     """Each ``column`` with one-element arrays ``loadings`` and ``singular_values``.
@@ -31,10 +30,8 @@ def leading_vector_by_joins(rows: DataFrame, by: Sequence[str], common: DataFram
     by_column = _cells(rows).join(common, "column", "left_anti").repartition("column").sortWithinPartitions("column")
     with cached(by_row) as matrix, cached(by_column.drop(*by)) as rare_cells:
         sums = _cells(matrix).groupBy(*by, "column").agg(F.expr("sum(weight) as rest"))
-        columns = checkpoint(sums.join(common, "column", "left").withColumn("basis", F.expr(_NO_NUMBERS)))
-        steps = columns.groupBy(*by).agg(
-            F.expr(f"{_NO_NUMBERS} as alphas"), F.expr("array(sqrt(sum(rest * rest))) as betas")
-        )
+        columns = checkpoint(sums.join(common, "column", "left").withColumn("basis", doubles([])))
+        steps = columns.groupBy(*by).agg(doubles([]).alias("alphas"), F.expr("array(sqrt(sum(rest * rest))) as betas"))
         state, finished = attach(columns, steps, by), []
         for _ in range(MAX_PASSES):
             vectors = state.selectExpr(

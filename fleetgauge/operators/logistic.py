@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.literals import doubles
 from fleetgauge.sources.scratch import cached
 
 MAX_PASSES = 100
@@ -105,16 +106,14 @@ class _Fit:
         self.point = self.point - step
         self.converged = np.abs(step).max() < STEP_TOLERANCE
 
-    def constants(self) -> str:
-        """What a pass needs to know of this fit, as a SQL struct."""
-        arrays = {
-            "means": self.means,
-            "scales": _inverse(self.deviations),
-            "class_weights": self.class_weights,
-            "point": self.point,
-        }
-        fields = (f"array({', '.join(f'{x!r}D' for x in values.tolist())}) as {name}" for name, values in arrays.items())
-        return f"struct({', '.join(fields)})"
+    def constants(self) -> Column:
+        """What a pass needs to know of this fit."""
+        return F.struct(
+            doubles(self.means).alias("means"),
+            doubles(_inverse(self.deviations)).alias("scales"),
+            doubles(self.class_weights).alias("class_weights"),
+            doubles(self.point).alias("point"),
+        )
 
     def model(self, features: Sequence[str]) -> LogisticModel:
         intercept, *coefficients = self.point.tolist()
@@ -140,7 +139,7 @@ def _describe(rows: DataFrame, features: Sequence[str]) -> list[Row]:
 
 def _loss_derivatives(rows: DataFrame, features: Sequence[str], fits: Mapping[Hashable, _Fit]) -> list[Row]:
     """Per fit: the weighted log loss at its point, its gradient and its Hessian's upper triangle."""
-    constants = F.create_map(*(part for key, fit in fits.items() for part in (F.lit(key), F.expr(fit.constants()))))
+    constants = F.create_map(*(part for key, fit in fits.items() for part in (F.lit(key), fit.constants())))
     inputs = ["1D", *(f"({name} - fit.means[{i}]) * fit.scales[{i}]" for i, name in enumerate(features))]
     places = range(len(inputs))
     gradient = ", ".join(f"sum(slope * x{i})" for i in places)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.confusion import confusion_rates
+from fleetgauge.functions.literals import doubles
 from fleetgauge.operators.joins import attach
 from fleetgauge.operators.running import running_totals, with_position
 
@@ -29,7 +30,7 @@ def coarse_tallies(examples: DataFrame, by: Sequence[str], cuts: int = COARSE_CU
     is either one tied score or holds a tiny share of the positives, which bounds the error of every
     metric however rare positives are. The examples are read twice.
     """
-    fractions = F.expr(f"array({', '.join(f'{step / cuts}D' for step in range(cuts + 1))})")
+    fractions = doubles(step / cuts for step in range(cuts + 1))
     quantiles = F.array_distinct(F.percentile_approx("score", fractions, 4 * cuts))
     per_group = examples.where("label").groupBy(*by).agg(quantiles.alias("cuts"))
     placed = attach(examples, per_group, by, row_weight=cuts // 10)

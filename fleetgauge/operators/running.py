@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.literals import doubles
 from fleetgauge.operators.joins import stack
 from fleetgauge.session import shuffle_partitions
 from fleetgauge.settings import SEED
@@ -61,5 +61,5 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Column, amounts: S
 def _with_slab(ordered: DataFrame) -> DataFrame:
     slabs = min(SLABS_PER_PARTITION * shuffle_partitions(ordered.sparkSession), MAX_SLABS)
     probes = ordered.sample(min(1.0, PROBES_PER_SLAB * slabs / max(ordered.count(), 1)), SEED)
-    cuts = np.unique(probes.approxQuantile("_order", [slab / slabs for slab in range(1, slabs)], 1 / (4 * slabs)))
-    return with_position(ordered, "_slab", F.col("_order").cast("double"), F.lit(cuts), len(cuts))
+    cuts = probes.approxQuantile("_order", [slab / slabs for slab in range(1, slabs)], 1 / (4 * slabs))
+    return with_position(ordered, "_slab", F.col("_order").cast("double"), doubles(cuts), len(cuts))

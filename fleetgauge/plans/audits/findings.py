@@ -102,7 +102,7 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _count_values(table_name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
     """Count every column's values in one pass, and turn the counts into rows."""
-    counts = (F.count(f"`{name}`") if name in rows.columns else F.lit(None) for name in columns)
-    counted = rows.agg(F.expr("count(*) as n_rows"), F.map_from_arrays(F.lit(columns), F.array(*counts)).alias("counts"))
+    counts = F.array(*(F.count(f"`{name}`") if name in rows.columns else F.lit(None) for name in columns))
+    counted = rows.agg(F.expr("count(*) as n_rows"), F.map_from_arrays(F.lit(columns), counts).alias("counts"))
     per_column = counted.select("n_rows", F.explode("counts").alias("column_name", "n_values"))
     return per_column.withColumns({"table_name": F.lit(table_name), "present": F.isnotnull("n_values")}).fillna(0)

@@ -67,7 +67,7 @@ def table_checks(traces: DataFrame, fleet_models: DataFrame, tenant_roster: Data
     days = traces.selectExpr("count(distinct date) as partitions")
     repeats = traces.selectExpr("count(*) - count(distinct trace_id) as repeated_ids")
     tenants = roster_mismatches(traces, tenant_roster).selectExpr("count(tenant) as tenant_set")
-    return _judge(side_by_side([contents, days, repeats, tenants]), TABLE_CHECKS)
+    return _as_check_rows(side_by_side([contents, days, repeats, tenants]), TABLE_CHECKS)
 
 
 def rollup_checks(traces: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def rollup_checks(traces: DataFrame) -> DataFrame:
     percentiles = exact_percentiles(traces, "latency_ms", ["model"], LATENCY_PERCENTS)
     disorder = percentiles.selectExpr("count_if(p50_ms > p90_ms or p90_ms > p99_ms) as percentiles_out_of_order")
     off_total = reconcile(traces).selectExpr("count_if(not agrees) as rollups_off_total")
-    return _judge(side_by_side([disorder, off_total]), ROLLUP_CHECKS)
+    return _as_check_rows(side_by_side([disorder, off_total]), ROLLUP_CHECKS)
 
 
 def reconcile(traces: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def reconcile(traces: DataFrame) -> DataFrame:
     return attach(totals, fleet, []).selectExpr("rollup_name", "n_groups", *amounts, agrees)
 
 
-def _judge(observations: DataFrame, checks: dict[str, str]) -> DataFrame:
+def _as_check_rows(observations: DataFrame, checks: dict[str, str]) -> DataFrame:
     rows = (
         f"struct('{name}' as check_name, double({name}) as observed, coalesce({name} {passing}, false) as passed)"
         for name, passing in checks.items()

@@ -51,7 +51,7 @@ def stratified_split(
 
 
 def detector_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six features that detectors judge a trace by."""
+    """The six features that detectors score a trace by."""
     return features.feature_rows(*_traces_and_hedges(spark, data_dir))
 
 

@@ -78,7 +78,9 @@ examples as (
     from labelled, detector_releases
 ),
 {_RANKING},
-judged as (select release_id, {_CONFUSION} from detector_releases left join examples on series = release_id group by all)
+judged as (
+    select release_id, {_CONFUSION} from detector_releases left join examples on series = release_id group by all
+)
 select *, {PRECISION_AND_RECALL}, {_F1}, (select roc_auc from ranked where series = release_id) as roc_auc from judged
 """
 
@@ -108,7 +110,9 @@ THRESHOLD_CARRY_OVER = f"""
 with {_LOGGED}, examples as (select scorer as series, score, label from logged where regime = 'baseline'), {_RANKING},
 judged as (
     select scorer, regime, threshold, count(*) as n, {_CONFUSION}
-    from (select logged.*, threshold, logged.score >= threshold as is_flagged from logged join ranked on series = scorer)
+    from (
+        select logged.*, threshold, logged.score >= threshold as is_flagged from logged join ranked on series = scorer
+    )
     group by all
 )
 select scorer, regime, threshold, n, tp + fp as flagged, {PRECISION_AND_RECALL}, {_F1} from judged

@@ -41,9 +41,8 @@ def operating_points(examples: DataFrame) -> DataFrame:
 
 def lift_over_chance(examples: DataFrame) -> DataFrame:
     """Each scorer's ROC-AUC and average precision, and how many times chance the latter is."""
-    return ranking.ranking_metrics(examples, _SCORER).selectExpr(
-        "scorer", "n", "positives", "prevalence", "roc_auc", "avg_precision", "try_divide(avg_precision, prevalence) as lift"
-    )
+    summary = ranking.ranking_metrics(examples, _SCORER).withColumn("lift", F.try_divide("avg_precision", "prevalence"))
+    return summary.select("scorer", "n", "positives", "prevalence", "roc_auc", "avg_precision", "lift")
 
 
 def sliced_metrics(examples: DataFrame, slices: Sequence[str]) -> DataFrame:

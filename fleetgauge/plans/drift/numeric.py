@@ -65,7 +65,8 @@ def metric_alerts(traces: DataFrame, baseline: Sequence[date]) -> DataFrame:
 def column_timeline(rows: DataFrame, column: str, baseline: Sequence[date], by: Sequence[str] = ()) -> DataFrame:
     """The daily drift of one numeric column; with keys, each group against its own baseline values."""
     values = rows.selectExpr(*by, "date", f"{column} as value")
-    return stability.drift_timeline(values, stability.baseline_profile(values.where(stability.in_baseline(baseline)), by), by)
+    profile = stability.baseline_profile(values.where(stability.in_baseline(baseline)), by)
+    return stability.drift_timeline(values, profile, by)
 
 
 def topic_timeline(traces: DataFrame, baseline_fraction: float = BASELINE_FRACTION) -> DataFrame:

@@ -60,7 +60,8 @@ def drift_scores(traces: DataFrame, column: str, baseline: Sequence[date]) -> Da
 
 def text_timeline(traces: DataFrame, column: str, baseline: Sequence[date]) -> DataFrame:
     """The daily drift of the :func:`drift_scores` of a text column."""
-    return column_timeline(checkpoint(drift_scores(traces, column, baseline).select("date", "score")), "score", baseline)
+    scores = checkpoint(drift_scores(traces, column, baseline).select("date", "score"))
+    return column_timeline(scores, "score", baseline)
 
 
 def store_embeddings(traces: DataFrame, baseline: Sequence[date], folder: str) -> DataFrame:
@@ -104,7 +105,8 @@ def emerging_words(traces: DataFrame, count: int = EMERGING_WORDS) -> DataFrame:
     used = responses.distinct().select("regime", F.explode(F.array_distinct(words("response"))).alias("word"))
     before = floored_share(F.col("baseline_traces"), F.lit(totals.baseline_traces))
     after = floored_share(F.col("drift_traces"), F.lit(totals.drift_traces))
-    shifts = used.groupBy("word").agg(*per_regime).withColumns({"shift": psi_part(after, before), "rising": after > before})
+    counts = used.groupBy("word").agg(*per_regime)
+    shifts = counts.withColumns({"shift": psi_part(after, before), "rising": after > before})
 
     strongest_first = [F.desc("shift"), F.asc("word")]
     top = shifts.orderBy(*strongest_first).limit(count if all(totals) else 0)

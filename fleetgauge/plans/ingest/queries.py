@@ -1,8 +1,8 @@
 """Entry points that write and maintain a trace store, and return what is then read from it.
 
 Each takes an ``output_dir``; without one it uses a new folder in shared scratch space. Jobs that
-change a store work on the one in that folder, which starts as a copy of the input's traces if it
-does not exist. Running a job again finishes an interrupted run and otherwise changes nothing.
+need a filled store work on the one in that folder, which starts as a copy of the input's traces if
+it does not exist. Running a job again finishes an interrupted run and otherwise changes nothing.
 """
 
 import time
@@ -18,7 +18,7 @@ from fleetgauge.settings import CUTOVER_DATE
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import new_folder
 from fleetgauge.sources.tables import read_as_stored, read_table
-from fleetgauge.sources.trace_store import publish_layout, read_traces, store_to_change, trace_store
+from fleetgauge.sources.trace_store import open_or_copy, publish_layout, read_traces, trace_store
 
 
 def land_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,16 +37,15 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 def store_layout_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the traces by day, and describe the store's rows, days and files."""
     folder = output_dir or new_folder(spark, "store-layout")
-    store = trace_store(spark, folder)
     started = time.monotonic()
-    store.write(read_traces(spark, data_dir))
+    store = open_or_copy(spark, data_dir, folder)
     return publish_layout(store, time.monotonic() - started, folder).drop("path", "elapsed_s", "rows_per_s")
 
 
 def upsert_feed_into_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new, late and corrected requests into a store of the traces, and mark what changed."""
     folder = output_dir or new_folder(spark, "upsert")
-    store_to_change(spark, data_dir, folder, drop_copies=True)
+    open_or_copy(spark, data_dir, folder, drop_copies=True)
     merged = landing.with_origin(landing.merge_feed(*_feed_and_prices(spark, data_dir), folder))
     return merged.select("trace_id", "date", "origin", "model", "status", "total_tokens", "cost_usd")
 
@@ -54,7 +53,7 @@ def upsert_feed_into_store(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_review_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Let human verdicts overrule the stored hallucination labels, and show each label's history."""
     folder = output_dir or new_folder(spark, "review-labels")
-    store_to_change(spark, data_dir, folder, drop_copies=True)
+    open_or_copy(spark, data_dir, folder, drop_copies=True)
     return labels.label_history(labels.merge_reviews(read_table(spark, data_dir, "trace_reviews"), folder))
 
 
@@ -62,7 +61,7 @@ def rebuild_day_partition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = CUTOVER_DATE
 ) -> DataFrame:
     """Remove one stored day's repeats and reprice it, then total every day of the store."""
-    store = store_to_change(spark, data_dir, output_dir or new_folder(spark, "rebuild-day"))
+    store = open_or_copy(spark, data_dir, output_dir or new_folder(spark, "rebuild-day"))
     upkeep.rebuild_day(store, day, read_table(spark, data_dir, "fleet_models"))
     daily = store.read().groupBy("date").agg(*measures("traces", "cost_usd"))
     return daily.withColumn("rebuilt", F.col("date") == day)
@@ -73,7 +72,7 @@ def cold_tier_lifecycle(
 ) -> DataFrame:
     """Move a store's older days to a cold tier, then total every day across both tiers."""
     folder = output_dir or new_folder(spark, "tiers")
-    hot = store_to_change(spark, data_dir, folder)
+    hot = open_or_copy(spark, data_dir, folder)
     cold = trace_store(spark, under(folder, "cold"))
     upkeep.archive_expired_days(hot, cold, hot_days)
     return upkeep.read_tiers(hot, cold).groupBy("date", "tier").agg(*measures("traces", "tokens", "cost_usd"))
@@ -83,7 +82,7 @@ def hourly_cube_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     """Build the usage cubes from the traces, bring them up to date with the feed, return the hours."""
     folder = output_dir or new_folder(spark, "cubes")
     cubes = UsageCubes(spark, folder)
-    cubes.start_from(store_to_change(spark, data_dir, folder, drop_copies=True))
+    cubes.start_from(open_or_copy(spark, data_dir, folder, drop_copies=True))
     cubes.apply_feed(*_feed_and_prices(spark, data_dir))
     return cubes.hourly.read().drop("date")
 

@@ -3,10 +3,11 @@
 Those that write take an ``output_dir``; without one they use a new folder in shared scratch space.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.functions.calendar import ALL_DAYS, Period
 from fleetgauge.plans.metrics import regimes, reports, rollups, scorecard, sketches, usage
 from fleetgauge.settings import CUTOVER_DATE
 from fleetgauge.sources.files import under
@@ -14,52 +15,48 @@ from fleetgauge.sources.scratch import new_folder
 from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.trace_store import read_traces, store_to_read
 
+# The week before the cutover and the week from it on.
+AROUND_CUTOVER = Period(CUTOVER_DATE - timedelta(days=7), CUTOVER_DATE + timedelta(days=6))
 
-def fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def fleet_overview(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Volume, spend, latency and failure rates of the whole fleet, in one row."""
-    return rollups.overview(read_traces(spark, data_dir))
+    return rollups.overview(read_traces(spark, data_dir, period))
 
 
-def metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_model(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """What each model costs, how fast it answers and how often it fails."""
-    return rollups.BY_MODEL.of(read_traces(spark, data_dir))
+    return rollups.BY_MODEL.of(read_traces(spark, data_dir, period))
 
 
-def metrics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_day(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """The daily series of volume, spend, latency and failure rates."""
-    return rollups.BY_DAY.of(read_traces(spark, data_dir))
+    return rollups.BY_DAY.of(read_traces(spark, data_dir, period))
 
 
-def tenant_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_chargeback(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Each tenant's bill, with the tail latency and hallucination rate it was served."""
-    return rollups.BY_TENANT.of(read_traces(spark, data_dir))
+    return rollups.BY_TENANT.of(read_traces(spark, data_dir, period))
 
 
-def latency_by_model_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_by_model_day(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Each model's daily latency percentiles, where a slower tail shows first."""
-    return rollups.BY_MODEL_DAY.of(read_traces(spark, data_dir))
+    return rollups.BY_MODEL_DAY.of(read_traces(spark, data_dir, period))
 
 
-def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def throughput_summary(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """The fleet's usual and highest requests per minute; idle minutes do not count."""
-    return rollups.throughput(read_traces(spark, data_dir))
+    return rollups.throughput(read_traces(spark, data_dir, period))
 
 
-def tenant_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenant_throughput(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Each tenant's usual and highest requests per minute, for setting rate limits."""
-    return rollups.throughput_by(read_traces(spark, data_dir), ["tenant"])
+    return rollups.throughput_by(read_traces(spark, data_dir, period), ["tenant"])
 
 
-def date_range_model_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_day: date = CUTOVER_DATE - timedelta(days=7),
-    last_day: date = CUTOVER_DATE + timedelta(days=6),
-) -> DataFrame:
+def date_range_model_metrics(spark: SparkSession, data_dir: str, period: Period = AROUND_CUTOVER) -> DataFrame:
     """Spend and latency per model over a range of days, reading only those days of the store."""
-    store = store_to_read(spark, data_dir, output_dir or new_folder(spark, "date-range"))
-    return rollups.by_model_between(store.read(), first_day, last_day)
+    return rollups.model_activity(period.of(store_to_read(spark, data_dir).read()))
 
 
 def metrics_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,9 +81,9 @@ def topic_usage_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.topics_by_regime(read_traces(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))
 
 
-def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_cube(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Usage and tail latency by day, model and tenant, with every subtotal."""
-    return usage.cube(read_traces(spark, data_dir))
+    return usage.cube(read_traces(spark, data_dir, period))
 
 
 def rolling_latency_slo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +91,9 @@ def rolling_latency_slo(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.trailing_latency(read_traces(spark, data_dir))
 
 
-def top_users_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users_by_spend(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """The ten users behind most of each tenant's bill."""
-    return usage.top_users(read_traces(spark, data_dir))
+    return usage.top_users(read_traces(spark, data_dir, period))
 
 
 def model_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,14 +108,14 @@ def fleet_quality_rollup(spark: SparkSession, data_dir: str, output_dir: str | N
     return reports.FLEET.publish(scorecard.fleet_quality(cards), output_dir or new_folder(spark, "fleet-quality"))
 
 
-def daily_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_model_scorecard(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Each model's score and grade day by day, beside the grade it had before."""
-    return scorecard.daily_scorecard(read_traces(spark, data_dir))
+    return scorecard.daily_scorecard(read_traces(spark, data_dir, period))
 
 
-def approx_fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fleet_overview(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """Fleet totals with estimated latency percentiles and users, from a single pass."""
-    return sketches.estimated_overview(read_traces(spark, data_dir))
+    return sketches.estimated_overview(read_traces(spark, data_dir, period))
 
 
 def mergeable_latency_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,11 +82,10 @@ def watched_by_day(traces: DataFrame, fleet_models: DataFrame) -> DataFrame:
     return exact_percentiles(watched, "latency_ms", ["date"], {"watched_p99_ms": 99})
 
 
-def by_model_between(traces: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Spend and latency per model over a range of days, both ends included."""
-    in_range = traces.where(F.col("date").between(first_day, last_day))
-    days = in_range.groupBy("model").agg(F.expr("count(distinct date) as days"))
-    totals = rollup(in_range, ["model"], ["traces", "tokens", "cost_usd", "p50_ms", "p99_ms"])
+def model_activity(traces: DataFrame) -> DataFrame:
+    """Each model's number of days with traffic, with its spend and latency over them."""
+    days = traces.groupBy("model").agg(F.expr("count(distinct date) as days"))
+    totals = rollup(traces, ["model"], ["traces", "tokens", "cost_usd", "p50_ms", "p99_ms"])
     return side_by_side([days, totals], ["model"])
 
 

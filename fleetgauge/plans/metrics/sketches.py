@@ -39,9 +39,8 @@ def estimated_overview(traces: DataFrame) -> DataFrame:
         F.kll_merge_agg_float("summary", FLEET_LATENCY_K).alias("summary"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"),
     )
-    return merged.selectExpr(
-        "coalesce(traces, 0) as total_traces", "tokens as total_tokens", "cost_usd as total_cost", *_PERCENTILES, "users"
-    )
+    exact = ("coalesce(traces, 0) as total_traces", "tokens as total_tokens", "cost_usd as total_cost")
+    return merged.selectExpr(*exact, *_PERCENTILES, "users")
 
 
 def latency_summary_table(spark: SparkSession, path: str) -> DayTable:

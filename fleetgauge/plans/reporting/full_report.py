@@ -35,7 +35,7 @@ def publish_report(
     """
     independent = {
         "metrics": partial(reports.publish_rollups, traces, folder),
-        "drift": lambda: monitor.publish_drift(monitor.fit_sample(monitor.response_sample(traces, drift_per_day)), folder),
+        "drift": partial(_publish_drift, traces, drift_per_day, folder),
         "detector": partial(_publish_detector, traces, hedge_terms, eval_sample, folder),
     }
     spark = traces.sparkSession
@@ -68,6 +68,10 @@ def _timed(name: str, stage: Callable[[], object]) -> dict[str, object]:
     return {"stage": name, "elapsed_ms": elapsed_ms}
 
 
+def _publish_drift(traces: DataFrame, per_day: int, folder: str) -> None:
+    monitor.publish_drift(monitor.fit_sample(monitor.response_sample(traces, per_day)), folder)
+
+
 def _publish_detector(traces: DataFrame, hedge_terms: Sequence[str], sample_size: int, folder: str) -> None:
     """A young store with few labels still gets its other reports."""
     try:

@@ -59,8 +59,8 @@ def tiles(overview: DataFrame, store_layout: DataFrame) -> DataFrame:
         "format_string('%d daily partitions, %.2f GB of Parquet', n_partitions, gb) as caption"
     )
     faces = (
-        F.struct(F.lit(label).alias("label"), F.expr(f"double({column}) as amount"), show(F.col(column)).alias("display"))
-        for label, (column, show) in TILE_CONTENTS.items()
+        F.struct(F.lit(label).alias("label"), F.expr(f"double({name}) as amount"), show(F.col(name)).alias("display"))
+        for label, (name, show) in TILE_CONTENTS.items()
     )
     return side_by_side([overview, caption]).select(F.inline(F.array(*faces)), "caption")
 

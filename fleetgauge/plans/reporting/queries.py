@@ -28,9 +28,8 @@ def full_report_run(
     drift_per_day: int = DRIFT_SAMPLE_PER_DAY,
 ) -> DataFrame:
     """Write the metrics, drift, detector and scorecard reports, and return their headline."""
-    folder = output_dir or new_folder(spark, "full-report")
-    report_folder = under(folder, "reports")
-    traces = store_to_read(spark, data_dir, folder).read()
+    report_folder = under(output_dir or new_folder(spark, "full-report"), "reports")
+    traces = store_to_read(spark, data_dir).read()
     full_report.publish_report(traces, read_hedge_terms(spark, data_dir), report_folder, eval_sample, drift_per_day)
     return full_report.read_headline(spark, report_folder)
 
@@ -56,7 +55,7 @@ def land_report_and_publish(
 def dashboard_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the overview, and turn that file into the dashboard's ten formatted tiles."""
     folder = output_dir or new_folder(spark, "tiles")
-    store = store_to_read(spark, data_dir, folder)
+    store = store_to_read(spark, data_dir)
     overview = reports.OVERVIEW.publish(rollups.overview(store.read()), folder)
     return panels.TILES.publish(panels.tiles(overview, layout(store)), folder).drop("caption")
 

@@ -13,7 +13,7 @@ CUTOVER_DAY_INDEX = 40
 # Share of the earliest days that drift is measured against.
 BASELINE_FRACTION = 0.4
 
-# Sample sizes: traces to train and judge the detector on, and responses a day to watch for drift.
+# Sample sizes: traces to train and test the detector on, and responses a day to watch for drift.
 EVAL_SAMPLE_SIZE = 200_000
 DRIFT_SAMPLE_PER_DAY = 3_000
 

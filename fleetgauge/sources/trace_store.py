@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.calendar import with_date
+from fleetgauge.functions.calendar import ALL_DAYS, Period, with_date
 from fleetgauge.operators.joins import side_by_side
 from fleetgauge.sources import files, schemas
 from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
+from fleetgauge.sources.scratch import new_folder
 from fleetgauge.sources.tables import read_as_stored, read_table, table_path
 
 LAYOUT = Report(
@@ -23,7 +24,7 @@ def trace_store(spark: SparkSession, folder: str) -> DayTable:
     return DayTable(spark, under(folder, "traces"), schemas.TRACES, sort_by=("ts",))
 
 
-def store_to_change(spark: SparkSession, data_dir: str, folder: str, drop_copies: bool = False) -> DayTable:
+def open_or_copy(spark: SparkSession, data_dir: str, folder: str, drop_copies: bool = False) -> DayTable:
     """The trace store of ``folder`` as it is or, if there is none yet, a copy of a data folder's traces."""
     store = trace_store(spark, folder)
     marker = under(store.path, "_COPY")
@@ -35,13 +36,10 @@ def store_to_change(spark: SparkSession, data_dir: str, folder: str, drop_copies
     return store
 
 
-def store_to_read(spark: SparkSession, data_dir: str, folder: str) -> DayTable:
-    """A data folder's own trace store or, if its traces are a plain table, a copy of them in ``folder``."""
-    if holds_store(spark, data_dir):
-        return trace_store(spark, data_dir)
-    store = trace_store(spark, folder)
-    store.write(read_traces(spark, data_dir))
-    return store
+def store_to_read(spark: SparkSession, data_dir: str) -> DayTable:
+    """A data folder's own trace store or, if its traces are a plain table, a copy in scratch space."""
+    folder = data_dir if holds_store(spark, data_dir) else new_folder(spark, "trace-store")
+    return open_or_copy(spark, data_dir, folder)
 
 
 def holds_store(spark: SparkSession, data_dir: str) -> bool:
@@ -50,11 +48,11 @@ def holds_store(spark: SparkSession, data_dir: str) -> bool:
     return not as_table and files.exists(spark, trace_store(spark, data_dir).path)
 
 
-def read_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_traces(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
     """A data folder's traces with their ``date``, whether they are a plain table or a store."""
     if holds_store(spark, data_dir):
-        return trace_store(spark, data_dir).read()
-    return with_date(read_table(spark, data_dir, "traces"))
+        return period.of(trace_store(spark, data_dir).read())
+    return period.of(with_date(read_table(spark, data_dir, "traces")))
 
 
 def read_traces_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:

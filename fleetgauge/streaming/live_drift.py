@@ -23,7 +23,8 @@ def watch_answer_length(job: StreamJob, traces: DataFrame) -> DataFrame:
         stability.baseline_profile(baseline.selectExpr("completion_tokens as value")).write.parquet(path, "overwrite")
 
     run_once(job.spark, under(path, _FROZEN), freeze)
-    lengths = with_date(job.read("request_feed").where("ts is not null")).selectExpr("date", "completion_tokens as value")
+    deliveries = with_date(job.read("request_feed").where("ts is not null"))
+    lengths = deliveries.selectExpr("date", "completion_tokens as value")
     timeline = stability.drift_timeline(lengths, job.spark.read.parquet(path))
     return job.keep_current(timeline.where("psi is not null"), "length_drift", keys=[])
 

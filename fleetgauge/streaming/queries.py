@@ -66,14 +66,16 @@ def stream_inline_scoring(
     releases = read_releases(spark, data_dir)
     featured = with_features(job.read("traces").where("status = 'ok'"), read_hedge_terms(spark, data_dir))
     unseen = with_date(first_arrivals(featured.select("trace_id", "ts", *FEATURES)))
-    return job.append(unseen, "inline_scores", RELEASE_SCORES, lambda batch: score_when_live(batch, releases)).drop("date")
+    scores = job.append(unseen, "inline_scores", RELEASE_SCORES, lambda batch: score_when_live(batch, releases))
+    return scores.drop("date")
 
 
 def stream_drift_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Alert when a day's answer lengths on the feed move away from the stored traces' baseline."""
-    timeline = live_drift.watch_answer_length(StreamJob(spark, data_dir, output_dir, pace), read_traces(spark, data_dir))
+    job = StreamJob(spark, data_dir, output_dir, pace)
+    timeline = live_drift.watch_answer_length(job, read_traces(spark, data_dir))
     return timeline.select("date", "n", "psi", "kl", "alert", "watch")
 
 

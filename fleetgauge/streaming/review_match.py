@@ -49,7 +49,7 @@ def match_streams(job: StreamJob) -> DataFrame:
 def as_events(score_log: DataFrame, reviews: DataFrame) -> DataFrame:
     """Usable scores and reviews as one series of events, each at its ``moment`` and ``date``."""
     scores = score_log.where("score is not null").withColumnRenamed("scored_at", "moment")
-    verdicts = reviews.where("verdict is not null").selectExpr("trace_id", "review_id", "verdict", "reviewed_at as moment")
+    verdicts = reviews.where("verdict is not null").withColumnRenamed("reviewed_at", "moment")
     return with_date(stack([scores, verdicts]), "moment")
 
 
@@ -71,15 +71,15 @@ def matched_pairs(events: DataFrame) -> DataFrame:
         stack([timed.where("score is not null"), changes]), ["trace_id"], F.col("tick"), ["confirming", "clearing"]
     )
     per_verdict = "stack(2, true, running_confirming, false, running_clearing) as (verdict, pairs)"
-    scores = swept.where("score is not null")
-    return scores.selectExpr("date", "trace_id", "scorer", "score", "moment as scored_at", per_verdict).where("pairs > 0")
+    scores = swept.where("score is not null").withColumnRenamed("moment", "scored_at")
+    return scores.selectExpr("date", *SCORE_LOG.names, per_verdict).where("pairs > 0")
 
 
 def daily_precision(pairs: DataFrame) -> DataFrame:
     """Each scorer's flags against the verdicts, per day of scoring."""
     confirmed, cleared = F.expr("if(verdict, pairs, 0)"), F.expr("if(verdict, 0, pairs)")
-    counts = pairs.groupBy("scorer", "date").agg(*confusion_counts(F.col("score") >= FLAG_THRESHOLD, confirmed, cleared))
-    return counts.withColumns(confusion_rates()).drop("f1")
+    counts = confusion_counts(F.col("score") >= FLAG_THRESHOLD, confirmed, cleared)
+    return pairs.groupBy("scorer", "date").agg(*counts).withColumns(confusion_rates()).drop("f1")
 
 
 def _shifted(days: Iterable[date], offsets: range) -> set[date]:

@@ -69,14 +69,15 @@ def drift_timeline(rows, values):
 
 def features(trace, hedges):
     asked, answered = (trace["prompt"] or "").split(), (trace["response"] or "").split()
-    completion, prompt, tools = (max(trace[name] or 0, 0) for name in ("completion_tokens", "prompt_tokens", "n_tool_calls"))
     overlap = len(set(asked) & set(answered)) / (len({*asked, *answered}) or 1)
-    return [overlap, sum(map(answered.count, hedges)), len(answered), math.log(1 + completion), math.log(1 + prompt), tools]
+    logs = [math.log(1 + max(trace[name] or 0, 0)) for name in ("completion_tokens", "prompt_tokens")]
+    return [overlap, sum(map(answered.count, hedges)), len(answered), *logs, max(trace["n_tool_calls"] or 0, 0)]
 
 
 def examples(traces, hedges):
     """The feature matrix and label vector of labelled traces."""
-    return np.array([features(each, hedges) for each in traces]), np.array([each["is_hallucination"] for each in traces])
+    labels = np.array([each["is_hallucination"] for each in traces])
+    return np.array([features(each, hedges) for each in traces]), labels
 
 
 class Classifier:

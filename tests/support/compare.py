@@ -1,10 +1,20 @@
 """Comparing results whose rows may come in any order and whose sums may differ in the last bits."""
 
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 
+from fleetgauge.cli import jobs
+
+# The SQL statement of every job that has one, by the job's name.
+STATEMENTS = {
+    name: statement
+    for name, job in jobs().items()
+    if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
+
 
 def run_sql(statement, data_dir):
     """Run a statement in DuckDB over a data folder's tables; return column names and rows."""

@@ -5,14 +5,14 @@ from datetime import datetime, timedelta
 
 from tests.support.tables import HEDGES, at, delivery, trace
 
-TENANTS = ["north", "north", "south", "North", "south ", "", None, 'ø, "labs"', "two\nlines", "#1", "back\\slash", "null"]
+TENANTS = ["north", "north", "south", "North", "south ", "", None, 'ø, "labs"', "two\nlines", "#1", "a\\b", "null"]
 KEYWORDS = {
     "boats": "sail keel mast hull deck río anchor".split(),
     "stars": "orbit comet звезда nova dwarf ほしぞら x_ray".split(),
     "bread": "yeast crust flour oven dough 42nd crumb".split(),
     None: "this that other thing".split(),
 }
-SEPARATORS = [" "] * 12 + ["  ", "\t", "\r\n", " ", "　", ", ", "-", " a ", " 🙂 "]
+SEPARATORS = [" "] * 12 + ["  ", "\t", "\r\n", "\u00a0", "\u3000", ", ", "-", " a ", " 🙂 "]
 ODD_TEXTS = [None, "", " \t ", "?", "x", "Quota used up", "SURELY surely, surely"]
 NULLABLE = "user_id prompt_tokens completion_tokens total_tokens latency_ms cost_usd n_tool_calls".split()
 
@@ -48,8 +48,8 @@ def odd_tables():
 def _text(rng, topic, extras=()):
     if rng.random() < 0.06:
         return rng.choice(ODD_TEXTS)
-    words = rng.choices(KEYWORDS[topic] + ["the", "The", f"tk{rng.randrange(99)}"], k=rng.randrange(3, 14)) + list(extras)
-    return "".join(word + rng.choice(SEPARATORS) for word in words)
+    words = rng.choices(KEYWORDS[topic] + ["the", "The", f"tk{rng.randrange(99)}"], k=rng.randrange(3, 14))
+    return "".join(word + rng.choice(SEPARATORS) for word in [*words, *extras])
 
 
 def _trace(rng, trace_id):
@@ -65,7 +65,9 @@ def _trace(rng, trace_id):
         "topic": topic,
         "prompt": _text(rng, topic),
         "response": _text(
-            rng, "bread" if made_up and rng.random() < 0.7 else topic, rng.choices(HEDGES[:2], k=rng.randrange(2 + 4 * made_up))
+            rng,
+            "bread" if made_up and rng.random() < 0.7 else topic,
+            rng.choices(HEDGES[:2], k=rng.randrange(2 + 4 * made_up)),
         ),
         "completion_tokens": rng.choice([50, rng.randrange(1, 400 if day < 40 else 900)]),
         "prompt_tokens": rng.choice([100, 100, rng.randrange(5, 500)]),
@@ -117,8 +119,9 @@ def _scores_and_reviews(rng, traces):
         ]
         for _ in range(rng.randrange(3)):
             delay = timedelta(hours=rng.choice([0, 5, 5, 72]), microseconds=rng.choice([-1, 0, 0, 1]))
-            review = {"review_id": len(reviews) * 37 % 1_009, "trace_id": each["trace_id"], "reviewed_at": scored_at + delay}
-            reviews.append(review | {"verdict": rng.choice([each["is_hallucination"]] * 4 + [True, False, None])})
+            verdict = rng.choice([each["is_hallucination"]] * 4 + [True, False, None])
+            ids = {"review_id": len(reviews) * 37 % 1_009, "trace_id": each["trace_id"]}
+            reviews.append(ids | {"reviewed_at": scored_at + delay, "verdict": verdict})
     return scores + scores[:30], reviews + reviews[:10]
 
 

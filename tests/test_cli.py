@@ -6,8 +6,10 @@ from functools import partial
 import pytest
 
 from fleetgauge import cli
+from fleetgauge.functions.calendar import Period
 from fleetgauge.session import run_together
-from tests.test_against_sql import STATEMENTS
+from fleetgauge.streaming.runner import Pace
+from tests.support.compare import STATEMENTS
 
 ONE_ROW_EVEN_SO = {
     "store_layout_summary",
@@ -18,9 +20,17 @@ ONE_ROW_EVEN_SO = {
 }
 
 
-def test_options_follow_a_jobs_parameters():
-    options = cli.build_parser().parse_args(["rebuild_day_partition", "--data-dir", "in", "--day", "2026-03-01"])
-    assert (options.data_dir, options.output_dir, options.day) == ("in", None, date(2026, 3, 1))
+@pytest.mark.parametrize(
+    ("command", "arguments"),
+    [
+        ("rebuild_day_partition --day 2026-03-01", {"output_dir": None, "day": date(2026, 3, 1)}),
+        ("metrics_by_day --last-day 2026-03-01", {"period": Period(None, date(2026, 3, 1))}),
+        ("stream_hourly_cube --output-dir out --files-per-batch 2", {"output_dir": "out", "pace": Pace(2)}),
+        ("stratified_split --test-fraction 0.5", {"test_fraction": 0.5, "seed": 1234}),
+    ],
+)
+def test_options_follow_a_jobs_parameters(command, arguments):
+    assert cli.job_arguments(cli.build_parser().parse_args([*command.split(), "--data-dir", "in"])) == arguments
 
 
 def test_help_lists_every_job():

@@ -71,7 +71,8 @@ def test_held_out_scores_come_from_the_training_part_alone(spark, labelled, odd_
 
 
 def test_unlabelled_traces_are_scored_and_stored_by_day(spark, odd, labelled, odd_dir, out):
-    open_cases = [each for each in brute_force.once_each(odd["traces"]) if each["status"] == "ok" and each not in labelled]
+    successful = [each for each in brute_force.once_each(odd["traces"]) if each["status"] == "ok"]
+    open_cases = [each for each in successful if each["is_hallucination"] is None]
     scores = fitted_on(labelled).probabilities(brute_force.examples(open_cases, HEDGES)[0])
     expected = [(each["trace_id"], each["model"], max(score, 1e-6)) for each, score in zip(open_cases, scores)]
     assert_same_rows(queries.score_unlabelled_traces(spark, odd_dir, out).collect(), expected, 1e-7)
@@ -96,9 +97,9 @@ def test_weekly_detectors_learn_from_the_past_and_a_rerun_trains_only_missing_we
 
 
 def test_classifier_beats_chance_and_its_files_agree(spark, sample_dir, out):
-    metrics = {row.scorer: row for row in queries.hallucination_detector_job(spark, sample_dir, out, size=8_000).collect()}
-    classifier, heuristic, chance = metrics["clf"], metrics["heuristic"], metrics["random"]
-    assert {(row.n_train, row.n_test) for row in metrics.values()} == {(5_600, 2_400)}
+    metrics = sorted(queries.hallucination_detector_job(spark, sample_dir, out, size=8_000).collect())
+    assert [row[:3] for row in metrics] == [(scorer, 5_600, 2_400) for scorer in ("clf", "heuristic", "random")]
+    classifier, heuristic, chance = metrics
     assert classifier.roc_auc > 0.75 and heuristic.roc_auc > 0.65
     assert classifier.avg_precision > max(3 * chance.avg_precision, chance.avg_precision + 0.15)
     assert min(classifier.precision, classifier.recall) > 0.3 and classifier.f1 > 0.35

@@ -15,7 +15,7 @@ from tests.support import brute_force
 from tests.support.odd_fleet import SKIPPED_MINUTE
 from tests.support.tables import frame, table_frame, trace
 
-TEXTS = [None, "", " \t ", "a", " As-is  x_1 ÉTÉ, été　ほし 🙂 4 42\r\nЁж ", "go go go stop go go"]
+TEXTS = [None, "", " \t ", "a", " As-is  x_1 ÉTÉ, été\u3000ほし 🙂 4 42\r\nЁж ", "go go go stop go go"]
 
 
 def apply_to(spark, function, values):
@@ -36,14 +36,16 @@ def test_term_counts_equal_a_plain_count(spark):
 
 
 def test_hashing_spreads_terms_evenly(spark):
-    (counted,) = apply_to(spark, lambda column: text.term_counts(column, hashed=True), [" ".join(map(str, range(10, 8_010)))])
+    numbers = " ".join(map(str, range(10, 8_010)))
+    (counted,) = apply_to(spark, lambda column: text.term_counts(column, hashed=True), [numbers])
     eighths = Counter(bucket * 8 // text.HASH_BUCKETS for bucket, tf in counted for _ in range(tf))
     assert sorted(eighths) == list(range(8))
     assert all(1_800 < size < 2_200 for size in eighths.values())
 
 
 def test_groundedness_is_the_overlap_of_distinct_tokens(spark):
-    pairs = frame(spark, prompt=["a b c", "a b c", "a b c d", None, "a a"], response=["c b a", "x y z", "a b x y", " ", "A a"])
+    prompts, responses = ["a b c", "a b c", "a b c d", None, "a a"], ["c b a", "x y z", "a b x y", " ", "A a"]
+    pairs = frame(spark, prompt=prompts, response=responses)
     overlaps = pairs.select(text.jaccard(text.tokens("prompt"), text.tokens("response"))).collect()
     assert [row[0] for row in overlaps] == [1, 0, 1 / 3, 0, 1 / 2]
 
@@ -68,7 +70,8 @@ def test_grade_is_judged_after_rounding(spark):
 @pytest.mark.parametrize(
     ("style", "shown"),
     [
-        (display.compact, {0: "0", 2.5: "2", 999.4: "999", 1_005: "1.00K", 1_015: "1.02K", 3.4e6: "3.40M", 2e15: "2000000.00B"}),
+        (display.compact, {0: "0", 2.5: "2", 999.4: "999", 1_005: "1.00K", 1_015: "1.02K"}),
+        (display.compact, {3.4e6: "3.40M", 2e15: "2000000.00B"}),
         (display.dollars, {7_529.47: "$7.53K", 0.5: "$0", None: None}),
         (display.percent, {0.024: "2.40%", 0.02405: "2.40%", 0.02415: "2.42%", 0: "0.00%", 1: "100.00%"}),
         (display.seconds, {5_250: "5.2s", 5_350: "5.4s", 20.0: "0.0s"}),

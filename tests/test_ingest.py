@@ -8,14 +8,15 @@ from fleetgauge.plans.ingest.cubes import UsageCubes
 from fleetgauge.plans.ingest.layouts import TenantStore
 from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.schemas import REQUEST_FEED
-from fleetgauge.sources.trace_store import read_traces, store_to_change, trace_store
+from fleetgauge.sources.trace_store import open_or_copy, read_traces, trace_store
 from tests.support.compare import assert_matches_sql, assert_same_rows, data_files, plan_of, run_sql
 from tests.support.stops import stopped_at
 from tests.support.tables import at, delivery, table_frame, trace, write_tables
 
 
 def merge(spark, deliveries, folder):
-    return landing.merge_feed(table_frame(spark, "request_feed", deliveries), table_frame(spark, "fleet_models"), folder)
+    feed = table_frame(spark, "request_feed", deliveries)
+    return landing.merge_feed(feed, table_frame(spark, "fleet_models"), folder)
 
 
 def changed_days(before, after):
@@ -38,14 +39,14 @@ def test_landing_after_a_stop_accounts_for_every_delivery_once(spark, odd, odd_d
 
 
 def test_a_feed_in_pieces_and_newest_first_merges_like_the_whole(spark, odd, odd_dir, out):
-    store = store_to_change(spark, odd_dir, out, drop_copies=True)
+    store = open_or_copy(spark, odd_dir, out, drop_copies=True)
     feed = sorted(odd["request_feed"], key=lambda each: each["delivery_id"])
     merge(spark, feed[130:260], out)
     with stopped_at(DayTable, "_publish"):
         merge(spark, feed[260:], out)
     merge(spark, feed[:130], out)
-    merged = landing.with_origin(store).select("trace_id", "date", "origin", "model", "status", "total_tokens", "cost_usd")
-    assert_matches_sql(merged, queries_sql.UPSERT_FEED_INTO_STORE, odd_dir)
+    columns, expected = run_sql(queries_sql.UPSERT_FEED_INTO_STORE, odd_dir)
+    assert_same_rows(landing.with_origin(store).select(columns).collect(), expected)
 
 
 def test_only_days_that_gain_lose_or_change_a_trace_are_rewritten(spark, out):
@@ -66,7 +67,7 @@ def test_only_days_that_gain_lose_or_change_a_trace_are_rewritten(spark, out):
 
 
 def test_reviews_in_any_order_of_arrival_give_the_same_labels(spark, odd, odd_dir, out):
-    store = store_to_change(spark, odd_dir, out, drop_copies=True)
+    store = open_or_copy(spark, odd_dir, out, drop_copies=True)
     untouched = store.read().drop("is_hallucination").collect()
     halves = [table_frame(spark, "trace_reviews", odd["trace_reviews"][start::2]) for start in (1, 0)]
     with stopped_at(DayTable, "rewrite"):
@@ -87,7 +88,7 @@ def test_reviews_of_unknown_traces_are_set_aside_once(spark, tmp_path, out):
 
 
 def test_rebuild_touches_one_day_and_survives_a_stop(spark, odd_dir, out):
-    store = store_to_change(spark, odd_dir, out)
+    store = open_or_copy(spark, odd_dir, out)
     before = data_files(store.path)
     queries.rebuild_day_partition(spark, odd_dir, out, day=at(7).date())
     assert data_files(store.path) == before
@@ -117,7 +118,8 @@ def test_a_trace_that_lands_on_a_cold_day_joins_that_day(spark, out):
     merge(spark, [delivery(3, 3)], out)
     assert upkeep.read_tiers(hot, cold).count() == 3
     upkeep.archive_expired_days(hot, cold)
-    assert sorted(upkeep.read_tiers(hot, cold).select("trace_id", "tier").collect()) == [(1, "cold"), (2, "hot"), (3, "cold")]
+    placed = upkeep.read_tiers(hot, cold).select("trace_id", "tier").collect()
+    assert sorted(placed) == [(1, "cold"), (2, "hot"), (3, "cold")]
 
 
 def test_a_day_whose_cold_copy_is_wrong_stays_hot(spark, out, monkeypatch):
@@ -149,8 +151,8 @@ def test_a_cube_day_that_loses_its_last_trace_vanishes_and_others_are_left_alone
 
 def test_a_tenant_keeps_to_one_bucket_and_is_read_from_it_alone(spark, odd, odd_dir, out):
     totals = queries.tenant_bucketed_store(spark, odd_dir, out, buckets=3)
-    statement = "select ts::date as date, tenant, count(*) as traces, sum(cost_usd) as cost_usd from traces group by all"
-    assert_matches_sql(totals.drop("tenant_bucket"), statement, odd_dir)
+    _, expected = run_sql("select ts::date, tenant, count(*), sum(cost_usd) from traces group by all", odd_dir)
+    assert_same_rows(totals.drop("tenant_bucket").collect(), expected)
     placements = totals.select("tenant", "tenant_bucket").distinct().collect()
     assert len(placements) == len(dict(placements)) and set(dict(placements).values()) == {0, 1, 2}
 

@@ -35,7 +35,7 @@ def test_percentiles_equal_numpy(spark, number_type):
     groups = {name: values.astype(number_type) for name, values in groups.items()}
     names = [name for name, values in groups.items() for _ in values]
     rows = frame(spark, name=names, amount=np.concatenate(list(groups.values())))
-    expected = [(name, *np.percentile(values.astype(float), list(PERCENTS.values()))) for name, values in groups.items()]
+    expected = [(name, *np.percentile(values.astype(float), [*PERCENTS.values()])) for name, values in groups.items()]
     assert_same_rows(quantiles.exact_percentiles(rows, "amount", ["name"], PERCENTS).collect(), expected)
 
 
@@ -61,7 +61,8 @@ def test_running_totals_equal_cumulative_sums_with_ties_together(spark):
     rng = np.random.default_rng(1)
     names = np.array(["hot"] * 900 + ["cold"] * 40 + [None] * 60)
     orders, amounts = rng.integers(-300, 300, 1_000), rng.integers(-5, 9, 1_000)
-    summed = running_totals(frame(spark, name=names, order=orders, amount=amounts), ["name"], F.col("order"), ["amount"])
+    rows = frame(spark, name=names, order=orders, amount=amounts)
+    summed = running_totals(rows, ["name"], F.col("order"), ["amount"])
     expected = [
         (name, order, amounts[(names == name) & (orders <= order)].sum(), amounts[names == name].sum())
         for name, order in zip(names, orders)

@@ -16,7 +16,7 @@ from fleetgauge.plans.reporting import full_report, panels, publishing, queries,
 from fleetgauge.sources.schemas import MissingColumnsError
 from tests.support.compare import assert_matches_sql
 from tests.support.stops import stopped_at
-from tests.support.tables import table_frame, trace
+from tests.support.tables import add_file, table_frame, trace
 
 ROLLUP_STATEMENTS = {
     reports.OVERVIEW: metrics_sql.FLEET_OVERVIEW,
@@ -64,9 +64,11 @@ def test_headline_repeats_the_written_reports(spark, report_run):
     assert max(day.n for day in timeline) == 12
 
     classifier = evaluation.METRICS.read(spark, folder).where("scorer = 'clf'").first()
-    assert (headline.clf_auc, headline.clf_ap, headline.clf_f1) == (classifier.roc_auc, classifier.avg_precision, classifier.f1)
+    assert (headline.clf_auc, headline.clf_ap) == (classifier.roc_auc, classifier.avg_precision)
+    assert all(headline[f"clf_{name}"] == classifier[name] for name in ("precision", "recall", "f1"))
     assert (classifier.n_train, classifier.n_test) == (210, 90)
-    assert {row.stage for row in full_report.TIMINGS.read(spark, folder).collect()} == {"metrics", "drift", "detector", "scorecard"}
+    timings = dict(full_report.TIMINGS.read(spark, folder).collect())
+    assert timings.keys() == {"metrics", "drift", "detector", "scorecard"}
 
 
 def test_publishing_resumes_without_redoing_finished_stages(spark, odd_dir, out):
@@ -94,10 +96,14 @@ def test_publishing_resumes_without_redoing_finished_stages(spark, odd_dir, out)
     assert [run.has_finished(stage) for stage in publishing.STAGES] == [True, False, False]
 
 
-def test_validation_names_the_columns_that_a_table_lacks(spark, tmp_path):
+@pytest.mark.parametrize("stored_as", ["traces.parquet", "traces/date=2026-01-01"])
+def test_validation_names_the_columns_that_a_table_lacks(spark, tmp_path, stored_as):
     traces = table_frame(spark, "traces", [trace(1)]).drop("regime", "tenant")
+    traces.write.parquet(str(tmp_path / stored_as))
+    for name in ("fleet_models", "tenant_roster"):
+        add_file(tmp_path, name, [])
     with pytest.raises(MissingColumnsError, match="tenant, regime"):
-        validation.validate(traces, table_frame(spark, "fleet_models"), table_frame(spark, "tenant_roster"), str(tmp_path))
+        dataset_validation_suite(spark, str(tmp_path))
 
 
 def test_validation_also_reports_on_the_rollups(spark, odd_dir, out):

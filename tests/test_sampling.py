@@ -22,8 +22,8 @@ from tests.support.tables import frame
 @pytest.fixture
 def lopsided(spark):
     """A large group, a group of exactly 50, a small one, and a null group that is nearly all copies."""
-    ids = {"large": range(5_000), "exact": range(5_000, 5_050), "small": range(6_000, 6_007), None: [7_000] * 3_000 + [7_001]}
-    return frame(spark, trace_id=[i for some in ids.values() for i in some], name=[key for key in ids for _ in ids[key]])
+    names = ["large"] * 5_000 + ["exact"] * 50 + ["small"] * 7 + [None] * 3_001
+    return frame(spark, trace_id=[*range(5_058), *[7_000] * 3_000], name=names)
 
 
 @pytest.mark.parametrize("shortlist_factor", [sampling.SHORTLIST_FACTOR, 0.1])
@@ -39,7 +39,7 @@ def test_sample_is_each_groups_lowest_lots_even_if_the_shortlist_falls_short(lop
 
 def test_sample_is_uniform_over_ids_and_changes_with_the_seed(spark):
     traces = spark.range(40_000).toDF("trace_id")
-    first, second = ({row.trace_id for row in sampling.fixed_size_sample(traces, 4_000, seed).collect()} for seed in (1, 2))
+    first, second = (set(sampling.fixed_size_sample(traces, 4_000, seed).toPandas().trace_id) for seed in (1, 2))
     assert all(330 < size < 470 for size in Counter(each // 4_000 for each in first).values())
     assert 330 < len(first & second) < 470
 
@@ -68,7 +68,8 @@ def test_split_holds_every_labelled_trace_once_whatever_the_row_order(spark, odd
 
 
 def test_evaluation_sample_holds_successful_traces_unchanged(spark, odd_dir):
-    stored = {each["trace_id"]: each | {"date": each["ts"].date()} for each in brute_force.stored_rows(odd_dir, "traces")}
+    traces = brute_force.stored_rows(odd_dir, "traces")
+    stored = {each["trace_id"]: each | {"date": each["ts"].date()} for each in traces}
     sample = eval_sample(spark, odd_dir, size=200).collect()
     assert len({row.trace_id for row in sample}) == len(sample) == 200
     assert all(row.asDict().items() | {("status", "ok")} <= stored[row.trace_id].items() for row in sample)
@@ -93,7 +94,8 @@ def test_spot_check_mirrors_the_traffic_and_prices_its_rows(spark, sample_dir):
         if row.model not in prices or None in (row.prompt_tokens, row.completion_tokens):
             assert (row.expected_cost_usd, row.agrees) == (None, None)
             continue
-        cost = (row.prompt_tokens * prices[row.model]["price_in"] + row.completion_tokens * prices[row.model]["price_out"]) / 1e6
+        price = prices[row.model]
+        cost = (row.prompt_tokens * price["price_in"] + row.completion_tokens * price["price_out"]) / 1e6
         assert row.expected_cost_usd == cost
         assert row.agrees == (None if row.cost_usd is None else np.isclose(cost, row.cost_usd, rtol=1e-6))
 
@@ -108,6 +110,7 @@ def test_groundedness_estimate_is_exact_for_small_groups(spark, odd, odd_dir):
 
 
 def test_groundedness_estimate_is_close_for_sampled_groups(spark, sample_dir):
-    whole, sampled = (sorted(sampled_groundedness(read_traces(spark, sample_dir), size).collect()) for size in (10**6, 600))
+    traces = read_traces(spark, sample_dir)
+    whole, sampled = (sorted(sampled_groundedness(traces, size).collect()) for size in (10**6, 600))
     assert [row.n for row in sampled] == [min(row.population, 600) for row in whole]
     assert [row.avg_groundedness for row in sampled] == pytest.approx([row.avg_groundedness for row in whole], abs=0.02)

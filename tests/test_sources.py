@@ -15,7 +15,7 @@ from fleetgauge.sources import files, scratch
 from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.schemas import TRACES, MissingColumnsError
-from fleetgauge.sources.trace_store import read_traces, store_to_change, trace_store
+from fleetgauge.sources.trace_store import open_or_copy, read_traces, trace_store
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.odd_fleet import TENANTS
 from tests.support.sessions import PLAIN_SHUFFLES, session_settings
@@ -97,10 +97,10 @@ def test_upsert_replaces_by_key_and_adds_the_rest(spark, store):
 
 
 def test_an_existing_store_is_never_filled_again_but_a_half_filled_one_is(spark, odd, odd_dir, store, out, tmp_path):
-    assert store_to_change(spark, odd_dir, out).read().count() == 6
+    assert open_or_copy(spark, odd_dir, out).read().count() == 6
     with stopped_at(DayTable, "write"):
-        store_to_change(spark, odd_dir, str(tmp_path))
-    assert store_to_change(spark, odd_dir, str(tmp_path)).read().count() == len(odd["traces"])
+        open_or_copy(spark, odd_dir, str(tmp_path))
+    assert open_or_copy(spark, odd_dir, str(tmp_path)).read().count() == len(odd["traces"])
 
 
 def test_a_store_from_another_writer_is_read_by_column_name(spark, tmp_path):

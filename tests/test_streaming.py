@@ -13,7 +13,7 @@ from fleetgauge.streaming.runner import Pace
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.stops import stopped_at
-from tests.support.tables import add_file, at, table_frame, trace, write_tables
+from tests.support.tables import add_file, trace, write_tables
 
 ONE_FILE_A_BATCH = Pace(files_per_batch=1)
 
@@ -59,7 +59,8 @@ def test_streamed_landing_leaves_the_same_store_as_batch_landing(spark, run_roug
     run_roughly(queries.stream_land_traces, "request_feed")
     assert_matches_sql(trace_store(spark, out).read(), LAND_TRACES, odd_dir)
     invalid = spark.read.parquet(f"{out}/quarantine").where("reason != 'superseded'").select("delivery_id", "reason")
-    assert_matches_sql(invalid, f"select delivery_id, reason from ({FEED_QUARANTINE}) where reason != 'superseded'", odd_dir)
+    statement = f"select delivery_id, reason from ({FEED_QUARANTINE}) where reason != 'superseded'"
+    assert_matches_sql(invalid, statement, odd_dir)
 
 
 def test_streamed_responses_are_scored_with_the_frozen_fit(run_roughly, odd):
@@ -75,7 +76,8 @@ def test_running_scorecard_has_exact_rates_and_a_close_tail(run_roughly, odd_dir
     _, exact = run_sql(f"select model, traces, error_rate, timeout_rate, halluc_rate from ({MODEL_SCORECARD})", odd_dir)
     assert_same_rows([card[:5] for card in cards], exact)
 
-    latencies = dict(run_sql("select model, list(latency_ms) from traces where latency_ms is not null group by all", odd_dir)[1])
+    statement = "select model, list(latency_ms) from traces where latency_ms is not null group by all"
+    latencies = dict(run_sql(statement, odd_dir)[1])
     assert [card[5:] for card in cards if card.model not in latencies] == [(None, None, "F")]
     for card in (card for card in cards if card.model in latencies):
         values = np.array(latencies[card.model])
@@ -86,9 +88,13 @@ def test_running_scorecard_has_exact_rates_and_a_close_tail(run_roughly, odd_dir
 
 
 def test_a_trace_with_millions_of_pairs_is_counted_without_forming_them(spark):
-    scores = [{"trace_id": 1, "scorer": "fine", "score": i / 4_000, "scored_at": at(0, seconds=i)} for i in range(4_000)]
-    reviews = [{"review_id": i, "trace_id": 1, "reviewed_at": at(1, seconds=i), "verdict": i < 1_000} for i in range(4_000)]
-    events = review_match.as_events(table_frame(spark, "score_log", scores), table_frame(spark, "trace_reviews", reviews))
-    pairs = review_match.matched_pairs(events)
+    series = spark.range(4_000).selectExpr("id", "1L as trace_id", "make_dt_interval(0, 0, 0, id) as delay")
+    scores = series.selectExpr(
+        "trace_id", "'fine' as scorer", "id / 4000 as score", "timestamp_ntz'2026-01-01' + delay as scored_at"
+    )
+    reviews = series.selectExpr(
+        "trace_id", "id as review_id", "id < 1000 as verdict", "timestamp_ntz'2026-01-02' + delay as reviewed_at"
+    )
+    pairs = review_match.matched_pairs(review_match.as_events(scores, reviews))
     assert pairs.count() == 8_000
     assert review_match.daily_precision(pairs).first()[2:] == (2_000_000, 6_000_000, 2_000_000, 6_000_000, 0.25, 0.5)

@@ -62,10 +62,11 @@ def test_leading_component_equals_a_dense_decomposition(spark, traces, odd_dir):
 @pytest.mark.usefixtures("any_vocabulary")
 def test_scores_equal_a_dense_computation_and_equal_texts_tie(spark, traces, odd_dir):
     rows = sorted(queries.response_drift_scores(spark, odd_dir).collect())
-    keys = [(each["trace_id"], each["ts"].date()) for each in traces]
-    expected = [(*key, *rest) for key, *rest in zip(keys, brute_force.baseline_mask(traces), scores_of(traces, "response"))]
+    ids, days = [each["trace_id"] for each in traces], [each["ts"].date() for each in traces]
+    expected = list(zip(ids, days, brute_force.baseline_mask(traces), scores_of(traces, "response")))
     assert_same_rows(rows, expected, 1e-7)
-    assert len({(each["response"], row.score) for each, row in zip(traces, rows)}) == len({each["response"] for each in traces})
+    scored_texts = {(each["response"], row.score) for each, row in zip(traces, rows)}
+    assert len(scored_texts) == len(dict(scored_texts))
 
 
 def test_prompt_timeline_equals_a_dense_computation(spark, traces, odd_dir):
@@ -78,7 +79,8 @@ def test_each_tenant_gets_the_timeline_that_it_would_get_alone(spark, traces, od
     for tenant in {each["tenant"] for each in traces}:
         own = [each for each in traces if each["tenant"] == tenant]
         baseline = {each["ts"].date() for each, inside in zip(own, brute_force.baseline_mask(own)) if inside}
-        expected += [(tenant, *day, day[0] in baseline) for day in brute_force.drift_timeline(own, scores_of(own, "response"))]
+        alone = brute_force.drift_timeline(own, scores_of(own, "response"))
+        expected += [(tenant, *day, day[0] in baseline) for day in alone]
     assert_same_rows(queries.tenant_response_drift(spark, odd_dir).collect(), expected, 1e-4)
 
 
