@@ -22,6 +22,25 @@ from fleetgauge.plans.reporting import queries as reporting
 from fleetgauge.session import build_session
 from fleetgauge.streaming import queries as streams
 
+OPTION_HELP = {
+    "output_dir": "folder for what the job writes; without it, a new one in shared scratch space",
+    "first_day": "first day to read, as YYYY-MM-DD",
+    "last_day": "last day to read",
+    "day": "the day to rebuild",
+    "hot_days": "latest calendar days that stay in the hot tier",
+    "buckets": "number of tenant buckets of a new store",
+    "stage": "run only this stage: land, report or publish",
+    "eval_sample": "labelled traces to train and test the detector on",
+    "size": "traces to sample",
+    "drift_per_day": "responses a day to measure drift on",
+    "per_day": "responses to sample from each day",
+    "baseline_fraction": "share of the earliest days that form the baseline",
+    "test_fraction": "share of the labelled traces to hold out",
+    "seed": "seed of all random draws",
+    "files_per_batch": "most input files in one batch",
+    "interval": "keep running, with a batch this often, such as '5 minutes'",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All entry points by name. Each takes a session and a data folder, then its own parameters."""
@@ -45,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--save", metavar="FOLDER", help="write the result into a new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -65,7 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
 
-    result = options.job(build_session(), options.data_dir, **job_arguments(options))
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
+    result = options.job(spark, options.data_dir, **job_arguments(options))
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -85,4 +106,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
         return
     kind, *_ = get_args(annotation) or [annotation]
     parse = date.fromisoformat if kind is date else kind
-    command.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help="default: %(default)s")
+    meaning = OPTION_HELP[name] if default is None else f"{OPTION_HELP[name]} (default: {default})"
+    command.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help=meaning)

@@ -1,10 +1,14 @@
 """The leading right singular vector of matrices with any number of rows, columns and groups.
 
-This is the Lanczos method with every vector kept as a table. A pass joins the matrix to the current
+This is the Lanczos method with every vector kept as a table. A pass joins the matrix to a ``trial``
 vector and aggregates twice; all groups advance in the same passes and leave as they converge.
+
+Each column carries its entries of the ``basis`` so far. Each group carries the ``alphas`` and ``betas``
+of the three-term recurrence, a small tridiagonal matrix whose top eigenvector mixes that basis.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -12,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.literals import doubles
-from fleetgauge.operators.joins import attach, stack
-from fleetgauge.sources.scratch import cached, checkpoint
+from fleetgauge.operators.joins import look_up, side_by_side, stack
+from fleetgauge.sources.scratch import cached, checkpoint, stored_copy
 
 MAX_PASSES = 300
 
@@ -26,31 +30,30 @@ def leading_vector_by_joins(rows: DataFrame, by: Sequence[str], common: DataFram
     the caller has bounded for broadcast. ``tolerance`` bounds the residual, relative to the eigenvalue.
     """
     common = F.broadcast(common.selectExpr("column", "true as is_common"))
-    by_row = rows.repartition("row").sortWithinPartitions("row")
-    by_column = _cells(rows).join(common, "column", "left_anti").repartition("column").sortWithinPartitions("column")
-    with cached(by_row) as matrix, cached(by_column.drop(*by)) as rare_cells:
-        sums = _cells(matrix).groupBy(*by, "column").agg(F.expr("sum(weight) as rest"))
-        columns = checkpoint(sums.join(common, "column", "left").withColumn("basis", doubles([])))
-        steps = columns.groupBy(*by).agg(doubles([]).alias("alphas"), F.expr("array(sqrt(sum(rest * rest))) as betas"))
-        state, finished = attach(columns, steps, by), []
-        for _ in range(MAX_PASSES):
-            vectors = state.selectExpr(
-                *by,
-                "column",
-                "is_common",
-                "rest / element_at(betas, -1) as current",
-                "coalesce(element_at(betas, -1) * try_element_at(basis, -1), 0) as behind",
-                "array_append(basis, current) as basis",
-            )
-            imaged = checkpoint(vectors.join(_gram_times(matrix, rare_cells, vectors), "column"))
-            columns, steps = _extend_recurrence(imaged, steps, by, tolerance)
-            state = attach(columns, steps, by)
-            groups, converged = steps.selectExpr("count(*)", "count(eigenpair)").first()
+    rare = _cells(rows.drop(*by)).join(common, "column", "left_anti")
+    sums = _cells(rows).groupBy(*by, "column").agg(F.expr("sum(weight) as trial"))
+    start = {"corpus": F.to_json(F.struct(*by)), "basis": doubles([])}
+    state = checkpoint(sums.join(common, "column", "left").withColumns(start).drop(*by))
+    recurrences = state.select("corpus", doubles([]).alias("alphas"), doubles([]).alias("betas"))
+    finished = []
+
+    with ExitStack() as held:
+        matrix = held.enter_context(cached(_sorted_by(rows.drop(*by), "row")))
+        rare_cells = held.enter_context(cached(_sorted_by(rare, "column")))
+        for passes in range(MAX_PASSES):
+            # A checkpoint would keep the optimizer's size estimate, which this self-join squares each pass.
+            imaged = state.join(_gram_times(matrix, rare_cells, state), "column")
+            imaged = held.enter_context(stored_copy(rows.sparkSession, imaged))
+            recurrences = checkpoint(_extended(recurrences, imaged).withColumn("eigenpair", _eigenpair(tolerance)))
+            stepped = look_up(imaged, recurrences, ["corpus"], "inner", row_weight=1 + passes // 4)
+
+            groups, converged = recurrences.selectExpr("count(*)", "count(eigenpair)").first()
             if converged:
-                finished.append(checkpoint(_combine_basis(state.where("eigenpair is not null"))))
+                finished.append(checkpoint(_mixed_basis(stepped.where("eigenpair is not null"))))
             if converged == groups:
                 return stack(finished)
-            state = state.where("eigenpair is null")
+            state = _next_trial(stepped.where("eigenpair is null"))
+            recurrences = recurrences.where("eigenpair is null").drop("eigenpair")
     raise ArithmeticError(f"the leading vector did not converge in {MAX_PASSES} passes")
 
 
@@ -58,33 +61,39 @@ def _cells(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "inline(arrays_zip(columns, weights)) as (column, weight)").drop("columns", "weights")
 
 
-def _gram_times(matrix: DataFrame, rare_cells: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One pass. Most cells meet their column by broadcast; the rest already lie sorted by column."""
-    common, rare = (vectors.where(side).select("column", "current") for side in ("is_common", "is_common is null"))
+def _sorted_by(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key)
+
+
+def _gram_times(matrix: DataFrame, rare_cells: DataFrame, state: DataFrame) -> DataFrame:
+    """The trial's ``image``. Most cells meet their column by broadcast; the rest lie sorted by it."""
+    common, rare = (state.where(side).select("column", "trial") for side in ("is_common", "is_common is null"))
     products = stack([_cells(matrix).join(F.broadcast(common), "column"), rare_cells.join(rare, "column")])
-    projections = products.groupBy("row").agg(F.expr("sum(weight * current) as projection"))
+    projections = products.groupBy("row").agg(F.expr("sum(weight * trial) as projection"))
     return _cells(matrix.join(projections, "row")).groupBy("column").agg(F.expr("sum(weight * projection) as image"))
 
 
-def _extend_recurrence(
-    imaged: DataFrame, steps: DataFrame, by: Sequence[str], tolerance: float
-) -> tuple[DataFrame, DataFrame]:
-    """The columns with the ``rest`` of their image outside the basis, and each group's coefficients."""
-    alphas = imaged.groupBy(*by).agg(F.expr("sum(current * image) as alpha"))
-    stepped = attach(imaged, alphas, by).withColumn("rest", F.expr("image - alpha * current - behind"))
-    latest = stepped.groupBy(*by).agg(F.expr("max(alpha) as alpha"), F.expr("sqrt(sum(rest * rest)) as beta"))
-    extended = attach(latest, steps.select(*by, "alphas", "betas"), by).selectExpr(
-        *by, "array_append(alphas, alpha) as alphas", "array_append(betas, beta) as betas"
+def _extended(recurrences: DataFrame, imaged: DataFrame) -> DataFrame:
+    """Add each group's latest coefficients: its trial's Rayleigh quotient and length."""
+    latest = imaged.groupBy("corpus").agg(
+        F.expr("try_divide(sum(trial * image), sum(trial * trial)) as alpha"),
+        F.expr("sqrt(sum(trial * trial)) as beta"),
     )
-    columns = stepped.select(*by, "column", "is_common", "basis", "rest")
-    return columns, checkpoint(extended.withColumn("eigenpair", _converged_eigenpair(tolerance)))
+    return side_by_side([recurrences, latest], ["corpus"]).selectExpr(
+        "corpus", "array_append(alphas, alpha) as alphas", "array_append(betas, beta) as betas"
+    )
+
 
+def _eigenpair(tolerance: float) -> Column:
+    """The top eigenvalue within the basis, followed by its mix of the basis; null before convergence.
 
-def _converged_eigenpair(tolerance: float) -> Column:
-    """The top eigenvalue of the recurrence followed by its eigenvector, or null before convergence."""
+    The latest trial is not in the basis yet. Its length measures what the basis still lacks.
+    """
 
     def solve(alphas: np.ndarray, betas: np.ndarray) -> np.ndarray | None:
-        values, mixes = np.linalg.eigh(np.diag(alphas) + np.diag(betas[1:-1], -1))
+        if len(alphas) < 2:
+            return None
+        values, mixes = np.linalg.eigh(np.diag(alphas[:-1]) + np.diag(betas[1:-1], -1))
         mix = mixes[:, -1] * np.sign(mixes[0, -1])
         return np.append(values[-1], mix) if abs(betas[-1] * mix[-1]) <= tolerance * values[-1] else None
 
@@ -95,8 +104,20 @@ def _converged_eigenpair(tolerance: float) -> Column:
     return eigenpair("alphas", "betas")
 
 
-def _combine_basis(state: DataFrame) -> DataFrame:
-    return state.selectExpr(
+def _next_trial(stepped: DataFrame) -> DataFrame:
+    """Move the trial, at unit length, into the basis; the new one is its image's part outside of it."""
+    latest = stepped.withColumns({"alpha": F.element_at("alphas", -1), "beta": F.element_at("betas", -1)})
+    return latest.selectExpr(
+        "corpus",
+        "column",
+        "is_common",
+        "(image - alpha * trial) / beta - beta * coalesce(try_element_at(basis, -1), 0) as trial",
+        "array_append(basis, trial / beta) as basis",
+    )
+
+
+def _mixed_basis(stepped: DataFrame) -> DataFrame:
+    return stepped.selectExpr(
         "column",
         "array(aggregate(transform(basis, (x, i) -> x * eigenpair[i + 1]), 0D, (a, b) -> a + b)) as loadings",
         "array(sqrt(eigenpair[0])) as singular_values",

@@ -53,6 +53,7 @@ def values_near_ranks(
     if pooling:
         bands = pooling.spread(bands).groupBy(*in_band).agg(F.expr("sum(count) as count"))
 
+    # This window sees one row a band, and all doubles together fall into fewer than 300,000 bands.
     group = Window.partitionBy(*by)
     holding = checkpoint(
         bands.withColumns({"n": F.sum("count").over(group), "band_end": F.sum("count").over(group.orderBy("band"))})
@@ -61,7 +62,7 @@ def values_near_ranks(
     )
 
     if pooling:
-        # Doubles fall into fewer than 300,000 bands in all.
+        # The same bound on the number of bands holds for this broadcast.
         values = pooling.spread(values.join(F.broadcast(holding.select("band").distinct()), "band", "left_semi"))
     nearby = look_up(values, holding, in_band, "inner")
     tallies = nearby.groupBy(*in_band, "n", "band_start", "value").count()

@@ -32,8 +32,9 @@ SUMMARY = Report(
 
 @dataclass(frozen=True)
 class DriftFit:
-    """What was fitted on the baseline days of a sample, and the sample's ``scores`` under it."""
+    """A sample, what was fitted on its baseline days, and its ``scores`` under that fit."""
 
+    sample: DataFrame
     baseline: list[date]
     model: TfidfModel
     profile: DataFrame
@@ -62,7 +63,8 @@ def fit_sample(sample: DataFrame, baseline_fraction: float = BASELINE_FRACTION)
     model = TfidfModel.fit_embedding(fitted_on, tolerance=MONITOR_TOLERANCE)
     scored = model.score(documents(sample, "response", ["date"], hashed=True))
     scores = checkpoint(scored.selectExpr("date", "score as value"))
-    return DriftFit(baseline, model, stability.baseline_profile(scores.where(stability.in_baseline(baseline))), scores)
+    profile = stability.baseline_profile(scores.where(stability.in_baseline(baseline)))
+    return DriftFit(sample, baseline, model, profile, scores)
 
 
 def publish_drift(fit: DriftFit, folder: str, cutover_day_index: int = CUTOVER_DAY_INDEX) -> DataFrame:

@@ -23,6 +23,9 @@ from fleetgauge.sources.scratch import checkpoint
 EMBEDDING_DIMENSIONS = 8
 EMERGING_WORDS = 100
 
+# With fewer traces in a day than this, bins stay empty by chance and the index alerts on noise.
+ENOUGH_TRACES = 100
+
 # The residual at which an embedding's fit stops. Directions of nearly equal weight take long to
 # tell apart, and any mix of them serves equally well.
 EMBEDDING_TOLERANCE = 1e-2
@@ -80,7 +83,8 @@ def tenant_timelines(traces: DataFrame, baseline_fraction: float = BASELINE_FRAC
     """The daily drift of each tenant's responses, with everything fitted on its own traffic.
 
     A tenant's baseline is the earliest part of its own days, so a late joiner has one too. The
-    tenants are fitted together, in the same passes over the same partitions.
+    tenants are fitted together, in the same passes over the same partitions. Act on an alert only
+    where the day has ``enough_traces``.
     """
     by = ["tenant"]
     baseline_ends = checkpoint(stability.baseline_ends(traces, by, baseline_fraction))
@@ -93,7 +97,8 @@ def tenant_timelines(traces: DataFrame, baseline_fraction: float = BASELINE_FRAC
 
     profile = stability.baseline_profile(attach(scores, baseline_ends, by).where(is_baseline), by)
     timeline = attach(stability.drift_timeline(scores, profile, by), baseline_ends, by)
-    return timeline.withColumn("is_baseline", is_baseline).drop("last_baseline_day")
+    marks = {"is_baseline": is_baseline, "enough_traces": F.col("n") >= ENOUGH_TRACES}
+    return timeline.withColumns(marks).drop("last_baseline_day")
 
 
 def emerging_words(traces: DataFrame, count: int = EMERGING_WORDS) -> DataFrame:
@@ -110,5 +115,6 @@ def emerging_words(traces: DataFrame, count: int = EMERGING_WORDS) -> DataFrame:
 
     strongest_first = [F.desc("shift"), F.asc("word")]
     top = shifts.orderBy(*strongest_first).limit(count if all(totals) else 0)
+    # Only the few words that made the cut are numbered in one task.
     place = F.row_number().over(Window.orderBy(*strongest_first)).alias("place")
     return top.select("word", place, "baseline_traces", "drift_traces", "shift", "rising")

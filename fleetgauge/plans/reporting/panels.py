@@ -66,7 +66,10 @@ def tiles(overview: DataFrame, store_layout: DataFrame) -> DataFrame:
 
 
 def model_spend(by_model: DataFrame, fleet_models: DataFrame) -> DataFrame:
-    """Spend and tokens of every model on the price list, with its place in both ascending bar charts."""
+    """Spend and tokens of every model on the price list, with its place in both ascending bar charts.
+
+    The places are counted in one task, over one row for each bar.
+    """
 
     def position(amount: str) -> Column:
         return F.row_number().over(Window.orderBy(F.asc_nulls_last(amount), "display_order", "model"))

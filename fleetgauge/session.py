@@ -29,7 +29,11 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for this library. Results do not depend on these settings."""
     builder = SparkSession.builder.appName("fleetgauge").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Spark warns of every window without keys. Here those run over summaries of bounded size only.
+    log_levels = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    log_levels.setLevel("org.apache.spark.sql.execution.window.WindowExec", "ERROR")
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -30,7 +30,7 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def odd():
     """The rows of a small fleet full of nulls, copies and strange names, by table."""
-    return odd_tables()
+    return odd_tables([day for day in range(46) if day not in (7, 8)])
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +38,17 @@ def odd_dir(odd, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd)
 
 
+@pytest.fixture(scope="session")
+def brief():
+    """As odd a fleet on a few scattered days, whose stores are quick to write."""
+    return odd_tables([0, 1, 2, 14, 39, 40, 45])
+
+
+@pytest.fixture(scope="session")
+def brief_dir(brief, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("brief"), **brief)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Price list, roster and the other hand-kept lists, but no traffic at all."""

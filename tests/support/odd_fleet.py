@@ -20,9 +20,10 @@ NULLABLE = "user_id prompt_tokens completion_tokens total_tokens latency_ms cost
 SKIPPED_MINUTE = datetime(2026, 3, 8, 2, 30, 15)
 
 
-def odd_tables():
+def odd_tables(days):
+    """The rows of every table by its name, with traffic on the given days of the year."""
     rng = random.Random(7)
-    distinct = [_trace(rng, trace_id) for trace_id in range(1, 601)]
+    distinct = [_trace(rng, days, trace_id) for trace_id in range(1, 601)]
     distinct += [
         trace(601, ts=SKIPPED_MINUTE, regime="canary", status="cancelled"),
         trace(602, ts=at(44), model="silent", latency_ms=None, cost_usd=None, is_hallucination=None, tenant="mute"),
@@ -33,11 +34,11 @@ def odd_tables():
     traces = distinct + rng.choices(distinct, k=20) + [distinct[0]] * 300
     rng.shuffle(traces)
     scores, reviews = _scores_and_reviews(rng, distinct)
-    legacy = [_trace(rng, 900 + i) | {"ts": at(i % 5 - 3), "gateway": rng.choice(["edge", None])} for i in range(30)]
+    legacy = [_trace(rng, range(-3, 2), 900 + i) | {"gateway": rng.choice(["edge", None])} for i in range(30)]
     vectors = [_vector(rng, each) for each in distinct[:400]]
     return {
         "traces": traces,
-        "request_feed": [_delivery(rng, delivery_id) for delivery_id in rng.sample(range(1, 401), 400)],
+        "request_feed": [_delivery(rng, days, delivery_id) for delivery_id in rng.sample(range(1, 401), 400)],
         "legacy_traces": legacy + legacy[:2],
         "score_log": scores,
         "trace_reviews": reviews,
@@ -52,8 +53,8 @@ def _text(rng, topic, extras=()):
     return "".join(word + rng.choice(SEPARATORS) for word in [*words, *extras])
 
 
-def _trace(rng, trace_id):
-    day = rng.choice([each for each in range(46) if each not in (7, 8)])
+def _trace(rng, days, trace_id):
+    day = rng.choice(days)
     topic = rng.choice(["boats", "boats", "bread", None] if day < 40 else ["stars", "stars", "boats"])
     status = "ok" if trace_id == 1 else rng.choice(["ok"] * 12 + ["error", "timeout"])
     made_up = rng.random() < 0.25
@@ -82,9 +83,9 @@ def _trace(rng, trace_id):
     return trace(trace_id, **values | {name: None for name in NULLABLE if rng.random() < 0.04})
 
 
-def _delivery(rng, delivery_id):
+def _delivery(rng, days, delivery_id):
     trace_id = rng.choice([1, rng.randrange(560, 760), rng.randrange(560, 760)])
-    values = _trace(rng, trace_id)
+    values = _trace(rng, days, trace_id)
     values |= {
         "received_at": values["ts"] + timedelta(seconds=rng.choice([-1, 2, 3_600, 3_601, 90_000])),
         "errored": rng.choice([False] * 5 + [True, None]),

@@ -39,7 +39,7 @@ def test_help_lists_every_job():
 
 
 def test_a_job_prints_or_saves_its_result(spark, odd_dir, out, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     cli.main(["stream_model_scorecard", "--data-dir", odd_dir, "--files-per-batch", "2"])
     assert "quality_score" in capsys.readouterr().out
     cli.main(["eval_sample", "--data-dir", odd_dir, "--size", "7", "--save", out])

@@ -23,29 +23,29 @@ def changed_days(before, after):
     return sorted(int(day[-2:]) for day in after if after[day] != before.get(day))
 
 
-def test_landing_after_a_stop_accounts_for_every_delivery_once(spark, odd, odd_dir, out):
+def test_landing_after_a_stop_accounts_for_every_delivery_once(spark, brief, brief_dir, out):
     with stopped_at(DayTable, "rewrite"):
-        queries.land_traces(spark, odd_dir, out)
-    queries.land_traces(spark, odd_dir, out)
+        queries.land_traces(spark, brief_dir, out)
+    queries.land_traces(spark, brief_dir, out)
     written = data_files(f"{out}/traces")
 
-    landed = queries.land_traces(spark, odd_dir, out)
-    assert_matches_sql(landed, queries_sql.LAND_TRACES, odd_dir)
+    landed = queries.land_traces(spark, brief_dir, out)
+    assert_matches_sql(landed, queries_sql.LAND_TRACES, brief_dir)
     assert data_files(f"{out}/traces") == written
-    assert_matches_sql(queries.feed_quarantine(spark, odd_dir, out), queries_sql.FEED_QUARANTINE, odd_dir)
+    assert_matches_sql(queries.feed_quarantine(spark, brief_dir, out), queries_sql.FEED_QUARANTINE, brief_dir)
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.columns == [*REQUEST_FEED.names, "reason"]
-    assert landed.count() + quarantined.count() == len(odd["request_feed"])
+    assert landed.count() + quarantined.count() == len(brief["request_feed"])
 
 
-def test_a_feed_in_pieces_and_newest_first_merges_like_the_whole(spark, odd, odd_dir, out):
-    store = open_or_copy(spark, odd_dir, out, drop_copies=True)
-    feed = sorted(odd["request_feed"], key=lambda each: each["delivery_id"])
+def test_a_feed_in_pieces_and_newest_first_merges_like_the_whole(spark, brief, brief_dir, out):
+    store = open_or_copy(spark, brief_dir, out, drop_copies=True)
+    feed = sorted(brief["request_feed"], key=lambda each: each["delivery_id"])
     merge(spark, feed[130:260], out)
     with stopped_at(DayTable, "_publish"):
         merge(spark, feed[260:], out)
     merge(spark, feed[:130], out)
-    columns, expected = run_sql(queries_sql.UPSERT_FEED_INTO_STORE, odd_dir)
+    columns, expected = run_sql(queries_sql.UPSERT_FEED_INTO_STORE, brief_dir)
     assert_same_rows(landing.with_origin(store).select(columns).collect(), expected)
 
 
@@ -66,16 +66,16 @@ def test_only_days_that_gain_lose_or_change_a_trace_are_rewritten(spark, out):
     assert store.read().count() == 7
 
 
-def test_reviews_in_any_order_of_arrival_give_the_same_labels(spark, odd, odd_dir, out):
-    store = open_or_copy(spark, odd_dir, out, drop_copies=True)
+def test_reviews_in_any_order_of_arrival_give_the_same_labels(spark, brief, brief_dir, out):
+    store = open_or_copy(spark, brief_dir, out, drop_copies=True)
     untouched = store.read().drop("is_hallucination").collect()
-    halves = [table_frame(spark, "trace_reviews", odd["trace_reviews"][start::2]) for start in (1, 0)]
+    halves = [table_frame(spark, "trace_reviews", brief["trace_reviews"][start::2]) for start in (1, 0)]
     with stopped_at(DayTable, "rewrite"):
         labels.merge_reviews(halves[0], out)
     for reviews in (*halves, halves[0]):
         labels.merge_reviews(reviews, out)
 
-    assert_matches_sql(labels.label_history(store), queries_sql.MERGE_REVIEW_LABELS, odd_dir)
+    assert_matches_sql(labels.label_history(store), queries_sql.MERGE_REVIEW_LABELS, brief_dir)
     assert_same_rows(store.read().drop("is_hallucination").collect(), untouched, tolerance=0)
 
 
@@ -87,26 +87,27 @@ def test_reviews_of_unknown_traces_are_set_aside_once(spark, tmp_path, out):
     assert [row.review_id for row in labels.unmatched_reviews(spark, out).read().collect()] == [2]
 
 
-def test_rebuild_touches_one_day_and_survives_a_stop(spark, odd_dir, out):
-    store = open_or_copy(spark, odd_dir, out)
+def test_rebuild_touches_one_day_and_survives_a_stop(spark, brief_dir, out):
+    store = open_or_copy(spark, brief_dir, out)
     before = data_files(store.path)
-    queries.rebuild_day_partition(spark, odd_dir, out, day=at(7).date())
+    queries.rebuild_day_partition(spark, brief_dir, out, day=at(7).date())
     assert data_files(store.path) == before
 
     with stopped_at(DayTable, "_publish", after=True):
-        queries.rebuild_day_partition(spark, odd_dir, out)
-    assert_matches_sql(queries.rebuild_day_partition(spark, odd_dir, out), queries_sql.REBUILD_DAY_PARTITION, odd_dir)
+        queries.rebuild_day_partition(spark, brief_dir, out)
+    rebuilt = queries.rebuild_day_partition(spark, brief_dir, out)
+    assert_matches_sql(rebuilt, queries_sql.REBUILD_DAY_PARTITION, brief_dir)
     assert changed_days(before, data_files(store.path)) == [10]
 
 
-def test_history_stays_whole_while_days_move_to_the_cold_tier(spark, odd_dir, out):
+def test_history_stays_whole_while_days_move_to_the_cold_tier(spark, brief_dir, out):
     hot, cold = trace_store(spark, out), trace_store(spark, f"{out}/cold")
-    history = read_traces(spark, odd_dir).collect()
-    with stopped_at(DayTable, "retire", call=10):
-        queries.cold_tier_lifecycle(spark, odd_dir, out)
+    history = read_traces(spark, brief_dir).collect()
+    with stopped_at(DayTable, "retire", call=3):
+        queries.cold_tier_lifecycle(spark, brief_dir, out)
     assert_same_rows(upkeep.read_tiers(hot, cold).drop("tier").collect(), history, tolerance=0)
 
-    assert_matches_sql(queries.cold_tier_lifecycle(spark, odd_dir, out), queries_sql.COLD_TIER_LIFECYCLE, odd_dir)
+    assert_matches_sql(queries.cold_tier_lifecycle(spark, brief_dir, out), queries_sql.COLD_TIER_LIFECYCLE, brief_dir)
     assert_same_rows(upkeep.read_tiers(hot, cold).drop("tier").collect(), history, tolerance=0)
     assert hot.retired_folders() == [hot.folder_of(day) for day in sorted(cold.days())]
     assert upkeep.archive_expired_days(hot, cold) == []
@@ -130,13 +131,13 @@ def test_a_day_whose_cold_copy_is_wrong_stays_hot(spark, out, monkeypatch):
     assert hot.read().count() == 2
 
 
-def test_cubes_catch_up_after_a_stop_and_the_days_are_the_sum_of_their_hours(spark, odd_dir, out):
+def test_cubes_catch_up_after_a_stop_and_the_days_are_the_sum_of_their_hours(spark, brief_dir, out):
     with stopped_at(UsageCubes, "_recompute", call=2):
-        queries.hourly_cube_refresh(spark, odd_dir, out)
-    assert_matches_sql(queries.hourly_cube_refresh(spark, odd_dir, out), queries_sql.HOURLY_CUBE_REFRESH, odd_dir)
+        queries.hourly_cube_refresh(spark, brief_dir, out)
+    assert_matches_sql(queries.hourly_cube_refresh(spark, brief_dir, out), queries_sql.HOURLY_CUBE_REFRESH, brief_dir)
     sums = "sum(traces), sum(failures), sum(tokens), sum(cost_usd)"
     statement = f"select model, tenant, {sums}, hour_start::date from ({queries_sql.HOURLY_CUBE_REFRESH}) group by all"
-    assert_same_rows(UsageCubes(spark, out).daily.read().collect(), run_sql(statement, odd_dir)[1])
+    assert_same_rows(UsageCubes(spark, out).daily.read().collect(), run_sql(statement, brief_dir)[1])
 
 
 def test_a_cube_day_that_loses_its_last_trace_vanishes_and_others_are_left_alone(spark, out):
@@ -149,9 +150,9 @@ def test_a_cube_day_that_loses_its_last_trace_vanishes_and_others_are_left_alone
         assert sorted((row.date.day, row.traces) for row in cube.read().collect()) == [(2, 1), (3, 1)]
 
 
-def test_a_tenant_keeps_to_one_bucket_and_is_read_from_it_alone(spark, odd, odd_dir, out):
-    totals = queries.tenant_bucketed_store(spark, odd_dir, out, buckets=3)
-    _, expected = run_sql("select ts::date, tenant, count(*), sum(cost_usd) from traces group by all", odd_dir)
+def test_a_tenant_keeps_to_one_bucket_and_is_read_from_it_alone(spark, brief, brief_dir, out):
+    totals = queries.tenant_bucketed_store(spark, brief_dir, out, buckets=3)
+    _, expected = run_sql("select ts::date, tenant, count(*), sum(cost_usd) from traces group by all", brief_dir)
     assert_same_rows(totals.drop("tenant_bucket").collect(), expected)
     placements = totals.select("tenant", "tenant_bucket").distinct().collect()
     assert len(placements) == len(dict(placements)) and set(dict(placements).values()) == {0, 1, 2}
@@ -159,6 +160,6 @@ def test_a_tenant_keeps_to_one_bucket_and_is_read_from_it_alone(spark, odd, odd_
     reopened = TenantStore.open(spark, f"{out}/traces_by_tenant")
     for tenant in ("north", "", None):
         own = reopened.read_tenant(tenant)
-        assert own.count() == sum(each["tenant"] == tenant for each in odd["traces"])
+        assert own.count() == sum(each["tenant"] == tenant for each in brief["traces"])
         (pruning,) = (line for line in plan_of(own).splitlines() if line.startswith("PartitionFilters"))
         assert f"= {dict(placements)[tenant]})" in pruning

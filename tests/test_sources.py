@@ -37,9 +37,9 @@ def ids(rows):
     return sorted(row.trace_id for row in rows.collect())
 
 
-def test_store_keeps_every_value_in_sorted_zstd_files_and_describes_them(spark, odd, odd_dir, out):
-    summary = store_layout_summary(spark, odd_dir, out).first()
-    assert_same_rows(read_traces(spark, out).collect(), read_traces(spark, odd_dir).collect(), tolerance=0)
+def test_store_keeps_every_value_in_sorted_zstd_files_and_describes_them(spark, brief, brief_dir, out):
+    summary = store_layout_summary(spark, brief_dir, out).first()
+    assert_same_rows(read_traces(spark, out).collect(), read_traces(spark, brief_dir).collect(), tolerance=0)
 
     paths = [path for day in data_files(f"{out}/traces").values() for path in day]
     for file in map(pq.ParquetFile, paths):
@@ -48,10 +48,10 @@ def test_store_keeps_every_value_in_sorted_zstd_files_and_describes_them(spark,
         assert file.schema_arrow.names == TRACES.names
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
 
-    days = sorted({each["ts"].date() for each in odd["traces"]})
+    days = sorted({each["ts"].date() for each in brief["traces"]})
     size = sum(path.stat().st_size for path in paths)
     span = (days[-1] - days[0]).days + 1
-    assert summary == (len(odd["traces"]), days[0], days[-1], span, len(days), len(paths), size, size / 1e9)
+    assert summary == (len(brief["traces"]), days[0], days[-1], span, len(days), len(paths), size, size / 1e9)
     (written,) = Path(out, "store_summary.json").glob("part-*")
     assert {"path", "elapsed_s", "rows_per_s"} < json.loads(written.read_text()).keys()
 
@@ -96,11 +96,11 @@ def test_upsert_replaces_by_key_and_adds_the_rest(spark, store):
     assert ids(store.read().where("tenant = 'south'")) == [0]
 
 
-def test_an_existing_store_is_never_filled_again_but_a_half_filled_one_is(spark, odd, odd_dir, store, out, tmp_path):
-    assert open_or_copy(spark, odd_dir, out).read().count() == 6
+def test_only_a_half_filled_store_is_filled_again(spark, brief, brief_dir, store, out, tmp_path):
+    assert open_or_copy(spark, brief_dir, out).read().count() == 6
     with stopped_at(DayTable, "write"):
-        open_or_copy(spark, odd_dir, str(tmp_path))
-    assert open_or_copy(spark, odd_dir, str(tmp_path)).read().count() == len(odd["traces"])
+        open_or_copy(spark, brief_dir, str(tmp_path))
+    assert open_or_copy(spark, brief_dir, str(tmp_path)).read().count() == len(brief["traces"])
 
 
 def test_a_store_from_another_writer_is_read_by_column_name(spark, tmp_path):

@@ -19,13 +19,13 @@ ONE_FILE_A_BATCH = Pace(files_per_batch=1)
 
 
 @pytest.fixture
-def run_roughly(spark, odd, tmp_path, out):
+def run_roughly(spark, brief, tmp_path, out):
     """Stream tables in three shuffled parts, stopping after the second is written but not committed."""
 
     def run(query, *streamed):
         data_dir = tmp_path / "data"
-        shuffled = {name: random.Random(name).sample(odd[name], len(odd[name])) for name in streamed}
-        write_tables(data_dir, **odd | {name: rows[0::3] for name, rows in shuffled.items()})
+        shuffled = {name: random.Random(name).sample(brief[name], len(brief[name])) for name in streamed}
+        write_tables(data_dir, **brief | {name: rows[0::3] for name, rows in shuffled.items()})
         for name, rows in shuffled.items():
             add_file(data_dir, name, rows[1::3])
         with stopped_at(runner.StreamJob, "_hand_over", call=2, after=True):
@@ -51,33 +51,33 @@ def run_roughly(spark, odd, tmp_path, out):
         (queries.stream_score_review_match, ["score_log", "trace_reviews"]),
     ],
 )
-def test_stream_ends_with_the_batch_result(run_roughly, odd_dir, query, streamed):
-    assert_matches_sql(run_roughly(query, *streamed), getattr(queries_sql, query.__name__.upper()), odd_dir)
+def test_stream_ends_with_the_batch_result(run_roughly, brief_dir, query, streamed):
+    assert_matches_sql(run_roughly(query, *streamed), getattr(queries_sql, query.__name__.upper()), brief_dir)
 
 
-def test_streamed_landing_leaves_the_same_store_as_batch_landing(spark, run_roughly, odd_dir, out):
+def test_streamed_landing_leaves_the_same_store_as_batch_landing(spark, run_roughly, brief_dir, out):
     run_roughly(queries.stream_land_traces, "request_feed")
-    assert_matches_sql(trace_store(spark, out).read(), LAND_TRACES, odd_dir)
+    assert_matches_sql(trace_store(spark, out).read(), LAND_TRACES, brief_dir)
     invalid = spark.read.parquet(f"{out}/quarantine").where("reason != 'superseded'").select("delivery_id", "reason")
     statement = f"select delivery_id, reason from ({FEED_QUARANTINE}) where reason != 'superseded'"
-    assert_matches_sql(invalid, statement, odd_dir)
+    assert_matches_sql(invalid, statement, brief_dir)
 
 
-def test_streamed_responses_are_scored_with_the_frozen_fit(run_roughly, odd):
-    traces, feed = brute_force.once_each(odd["traces"]), odd["request_feed"]
+def test_streamed_responses_are_scored_with_the_frozen_fit(run_roughly, brief):
+    traces, feed = brute_force.once_each(brief["traces"]), brief["request_feed"]
     is_baseline = np.append(brute_force.baseline_mask(traces), [False] * len(feed))
     scores = brute_force.text_scores([each["response"] for each in traces + feed], is_baseline)[len(traces) :]
     expected = [(each["delivery_id"], each["trace_id"], score) for each, score in zip(feed, scores)]
     assert_same_rows(run_roughly(queries.stream_response_drift_scores, "request_feed").collect(), expected, 1e-7)
 
 
-def test_running_scorecard_has_exact_rates_and_a_close_tail(run_roughly, odd_dir):
+def test_running_scorecard_has_exact_rates_and_a_close_tail(run_roughly, brief_dir):
     cards = run_roughly(queries.stream_model_scorecard, "traces").collect()
-    _, exact = run_sql(f"select model, traces, error_rate, timeout_rate, halluc_rate from ({MODEL_SCORECARD})", odd_dir)
+    _, exact = run_sql(f"select model, traces, columns('.*_rate') from ({MODEL_SCORECARD})", brief_dir)
     assert_same_rows([card[:5] for card in cards], exact)
 
     statement = "select model, list(latency_ms) from traces where latency_ms is not null group by all"
-    latencies = dict(run_sql(statement, odd_dir)[1])
+    latencies = dict(run_sql(statement, brief_dir)[1])
     assert [card[5:] for card in cards if card.model not in latencies] == [(None, None, "F")]
     for card in (card for card in cards if card.model in latencies):
         values = np.array(latencies[card.model])

@@ -80,7 +80,7 @@ def test_each_tenant_gets_the_timeline_that_it_would_get_alone(spark, traces, od
         own = [each for each in traces if each["tenant"] == tenant]
         baseline = {each["ts"].date() for each, inside in zip(own, brute_force.baseline_mask(own)) if inside}
         alone = brute_force.drift_timeline(own, scores_of(own, "response"))
-        expected += [(tenant, *day, day[0] in baseline) for day in alone]
+        expected += [(tenant, *day, day[0] in baseline, day[1] >= 100) for day in alone]
     assert_same_rows(queries.tenant_response_drift(spark, odd_dir).collect(), expected, 1e-4)
 
 
