@@ -33,9 +33,9 @@ def measure_parts(*names: str) -> list[Column]:
     return [F.expr(f"{total} as {name}_{i}") for name in names for i, total in enumerate(_TOTALS[name])]
 
 
-def measures_of_parts(*names: str) -> list[Column]:
-    """The named measures, as aggregates over rows of :func:`measure_parts`."""
-    return [_measure(name, [f"sum({name}_{i})" for i in range(len(_TOTALS[name]))]) for name in names]
+def measure_of_parts(name: str) -> Column:
+    """A measure, from the columns of :func:`measure_parts`."""
+    return _measure(name, [f"{name}_{i}" for i in range(len(_TOTALS[name]))])
 
 
 def _measure(name: str, totals: Sequence[str]) -> Column:

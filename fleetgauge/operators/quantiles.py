@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from fleetgauge.operators.joins import look_up
+from fleetgauge.operators.joins import look_up, stack
 from fleetgauge.operators.running import running_totals
 from fleetgauge.sources.scratch import checkpoint
 
@@ -38,41 +38,14 @@ class Pooling:
     spread: Callable[[DataFrame], DataFrame]
 
 
-def values_near_ranks(
-    rows: DataFrame, value: str, by: Sequence[str], ranks: Sequence[str], pooling: Pooling | None = None
-) -> DataFrame:
+def values_near_ranks(rows: DataFrame, value: str, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
     """The distinct non-null values of each group that lie at or close to the given ranks.
 
     Returns the keys, ``n``, ``value`` and ``below``, the number of smaller values in the group.
     Group the result by the keys and pick from it with :func:`at_rank`.
     """
-    cell = pooling.cell if pooling else by
-    in_band = [*by, "band"]
-    values = rows.selectExpr(*cell, f"{value} as value").where("value is not null").withColumn("band", F.expr(_BAND))
-    bands = values.groupBy(*cell, "band").count()
-    if pooling:
-        bands = pooling.spread(bands).groupBy(*in_band).agg(F.expr("sum(count) as count"))
-
-    # This window sees one row a band, and all doubles together fall into fewer than 300,000 bands.
-    group = Window.partitionBy(*by)
-    holding = checkpoint(
-        bands.withColumns({"n": F.sum("count").over(group), "band_end": F.sum("count").over(group.orderBy("band"))})
-        .where(f"exists(array({', '.join(ranks)}), rank -> rank >= band_end - count and rank < band_end)")
-        .selectExpr(*in_band, "n", "count as band_rows", "band_end - count as band_start")
-    )
-
-    if pooling:
-        # The same bound on the number of bands holds for this broadcast.
-        values = pooling.spread(values.join(F.broadcast(holding.select("band").distinct()), "band", "left_semi"))
-    nearby = look_up(values, holding, in_band, "inner")
-    tallies = nearby.groupBy(*in_band, "n", "band_start", "value").count()
-    few_distinct = isinstance(values.schema["value"].dataType, FloatType)
-    if few_distinct or holding.where(f"band_rows > {CROWDED_BAND_ROWS}").isEmpty():
-        so_far = Window.partitionBy(*in_band).orderBy("value")
-        ranked = tallies.withColumn("running_count", F.sum("count").over(so_far))
-    else:
-        ranked = running_totals(tallies, in_band, F.col("value"), ["count"])
-    return ranked.selectExpr(*by, "n", "value", "band_start + running_count - count as below")
+    banded = _with_band(rows, value)
+    return _rank_values(banded, by, _find_bands(banded, by, ranks))
 
 
 def at_rank(rank: str, column: str = "value") -> str:
@@ -109,9 +82,77 @@ class Percentile:
 
 
 def exact_percentiles(
-    rows: DataFrame, value: str, by: Sequence[str], percents: Mapping[str, int], pooling: Pooling | None = None
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str],
+    percents: Mapping[str, int],
+    totals: Sequence[Column] = (),
+    pooling: Pooling | None = None,
 ) -> DataFrame:
-    """One row per group that has values, with a column for each ``name: percent``."""
+    """One row per group, with a column for each ``name: percent``; null for a group without values.
+
+    ``totals`` are named counts and sums to return as well. The first pass takes them along.
+    """
     wanted = {name: Percentile(percent) for name, percent in percents.items()}
-    nearby = values_near_ranks(rows, value, by, [rank for each in wanted.values() for rank in each.ranks], pooling)
-    return nearby.groupBy(*by).agg(*(each.value().alias(name) for name, each in wanted.items()))
+    banded = _with_band(rows, value)
+    bands = _find_bands(banded, by, [rank for each in wanted.values() for rank in each.ranks], totals, pooling)
+    group_totals = bands.drop("band", "n", "band_rows", "band_start")
+    return (
+        stack([_rank_values(banded, by, bands, pooling), group_totals])
+        .groupBy(*by)
+        .agg(
+            *(each.value().alias(name) for name, each in wanted.items()),
+            *(F.expr(f"max({name}) as {name}") for name in group_totals.columns if name not in by),
+        )
+    )
+
+
+def _with_band(rows: DataFrame, value: str) -> DataFrame:
+    return rows.withColumn("value", F.expr(value)).withColumn("band", F.expr(_BAND))
+
+
+def _find_bands(
+    banded: DataFrame,
+    by: Sequence[str],
+    ranks: Sequence[str],
+    totals: Sequence[Column] = (),
+    pooling: Pooling | None = None,
+) -> DataFrame:
+    """The first pass: each group's bands that hold a rank, and that of its nulls, with the group's totals."""
+    cell = [*(pooling.cell if pooling else by), "band"]
+    bands = banded.groupBy(*cell).agg(F.expr("count(value) as band_rows"), F.expr("count(value) as n"), *totals)
+    summed = bands.columns[len(cell) :]
+    if pooling:
+        bands = pooling.spread(bands).groupBy(*by, "band").agg(*(F.expr(f"sum({name}) as {name}") for name in summed))
+
+    # These windows see one row a band, and all doubles together fall into fewer than 300,000 bands.
+    group = f"partition by {', '.join(by)}" if by else ""
+    placed = bands.selectExpr(
+        *by,
+        "band",
+        "band_rows",
+        f"sum(band_rows) over ({group} order by band) - band_rows as band_start",
+        *(f"sum({name}) over ({group}) as {name}" for name in summed if name != "band_rows"),
+    )
+    holds_rank = f"exists(array({', '.join(ranks)}), rank -> rank >= band_start and rank < band_start + band_rows)"
+    return checkpoint(placed.where(f"band is null or {holds_rank}"))
+
+
+def _rank_values(banded: DataFrame, by: Sequence[str], bands: DataFrame, pooling: Pooling | None = None) -> DataFrame:
+    """The second pass: count the distinct values within the bands, and how many lie below each."""
+    values = banded.where("value is not null")
+    if by:
+        # Most rows fail this cheap test, whose broadcast is bounded by the number of bands.
+        values = values.join(F.broadcast(bands.select("band").distinct()), "band", "left_semi")
+    in_band = [*by, "band"]
+    starts = bands.select(*in_band, "n", "band_start")
+    nearby = look_up(pooling.spread(values) if pooling else values, starts, in_band, "inner")
+    tallies = nearby.groupBy(*starts.columns, "value").count()
+
+    few_distinct = isinstance(values.schema["value"].dataType, FloatType)
+    if few_distinct or bands.where(f"band_rows > {CROWDED_BAND_ROWS}").isEmpty():
+        so_far = Window.partitionBy(*in_band).orderBy("value")
+        ranked = tallies.withColumn("running_count", F.sum("count").over(so_far))
+    else:
+        ranked = running_totals(tallies, in_band, F.col("value"), ["count"])
+    return ranked.selectExpr(*by, "n", "value", "band_start + running_count - count as below")

@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions.measures import measure_parts, measures, measures_of_parts
-from fleetgauge.operators.joins import side_by_side
+from fleetgauge.functions.measures import measure_of_parts, measure_parts
 from fleetgauge.operators.quantiles import Pooling, exact_percentiles
 
 LATENCY_PERCENTS = {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99}
@@ -13,11 +12,12 @@ LATENCY_PERCENTS = {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99}
 DIMENSIONS = ("date", "model", "tenant")
 
 
-def rollup(traces: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per group with the named measures and latency percentiles, in the order given."""
-    summed, percents = _split(columns)
-    totals = traces.groupBy(*by).agg(*measures(*summed))
-    return side_by_side([totals, exact_percentiles(traces, "latency_ms", by, percents)], by).select(*by, *columns)
+def rollup(traces: DataFrame, by: Sequence[str], columns: Sequence[str], pooling: Pooling | None = None) -> DataFrame:
+    """One row per group with the named measures and latency percentiles, from two narrow scans."""
+    percents = {name: LATENCY_PERCENTS[name] for name in columns if name in LATENCY_PERCENTS}
+    parts = measure_parts(*(name for name in columns if name not in percents))
+    grouped = exact_percentiles(traces, "latency_ms", by, percents, parts, pooling)
+    return grouped.select(*by, *(name if name in percents else measure_of_parts(name) for name in columns))
 
 
 def rollup_grains(traces: DataFrame, grains: Sequence[Sequence[str]], columns: Sequence[str]) -> DataFrame:
@@ -30,12 +30,7 @@ def rollup_grains(traces: DataFrame, grains: Sequence[Sequence[str]], columns: S
         others = [name for name in rows.columns if name not in DIMENSIONS]
         return rows.selectExpr(*others, f"inline(array({', '.join(map(_keys_at, grains))}))")
 
-    keys = ["grain", *DIMENSIONS]
-    summed, percents = _split(columns)
-    cells = traces.groupBy(*DIMENSIONS).agg(*measure_parts(*summed))
-    totals = in_every_grain(cells).groupBy(*keys).agg(*measures_of_parts(*summed))
-    percentiles = exact_percentiles(traces, "latency_ms", keys, percents, Pooling(DIMENSIONS, in_every_grain))
-    return side_by_side([totals, percentiles], keys).select(*keys, *columns)
+    return rollup(traces, ["grain", *DIMENSIONS], columns, Pooling(DIMENSIONS, in_every_grain))
 
 
 def grain_name(grain: Sequence[str]) -> str:
@@ -46,8 +41,3 @@ def grain_name(grain: Sequence[str]) -> str:
 def _keys_at(grain: Sequence[str]) -> str:
     fields = (f"{name if name in grain else f'if(false, {name}, null)'} as {name}" for name in DIMENSIONS)
     return f"struct('{grain_name(grain)}' as grain, {', '.join(fields)})"
-
-
-def _split(columns: Sequence[str]) -> tuple[list[str], dict[str, int]]:
-    percents = {name: LATENCY_PERCENTS[name] for name in columns if name in LATENCY_PERCENTS}
-    return [name for name in columns if name not in percents], percents

@@ -22,10 +22,8 @@ def rates_by_regime(traces: DataFrame) -> DataFrame:
 
 def tail_latency_by_regime(traces: DataFrame, regression_factor: float = REGRESSION_FACTOR) -> DataFrame:
     """Each model's p99 latency of successful requests in both regimes, and whether it regressed."""
-    successful = traces.where("status = 'ok'")
-    tails = exact_percentiles(successful, "latency_ms", ["model", "regime"], {"p99_ms": 99})
-    every_model = tails.unionByName(successful.select("model").distinct(), allowMissingColumns=True)
-    paired = every_model.groupBy("model").agg(
+    tails = exact_percentiles(traces.where("status = 'ok'"), "latency_ms", ["model", "regime"], {"p99_ms": 99})
+    paired = tails.groupBy("model").agg(
         F.expr("max(p99_ms) filter (where regime = 'baseline') as baseline_p99_ms"),
         F.expr("max(p99_ms) filter (where regime = 'drift') as drift_p99_ms"),
     )

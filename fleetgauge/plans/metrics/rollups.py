@@ -59,7 +59,7 @@ def overview(traces: DataFrame) -> DataFrame:
 
 
 def all_rollups(traces: DataFrame) -> dict[str, DataFrame]:
-    """The six rollups by name, from four narrow scans of the traces instead of seventeen."""
+    """The six rollups by name, from three narrow scans of the traces instead of twelve."""
     grains = [(), *(each.keys for each in BREAKDOWNS.values())]
     columns = {*OVERVIEW_NAMES, *(name for each in BREAKDOWNS.values() for name in each.columns)}
     shared = checkpoint(rollup_grains(traces, grains, sorted(columns)))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import week_start, windows_holding
-from fleetgauge.functions.measures import measure_parts, measures_of_parts
-from fleetgauge.functions.numeric import task_shard
+from fleetgauge.functions.measures import measures
+from fleetgauge.functions.numeric import sum_or_zero, task_shard
 from fleetgauge.plans.metrics.grouping import LATENCY_PERCENTS
 from fleetgauge.plans.metrics.usage import TRAILING_DAYS
 from fleetgauge.sources.day_table import DayTable
@@ -28,19 +28,19 @@ _PERCENTILES = [
 
 def estimated_overview(traces: DataFrame) -> DataFrame:
     """Exact totals with estimated latency percentiles and users, from a single pass."""
-    totals = ("traces", "tokens", "cost_usd")
     shards = traces.groupBy(task_shard()).agg(
-        *measure_parts(*totals),
+        *measures("traces", "tokens", "cost_usd"),
         F.kll_sketch_agg_float("latency_ms", FLEET_LATENCY_K).alias("summary"),
         F.hll_sketch_agg("user_id", FLEET_USERS_LG_K).alias("users"),
     )
     merged = shards.agg(
-        *measures_of_parts(*totals),
+        sum_or_zero("traces").alias("total_traces"),
+        F.sum("tokens").alias("total_tokens"),
+        F.sum("cost_usd").alias("total_cost"),
         F.kll_merge_agg_float("summary", FLEET_LATENCY_K).alias("summary"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"),
     )
-    exact = ("coalesce(traces, 0) as total_traces", "tokens as total_tokens", "cost_usd as total_cost")
-    return merged.selectExpr(*exact, *_PERCENTILES, "users")
+    return merged.selectExpr("total_traces", "total_tokens", "total_cost", *_PERCENTILES, "users")
 
 
 def latency_summary_table(spark: SparkSession, path: str) -> DayTable:

@@ -9,7 +9,7 @@ from fleetgauge.functions.calendar import windows_holding
 from fleetgauge.functions.measures import measures
 from fleetgauge.functions.numeric import sum_or_zero
 from fleetgauge.functions.quality import LATENCY_OBJECTIVE_MS, latency_health
-from fleetgauge.operators.joins import join_on, side_by_side
+from fleetgauge.operators.joins import join_on
 from fleetgauge.operators.quantiles import Pooling, exact_percentiles
 from fleetgauge.plans.metrics.grouping import DIMENSIONS, rollup_grains
 
@@ -31,19 +31,12 @@ def trailing_latency(traces: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
 
     keys = ["model", "date"]
     timed = traces.where("latency_ms is not null")
-    daily = timed.groupBy(*keys).agg(
-        F.expr("count(*) as n"), F.count_if(F.col("latency_ms") > LATENCY_OBJECTIVE_MS).alias("slow")
-    )
-    windows = (
-        in_every_window(daily)
-        .groupBy(*keys)
-        .agg(F.expr("sum(n) as n"), F.expr("sum(slow) / sum(n) as slow_rate"), F.expr("max(day) as latest_day"))
-    )
-    tails = exact_percentiles(timed, "latency_ms", keys, {"p99_ms": 99}, Pooling(keys, in_every_window))
+    counts = [F.expr("count(*) as pooled"), F.count_if(F.col("latency_ms") > LATENCY_OBJECTIVE_MS).alias("slow")]
+    windows = exact_percentiles(timed, "latency_ms", keys, {"p99_ms": 99}, counts, Pooling(keys, in_every_window))
     return (
-        side_by_side([windows, tails], keys)
-        .where("latest_day = date")
-        .select(*keys, "n", "p99_ms", "slow_rate", latency_health(F.col("p99_ms")).alias("latency_health"))
+        windows.join(timed.select(keys).distinct(), keys, "left_semi")
+        .selectExpr(*keys, "pooled as n", "p99_ms", "slow / pooled as slow_rate")
+        .withColumn("latency_health", latency_health(F.col("p99_ms")))
     )
 
 

@@ -10,6 +10,7 @@ from fleetgauge.functions.measures import measures
 from fleetgauge.operators.stability import baseline_days
 from fleetgauge.plans.drift.numeric import column_timeline
 from fleetgauge.plans.metrics import reports, rollups
+from fleetgauge.plans.metrics.grouping import LATENCY_PERCENTS, rollup
 from fleetgauge.plans.reporting import full_report, panels
 from fleetgauge.plans.reporting.publishing import PublishingRun
 from fleetgauge.session import run_together
@@ -71,7 +72,7 @@ def latency_band_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     traces = read_traces(spark, data_dir)
     by_day, watched, days = run_together(
         spark,
-        lambda: rollups.BY_DAY.of(traces),
+        lambda: rollup(traces, ["date"], list(LATENCY_PERCENTS)),
         lambda: rollups.watched_by_day(traces, read_table(spark, data_dir, "fleet_models")),
         lambda: days_of(traces),
     )

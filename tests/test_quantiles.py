@@ -39,9 +39,10 @@ def test_percentiles_equal_numpy(spark, number_type):
     assert_same_rows(quantiles.exact_percentiles(rows, "amount", ["name"], PERCENTS).collect(), expected)
 
 
-def test_nulls_are_skipped_and_a_group_of_them_has_no_row(spark):
+def test_percentiles_skip_nulls_and_totals_do_not(spark):
     rows = frame(spark, name=["a", "a", "a", "b"], amount=[1.0, None, 2.0, None])
-    assert quantiles.exact_percentiles(rows, "amount", ["name"], {"median": 50}).collect() == [("a", 1.5)]
+    found = quantiles.exact_percentiles(rows, "amount", ["name"], {"median": 50}, [F.count("*").alias("size")])
+    assert sorted(found.collect()) == [("a", 1.5, 3), ("b", None, 1)]
 
 
 def test_a_position_on_a_value_gives_exactly_that_value(spark):
