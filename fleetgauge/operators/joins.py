@@ -14,9 +14,9 @@ from fleetgauge.sources.scratch import checkpoint
 # The most rows, each a few keys and numbers, that are sent to every executor.
 BROADCAST_ROWS = 200_000
 
-# A key is heavy if it holds more than one in this many rows, and more than a handful.
-HEAVY_KEYS = 500
-HANDFUL = 100
+# A key is heavy if it holds more than one row in MAX_HEAVY_KEYS, and more than MIN_HEAVY_ROWS.
+MAX_HEAVY_KEYS = 500
+MIN_HEAVY_ROWS = 100
 
 
 def is_small(rows: DataFrame, row_weight: int = 1) -> bool:
@@ -59,15 +59,16 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def _heavy_values(rows: DataFrame, value: str) -> list[int]:
-    """The at most ``HEAVY_KEYS`` heavy values of an expression, from sketches of frequent items."""
+    """The at most ``MAX_HEAVY_KEYS`` heavy values of an expression, from sketches of frequent items."""
     sketched = rows.groupBy(task_shard()).agg(
-        F.expr("count(*) as size"), F.expr(f"approx_top_k({value}, {HEAVY_KEYS}, {2 * HEAVY_KEYS}) as frequent")
+        F.expr("count(*) as size"),
+        F.expr(f"approx_top_k({value}, {MAX_HEAVY_KEYS}, {2 * MAX_HEAVY_KEYS}) as frequent"),
     )
     shards = sketched.selectExpr("size", "filter(frequent, each -> each.count > 1)").collect()
     counts = Counter()
     for _, frequent in shards:
         counts.update(dict(frequent))
-    heavy_from = max(sum(size for size, _ in shards) / HEAVY_KEYS, HANDFUL)
+    heavy_from = max(sum(size for size, _ in shards) / MAX_HEAVY_KEYS, MIN_HEAVY_ROWS)
     return [item for item, count in counts.items() if count > heavy_from]
 
 

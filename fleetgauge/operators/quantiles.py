@@ -140,7 +140,8 @@ def _find_bands(
 
 def _rank_values(banded: DataFrame, by: Sequence[str], bands: DataFrame, pooling: Pooling | None = None) -> DataFrame:
     """The second pass: count the distinct values within the bands, and how many lie below each."""
-    values = banded.where("value is not null")
+    # Told that no band is null, Spark does not compute each a second time in a null check for the join.
+    values = banded.where("value is not null").fillna({"band": 0})
     if by:
         # Most rows fail this cheap test, whose broadcast is bounded by the number of bands.
         values = values.join(F.broadcast(bands.select("band").distinct()), "band", "left_semi")

@@ -1,5 +1,6 @@
 """Report files: CSV and JSON tables that keep every value intact through a write and a read."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ _CSV = {
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}}
 # Spark reads "" as null too, unless null goes by a name that no text has.
 _READ_OPTIONS = {
-    "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff", "mode": "FAILFAST"},
+    "csv": {**_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
 

@@ -114,7 +114,7 @@ def test_a_store_from_another_writer_is_read_by_column_name(spark, tmp_path):
 
 @pytest.mark.parametrize("file_name", ["names.csv", "names.json"])
 def test_reports_keep_every_name_and_number_and_a_rerun_replaces_them(spark, out, file_name):
-    names = [*TENANTS, " ", '"', '""', "a\r\nb", "a\rb", "\t", "\\", '\\"', "\\N", "name", "NaN", "ほ🙂"]
+    names = [*TENANTS, " ", '"', '""', "a\r\nb", "a\rb", "\t", "\\", '\\"', "\\N", "name", "NaN", "ほ🙂", "\uffff"]
     rows = frame(spark, name=names, amount=[None, *(1e-9 / step for step in range(1, len(names)))])
     report = Report(file_name, "name string, amount double")
     report.publish(rows.withColumn("name", F.lit("earlier")), out)
