@@ -30,7 +30,9 @@ def is_small(rows: DataFrame, row_weight: int = 1) -> bool:
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on which null matches null. The keys in the result are the left side's."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    # Plain equality on a single integer gets a much faster hash table, so it is used where it suffices.
+    equals = {key: "<=>" if right.schema[key].nullable else "=" for key in keys}
+    condition = F.expr(" and ".join(f"`{key}` {equals[key]} `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -38,14 +38,40 @@ class Pooling:
     spread: Callable[[DataFrame], DataFrame]
 
 
-def values_near_ranks(rows: DataFrame, value: str, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    """The distinct non-null values of each group that lie at or close to the given ranks.
+def values_near_ranks(
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str],
+    ranks: Sequence[str],
+    totals: Sequence[Column] = (),
+    pooling: Pooling | None = None,
+) -> DataFrame:
+    """The distinct values of each group that lie at or close to the given ranks.
 
     Returns the keys, ``n``, ``value`` and ``below``, the number of smaller values in the group.
-    Group the result by the keys and pick from it with :func:`at_rank`.
+    Group the result by the keys and pick from it with :func:`at_rank`. Every group also has rows
+    with a null value. They hold its ``totals``: named counts and sums that the first pass takes along.
     """
-    banded = _with_band(rows, value)
-    return _rank_values(banded, by, _find_bands(banded, by, ranks))
+    cell = [*(pooling.cell if pooling else by), "band"]
+    in_band = [*by, "band"]
+    # Probing one number is far cheaper than joining on several keys, and a false match does no harm.
+    probe = F.xxhash64(*cell)
+    banded = rows.withColumn("value", F.expr(value)).withColumn("band", F.expr(_BAND))
+
+    counted = banded.groupBy(*cell).agg(F.expr("count(value) as n"), *totals)
+    if pooling:
+        spread = pooling.spread(checkpoint(counted.withColumn("probe", probe)))
+        sums = (F.expr(f"sum({name}) as {name}") for name in counted.columns if name not in cell)
+        bands = _bands_with_ranks(spread.groupBy(*in_band).agg(*sums), by, ranks)
+        probes = checkpoint(look_up(spread, bands, in_band, "left_semi").select("probe").distinct())
+    else:
+        bands = _bands_with_ranks(counted, by, ranks)
+        probes = bands.select(probe.alias("probe"))
+
+    nearby = look_up(banded.where("value is not null").withColumn("probe", probe), probes, ["probe"], "left_semi")
+    if pooling:
+        nearby = look_up(pooling.spread(nearby), bands, in_band, "left_semi")
+    return _ranked(nearby.groupBy(*in_band, "value").count(), bands, in_band)
 
 
 def at_rank(rank: str, column: str = "value") -> str:
@@ -91,69 +117,40 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group, with a column for each ``name: percent``; null for a group without values.
 
-    ``totals`` are named counts and sums to return as well. The first pass takes them along.
+    ``totals`` are named counts and sums to return as well, which saves them a scan of their own.
     """
     wanted = {name: Percentile(percent) for name, percent in percents.items()}
-    banded = _with_band(rows, value)
-    bands = _find_bands(banded, by, [rank for each in wanted.values() for rank in each.ranks], totals, pooling)
-    group_totals = bands.drop("band", "n", "band_rows", "band_start")
-    return (
-        stack([_rank_values(banded, by, bands, pooling), group_totals])
-        .groupBy(*by)
-        .agg(
-            *(each.value().alias(name) for name, each in wanted.items()),
-            *(F.expr(f"max({name}) as {name}") for name in group_totals.columns if name not in by),
-        )
+    ranks = [rank for each in wanted.values() for rank in each.ranks]
+    nearby = values_near_ranks(rows, value, by, ranks, totals, pooling)
+    return nearby.groupBy(*by).agg(
+        *(each.value().alias(name) for name, each in wanted.items()),
+        *(F.expr(f"max({name}) as {name}") for name in nearby.columns if name not in (*by, "n", "value", "below")),
     )
 
 
-def _with_band(rows: DataFrame, value: str) -> DataFrame:
-    return rows.withColumn("value", F.expr(value)).withColumn("band", F.expr(_BAND))
-
-
-def _find_bands(
-    banded: DataFrame,
-    by: Sequence[str],
-    ranks: Sequence[str],
-    totals: Sequence[Column] = (),
-    pooling: Pooling | None = None,
-) -> DataFrame:
-    """The first pass: each group's bands that hold a rank, and that of its nulls, with the group's totals."""
-    cell = [*(pooling.cell if pooling else by), "band"]
-    bands = banded.groupBy(*cell).agg(F.expr("count(value) as band_rows"), F.expr("count(value) as n"), *totals)
-    summed = bands.columns[len(cell) :]
-    if pooling:
-        bands = pooling.spread(bands).groupBy(*by, "band").agg(*(F.expr(f"sum({name}) as {name}") for name in summed))
-
+def _bands_with_ranks(counted: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """Each group's bands that hold a rank, and that of its nulls, with the sums of the whole group."""
     # These windows see one row a band, and all doubles together fall into fewer than 300,000 bands.
     group = f"partition by {', '.join(by)}" if by else ""
-    placed = bands.selectExpr(
+    placed = counted.selectExpr(
         *by,
         "band",
-        "band_rows",
-        f"sum(band_rows) over ({group} order by band) - band_rows as band_start",
-        *(f"sum({name}) over ({group}) as {name}" for name in summed if name != "band_rows"),
+        "n as band_rows",
+        f"sum(n) over ({group} order by band) - n as band_start",
+        *(f"sum({name}) over ({group}) as {name}" for name in counted.columns if name not in (*by, "band")),
     )
     holds_rank = f"exists(array({', '.join(ranks)}), rank -> rank >= band_start and rank < band_start + band_rows)"
     return checkpoint(placed.where(f"band is null or {holds_rank}"))
 
 
-def _rank_values(banded: DataFrame, by: Sequence[str], bands: DataFrame, pooling: Pooling | None = None) -> DataFrame:
-    """The second pass: count the distinct values within the bands, and how many lie below each."""
-    # Told that no band is null, Spark does not compute each a second time in a null check for the join.
-    values = banded.where("value is not null").fillna({"band": 0})
-    if by:
-        # Most rows fail this cheap test, whose broadcast is bounded by the number of bands.
-        values = values.join(F.broadcast(bands.select("band").distinct()), "band", "left_semi")
-    in_band = [*by, "band"]
-    starts = bands.select(*in_band, "n", "band_start")
-    nearby = look_up(pooling.spread(values) if pooling else values, starts, in_band, "inner")
-    tallies = nearby.groupBy(*starts.columns, "value").count()
-
-    few_distinct = isinstance(values.schema["value"].dataType, FloatType)
+def _ranked(tallies: DataFrame, bands: DataFrame, in_band: Sequence[str]) -> DataFrame:
+    """Count up through each band, from an opening row that stands for all values before the band."""
+    rows = stack([tallies, bands.withColumnRenamed("band_start", "count").drop("band_rows")])
+    few_distinct = isinstance(tallies.schema["value"].dataType, FloatType)
     if few_distinct or bands.where(f"band_rows > {CROWDED_BAND_ROWS}").isEmpty():
         so_far = Window.partitionBy(*in_band).orderBy("value")
-        ranked = tallies.withColumn("running_count", F.sum("count").over(so_far))
+        summed = rows.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in ("count", "n")})
     else:
-        ranked = running_totals(tallies, in_band, F.col("value"), ["count"])
-    return ranked.selectExpr(*by, "n", "value", "band_start + running_count - count as below")
+        summed = running_totals(rows, in_band, F.col("value"), ["count", "n"])
+    kept = (name for name in rows.columns if name not in ("band", "count", "n"))
+    return summed.selectExpr(*kept, "running_n as n", "running_count - count as below").where("n is not null")

@@ -35,7 +35,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Column, amounts: S
     slabs of about equally many rows. Each slab is summed on its own, after a carry row that
     brings in the sum of the slabs before it. The cuts are approximate; the totals are exact.
 
-    Rows that tie in ``order`` share a slab and a running total, so aggregate heavy ties first.
+    A null ``order`` comes first. Rows that tie share a slab and a total, so aggregate heavy ties.
     """
     ordered = checkpoint(rows.withColumn("_order", order))
     slabbed = _with_slab(ordered)

@@ -54,8 +54,7 @@ OVERVIEW_NAMES = {
 
 def overview(traces: DataFrame) -> DataFrame:
     """The fleet's key figures in one row, also for an empty table."""
-    # Counting the names among their few distinct pairs spares Spark expanding every trace.
-    return _as_overview(rollup(traces, [], list(OVERVIEW_NAMES)), traces.select("tenant", "model").distinct())
+    return _as_overview(rollup(traces, [], list(OVERVIEW_NAMES)), traces)
 
 
 def all_rollups(traces: DataFrame) -> dict[str, DataFrame]:

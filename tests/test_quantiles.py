@@ -45,6 +45,15 @@ def test_percentiles_skip_nulls_and_totals_do_not(spark):
     assert sorted(found.collect()) == [("a", 1.5, 3), ("b", None, 1)]
 
 
+@pytest.mark.usefixtures("any_path")
+def test_groups_whose_keys_hash_alike_stay_apart(spark):
+    # Spark's hashes skip nulls, so these two groups match each other's probes.
+    amounts = [*np.arange(1.0, 102), *np.arange(31.0, 132)]
+    rows = frame(spark, first=["x"] * 101 + [None] * 101, second=[None] * 101 + ["x"] * 101, amount=amounts)
+    found = quantiles.exact_percentiles(rows, "amount", ["first", "second"], {"median": 50})
+    assert_same_rows(found.collect(), [("x", None, 51.0), (None, "x", 81.0)])
+
+
 def test_a_position_on_a_value_gives_exactly_that_value(spark):
     squares = frame(spark, amount=np.arange(91.0) ** 2)
     assert 0.7 * 90 != 63
