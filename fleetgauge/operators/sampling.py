@@ -26,33 +26,34 @@ def fixed_size_sample(
 ) -> DataFrame:
     """Exactly ``size`` distinct traces of each group, or all of a group that has fewer.
 
-    The highest winning lot is found from the ids alone, so only winners are ever shuffled whole.
+    One scan of the ids sizes the groups. A second keeps a shortlist of each group's lowest lots, so
+    that no other trace is ever shuffled, and the winners are picked from that.
     """
     if size < 1:
         raise ValueError(f"a sample needs a size of at least 1, not {size}")
     drawn = traces.withColumn("_lot", lot(purpose, seed))
     groups = drawn.groupBy(*by).agg(F.expr("count(*) as _rows"), F.expr("approx_count_distinct(_lot) as _traces"))
     oversized = checkpoint(groups.where(F.col("_rows") > size).drop("_rows"))
-    if not oversized.isEmpty():
-        last_lots = _last_winning_lots(drawn.select(*by, "_lot"), oversized, size, by)
-        drawn = attach(drawn, last_lots, by).where("_last_lot is null or _lot <= _last_lot")
-    return drawn.select(*traces.columns).distinct()
+    if oversized.isEmpty():
+        return traces.distinct()
+    shortlist, last_lots = _shortlist(drawn, oversized, size, by)
+    return attach(shortlist, last_lots, by).where("_last_lot is null or _lot <= _last_lot").select(*traces.columns)
 
 
-def _last_winning_lots(lots: DataFrame, oversized: DataFrame, size: int, by: Sequence[str]) -> DataFrame:
-    """Each group's ``size``-th lowest lot, looked for in a shortlist of its lowest lots.
+def _shortlist(drawn: DataFrame, oversized: DataFrame, size: int, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Distinct traces that include all winners, and each oversized group's ``size``-th lowest lot.
 
     The shortlist's length rests on an estimate. Should it come out short, a longer one is drawn.
     """
-    sized = attach(lots, oversized, by)
+    sized = attach(drawn, oversized, by)
     last_rank = str(size - 1)
     for attempt in itertools.count():
         odds = (SHORTLIST_FACTOR * size + SHORTLIST_SPARE) * 4**attempt / F.col("_traces")
-        shortlist = checkpoint(sized.where(as_fraction(F.col("_lot")) <= odds).select(*by, "_lot").distinct())
-        nearby = values_near_ranks(shortlist, "_lot", by, [last_rank])
-        found = checkpoint(nearby.groupBy(*by).agg(F.expr(f"{at_rank(last_rank)} as _last_lot")))
-        if side_by_side([oversized, found], by).where(F.isnull("_last_lot") & (odds < 1)).isEmpty():
-            return found
+        shortlist = checkpoint(sized.where(F.isnull("_traces") | (as_fraction(F.col("_lot")) <= odds)).distinct())
+        nearby = values_near_ranks(shortlist.where("_traces is not null").select(*by, "_lot"), "_lot", by, [last_rank])
+        last_lots = checkpoint(nearby.groupBy(*by).agg(F.expr(f"{at_rank(last_rank)} as _last_lot")))
+        if side_by_side([oversized, last_lots], by).where(F.isnull("_last_lot") & (odds < 1)).isEmpty():
+            return shortlist, last_lots
 
 
 def stratified_holdout(examples: DataFrame, test_fraction: float, seed: int, purpose: str = "holdout") -> DataFrame:

@@ -23,6 +23,9 @@ MAX_BASIS = 60
 # Below this share of the largest eigenvalue, a number is rounding noise.
 NOISE = 1e-13
 
+# The most numbers that the tasks of a pass may return together without a shuffle adding them up first.
+MAX_UNSUMMED_VALUES = 2**23
+
 
 def sparse_singular_vectors(
     rows: DataFrame, by: Sequence[str], count: int, tolerance: float, seed: int = SEED
@@ -36,6 +39,7 @@ def sparse_singular_vectors(
     """
     with cached(rows.select(*by, "columns", "weights")) as matrix:
         columns, sums, groups = _column_sums(matrix, by)
+        tasks = matrix.rdd.getNumPartitions()
         searches = [(places, _Search(sums[places], count, tolerance, seed)) for places in groups]
         for _ in range(MAX_PASSES):
             unfinished = [(places, search) for places, search in searches if search.trials.size]
@@ -44,7 +48,7 @@ def sparse_singular_vectors(
             trials = np.zeros((len(columns), max(search.trials.shape[1] for _, search in unfinished)))
             for places, search in unfinished:
                 trials[places, : search.trials.shape[1]] = search.trials
-            images = _gram_times(matrix, columns, trials)
+            images = _gram_times(matrix, tasks, columns, trials)
             for places, search in unfinished:
                 search.absorb(images[places, : search.trials.shape[1]])
     raise ArithmeticError(f"the singular vectors did not converge in {MAX_PASSES} passes")
@@ -123,7 +127,7 @@ def _column_sums(matrix: DataFrame, by: Sequence[str]) -> tuple[np.ndarray, np.n
     return table["columns"].to_numpy(), table["total"].to_numpy(), list(table.groupby(numbers).indices.values())
 
 
-def _gram_times(matrix: DataFrame, columns: np.ndarray, trials: np.ndarray) -> np.ndarray:
+def _gram_times(matrix: DataFrame, tasks: int, columns: np.ndarray, trials: np.ndarray) -> np.ndarray:
     """One pass over the rows: the transposed matrix times the matrix times ``trials``."""
     shared = matrix.sparkSession.sparkContext.broadcast((columns, np.ascontiguousarray(trials.T)))
     names = [f"image_{i}" for i in range(trials.shape[1])]
@@ -142,14 +146,14 @@ def _gram_times(matrix: DataFrame, columns: np.ndarray, trials: np.ndarray) -> n
         yield pa.record_batch([touched, *images[:, touched]], ["place", *names])
 
     schema = ", ".join(["place long", *(f"{name} double" for name in names)])
+    parts = matrix.select("columns", "weights").mapInArrow(multiply, schema)
+    if tasks * trials.size > MAX_UNSUMMED_VALUES:
+        parts = parts.groupBy("place").sum(*names)
     try:
-        summed = matrix.select("columns", "weights").mapInArrow(multiply, schema).groupBy("place").sum(*names)
-        places, *images = (column.to_numpy() for column in summed.toArrow().columns)
+        places, *images = (column.to_numpy() for column in parts.toArrow().columns)
     finally:
         shared.destroy()
-    result = np.zeros_like(trials)
-    result[places] = np.column_stack(images)
-    return result
+    return np.column_stack([np.bincount(places, image, len(columns)) for image in images])
 
 
 def _results(columns: np.ndarray, searches: Sequence[tuple[np.ndarray, _Search]], count: int) -> pa.Table:

@@ -94,8 +94,9 @@ def test_groups_of_one_text_of_tied_directions_and_of_no_terms_are_fitted_togeth
     assert [row.score for row in scored] == pytest.approx(expected)
 
 
-def test_a_cut_back_search_still_finds_the_leading_vector(spark, traces, monkeypatch):
-    monkeypatch.setattr(svd, "MAX_BASIS", 6)
+@pytest.mark.parametrize(("limit", "lowered"), [("MAX_BASIS", 6), ("MAX_UNSUMMED_VALUES", 0)])
+def test_a_search_that_hits_a_limit_still_finds_the_leading_vector(spark, traces, monkeypatch, limit, lowered):
+    monkeypatch.setattr(svd, limit, lowered)
     texts = [each["prompt"] for each in traces[:60]]
     scored = TfidfModel.fit_embedding(corpus(spark, texts)).score(corpus(spark, texts)).orderBy("trace_id").collect()
     assert [row.score for row in scored] == pytest.approx(brute_force.text_scores(texts, np.ones(60, bool)), abs=1e-8)
