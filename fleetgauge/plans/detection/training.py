@@ -21,6 +21,7 @@ from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.schemas import schema_of
 from fleetgauge.sources.scratch import cached, checkpoint
+from fleetgauge.sources.tables import no_rows
 
 DETECTOR = Report("detector.json", "feature string, feature_mean double, feature_std double, coefficient double")
 
@@ -62,7 +63,9 @@ def score_unlabelled(traces: DataFrame, hedge_terms: Sequence[str], folder: str)
     if detector := load_detector(spark, folder):
         unlabelled = traces.where("status = 'ok' and is_hallucination is null")
         score = F.greatest(detector.probability(), F.lit(PROBABILITY_FLOOR))
-        scores.write(feature_rows(unlabelled, hedge_terms, ["date", "model"]).withColumn("score", score))
+        scores.replace(feature_rows(unlabelled, hedge_terms, ["date", "model"]).withColumn("score", score))
+    else:
+        scores.replace(no_rows(spark, scores.schema))
     return scores.read()
 
 

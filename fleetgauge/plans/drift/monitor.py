@@ -4,6 +4,7 @@ It reads a fixed number of responses a day and hashes their terms, so its cost f
 of days and not the traffic.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,9 +16,8 @@ from fleetgauge.operators import stability
 from fleetgauge.operators.sampling import fixed_size_sample
 from fleetgauge.operators.tfidf import TfidfModel
 from fleetgauge.plans.drift.numeric import baseline_of
-from fleetgauge.plans.drift.text import MONITOR_TOLERANCE, baseline_documents, documents
+from fleetgauge.plans.drift.text import ENOUGH_TRACES, MONITOR_TOLERANCE, baseline_documents, documents
 from fleetgauge.settings import BASELINE_FRACTION, CUTOVER_DAY_INDEX, DRIFT_SAMPLE_PER_DAY, SEED
-from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.scratch import checkpoint
 
@@ -39,32 +39,49 @@ class DriftFit:
     model: TfidfModel
     profile: DataFrame
     scores: DataFrame
+    by: Sequence[str] = ()
 
     def timeline(self) -> DataFrame:
         """Every sampled day against the baseline, the baseline days included."""
-        return stability.drift_timeline(self.scores, self.profile)
+        return stability.drift_timeline(self.scores, self.profile, self.by)
 
-    def save(self, folder: str) -> None:
-        """Write the text model and the bins, against which later days can be measured."""
-        self.model.save(folder)
-        self.profile.write.parquet(under(folder, "profile"), "overwrite")
 
+def response_sample(
+    traces: DataFrame, per_day: int = DRIFT_SAMPLE_PER_DAY, seed: int = SEED, by: Sequence[str] = ()
+) -> DataFrame:
+    """Up to ``per_day`` responses of each day, or of each group's day, of any status, drawn uniformly."""
+    return fixed_size_sample(traces.select("trace_id", *by, "date", "response"), per_day, seed, [*by, "date"])
 
-def response_sample(traces: DataFrame, per_day: int = DRIFT_SAMPLE_PER_DAY, seed: int = SEED) -> DataFrame:
-    """Up to ``per_day`` responses of each day, of any status, drawn uniformly."""
-    return fixed_size_sample(traces.select("trace_id", "date", "response"), per_day, seed, ["date"])
 
+def fit_sample(sample: DataFrame, baseline_fraction: float = BASELINE_FRACTION, by: Sequence[str] = ()) -> DriftFit:
+    """Fit weights, direction and bins on a sample's baseline days, and score the whole sample.
 
-def fit_sample(sample: DataFrame, baseline_fraction: float = BASELINE_FRACTION) -> DriftFit:
-    """Fit weights, direction and bins on a sample's baseline days, and score the whole sample."""
+    With keys, the groups share the weights and the direction, and each has bins of its own.
+    """
     sample = checkpoint(sample)
     baseline = baseline_of(sample, baseline_fraction)
     fitted_on = baseline_documents(sample, "response", baseline, hashed=True)
     model = TfidfModel.fit_embedding(fitted_on, tolerance=MONITOR_TOLERANCE)
-    scored = model.score(documents(sample, "response", ["date"], hashed=True))
-    scores = checkpoint(scored.selectExpr("date", "score as value"))
-    profile = stability.baseline_profile(scores.where(stability.in_baseline(baseline)))
-    return DriftFit(sample, baseline, model, profile, scores)
+    scores = checkpoint(score_sample(sample, model, by))
+    profile = stability.baseline_profile(scores.where(stability.in_baseline(baseline)), by)
+    return DriftFit(sample, baseline, model, profile, scores, by)
+
+
+def score_sample(sample: DataFrame, model: TfidfModel, by: Sequence[str] = ()) -> DataFrame:
+    """The keys and ``date`` of each sampled response, with its score as ``value``."""
+    scored = model.score(documents(sample, "response", [*by, "date"], hashed=True))
+    return scored.selectExpr(*by, "date", "score as value")
+
+
+def model_timelines(traces: DataFrame, per_day: int = DRIFT_SAMPLE_PER_DAY, seed: int = SEED) -> DataFrame:
+    """The daily drift of each model's responses against its own responses on the baseline days.
+
+    Every model is sampled on its own, so a small one is not drowned out. One that had no traffic in
+    the baseline gets no index. Act on an alert only where the day has ``enough_traces``.
+    """
+    by = ["model"]
+    fit = fit_sample(response_sample(traces, per_day, seed, by), by=by)
+    return fit.timeline().withColumn("enough_traces", F.col("n") >= ENOUGH_TRACES)
 
 
 def publish_drift(fit: DriftFit, folder: str, cutover_day_index: int = CUTOVER_DAY_INDEX) -> DataFrame:

@@ -75,7 +75,7 @@ def store_embeddings(traces: DataFrame, baseline: Sequence[date], folder: str) -
     embedded = model.embed(documents(traces, "response", ["date"], hashed=True), EMBEDDING_DIMENSIONS)
     embedded = embedded.withColumn("is_baseline", stability.in_baseline(baseline))
     table = DayTable(traces.sparkSession, under(folder, "embeddings"), embedded.drop("date").schema)
-    table.write(embedded)
+    table.replace(embedded)
     return table.read()
 
 

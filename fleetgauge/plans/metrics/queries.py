@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.functions.calendar import ALL_DAYS, Period
 from fleetgauge.plans.metrics import regimes, reports, rollups, scorecard, sketches, usage
 from fleetgauge.settings import CUTOVER_DATE
+from fleetgauge.sources.derived import refresh_by_day
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import new_folder
 from fleetgauge.sources.tables import read_table
@@ -66,6 +67,12 @@ def metrics_report_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return reports.read_common_measures(spark, folder)
 
 
+def daily_rollup_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep exact daily rollups of the fleet, its models and its tenants, reading only new and changed days."""
+    path = under(output_dir or new_folder(spark, "daily-rollups"), "daily_rollups")
+    return refresh_by_day(spark, data_dir, path, usage.DAILY_ROLLUPS, usage.daily_rollups)
+
+
 def regime_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure and hallucination rates before and after the cutover."""
     return regimes.rates_by_regime(read_traces(spark, data_dir))

@@ -72,6 +72,12 @@ union all select 'by_day', ts::date::varchar as day, {_SHARED_MEASURES} from tra
 union all select 'by_tenant', tenant, {_SHARED_MEASURES} from traces group by tenant
 """
 
+DAILY_ROLLUP_REFRESH = f"""
+select ['date+model', 'date+tenant', 'date'][grouping(model, tenant)] as grain, date, model, tenant,
+    count(*) as traces, {_TOKENS}, sum(cost_usd) as cost_usd, {LATENCY_PERCENTILES}, {RATES}
+from (select *, ts::date as date from traces) group by grouping sets ((date), (date, model), (date, tenant))
+"""
+
 REGIME_RATES = f"""
 with rates as (select regime, count(*) as traces, {RATES} from traces group by regime)
 select *,

@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import windows_holding
-from fleetgauge.functions.measures import measures
+from fleetgauge.functions.measures import RATES, measures
 from fleetgauge.functions.numeric import sum_or_zero
 from fleetgauge.functions.quality import LATENCY_OBJECTIVE_MS, latency_health
 from fleetgauge.operators.joins import join_on
 from fleetgauge.operators.quantiles import Pooling, exact_percentiles
-from fleetgauge.plans.metrics.grouping import DIMENSIONS, rollup_grains
+from fleetgauge.plans.metrics.grouping import DIMENSIONS, LATENCY_PERCENTS, rollup_grains
+from fleetgauge.sources.schemas import schema_of
 
 TRAILING_DAYS = 7
 TOP_USERS = 10
 
+_DAILY_MEASURES = {
+    "traces": "long",
+    "tokens": "long",
+    **dict.fromkeys(["cost_usd", *LATENCY_PERCENTS, *RATES], "double"),
+}
+DAILY_ROLLUPS = schema_of(grain="string", date="date", model="string", tenant="string", **_DAILY_MEASURES)
+
 
 def cube(traces: DataFrame) -> DataFrame:
     """Usage for every subset of day, model and tenant; ``grain`` names the subset."""
@@ -23,6 +31,11 @@ def cube(traces: DataFrame) -> DataFrame:
     return rollup_grains(traces, subsets, ["traces", "tokens", "cost_usd", "error_rate", "p99_ms"])
 
 
+def daily_rollups(traces: DataFrame) -> DataFrame:
+    """Each day's measures for the fleet, per model and per tenant. No day's rows depend on another day."""
+    return rollup_grains(traces, [["date"], ["date", "model"], ["date", "tenant"]], list(_DAILY_MEASURES))
+
+
 def trailing_latency(traces: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """Per model and day with latencies: the pooled p99 and slow share of the trailing days."""
 

@@ -93,6 +93,10 @@ class DayTable:
         self.finish_rewrites()
         self._publish(rows, days)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, so that no day keeps the results of an earlier fit."""
+        self.write(rows, self.days())
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their days. A rerun adds them again, so readers must ignore copies."""
         partitioned_writer(conform(rows, self.schema), ["date"], self.sort_by).parquet(self.path, "append")

@@ -17,7 +17,7 @@ from fleetgauge.settings import SEED
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.stops import stopped_at
-from tests.support.tables import HEDGES, frame, trace, write_tables
+from tests.support.tables import HEDGES, at, frame, trace, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +79,14 @@ def test_unlabelled_traces_are_scored_and_stored_by_day(spark, odd, labelled, od
     assert len(data_files(f"{out}/scores")) == len({each["ts"].date() for each in open_cases})
 
 
+def test_rescoring_leaves_no_score_on_a_day_that_has_been_labelled_since(spark, tmp_path, out):
+    judged = [trace(1), trace(2, is_hallucination=True, response="surely"), trace(3, is_hallucination=None)]
+    for label, open_cases in ((None, [3, 4]), (False, [3])):
+        data_dir = write_tables(tmp_path / str(label), traces=[*judged, trace(4, ts=at(1), is_hallucination=label)])
+        scored = queries.score_unlabelled_traces(spark, data_dir, out).collect()
+        assert sorted(row.trace_id for row in scored) == open_cases
+
+
 def test_weekly_detectors_learn_from_the_past_and_a_rerun_trains_only_missing_weeks(spark, labelled, odd_dir, out):
     expected = []
     for week in sorted({monday(each) for each in labelled})[1:]:
