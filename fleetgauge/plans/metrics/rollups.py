@@ -54,7 +54,8 @@ OVERVIEW_NAMES = {
 
 def overview(traces: DataFrame) -> DataFrame:
     """The fleet's key figures in one row, also for an empty table."""
-    return _as_overview(rollup(traces, [], list(OVERVIEW_NAMES)), traces)
+    # Two distinct counts make Spark repeat each row, so they are taken over the pairs that occur.
+    return _as_overview(rollup(traces, [], list(OVERVIEW_NAMES)), traces.select("tenant", "model").distinct())
 
 
 def all_rollups(traces: DataFrame) -> dict[str, DataFrame]:

@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative fits and reports plan more distinct stages than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling a stage asks over the network for every name it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution writes the plan out as text after every stage; this form is the cheapest.
+    "spark.sql.ui.explainMode": "simple",
     # Stream state outgrows the heap when redelivered traces must be recognised however late.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
