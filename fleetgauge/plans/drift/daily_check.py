@@ -4,6 +4,7 @@ A refit on every run would read the whole history, and its window would creep fo
 drifted days for normal. Here the baseline stays until it is saved anew, as retraining does.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ _BASELINE = "drift_baseline"
 _PROFILE = "profile"
 _LAST_DAY = "_LAST_DAY"
 
+logger = logging.getLogger(__name__)
+
 
 def check_changed_days(
     spark: SparkSession,
@@ -45,6 +48,7 @@ def check_changed_days(
         days = days_of(traces)
         baseline = stability.baseline_days(days, baseline_fraction)
         if baseline == days:
+            logger.warning("Nothing is measured yet: all %d days of traffic belong to the baseline", len(days))
             return no_rows(spark, schema)
         sample = monitor.response_sample(traces.where(stability.in_baseline(baseline)), per_day, seed)
         save_baseline(monitor.fit_sample(sample, baseline_fraction=1), folder)

@@ -18,7 +18,7 @@ from fleetgauge.settings import CUTOVER_DATE
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import new_folder
 from fleetgauge.sources.tables import read_as_stored, read_table
-from fleetgauge.sources.trace_store import open_or_copy, publish_layout, read_traces, trace_store
+from fleetgauge.sources.trace_store import cold_store, open_or_copy, publish_layout, read_tiers, read_traces
 
 
 def land_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,9 +73,9 @@ def cold_tier_lifecycle(
     """Move a store's older days to a cold tier, then total every day across both tiers."""
     folder = output_dir or new_folder(spark, "tiers")
     hot = open_or_copy(spark, data_dir, folder)
-    cold = trace_store(spark, under(folder, "cold"))
+    cold = cold_store(spark, folder)
     upkeep.archive_expired_days(hot, cold, hot_days)
-    return upkeep.read_tiers(hot, cold).groupBy("date", "tier").agg(*measures("traces", "tokens", "cost_usd"))
+    return read_tiers(hot, cold).groupBy("date", "tier").agg(*measures("traces", "tokens", "cost_usd"))
 
 
 def hourly_cube_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.billing import list_cost
 from fleetgauge.functions.calendar import days_of
-from fleetgauge.operators.joins import KeySet, stack
 from fleetgauge.plans.ingest.deliveries import with_prices
 from fleetgauge.sources.day_table import DayTable, on_days
+from fleetgauge.sources.trace_store import read_tiers
 
 HOT_DAYS = 30
 
@@ -22,20 +22,6 @@ def rebuild_day(store: DayTable, day: date, fleet_models: DataFrame) -> None:
         store.rewrite(priced.withColumn("cost_usd", F.coalesce(list_cost(), "cost_usd")), [day])
 
 
-def read_tiers(hot: DayTable, cold: DayTable) -> DataFrame:
-    """The whole history as one table, with the ``tier`` in which each row was found.
-
-    A day is in both tiers while it is being moved, or when traces for it have landed since.
-    A trace that is in both then comes from the hot one.
-    """
-    recent, archived = hot.read(), cold.read()
-    if shared_days := hot.days() & cold.days():
-        in_both = on_days(shared_days)
-        only_cold = KeySet(recent.where(in_both), "trace_id").drop(archived.where(in_both))
-        archived = archived.where(~in_both).unionByName(only_cold)
-    return stack([recent.withColumn("tier", F.lit("hot")), archived.withColumn("tier", F.lit("cold"))])
-
-
 def archive_expired_days(hot: DayTable, cold: DayTable, hot_days: int = HOT_DAYS) -> list[date]:
     """Move all days but the data's latest ``hot_days`` calendar days to the cold tier.
 

@@ -14,7 +14,7 @@ from fleetgauge.sources.derived import refresh_by_day
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import new_folder
 from fleetgauge.sources.tables import read_table
-from fleetgauge.sources.trace_store import read_traces, store_to_read
+from fleetgauge.sources.trace_store import folder_with_store, read_traces
 
 # The week before the cutover and the week from it on.
 AROUND_CUTOVER = Period(CUTOVER_DATE - timedelta(days=7), CUTOVER_DATE + timedelta(days=6))
@@ -57,7 +57,7 @@ def tenant_throughput(spark: SparkSession, data_dir: str, period: Period = ALL_D
 
 def date_range_model_metrics(spark: SparkSession, data_dir: str, period: Period = AROUND_CUTOVER) -> DataFrame:
     """Spend and latency per model over a range of days, reading only those days of the store."""
-    return rollups.model_activity(period.of(store_to_read(spark, data_dir).read()))
+    return rollups.model_activity(read_traces(spark, folder_with_store(spark, data_dir), period))
 
 
 def metrics_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

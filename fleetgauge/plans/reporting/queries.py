@@ -18,7 +18,7 @@ from fleetgauge.settings import DRIFT_SAMPLE_PER_DAY, EVAL_SAMPLE_SIZE
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import checkpoint, new_folder
 from fleetgauge.sources.tables import no_rows, read_hedge_terms, read_table
-from fleetgauge.sources.trace_store import layout, read_traces, store_to_read
+from fleetgauge.sources.trace_store import folder_with_store, layout, read_traces, trace_store
 
 
 def full_report_run(
@@ -30,7 +30,7 @@ def full_report_run(
 ) -> DataFrame:
     """Write the metrics, drift, detector and scorecard reports, and return their headline."""
     report_folder = under(output_dir or new_folder(spark, "full-report"), "reports")
-    traces = store_to_read(spark, data_dir).read()
+    traces = read_traces(spark, folder_with_store(spark, data_dir))
     full_report.publish_report(traces, read_hedge_terms(spark, data_dir), report_folder, eval_sample, drift_per_day)
     return full_report.read_headline(spark, report_folder)
 
@@ -56,9 +56,9 @@ def land_report_and_publish(
 def dashboard_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the overview, and turn that file into the dashboard's ten formatted tiles."""
     folder = output_dir or new_folder(spark, "tiles")
-    store = store_to_read(spark, data_dir)
-    overview = reports.OVERVIEW.publish(rollups.overview(store.read()), folder)
-    return panels.TILES.publish(panels.tiles(overview, layout(store)), folder).drop("caption")
+    stored_in = folder_with_store(spark, data_dir)
+    overview = reports.OVERVIEW.publish(rollups.overview(read_traces(spark, stored_in)), folder)
+    return panels.TILES.publish(panels.tiles(overview, layout(trace_store(spark, stored_in))), folder).drop("caption")
 
 
 def model_spend_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.functions.literals import records
+from fleetgauge.operators.joins import stack
 from fleetgauge.sources.day_table import DayTable, on_days
 from fleetgauge.sources.schemas import extended, schema_of
 from fleetgauge.sources.scratch import checkpoint
-from fleetgauge.sources.trace_store import holds_store, read_traces, trace_store
+from fleetgauge.sources.trace_store import cold_store, holds_store, read_traces, trace_store
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ def refresh_by_day(
 
     ``derive`` turns the traces of some days into those days' rows of ``schema``, which includes
     ``date``. Rows are stored with the version of their day, so a run that stopped is finished by the
-    next. Days that have left the traces, as for the cold tier, keep their rows.
+    next. Days that have expired from the traces altogether keep their rows.
     """
     columns = StructType([column for column in schema if column.name != "date"])
     table = DayTable(spark, path, extended(columns, day_version="long"))
@@ -44,11 +45,13 @@ def day_versions(spark: SparkSession, data_dir: str) -> dict[date, int]:
     A store's files are listed and not opened. In a plain table, ``ts`` tells which days a file holds.
     """
     if holds_store(spark, data_dir):
-        store = trace_store(spark, data_dir)
-        if not (days := store.days()):
-            return {}
-        dated = spark.read.format("binaryFile").load(store.path).where(on_days(days))
+        tiers = (trace_store(spark, data_dir), cold_store(spark, data_dir))
+        listing = spark.read.format("binaryFile")
+        sources = [listing.load(tier.path).where(on_days(days)) for tier in tiers if (days := tier.days())]
     else:
-        dated = read_traces(spark, data_dir)
+        sources = [read_traces(spark, data_dir)]
+    if not sources:
+        return {}
     stamp = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time) as stamp"
-    return dict(dated.selectExpr("date", stamp).distinct().groupBy("date").agg(F.bit_xor("stamp")).collect())
+    stamps = stack([dated.selectExpr("date", stamp) for dated in sources]).distinct()
+    return dict(stamps.groupBy("date").agg(F.bit_xor("stamp")).collect())

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import ALL_DAYS, Period, with_date
-from fleetgauge.operators.joins import side_by_side
+from fleetgauge.operators.joins import KeySet, side_by_side, stack
 from fleetgauge.sources import files, schemas
-from fleetgauge.sources.day_table import DayTable
+from fleetgauge.sources.day_table import DayTable, on_days
 from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.scratch import new_folder
@@ -24,6 +24,25 @@ def trace_store(spark: SparkSession, folder: str) -> DayTable:
     return DayTable(spark, under(folder, "traces"), schemas.TRACES, sort_by=("ts",))
 
 
+def cold_store(spark: SparkSession, folder: str) -> DayTable:
+    """The tier that the old days of a folder's store are moved to, in ``<folder>/cold/traces``."""
+    return trace_store(spark, under(folder, "cold"))
+
+
+def read_tiers(hot: DayTable, cold: DayTable) -> DataFrame:
+    """The whole history as one table, with the ``tier`` in which each row was found.
+
+    A day is in both tiers while it is being moved, or when traces for it have landed since.
+    A trace that is in both then comes from the hot one.
+    """
+    recent, archived = hot.read(), cold.read()
+    if shared_days := hot.days() & cold.days():
+        in_both = on_days(shared_days)
+        only_cold = KeySet(recent.where(in_both), "trace_id").drop(archived.where(in_both))
+        archived = archived.where(~in_both).unionByName(only_cold)
+    return stack([recent.withColumn("tier", F.lit("hot")), archived.withColumn("tier", F.lit("cold"))])
+
+
 def open_or_copy(spark: SparkSession, data_dir: str, folder: str, drop_copies: bool = False) -> DayTable:
     """The trace store of ``folder`` as it is or, if there is none yet, a copy of a data folder's traces."""
     store = trace_store(spark, folder)
@@ -36,10 +55,11 @@ def open_or_copy(spark: SparkSession, data_dir: str, folder: str, drop_copies: b
     return store
 
 
-def store_to_read(spark: SparkSession, data_dir: str) -> DayTable:
-    """A data folder's own trace store or, if its traces are a plain table, a copy in scratch space."""
+def folder_with_store(spark: SparkSession, data_dir: str) -> str:
+    """The data folder itself or, if its traces are a plain table, a scratch folder with a store of them."""
     folder = data_dir if holds_store(spark, data_dir) else new_folder(spark, "trace-store")
-    return open_or_copy(spark, data_dir, folder)
+    open_or_copy(spark, data_dir, folder)
+    return folder
 
 
 def holds_store(spark: SparkSession, data_dir: str) -> bool:
@@ -49,10 +69,11 @@ def holds_store(spark: SparkSession, data_dir: str) -> bool:
 
 
 def read_traces(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -> DataFrame:
-    """A data folder's traces with their ``date``, whether they are a plain table or a store."""
-    if holds_store(spark, data_dir):
-        return period.of(trace_store(spark, data_dir).read())
-    return period.of(with_date(read_table(spark, data_dir, "traces")))
+    """A data folder's traces with their ``date``: a plain table, or a store with its cold tier."""
+    if not holds_store(spark, data_dir):
+        return period.of(with_date(read_table(spark, data_dir, "traces")))
+    hot, cold = trace_store(spark, data_dir), cold_store(spark, data_dir)
+    return period.of(read_tiers(hot, cold).drop("tier") if files.exists(spark, cold.path) else hot.read())
 
 
 def read_traces_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +82,7 @@ def read_traces_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_as_stored(spark, data_dir, "traces")
     store = trace_store(spark, data_dir)
     in_files = spark.read.parquet(store.path, mergeSchema=True).columns
-    return store.read().select(*(name for name in store.columns.names if name in in_files))
+    return read_traces(spark, data_dir).select(*(name for name in store.columns.names if name in in_files))
 
 
 def layout(store: DayTable) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetgauge.operators.tfidf import TfidfModel
 from fleetgauge.plans.drift import daily_check
 from fleetgauge.plans.drift.queries import daily_drift_check, model_response_drift
 from fleetgauge.plans.ingest.landing import merge_feed
+from fleetgauge.plans.ingest.queries import cold_tier_lifecycle
 from fleetgauge.plans.metrics import usage
 from fleetgauge.plans.metrics.queries import daily_rollup_refresh
 from fleetgauge.plans.metrics.queries_sql import DAILY_ROLLUP_REFRESH
@@ -38,7 +39,7 @@ def rewritten(before, after):
     return sorted(day.removeprefix("date=") for day in after if after[day] != before.get(day))
 
 
-def test_rollups_follow_a_store_through_corrections_and_archiving(spark, tmp_path, out):
+def test_rollups_follow_a_store_through_corrections_and_expiry(spark, tmp_path, out):
     untouched = [trace(1, ts=at(0), tenant=None), trace(2, ts=at(0), latency_ms=None), trace(3, ts=at(2), tenant="")]
     store = open_or_copy(spark, write_tables(tmp_path / "start", traces=[*untouched, trace(4, ts=at(1))]), out)
     daily_rollup_refresh(spark, out, out)
@@ -52,6 +53,15 @@ def test_rollups_follow_a_store_through_corrections_and_archiving(spark, tmp_pat
     assert rewritten(before, data_files(f"{out}/daily_rollups")) == ["2026-01-02", "2026-01-03", "2026-01-04"]
 
 
+def test_archived_days_still_count_also_when_a_late_trace_lands_on_one(spark, tmp_path, out):
+    stored = [trace(1, ts=at(0)), trace(1, ts=at(0)), trace(2, ts=at(1)), trace(3, ts=at(2))]
+    cold_tier_lifecycle(spark, write_tables(tmp_path / "start", traces=stored), out, hot_days=1)
+    late = [delivery(1, 4, ts=at(0))]
+    merge_feed(table_frame(spark, "request_feed", late), table_frame(spark, "fleet_models"), out)
+    whole_history = write_tables(tmp_path / "end", traces=stored + late)
+    assert_matches_sql(daily_rollup_refresh(spark, out, out), DAILY_ROLLUP_REFRESH, whole_history)
+
+
 def test_rollups_of_a_plain_table_are_redone_only_for_the_days_of_new_files(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "data", traces=[trace(1, ts=at(0)), trace(2, ts=at(1))])
     daily_rollup_refresh(spark, data_dir, out)

@@ -8,7 +8,7 @@ from fleetgauge.plans.ingest.cubes import UsageCubes
 from fleetgauge.plans.ingest.layouts import TenantStore
 from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.schemas import REQUEST_FEED
-from fleetgauge.sources.trace_store import open_or_copy, read_traces, trace_store
+from fleetgauge.sources.trace_store import open_or_copy, read_tiers, read_traces, trace_store
 from tests.support.compare import assert_matches_sql, assert_same_rows, data_files, plan_of, run_sql
 from tests.support.stops import stopped_at
 from tests.support.tables import at, delivery, table_frame, trace, write_tables
@@ -105,10 +105,10 @@ def test_history_stays_whole_while_days_move_to_the_cold_tier(spark, brief_dir,
     history = read_traces(spark, brief_dir).collect()
     with stopped_at(DayTable, "retire", call=3):
         queries.cold_tier_lifecycle(spark, brief_dir, out)
-    assert_same_rows(upkeep.read_tiers(hot, cold).drop("tier").collect(), history, tolerance=0)
+    assert_same_rows(read_tiers(hot, cold).drop("tier").collect(), history, tolerance=0)
 
     assert_matches_sql(queries.cold_tier_lifecycle(spark, brief_dir, out), queries_sql.COLD_TIER_LIFECYCLE, brief_dir)
-    assert_same_rows(upkeep.read_tiers(hot, cold).drop("tier").collect(), history, tolerance=0)
+    assert_same_rows(read_tiers(hot, cold).drop("tier").collect(), history, tolerance=0)
     assert hot.retired_folders() == [hot.folder_of(day) for day in sorted(cold.days())]
     assert upkeep.archive_expired_days(hot, cold) == []
 
@@ -117,9 +117,9 @@ def test_a_trace_that_lands_on_a_cold_day_joins_that_day(spark, out):
     hot, cold = merge(spark, [delivery(1, 1), delivery(2, 2, ts=at(40))], out), trace_store(spark, f"{out}/cold")
     upkeep.archive_expired_days(hot, cold)
     merge(spark, [delivery(3, 3)], out)
-    assert upkeep.read_tiers(hot, cold).count() == 3
+    assert read_tiers(hot, cold).count() == 3
     upkeep.archive_expired_days(hot, cold)
-    placed = upkeep.read_tiers(hot, cold).select("trace_id", "tier").collect()
+    placed = read_tiers(hot, cold).select("trace_id", "tier").collect()
     assert sorted(placed) == [(1, "cold"), (2, "hot"), (3, "cold")]
 
 
