@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numeric import task_shard
@@ -49,17 +49,30 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     A first pass over the keys of ``rows`` finds the heavy ones. Their rows are kept apart by the
     task that they come from, and their row of the table is repeated for each part.
     """
-    salts = shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)})"
     heavy = [f"{value}L" for value in _heavy_values(rows, key_hash)]
     if not heavy:
         return join_on(rows, table, keys, how)
-    is_heavy = f"{key_hash} in ({', '.join(heavy)})"
-    parted = rows.withColumn("_salt", F.expr(f"if({is_heavy}, spark_partition_id() % {salts}, 0)"))
-    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_heavy}, {salts - 1}, 0)))"))
+    return join_in_parts(rows, table, keys, F.expr(f"{key_hash} in ({', '.join(heavy)})"), how)
+
+
+def join_in_parts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_heavy: Column, how: str = "inner"
+) -> DataFrame:
+    """The join of :func:`salted_join`, for callers that can tell a heavy key without a pass over ``rows``."""
+    salts = shuffle_partitions(rows.sparkSession)
+    parted = rows.withColumn("_salt", F.when(is_heavy, F.spark_partition_id() % salts).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
     return join_on(parted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def is_among_heaviest(counts: DataFrame, key: str, count: str) -> Column:
+    """Whether a key is one of the at most ``MAX_HEAVY_KEYS`` heaviest, going by a stored table of counts."""
+    heaviest = counts.where(F.col(count) > MIN_HEAVY_ROWS).orderBy(F.desc(count), key).limit(MAX_HEAVY_KEYS)
+    hashes = [f"{value}L" for (value,) in heaviest.select(F.xxhash64(key)).collect()]
+    return F.expr(f"xxhash64(`{key}`) in ({', '.join(hashes)})") if hashes else F.lit(False)
+
+
 def _heavy_values(rows: DataFrame, value: str) -> list[int]:
     """The at most ``MAX_HEAVY_KEYS`` heavy values of an expression, from sketches of frequent items."""
     sketched = rows.groupBy(task_shard()).agg(
