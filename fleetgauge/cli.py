@@ -28,6 +28,8 @@ OPTION_HELP = {
     "last_day": "last day to read",
     "day": "the day to rebuild",
     "hot_days": "latest calendar days that stay in the hot tier",
+    "rows_per_file": "rows that a compacted file should hold",
+    "training_rows": "most labelled traces to fit a challenger on",
     "buckets": "number of tenant buckets of a new store",
     "stage": "run only this stage: land, report or publish",
     "eval_sample": "labelled traces to train and test the detector on",

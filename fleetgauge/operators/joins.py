@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ BROADCAST_ROWS = 200_000
 MAX_HEAVY_KEYS = 500
 MIN_HEAVY_ROWS = 100
 
+# A batch's keys are described to the file scan by at most this many ranges.
+KEY_RANGES = 32
+
 
 def is_small(rows: DataFrame, row_weight: int = 1) -> bool:
     """Whether ``rows`` may be broadcast, if each is as large as ``row_weight`` ordinary ones.
@@ -36,9 +39,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_weight: int = 1) -> DataFrame:
-    """Join to a stored or checkpointed table of one row a key: by broadcast if it is small, else salted."""
-    if is_small(table, row_weight):
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_weight: int = 1, table_rows: int | None = None
+) -> DataFrame:
+    """Join to a stored or checkpointed table of one row a key: by broadcast if it is small, else salted.
+
+    A caller that has counted the table passes ``table_rows``, which saves counting it again.
+    """
+    if (table.count() if table_rows is None else table_rows) * row_weight <= BROADCAST_ROWS:
         return join_on(rows, F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 
@@ -100,29 +108,52 @@ def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], row_weight:
     )
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of a key whose rows are exact copies.
+
+    Repeats are found on the key alone, and if they are few no other row is shuffled. Rows from fewer
+    files than there are cores are all shuffled, which spreads the work that follows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < cores:
+        return rows.distinct()
+    repeated = checkpoint(rows.groupBy(key).count().where("count > 1").select(key))
+    if not is_small(repeated):
+        return rows.distinct()
+    once, copied = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(copied.distinct())
+
+
 class KeySet:
     """The values of a non-null key in a batch, for finding that batch's rows in a far larger table.
 
-    The keys are broadcast if they are few, and their range is pushed into the scan, where file
-    statistics rule out most of a table whose ids grow with time. The batch is read repeatedly.
+    The keys are broadcast if they are few, and the ranges in which they cluster are pushed into the
+    scan. File statistics then rule out most of a table whose ids grow with time, even if the batch
+    holds a few old ids. The batch is read repeatedly.
     """
 
     def __init__(self, batch: DataFrame, key: str):
-        size, lowest, highest = batch.selectExpr("count(*)", f"min({key})", f"max({key})").first()
-        self._keys = batch.select(key)
-        self._are_few = size <= BROADCAST_ROWS
-        self._in_range = F.col(key).between(lowest, highest) if size else F.lit(False)
+        self._size, self._lowest, self._highest = batch.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+        self._key, self._keys = key, batch.select(key)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._join(rows.where(self._in_range), "left_semi")
+        return self._join(rows.where(self._in_ranges), "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         return self._join(rows, "left_anti")
 
+    @cached_property
+    def _in_ranges(self) -> str:
+        if not self._size:
+            return "false"
+        width = (self._highest - self._lowest) // (KEY_RANGES - 1) + 1
+        ranges = self._keys.groupBy(F.expr(f"{self._key} div {width}L")).agg(F.min(self._key), F.max(self._key))
+        return " or ".join(f"{self._key} >= {low}L and {self._key} <= {high}L" for _, low, high in ranges.collect())
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._are_few:
+        if self._size <= BROADCAST_ROWS:
             return rows.join(F.broadcast(self._keys), self._keys.columns, how)
         return salted_join(rows, self._keys.distinct(), self._keys.columns, how)
 

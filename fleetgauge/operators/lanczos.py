@@ -1,10 +1,13 @@
 """The leading right singular vector of matrices with any number of rows, columns and groups.
 
-This is the Lanczos method with every vector kept as a table. A pass joins the matrix to a ``trial``
-vector and aggregates twice; all groups advance in the same passes and leave as they converge.
-
-Each column carries its entries of the ``basis`` so far. Each group carries the ``alphas`` and ``betas``
-of the three-term recurrence, a small tridiagonal matrix whose top eigenvector mixes that basis.
+This is the Lanczos method with every vector kept as a table. The matrix lies in blocks of rows. In a
+pass, each entry of a ``trial`` vector goes to the blocks that use its column, each block multiplies,
+and the parts of the image are added up by column. However heavy a column is, it so sends and gets
+one number a block. All groups advance in the same passes, and leave as they converge.
+
+A pass stores its own vector and the one before, so scratch space grows linearly with the passes.
+Each group carries the ``alphas`` and ``betas`` of the three-term recurrence, a small tridiagonal matrix
+whose top eigenvector says how to mix the stored vectors at the end.
 """
 
 from collections.abc import Sequence
@@ -12,65 +15,86 @@ from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.literals import doubles
-from fleetgauge.operators.joins import look_up, side_by_side, stack
+from fleetgauge.operators.joins import look_up, stack
 from fleetgauge.sources.scratch import cached, checkpoint, stored_copy
 
 MAX_PASSES = 300
 
+# A block holds about this many cells of the matrix.
+BLOCK_CELLS = 2**19
+
+# A block's columns, the lengths of its rows, and each cell's place among those columns and its weight.
+_BLOCK_ARRAYS = {"columns": np.int64, "lengths": np.int32, "places": np.int32, "weights": np.float64}
 
-def leading_vector_by_joins(rows: DataFrame, by: Sequence[str], common: DataFrame, tolerance: float) -> DataFrame:
+
+def leading_vector(rows: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
     """Each ``column`` with one-element arrays ``loadings`` and ``singular_values``.
 
-    ``rows`` hold the keys, a ``row`` id and the arrays ``columns`` and non-negative ``weights``; a
-    column belongs to one group. ``common`` lists each of the most used columns, in a number that
-    the caller has bounded for broadcast. ``tolerance`` bounds the residual, relative to the eigenvalue.
+    ``rows`` are checkpointed, and hold the keys, a ``row`` id and the arrays ``columns`` and non-negative
+    ``weights``; a column belongs to one group. ``tolerance`` bounds the residual, relative to the eigenvalue.
     """
-    common = F.broadcast(common.selectExpr("column", "true as is_common"))
-    rare = _cells(rows.drop(*by)).join(common, "column", "left_anti")
-    sums = _cells(rows).groupBy(*by, "column").agg(F.expr("sum(weight) as trial"))
-    start = {"corpus": F.to_json(F.struct(*by)), "basis": doubles([])}
-    state = checkpoint(sums.join(common, "column", "left").withColumns(start).drop(*by))
-    recurrences = state.select("corpus", doubles([]).alias("alphas"), doubles([]).alias("betas"))
-    finished = []
+    spark = rows.sparkSession
+    (size,) = rows.selectExpr("coalesce(sum(size(columns)), 0)").first()
+    rows = rows.withColumn("block", F.pmod(F.hash("row"), F.lit(size // BLOCK_CELLS + 1)))
+    cells = rows.selectExpr(*by, "block", "inline(arrays_zip(columns, weights)) as (column, weight)")
+    state = cells.groupBy(*by, "column").agg(F.collect_set("block").alias("blocks"), F.sum("weight").alias("trial"))
+    state = state.withColumns({"corpus": F.to_json(F.struct(*by)), "previous": F.lit(0.0)}).drop(*by)
+    recurrences = state.select("corpus", doubles([]).alias("alphas"), doubles([]).alias("betas")).limit(0)
+    trials, finished = [], []
 
     with ExitStack() as held:
-        matrix = held.enter_context(cached(_sorted_by(rows.drop(*by), "row")))
-        rare_cells = held.enter_context(cached(_sorted_by(rare, "column")))
-        for passes in range(MAX_PASSES):
-            # A checkpoint would keep the optimizer's size estimate, which this self-join squares each pass.
-            imaged = state.join(_gram_times(matrix, rare_cells, state), "column")
-            imaged = held.enter_context(stored_copy(rows.sparkSession, imaged))
+        blocks = held.enter_context(cached(_packed(rows).repartition("block")))
+        for step in range(MAX_PASSES):
+            imaged = held.enter_context(stored_copy(spark, _with_image(state, blocks)))
+            trials.append(imaged.select("corpus", "column", "trial", F.lit(step).alias("step")))
             recurrences = checkpoint(_extended(recurrences, imaged).withColumn("eigenpair", _eigenpair(tolerance)))
-            stepped = look_up(imaged, recurrences, ["corpus"], "inner", row_weight=1 + passes // 4)
 
             groups, converged = recurrences.selectExpr("count(*)", "count(eigenpair)").first()
             if converged:
-                finished.append(checkpoint(_mixed_basis(stepped.where("eigenpair is not null"))))
+                finished.append(recurrences.where("eigenpair is not null"))
             if converged == groups:
-                return stack(finished)
-            state = _next_trial(stepped.where("eigenpair is null"))
+                return checkpoint(_mixed(stack(trials), stack(finished or [recurrences]), step))
             recurrences = recurrences.where("eigenpair is null").drop("eigenpair")
+            state = _next_trial(imaged, recurrences, groups - converged)
     raise ArithmeticError(f"the leading vector did not converge in {MAX_PASSES} passes")
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "inline(arrays_zip(columns, weights)) as (column, weight)").drop("columns", "weights")
+def _packed(rows: DataFrame) -> DataFrame:
+    """One row for each block, with its ``_BLOCK_ARRAYS``."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        columns, weights = (block[name].combine_chunks() for name in ("columns", "weights"))
+        used, places = np.unique(columns.flatten().to_numpy(), return_inverse=True)
+        arrays = zip(_BLOCK_ARRAYS.items(), (used, columns.value_lengths(), places, weights.flatten()))
+        packed = {name: [np.asarray(values, kind).tobytes()] for (name, kind), values in arrays}
+        return pa.table({"block": block["block"][:1], **packed})
 
+    schema = ", ".join(["block int", *(f"{name} binary" for name in _BLOCK_ARRAYS)])
+    return rows.select("block", "columns", "weights").groupBy("block").applyInArrow(pack, schema)
 
-def _sorted_by(rows: DataFrame, key: str) -> DataFrame:
-    return rows.repartition(key).sortWithinPartitions(key)
 
+def _with_image(state: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the trial's ``image``: the transposed matrix times the matrix times the trial."""
 
-def _gram_times(matrix: DataFrame, rare_cells: DataFrame, state: DataFrame) -> DataFrame:
-    """The trial's ``image``. Most cells meet their column by broadcast; the rest lie sorted by it."""
-    common, rare = (state.where(side).select("column", "trial") for side in ("is_common", "is_common is null"))
-    products = stack([_cells(matrix).join(F.broadcast(common), "column"), rare_cells.join(rare, "column")])
-    projections = products.groupBy("row").agg(F.expr("sum(weight * trial) as projection"))
-    return _cells(matrix.join(projections, "row")).groupBy("column").agg(F.expr("sum(weight * projection) as image"))
+    def multiply(block: pa.Table, entries: pa.Table) -> pa.Table:
+        columns, lengths, places, weights = (
+            np.frombuffer(block[name][0].as_py(), kind) for name, kind in _BLOCK_ARRAYS.items()
+        )
+        # The columns of groups that have converged get no entry, and return none.
+        active = np.searchsorted(columns, entries["column"].to_numpy())
+        trial = np.bincount(active, entries["trial"].to_numpy(), len(columns))
+        projections = np.add.reduceat(weights * trial[places], np.cumsum(lengths) - lengths)
+        image = np.bincount(places, weights * np.repeat(projections, lengths))
+        return pa.table({"column": entries["column"], "image": image[active]})
+
+    entries = state.select(F.explode("blocks").alias("block"), "column", "trial").groupBy("block")
+    parts = blocks.groupBy("block").cogroup(entries).applyInArrow(multiply, "column long, image double")
+    return state.join(parts.groupBy("column").agg(F.sum("image").alias("image")).hint("shuffle_hash"), "column")
 
 
 def _extended(recurrences: DataFrame, imaged: DataFrame) -> DataFrame:
@@ -79,15 +103,15 @@ def _extended(recurrences: DataFrame, imaged: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(trial * image), sum(trial * trial)) as alpha"),
         F.expr("sqrt(sum(trial * trial)) as beta"),
     )
-    return side_by_side([recurrences, latest], ["corpus"]).selectExpr(
-        "corpus", "array_append(alphas, alpha) as alphas", "array_append(betas, beta) as betas"
+    return latest.join(recurrences.hint("shuffle_hash"), "corpus", "left").selectExpr(
+        "corpus", *(f"array_append(coalesce({name}s, array()), {name}) as {name}s" for name in ("alpha", "beta"))
     )
 
 
 def _eigenpair(tolerance: float) -> Column:
-    """The top eigenvalue within the basis, followed by its mix of the basis; null before convergence.
+    """The top eigenvalue within the trials so far, followed by each one's factor; null before convergence.
 
-    The latest trial is not in the basis yet. Its length measures what the basis still lacks.
+    The latest trial is not among them yet. Its length measures what they still lack.
     """
 
     def solve(alphas: np.ndarray, betas: np.ndarray) -> np.ndarray | None:
@@ -95,7 +119,7 @@ def _eigenpair(tolerance: float) -> Column:
             return None
         values, mixes = np.linalg.eigh(np.diag(alphas[:-1]) + np.diag(betas[1:-1], -1))
         mix = mixes[:, -1] * np.sign(mixes[0, -1])
-        return np.append(values[-1], mix) if abs(betas[-1] * mix[-1]) <= tolerance * values[-1] else None
+        return np.append(values[-1], mix / betas[:-1]) if abs(betas[-1] * mix[-1]) <= tolerance * values[-1] else None
 
     @F.pandas_udf("array<double>")
     def eigenpair(alphas: pd.Series, betas: pd.Series) -> pd.Series:
@@ -104,21 +128,21 @@ def _eigenpair(tolerance: float) -> Column:
     return eigenpair("alphas", "betas")
 
 
-def _next_trial(stepped: DataFrame) -> DataFrame:
-    """Move the trial, at unit length, into the basis; the new one is its image's part outside of it."""
-    latest = stepped.withColumns({"alpha": F.element_at("alphas", -1), "beta": F.element_at("betas", -1)})
-    return latest.selectExpr(
-        "corpus",
+def _next_trial(imaged: DataFrame, recurrences: DataFrame, groups: int) -> DataFrame:
+    """The new trial is the part of the image that lies outside of the last two."""
+    latest = recurrences.selectExpr("corpus", "element_at(alphas, -1) as alpha", "element_at(betas, -1) as beta")
+    return look_up(imaged, latest, ["corpus"], "inner", table_rows=groups).selectExpr(
         "column",
-        "is_common",
-        "(image - alpha * trial) / beta - beta * coalesce(try_element_at(basis, -1), 0) as trial",
-        "array_append(basis, trial / beta) as basis",
+        "blocks",
+        "(image - alpha * trial) / beta - beta * previous as trial",
+        "corpus",
+        "trial / beta as previous",
     )
 
 
-def _mixed_basis(stepped: DataFrame) -> DataFrame:
-    return stepped.selectExpr(
-        "column",
-        "array(aggregate(transform(basis, (x, i) -> x * eigenpair[i + 1]), 0D, (a, b) -> a + b)) as loadings",
-        "array(sqrt(eigenpair[0])) as singular_values",
+def _mixed(trials: DataFrame, finished: DataFrame, steps: int) -> DataFrame:
+    weighted = look_up(trials, finished.select("corpus", "eigenpair"), ["corpus"], "inner", row_weight=1 + steps // 8)
+    return weighted.groupBy("column").agg(
+        F.expr("array(sum(trial * get(eigenpair, step + 1))) as loadings"),
+        F.expr("array(sqrt(max(eigenpair[0]))) as singular_values"),
     )

@@ -60,28 +60,34 @@ def baseline_profile(baseline_values: DataFrame, by: Sequence[str] = ()) -> Data
     return checkpoint(cut.where("baseline_n > 0").withColumn("baseline_shares", shares).drop("below"))
 
 
-def daily_bins(values: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per series and day: ``n``, ``score_mean``, and bin ``counts``, ``day_shares`` and ``baseline_shares``.
-
-    ``values`` may be a stream. A series without a profile has null baseline shares.
-    """
+def bin_counts(values: DataFrame, profile: DataFrame, by: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
+    """Per series and day, and per slice ``within`` them: ``n``, ``score_mean`` and the ten bin ``counts``."""
     edged = attach(values.where("value is not null"), profile.select(*by, "edges"), by)
     binned = with_position(edged, "bin", F.col("value"), F.col("edges"), BINS - 1)
     counts = ", ".join(f"count_if(bin = {number})" for number in range(BINS))
-    daily = binned.groupBy(*by, "date").agg(
+    return binned.groupBy(*by, "date", *within).agg(
         F.expr("count(*) as n"), F.expr("avg(value) as score_mean"), F.expr(f"array({counts}) as counts")
     )
+
+
+def with_shares(counted: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``day_shares`` and ``baseline_shares`` to bin counts. A series without a profile has none of the latter."""
     shares = F.transform("counts", lambda count: floored_share(count, F.col("n")))
-    return attach(daily.withColumn("day_shares", shares), profile.select(*by, "baseline_shares"), by)
+    return attach(counted.withColumn("day_shares", shares), profile.select(*by, "baseline_shares"), by)
 
 
-def drift_timeline(values: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per series and day with values: ``n``, ``score_mean``, ``psi``, ``kl``, ``alert`` and ``watch``."""
+def daily_bins(values: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`bin_counts` of each series and day with their shares. ``values`` may be a stream."""
+    return with_shares(bin_counts(values, profile, by), profile, by)
+
 
-    def over_bins(part: Callable[[Column, Column], Column]) -> Column:
-        parts = F.zip_with("day_shares", "baseline_shares", part)
-        return F.aggregate(parts, F.lit(0.0), lambda total, each: total + each)
+def over_bins(part: Callable[[Column, Column], Column]) -> Column:
+    """A divergence of ``day_shares`` from ``baseline_shares``, given what one bin adds to it."""
+    return F.aggregate(F.zip_with("day_shares", "baseline_shares", part), F.lit(0.0), lambda total, each: total + each)
 
+
+def drift_timeline(values: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per series and day with values: ``n``, ``score_mean``, ``psi``, ``kl``, ``alert`` and ``watch``."""
     measured = daily_bins(values, profile, by).withColumns({"psi": over_bins(psi_part), "kl": over_bins(kl_part)})
     return measured.withColumns(alert_flags(F.col("psi"))).select(*by, *TIMELINE_COLUMNS)
 

@@ -1,10 +1,10 @@
-"""Leading right singular vectors of a tall matrix with a bounded number of columns.
+"""Leading right singular vectors of a tall matrix whose number of columns is fixed, as by hashing.
 
 The rows stay on the executors. Each pass broadcasts a few trial directions and adds up their
 images under the Gram matrix, so nothing that is sent or collected grows with the number of rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fleetgauge.settings import SEED
 from fleetgauge.sources.scratch import cached
 
-MAX_COLUMNS = 2**19
 MAX_PASSES = 500
 
 # The search space is cut back to its better half when it reaches this many directions.
@@ -27,30 +26,21 @@ NOISE = 1e-13
 MAX_UNSUMMED_VALUES = 2**23
 
 
-def sparse_singular_vectors(
-    rows: DataFrame, by: Sequence[str], count: int, tolerance: float, seed: int = SEED
-) -> DataFrame:
-    """The ``count`` leading vectors of each group's matrix, by a block Krylov method.
+def sparse_singular_vectors(rows: DataFrame, count: int, tolerance: float, seed: int = SEED) -> DataFrame:
+    """The ``count`` leading vectors of a matrix, by a block Krylov method.
 
-    ``rows`` hold the keys and the arrays ``columns`` and ``weights``. A column belongs to one group,
-    and there are at most ``MAX_COLUMNS`` in all. Returns each ``column`` with the arrays ``loadings``
-    and ``singular_values``; directions that the matrix lacks are zero. ``tolerance`` bounds each
-    vector's residual, relative to its eigenvalue.
+    ``rows`` hold the arrays ``columns`` and ``weights``. Returns each ``column`` with the arrays
+    ``loadings`` and ``singular_values``; directions that the matrix lacks are zero. ``tolerance`` bounds
+    each vector's residual, relative to its eigenvalue.
     """
-    with cached(rows.select(*by, "columns", "weights")) as matrix:
-        columns, sums, groups = _column_sums(matrix, by)
+    with cached(rows.select("columns", "weights")) as matrix:
+        columns, sums = _column_sums(matrix)
         tasks = matrix.rdd.getNumPartitions()
-        searches = [(places, _Search(sums[places], count, tolerance, seed)) for places in groups]
+        search = _Search(sums, count, tolerance, seed)
         for _ in range(MAX_PASSES):
-            unfinished = [(places, search) for places, search in searches if search.trials.size]
-            if not unfinished:
-                return matrix.sparkSession.createDataFrame(_results(columns, searches, count))
-            trials = np.zeros((len(columns), max(search.trials.shape[1] for _, search in unfinished)))
-            for places, search in unfinished:
-                trials[places, : search.trials.shape[1]] = search.trials
-            images = _gram_times(matrix, tasks, columns, trials)
-            for places, search in unfinished:
-                search.absorb(images[places, : search.trials.shape[1]])
+            if not search.trials.size:
+                return matrix.sparkSession.createDataFrame(_results(columns, search, count))
+            search.absorb(_gram_times(matrix, tasks, columns, search.trials))
     raise ArithmeticError(f"the singular vectors did not converge in {MAX_PASSES} passes")
 
 
@@ -75,7 +65,7 @@ def dense_leading_vector(vectors: DataFrame, column: str, width: int) -> np.ndar
 
 
 class _Search:
-    """One matrix's search space, grown by the residuals of its best vectors so far.
+    """A matrix's search space, grown by the residuals of its best vectors so far.
 
     ``trials`` are the directions whose images it needs next; there are none once it has converged.
     """
@@ -116,15 +106,11 @@ class _Search:
         return candidates
 
 
-def _column_sums(matrix: DataFrame, by: Sequence[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The occupied columns in ascending order, their sums, and each group's places among them."""
-    cells = matrix.select(*by, F.inline(F.arrays_zip("columns", "weights")))
-    summed = cells.groupBy(*by, "columns").agg(F.sum("weights").alias("total")).limit(MAX_COLUMNS + 1)
-    table = summed.toArrow().sort_by("columns").to_pandas()
-    if len(table) > MAX_COLUMNS:
-        raise ValueError(f"the matrix has more than {MAX_COLUMNS} columns")
-    numbers = table.groupby(list(by), dropna=False).ngroup() if by else np.zeros(len(table))
-    return table["columns"].to_numpy(), table["total"].to_numpy(), list(table.groupby(numbers).indices.values())
+def _column_sums(matrix: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied columns in ascending order, and their sums."""
+    cells = matrix.select(F.inline(F.arrays_zip("columns", "weights")))
+    summed = cells.groupBy("columns").agg(F.sum("weights").alias("total")).toArrow().sort_by("columns")
+    return summed["columns"].to_numpy(), summed["total"].to_numpy()
 
 
 def _gram_times(matrix: DataFrame, tasks: int, columns: np.ndarray, trials: np.ndarray) -> np.ndarray:
@@ -156,12 +142,11 @@ def _gram_times(matrix: DataFrame, tasks: int, columns: np.ndarray, trials: np.n
     return np.column_stack([np.bincount(places, image, len(columns)) for image in images])
 
 
-def _results(columns: np.ndarray, searches: Sequence[tuple[np.ndarray, _Search]], count: int) -> pa.Table:
+def _results(columns: np.ndarray, search: _Search, count: int) -> pa.Table:
     loadings, singular_values = np.zeros((2, len(columns), count))
-    for places, search in searches:
-        found = len(search.eigenvalues)
-        loadings[places, :found] = search.vectors * np.where(search.vectors.sum(axis=0) < 0, -1, 1)
-        singular_values[places, :found] = np.sqrt(search.eigenvalues)
+    found = len(search.eigenvalues)
+    loadings[:, :found] = search.vectors * np.where(search.vectors.sum(axis=0) < 0, -1, 1)
+    singular_values[:, :found] = np.sqrt(search.eigenvalues)
     offsets = np.arange(len(columns) + 1, dtype=np.int32) * count
     return pa.table(
         {

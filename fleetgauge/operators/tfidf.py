@@ -13,21 +13,23 @@ from pyspark.sql.types import StringType
 
 from fleetgauge.functions.numeric import order_free_sum
 from fleetgauge.functions.text import term_counts
-from fleetgauge.operators.joins import attach, join_on
-from fleetgauge.operators.lanczos import leading_vector_by_joins
-from fleetgauge.operators.svd import MAX_COLUMNS, sparse_singular_vectors
+from fleetgauge.operators.joins import attach, join_on, salted_join
+from fleetgauge.operators.lanczos import leading_vector
+from fleetgauge.operators.svd import sparse_singular_vectors
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import cached, checkpoint
 
 # The most frequent terms are broadcast, up to this many and this much text. Rarer ones are shuffled.
-COMMON_TERMS = MAX_COLUMNS
+COMMON_TERMS = 2**19
 COMMON_TERM_BYTES = 32 * 2**20
 
 # A residual at which the leading vector is exact to about ten digits.
 FULL_CONVERGENCE = 1e-11
 
-# Smaller scores are noise around a true 0, and must tie with it.
+# A response's score counts as 0 below the first. Below the second, any score of a fully converged
+# fit is rounding noise around a true 0, and must tie with it.
 SCORE_FLOOR = 1e-6
+NOISE_FLOOR = 1e-10
 
 
 def count_terms(texts: DataFrame, column: str, hashed: bool = False) -> DataFrame:
@@ -65,18 +67,19 @@ class TfidfModel:
     ) -> "TfidfModel":
         """Fit the weights and the leading right singular vectors of the uncentred baseline matrix.
 
-        The documents' id is ``trace_id``. Several dimensions need a vocabulary of bounded size,
-        which hashing ensures.
+        The documents' id is ``trace_id``. One hashed corpus has a fixed number of columns, and may have
+        several dimensions. Any other vocabulary is unbounded and, whatever its size, never leaves the executors.
         """
+        is_bounded = not by and _are_hashed(baseline.select(F.inline("term_counts")))
+        if dimensions > 1 and not is_bounded:
+            raise ValueError("several dimensions need a single corpus of hashed terms")
         with cached(baseline.selectExpr("trace_id as row", *by, "term_counts")) as documents:
             model = cls.fit(documents, by)
             matrix = checkpoint(model._matrix(documents).hint("rebalance", "row"))
-        if model.all_common:
-            vectors = sparse_singular_vectors(matrix, by, dimensions, tolerance)
-        elif dimensions == 1:
-            vectors = leading_vector_by_joins(matrix, by, model.terms.where("is_common"), tolerance)
+        if is_bounded:
+            vectors = sparse_singular_vectors(matrix, dimensions, tolerance)
         else:
-            raise ValueError("this vocabulary is too large for several dimensions; hash the terms")
+            vectors = leading_vector(matrix, by, tolerance)
         return replace(model, terms=checkpoint(model.terms.join(vectors, "column")))
 
     @classmethod
@@ -96,7 +99,7 @@ class TfidfModel:
 
     @property
     def hashed(self) -> bool:
-        return not isinstance(self.terms.schema["term"].dataType, StringType)
+        return _are_hashed(self.terms)
 
     def weights(self, documents: DataFrame) -> DataFrame:
         """One row per document and term, with ``tf`` and a ``weight`` of unit length per document."""
@@ -112,9 +115,9 @@ class TfidfModel:
         coordinates = (F.coalesce(projection / length, F.lit(0.0)) for projection in projections)
         return self._look_up(documents).groupBy(*_carried(documents)).agg(F.array(*coordinates).alias("embedding"))
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Each document with its ``score``: its projection on the leading direction."""
-        floored = F.expr(f"if(embedding[0] < {SCORE_FLOOR}D, 0D, embedding[0])")
+    def score(self, documents: DataFrame, floor: float = SCORE_FLOOR) -> DataFrame:
+        """Each document with its ``score``: its projection on the leading direction, or 0 below ``floor``."""
+        floored = F.expr(f"if(embedding[0] < {floor}D, 0D, embedding[0])")
         return self.embed(documents, 1).withColumn("score", floored).drop("embedding")
 
     def _matrix(self, documents: DataFrame) -> DataFrame:
@@ -134,18 +137,25 @@ class TfidfModel:
 
     def _look_up(self, documents: DataFrame) -> DataFrame:
         """A row per document and term, with its ``raw_weight``; a null term for an empty document."""
+        if not self.all_common:
+            # The common and the rare terms are looked up apart, which must not tokenise twice.
+            documents = checkpoint(documents)
         sized = attach(documents, self.corpora.select(*self.by, _idf(F.lit(0)).alias("unseen_idf")), self.by)
         entries = sized.select(*_carried(documents), "unseen_idf", F.inline_outer("term_counts"))
         keys = [*self.by, "term"]
         found = join_on(entries, F.broadcast(self.terms.where("is_common")), keys, "left")
         if not self.all_common:
-            # Should a term that was rare in the baseline have become heavy, adaptive execution splits it.
+            # A term that was rare or unseen in the baseline may well be heavy now, as in a wave of abuse.
             settled = F.expr("is_common is not null or term is null")
-            missed = found.where(~settled).select(entries.columns)
-            found = found.where(settled).unionByName(join_on(missed, self.terms.where("not is_common"), keys, "left"))
+            missed, rare = found.where(~settled).select(entries.columns), self.terms.where("not is_common")
+            found = found.where(settled).unionByName(salted_join(missed, rare, keys, "left"))
         return found.withColumn("raw_weight", F.expr("tf * coalesce(idf, unseen_idf)"))
 
 
+def _are_hashed(terms: DataFrame) -> bool:
+    return not isinstance(terms.schema["term"].dataType, StringType)
+
+
 def _idf(document_frequency: Column) -> Column:
     return 1 + F.ln(F.expr("1 + documents") / (1 + document_frequency))
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import with_date
-from fleetgauge.functions.measures import measures
+from fleetgauge.functions.measures import measure_of_parts, measure_parts, measures
 from fleetgauge.functions.numeric import sum_or_zero
 from fleetgauge.operators.joins import attach, side_by_side, stack
 from fleetgauge.operators.quantiles import exact_percentiles
 from fleetgauge.plans.audits.findings import roster_mismatches, with_list_cost
-from fleetgauge.plans.metrics.grouping import LATENCY_PERCENTS
+from fleetgauge.plans.metrics.grouping import DIMENSIONS, LATENCY_PERCENTS
 from fleetgauge.session import run_together
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.schemas import REQUIRED_TRACE_COLUMNS, require_columns
@@ -57,16 +57,22 @@ def validate(traces: DataFrame, fleet_models: DataFrame, tenant_roster: DataFram
 
 def table_checks(traces: DataFrame, fleet_models: DataFrame, tenant_roster: DataFrame) -> DataFrame:
     """Completeness, unique ids, pricing, known tenants and sane failure rates, over all rows."""
-    contents = with_list_cost(traces, fleet_models).agg(
-        F.expr("count(*) as row_count"),
-        F.expr("count_if(prompt is null) as null_prompt"),
-        F.expr("count_if(cost_usd is null) as null_cost"),
-        F.expr("count_if(not agrees) as cost_formula"),
-        *measures("error_rate", "timeout_rate"),
+    cells = checkpoint(
+        with_list_cost(traces, fleet_models)
+        .groupBy("date", "tenant")
+        .agg(
+            F.expr("count(*) as row_count"),
+            F.expr("count_if(prompt is null) as null_prompt"),
+            F.expr("count_if(cost_usd is null) as null_cost"),
+            F.expr("count_if(not agrees) as cost_formula"),
+            *measure_parts("error_rate", "timeout_rate"),
+        )
     )
-    days = traces.selectExpr("count(distinct date) as partitions")
+    sums = cells.agg(*(sum_or_zero(name).alias(name) for name in cells.columns[2:]))
+    contents = sums.select("*", measure_of_parts("error_rate"), measure_of_parts("timeout_rate"))
+    days = cells.selectExpr("count(distinct date) as partitions")
     repeats = traces.selectExpr("count(*) - count(distinct trace_id) as repeated_ids")
-    tenants = roster_mismatches(traces, tenant_roster).selectExpr("count(tenant) as tenant_set")
+    tenants = roster_mismatches(cells, tenant_roster).selectExpr("count(tenant) as tenant_set")
     return _as_check_rows(side_by_side([contents, days, repeats, tenants]), TABLE_CHECKS)
 
 
@@ -79,11 +85,12 @@ def rollup_checks(traces: DataFrame) -> DataFrame:
 
 
 def reconcile(traces: DataFrame) -> DataFrame:
-    """Add up each rollup from its own groups, and compare the sums with the overview's."""
+    """Add up each rollup from its own groups, and compare the sums with the overview's, in one scan."""
     amounts = ("traces", "tokens", "cost_usd")
+    cells = checkpoint(traces.groupBy(*DIMENSIONS).agg(*measures(*amounts)))
     sums = [
-        traces.groupBy(*keys)
-        .agg(*measures(*amounts))
+        cells.groupBy(*keys)
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
         .agg(F.expr("count(*) as n_groups"), *(sum_or_zero(amount).alias(amount) for amount in amounts))
         .withColumn("rollup_name", F.lit(name))
         for name, keys in ROLLUP_KEYS.items()

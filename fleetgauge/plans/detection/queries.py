@@ -110,8 +110,13 @@ def detector_release_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return releases.compare_releases(examples, releases.read_releases(spark, data_dir)).drop("avg_precision")
 
 
-def drift_triggered_retraining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """On a drift alert, refit baseline and detector, promote the detector if it wins, and rescore."""
+def drift_triggered_retraining(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_rows: int = EVAL_SAMPLE_SIZE
+) -> DataFrame:
+    """On a drift alert, refit baseline and detector, promote the detector if it wins, and rescore.
+
+    ``training_rows`` bounds the labelled traces of the fit alone; everything else uses all traces.
+    """
     traces, hedge_terms = _traces_and_hedges(spark, data_dir)
     return retraining.retrain_after_drift(
         traces,
@@ -119,6 +124,7 @@ def drift_triggered_retraining(spark: SparkSession, data_dir: str, output_dir: s
         hedge_terms,
         releases.read_releases(spark, data_dir),
         output_dir or new_folder(spark, "retraining"),
+        training_rows,
     )
 
 

@@ -18,7 +18,7 @@ from fleetgauge.operators.running import with_position
 from fleetgauge.plans.detection.features import FEATURES
 from fleetgauge.sources.schemas import DETECTOR_RELEASES
 from fleetgauge.sources.scratch import checkpoint
-from fleetgauge.sources.tables import read_table, short_list
+from fleetgauge.sources.tables import read_table
 
 # A row of the ``detector_releases`` table.
 Release = Mapping[str, Any]
@@ -26,7 +26,7 @@ Release = Mapping[str, Any]
 
 def read_releases(spark: SparkSession, data_dir: str) -> list[Release]:
     """The hand-kept list of releases in a data folder."""
-    return [row.asDict() for row in short_list(read_table(spark, data_dir, "detector_releases"), "detector_releases")]
+    return [row.asDict() for row in read_table(spark, data_dir, "detector_releases").collect()]
 
 
 def as_release(detector: LogisticModel, release_id: int, live_from: datetime, threshold: float) -> Release:
@@ -41,6 +41,19 @@ def live_at(releases: Sequence[Release], moment: datetime) -> Release | None:
     return max((each for each in releases if each["live_from"] <= moment), key=itemgetter("release_id"), default=None)
 
 
+def issued_after(releases: Sequence[Release], newcomers: Sequence[Release]) -> list[Release]:
+    """The releases, followed by the newcomers under the next free ids."""
+    first_id = max((each["release_id"] for each in releases), default=0) + 1
+    return [*releases, *({**each, "release_id": number} for number, each in enumerate(newcomers, first_id))]
+
+
+def scheduled_after(releases: Sequence[Release], moment: datetime) -> list[Release]:
+    """The releases, oldest first, that are newer than the one live at ``moment`` and so still to come."""
+    live = live_at(releases, moment)
+    newer = (each for each in releases if not live or each["release_id"] > live["release_id"])
+    return sorted(newer, key=itemgetter("release_id"))
+
+
 def score_when_live(featured: DataFrame, releases: Sequence[Release]) -> DataFrame:
     """Add ``release_id``, ``score`` and ``flagged`` by the release live at ``ts``; null before any.
 

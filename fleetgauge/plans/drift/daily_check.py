@@ -1,4 +1,4 @@
-"""The scheduled form of the response-drift job: a baseline that is fitted once, and a growing timeline.
+"""Response drift on a schedule: a baseline that is fitted once, and a growing timeline of whole days.
 
 A refit on every run would read the whole history, and its window would creep forward until it took
 drifted days for normal. Here the baseline stays until it is saved anew, as retraining does.
@@ -6,6 +6,7 @@ drifted days for normal. Here the baseline stays until it is saved anew, as retr
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from fleetgauge.functions.calendar import days_of
 from fleetgauge.operators import stability
 from fleetgauge.operators.tfidf import TfidfModel
 from fleetgauge.plans.drift import monitor
-from fleetgauge.settings import BASELINE_FRACTION, DRIFT_SAMPLE_PER_DAY, SEED
+from fleetgauge.settings import BASELINE_FRACTION
 from fleetgauge.sources import files
+from fleetgauge.sources.day_table import on_days
 from fleetgauge.sources.derived import refresh_by_day
 from fleetgauge.sources.files import under
 from fleetgauge.sources.tables import no_rows
@@ -30,12 +32,7 @@ logger = logging.getLogger(__name__)
 
 
 def check_changed_days(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str,
-    per_day: int = DRIFT_SAMPLE_PER_DAY,
-    baseline_fraction: float = BASELINE_FRACTION,
-    seed: int = SEED,
+    spark: SparkSession, data_dir: str, folder: str, baseline_fraction: float = BASELINE_FRACTION
 ) -> DataFrame:
     """Measure new and changed days against the baseline of ``folder``; return the whole timeline.
 
@@ -50,18 +47,15 @@ def check_changed_days(
         if baseline == days:
             logger.warning("Nothing is measured yet: all %d days of traffic belong to the baseline", len(days))
             return no_rows(spark, schema)
-        sample = monitor.response_sample(traces.where(stability.in_baseline(baseline)), per_day, seed)
-        save_baseline(monitor.fit_sample(sample, baseline_fraction=1), folder)
-
-    def measure(changed: DataFrame) -> DataFrame:
-        return against_saved_baseline(monitor.response_sample(changed, per_day, seed), folder)
-
+        save_baseline(traces, baseline, folder)
+    measure = partial(against_saved_baseline, folder=folder)
     return refresh_by_day(spark, data_dir, under(folder, "daily_drift"), schema, measure)
 
 
-def save_baseline(fit: monitor.DriftFit, folder: str) -> None:
-    """Write a fit's text model and bins into ``folder``. A save that stops halfway leaves no baseline."""
-    spark, path = fit.sample.sparkSession, under(folder, _BASELINE)
+def save_baseline(traces: DataFrame, baseline: list[date], folder: str) -> None:
+    """Fit a text model and bins on the baseline days, and write them. A stop halfway leaves no baseline."""
+    spark, path = traces.sparkSession, under(folder, _BASELINE)
+    fit = monitor.fit_responses(monitor.all_responses(traces.where(on_days(baseline))), baseline)
     files.write_marker(spark, under(path, _LAST_DAY))
     fit.model.save(path)
     fit.profile.write.parquet(under(path, _PROFILE), "overwrite")
@@ -74,9 +68,9 @@ def saved_baseline_end(spark: SparkSession, folder: str) -> date | None:
     return date.fromisoformat(last_day) if last_day else None
 
 
-def against_saved_baseline(sample: DataFrame, folder: str) -> DataFrame:
-    """The timeline of a sample's days under the text model and bins saved in ``folder``."""
-    spark, path = sample.sparkSession, under(folder, _BASELINE)
-    scores = monitor.score_sample(sample, TfidfModel.load(spark, path))
+def against_saved_baseline(traces: DataFrame, folder: str) -> DataFrame:
+    """The timeline of all distinct traces under the text model and bins saved in ``folder``."""
+    spark, path = traces.sparkSession, under(folder, _BASELINE)
+    scores = monitor.score_responses(monitor.all_responses(traces), TfidfModel.load(spark, path))
     timeline = stability.drift_timeline(scores, spark.read.parquet(under(path, _PROFILE)))
     return timeline.withColumn("baseline_end", F.lit(saved_baseline_end(spark, folder)))

@@ -1,8 +1,4 @@
-"""The daily response-drift job.
-
-It reads a fixed number of responses a day and hashes their terms, so its cost follows the number
-of days and not the traffic.
-"""
+"""Daily drift of responses in a fixed space of hashed terms, over all of them or a daily sample."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.divergence import PSI_ALERT
 from fleetgauge.operators import stability
+from fleetgauge.operators.joins import without_copies
 from fleetgauge.operators.sampling import fixed_size_sample
-from fleetgauge.operators.tfidf import TfidfModel
+from fleetgauge.operators.tfidf import TfidfModel, count_terms
 from fleetgauge.plans.drift.numeric import baseline_of
-from fleetgauge.plans.drift.text import ENOUGH_TRACES, MONITOR_TOLERANCE, baseline_documents, documents
+from fleetgauge.plans.drift.text import ENOUGH_TRACES, MONITOR_TOLERANCE
 from fleetgauge.settings import BASELINE_FRACTION, CUTOVER_DAY_INDEX, DRIFT_SAMPLE_PER_DAY, SEED
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.scratch import checkpoint
@@ -32,9 +29,8 @@ SUMMARY = Report(
 
 @dataclass(frozen=True)
 class DriftFit:
-    """A sample, what was fitted on its baseline days, and its ``scores`` under that fit."""
+    """What was fitted on the baseline days of some responses, and all their ``scores`` under that fit."""
 
-    sample: DataFrame
     baseline: list[date]
     model: TfidfModel
     profile: DataFrame
@@ -42,45 +38,51 @@ class DriftFit:
     by: Sequence[str] = ()
 
     def timeline(self) -> DataFrame:
-        """Every sampled day against the baseline, the baseline days included."""
+        """Every day against the baseline, the baseline days included."""
         return stability.drift_timeline(self.scores, self.profile, self.by)
 
 
-def response_sample(
-    traces: DataFrame, per_day: int = DRIFT_SAMPLE_PER_DAY, seed: int = SEED, by: Sequence[str] = ()
-) -> DataFrame:
-    """Up to ``per_day`` responses of each day, or of each group's day, of any status, drawn uniformly."""
-    return fixed_size_sample(traces.select("trace_id", *by, "date", "response"), per_day, seed, [*by, "date"])
+def all_responses(traces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every trace's response once, of any status."""
+    return without_copies(traces.select("trace_id", *by, "date", "response"), "trace_id")
+
 
+def response_sample(traces: DataFrame, per_day: int = DRIFT_SAMPLE_PER_DAY, seed: int = SEED) -> DataFrame:
+    """Up to ``per_day`` responses of each day, of any status, drawn uniformly."""
+    return fixed_size_sample(traces.select("trace_id", "date", "response"), per_day, seed, ["date"])
 
-def fit_sample(sample: DataFrame, baseline_fraction: float = BASELINE_FRACTION, by: Sequence[str] = ()) -> DriftFit:
-    """Fit weights, direction and bins on a sample's baseline days, and score the whole sample.
+
+def fit_sample(sample: DataFrame, baseline_fraction: float = BASELINE_FRACTION) -> DriftFit:
+    """Draw a sample once and fit it, at a cost that follows the number of days and not the traffic."""
+    sample = checkpoint(sample)
+    return fit_responses(sample, baseline_of(sample, baseline_fraction))
+
+
+def fit_responses(responses: DataFrame, baseline: list[date], by: Sequence[str] = ()) -> DriftFit:
+    """Fit weights, direction and bins on the baseline days of distinct responses, and score them all.
 
     With keys, the groups share the weights and the direction, and each has bins of its own.
     """
-    sample = checkpoint(sample)
-    baseline = baseline_of(sample, baseline_fraction)
-    fitted_on = baseline_documents(sample, "response", baseline, hashed=True)
+    fitted_on = count_terms(responses.where(stability.in_baseline(baseline)), "response", hashed=True)
     model = TfidfModel.fit_embedding(fitted_on, tolerance=MONITOR_TOLERANCE)
-    scores = checkpoint(score_sample(sample, model, by))
+    scores = checkpoint(score_responses(responses, model, by))
     profile = stability.baseline_profile(scores.where(stability.in_baseline(baseline)), by)
-    return DriftFit(sample, baseline, model, profile, scores, by)
+    return DriftFit(baseline, model, profile, scores, by)
 
 
-def score_sample(sample: DataFrame, model: TfidfModel, by: Sequence[str] = ()) -> DataFrame:
-    """The keys and ``date`` of each sampled response, with its score as ``value``."""
-    scored = model.score(documents(sample, "response", [*by, "date"], hashed=True))
-    return scored.selectExpr(*by, "date", "score as value")
+def score_responses(responses: DataFrame, model: TfidfModel, by: Sequence[str] = ()) -> DataFrame:
+    """The keys and ``date`` of each distinct response, with its score as ``value``."""
+    return model.score(count_terms(responses, "response", hashed=True)).selectExpr(*by, "date", "score as value")
 
 
-def model_timelines(traces: DataFrame, per_day: int = DRIFT_SAMPLE_PER_DAY, seed: int = SEED) -> DataFrame:
-    """The daily drift of each model's responses against its own responses on the baseline days.
+def model_timelines(traces: DataFrame) -> DataFrame:
+    """The daily drift of all of each model's responses against its own on the baseline days.
 
-    Every model is sampled on its own, so a small one is not drowned out. One that had no traffic in
-    the baseline gets no index. Act on an alert only where the day has ``enough_traces``.
+    A model that had no traffic in the baseline gets no index. Act on an alert only where the day has
+    ``enough_traces``.
     """
     by = ["model"]
-    fit = fit_sample(response_sample(traces, per_day, seed, by), by=by)
+    fit = fit_responses(all_responses(traces, by), baseline_of(traces), by)
     return fit.timeline().withColumn("enough_traces", F.col("n") >= ENOUGH_TRACES)
 
 

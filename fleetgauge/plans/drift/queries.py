@@ -6,7 +6,7 @@ Those that write take an ``output_dir``; without one they use a new folder in sh
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.tfidf import TfidfModel
-from fleetgauge.plans.drift import daily_check, monitor, numeric, text, vectors
+from fleetgauge.plans.drift import attribution, daily_check, monitor, numeric, text, vectors
 from fleetgauge.plans.drift.numeric import baseline_of
 from fleetgauge.settings import BASELINE_FRACTION, DRIFT_SAMPLE_PER_DAY, SEED
 from fleetgauge.sources.scratch import new_folder
@@ -28,23 +28,22 @@ def response_drift_job(
 
 
 def daily_drift_check(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    per_day: int = DRIFT_SAMPLE_PER_DAY,
-    baseline_fraction: float = BASELINE_FRACTION,
-    seed: int = SEED,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, baseline_fraction: float = BASELINE_FRACTION
 ) -> DataFrame:
-    """Keep a response-drift timeline against a saved baseline, reading only new and changed days."""
+    """Keep a drift timeline of all responses against a saved baseline, reading only new and changed days."""
     folder = output_dir or new_folder(spark, "drift-check")
-    return daily_check.check_changed_days(spark, data_dir, folder, per_day, baseline_fraction, seed).orderBy("date")
+    return daily_check.check_changed_days(spark, data_dir, folder, baseline_fraction).orderBy("date")
 
 
-def model_response_drift(
-    spark: SparkSession, data_dir: str, per_day: int = DRIFT_SAMPLE_PER_DAY, seed: int = SEED
-) -> DataFrame:
+def model_response_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily response drift, to tell whether an alert comes from one model or from all."""
-    return monitor.model_timelines(read_traces(spark, data_dir), per_day, seed)
+    return monitor.model_timelines(read_traces(spark, data_dir))
+
+
+def drift_alert_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each drifting day to the models, tenants, topics or users without which it would be calm."""
+    traces = read_traces(spark, data_dir)
+    return attribution.attribute_drift(traces, baseline_of(traces))
 
 
 def daily_response_sample(

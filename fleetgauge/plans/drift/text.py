@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.divergence import floored_share, psi_part
 from fleetgauge.functions.text import words
 from fleetgauge.operators import stability
-from fleetgauge.operators.joins import attach
-from fleetgauge.operators.tfidf import TfidfModel, count_terms
+from fleetgauge.operators.joins import attach, without_copies
+from fleetgauge.operators.tfidf import NOISE_FLOOR, SCORE_FLOOR, TfidfModel, count_terms
 from fleetgauge.plans.drift.numeric import column_timeline
 from fleetgauge.settings import BASELINE_FRACTION
 from fleetgauge.sources.day_table import DayTable
@@ -36,7 +36,7 @@ MONITOR_TOLERANCE = 1e-7
 
 def documents(traces: DataFrame, column: str, carry: Sequence[str] = (), hashed: bool = False) -> DataFrame:
     """One row per trace: ``trace_id``, the columns to ``carry`` and a text's term counts."""
-    return count_terms(traces.select("trace_id", *carry, column).dropDuplicates(["trace_id"]), column, hashed)
+    return count_terms(without_copies(traces.select("trace_id", *carry, column), "trace_id"), column, hashed)
 
 
 def baseline_documents(traces: DataFrame, column: str, baseline: Sequence[date], hashed: bool = False) -> DataFrame:
@@ -54,16 +54,18 @@ def bucket_counts(traces: DataFrame) -> DataFrame:
     )
 
 
-def drift_scores(traces: DataFrame, column: str, baseline: Sequence[date]) -> DataFrame:
+def drift_scores(
+    traces: DataFrame, column: str, baseline: Sequence[date], carry: Sequence[str] = (), floor: float = SCORE_FLOOR
+) -> DataFrame:
     """The score of every trace's text under a fit on the baseline days."""
     model = TfidfModel.fit_embedding(baseline_documents(traces, column, baseline))
-    scored = model.score(documents(traces, column, ["date"]))
-    return scored.select("trace_id", "date", stability.in_baseline(baseline).alias("is_baseline"), "score")
+    scored = model.score(documents(traces, column, ["date", *carry]), floor)
+    return scored.select("trace_id", "date", *carry, stability.in_baseline(baseline).alias("is_baseline"), "score")
 
 
 def text_timeline(traces: DataFrame, column: str, baseline: Sequence[date]) -> DataFrame:
-    """The daily drift of the :func:`drift_scores` of a text column."""
-    scores = checkpoint(drift_scores(traces, column, baseline).select("date", "score"))
+    """The daily drift of the :func:`drift_scores` of a text column, however small they are."""
+    scores = checkpoint(drift_scores(traces, column, baseline, floor=NOISE_FLOOR).select("date", "score"))
     return column_timeline(scores, "score", baseline)
 
 

@@ -15,6 +15,7 @@ from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.files import under
 from fleetgauge.sources.schemas import schema_of
 from fleetgauge.sources.scratch import checkpoint
+from fleetgauge.sources.trace_store import TieredStore
 
 _SLICE = {"model": "string", "tenant": "string"}
 _AMOUNTS = {"traces": "long", "failures": "long", "tokens": "long", "cost_usd": "double"}
@@ -29,7 +30,7 @@ class UsageCubes:
         self.daily = DayTable(spark, under(folder, "daily_cube"), schema_of(**_SLICE, **_AMOUNTS))
         self._spark, self._folder = spark, folder
 
-    def start_from(self, store: DayTable) -> None:
+    def start_from(self, store: TieredStore) -> None:
         """Fill both cubes from the whole store, unless an earlier run has done so."""
         files.run_once(self._spark, under(self.daily.path, "_FILLED"), lambda: self._recompute(store.read(), ()))
 
@@ -42,7 +43,7 @@ class UsageCubes:
     def _recompute(self, traces: DataFrame, days: Collection[date]) -> None:
         hours = checkpoint(with_date(_hourly_cells(traces), "hour_start"))
         summed = hours.groupBy("date", *_SLICE).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
-        run_together(self._spark, lambda: self.hourly.write(hours, days), lambda: self.daily.write(summed, days))
+        run_together(self._spark, lambda: self.hourly.copy(hours, days), lambda: self.daily.copy(summed, days))
 
 
 def _hourly_cells(traces: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Human verdicts that arrive after a trace is stored, merged into its hallucination label.
+"""Human verdicts on traces, merged into their hallucination labels.
 
 As with deliveries, a ledger of the winning reviews is written before the days are, so reviews may
-come in any order and more than once.
+come in any order and more than once. It also keeps those of failed and unknown traces, so a verdict
+holds for whichever successful version of its trace lands later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,31 +11,33 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.calendar import days_of
 from fleetgauge.operators.joins import KeySet, look_up
 from fleetgauge.session import run_together
-from fleetgauge.sources.day_table import DayTable
-from fleetgauge.sources.files import under
+from fleetgauge.sources.files import exists, under
 from fleetgauge.sources.journal import Journal
-from fleetgauge.sources.schemas import TRACE_REVIEWS, schema_of
+from fleetgauge.sources.schemas import TRACE_REVIEWS, extended, schema_of
 from fleetgauge.sources.scratch import checkpoint
-from fleetgauge.sources.trace_store import trace_store
+from fleetgauge.sources.trace_store import TieredStore, trace_store
 
 
 def unmatched_reviews(spark: SparkSession, folder: str) -> Journal:
-    """Reviews of traces that were not in the store; merge them again once those have landed."""
+    """Reviews of traces that were not in the store when the reviews came."""
     return Journal(spark, under(folder, "unmatched_reviews"), TRACE_REVIEWS)
 
 
-def review_ledger(store: DayTable) -> Journal:
-    """One row per review that has decided a label, with the label from before any review."""
-    schema = schema_of(
-        trace_id="long", review_id="long", reviewed_at="timestamp_ntz", verdict="boolean", previous_label="boolean"
-    )
+def review_ledger(store: TieredStore) -> Journal:
+    """One row per review that has won, with the label that its trace had without any review.
+
+    A delivery of a reviewed trace brings a new such label, and adds a row with its ``delivery_id``.
+    """
+    review = schema_of(trace_id="long", review_id="long", reviewed_at="timestamp_ntz", verdict="boolean")
+    schema = extended(review, previous_label="boolean", delivery_id="long")
     return Journal(store.spark, under(store.path, "_ledgers", "reviews"), schema)
 
 
 def winning_reviews(reviews: DataFrame) -> DataFrame:
     """Per trace, the review that counts: the latest with a verdict, then the greatest id."""
     columns = [name for name in reviews.columns if name != "trace_id"]
-    winner = F.max_by(F.struct(*columns), F.struct("reviewed_at", "review_id")).alias("winner")
+    precedence = [name for name in ("reviewed_at", "review_id", "delivery_id") if name in columns]
+    winner = F.max_by(F.struct(*columns), F.struct(*precedence)).alias("winner")
     return reviews.where("verdict is not null").groupBy("trace_id").agg(winner).select("trace_id", "winner.*")
 
 
@@ -45,7 +48,29 @@ def with_verdicts(traces: DataFrame, verdicts: DataFrame) -> DataFrame:
     return judged.withColumn("is_hallucination", label).drop("verdict")
 
 
-def merge_reviews(reviews: DataFrame, folder: str) -> DayTable:
+def standing_verdicts(traces: DataFrame, store: TieredStore) -> DataFrame | None:
+    """The ledger's winning row for each of these traces that has one; None if no review was ever merged."""
+    ledger = review_ledger(store)
+    if not exists(store.spark, ledger.path):
+        return None
+    return checkpoint(winning_reviews(KeySet(traces, "trace_id").keep(ledger.read())))
+
+
+def with_standing_verdicts(delivered: DataFrame, deliveries: DataFrame, store: TieredStore) -> DataFrame:
+    """Relabel newly delivered traces by earlier reviews, and note their own labels in the ledger."""
+    verdicts = standing_verdicts(deliveries, store)
+    if verdicts is None:
+        return delivered
+    own_labels = delivered.selectExpr("trace_id", "is_hallucination as own_label").join(
+        deliveries.selectExpr("trace_id", "delivery_id as own_delivery"), "trace_id"
+    )
+    unnoted = verdicts.join(own_labels, "trace_id").where("delivery_id is distinct from own_delivery")
+    noted = {"previous_label": F.col("own_label"), "delivery_id": F.col("own_delivery")}
+    review_ledger(store).append(unnoted.withColumns(noted))
+    return with_verdicts(delivered, verdicts)
+
+
+def merge_reviews(reviews: DataFrame, folder: str) -> TieredStore:
     """Apply reviews to the store of ``folder``, rewriting only days on which a label changes."""
     spark = reviews.sparkSession
     store = trace_store(spark, folder)
@@ -55,13 +80,14 @@ def merge_reviews(reviews: DataFrame, folder: str) -> DayTable:
 
     merged = winning_reviews(reviewed.keep(review_ledger(store).read()))
     ballot = ["trace_id", "review_id", "reviewed_at", "verdict"]
+    known = merged.selectExpr("trace_id", "review_id as merged_id", "previous_label", "delivery_id")
     decided = checkpoint(
         winning_reviews(reviews.select(ballot).union(merged.select(ballot)))
-        .join(stored.where("status = 'ok'"), "trace_id")
-        .join(merged.selectExpr("trace_id", "review_id as merged_id", "previous_label"), "trace_id", "left")
+        .join(stored, "trace_id", "left")
+        .join(known, "trace_id", "left")
         .withColumn("previous_label", F.expr("if(merged_id is null, is_hallucination, previous_label)"))
     )
-    changes = decided.where("verdict is distinct from is_hallucination")
+    changes = decided.where("status = 'ok' and verdict is distinct from is_hallucination")
     unknown = look_up(reviews, stored, ["trace_id"], "left_anti").distinct()
 
     *_, days = run_together(
@@ -70,20 +96,19 @@ def merge_reviews(reviews: DataFrame, folder: str) -> DayTable:
         lambda: review_ledger(store).append(decided.where("review_id is distinct from merged_id")),
         lambda: days_of(changes),
     )
-    store.rewrite(with_verdicts(store.read_days(days), changes), days)
+    verdicts = changes.select("trace_id", "verdict").distinct()
+    store.rewrite(lambda own: with_verdicts(store.read_days(own), verdicts), days)
     return store
 
 
-def label_history(store: DayTable) -> DataFrame:
+def with_deciding_review(traces: DataFrame, store: TieredStore) -> DataFrame:
+    """Add to a store's traces the ``review_id`` that decided their label, and their ``previous_label``."""
+    decisions = winning_reviews(review_ledger(store).read()).select("trace_id", "review_id", "previous_label")
+    reviewed = traces.join(decisions.withColumn("status", F.lit("ok")), ["trace_id", "status"], "left")
+    return reviewed.withColumn("previous_label", F.expr("if(review_id is null, is_hallucination, previous_label)"))
+
+
+def label_history(store: TieredStore) -> DataFrame:
     """Each stored trace's label before and after review, and the review that decided it."""
-    decisions = winning_reviews(review_ledger(store).read())
-    return (
-        store.read()
-        .join(decisions, "trace_id", "left")
-        .selectExpr(
-            "trace_id",
-            "if(review_id is null, is_hallucination, previous_label) as previous_label",
-            "is_hallucination",
-            "review_id",
-        )
-    )
+    reviewed = with_deciding_review(store.read(), store)
+    return reviewed.select("trace_id", "previous_label", "is_hallucination", "review_id")

@@ -1,8 +1,9 @@
 """Merging a feed of deliveries into the trace store, whether the store is empty or not.
 
 A ledger beside the day folders records which delivery each trace came from. It is written before
-the days are, and a day is rewritten whenever its rows differ from the feed's. So feeds may come in
-pieces, in any order and more than once, and a rerun after a stop finishes the merge.
+the days are, and a day is changed whenever its rows differ from the feed's, in whichever tier it
+lives. So feeds may come in pieces, in any order and more than once, and a rerun after a stop
+finishes the merge.
 """
 
 import time
@@ -13,15 +14,15 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import days_of
 from fleetgauge.operators.joins import KeySet, side_by_side, stack
-from fleetgauge.plans.ingest import deliveries
+from fleetgauge.plans.ingest import deliveries, labels
 from fleetgauge.session import run_together
 from fleetgauge.settings import CUTOVER_DATE
-from fleetgauge.sources.day_table import DayTable, on_days
+from fleetgauge.sources.day_table import on_days
 from fleetgauge.sources.files import under
 from fleetgauge.sources.journal import Journal
 from fleetgauge.sources.schemas import REQUEST_FEED, extended, schema_of
 from fleetgauge.sources.scratch import checkpoint, stored_copy
-from fleetgauge.sources.trace_store import publish_layout, trace_store
+from fleetgauge.sources.trace_store import TieredStore, publish_layout, trace_store
 
 
 def quarantine(spark: SparkSession, folder: str) -> Journal:
@@ -29,24 +30,25 @@ def quarantine(spark: SparkSession, folder: str) -> Journal:
     return Journal(spark, under(folder, "quarantine"), extended(REQUEST_FEED, reason="string"))
 
 
-def delivery_ledger(store: DayTable) -> Journal:
+def delivery_ledger(store: TieredStore) -> Journal:
     """One row per delivery merged: where it put its trace, and where that trace had been."""
     schema = schema_of(trace_id="long", delivery_id="long", origin="string", date="date", previous_date="date")
     return Journal(store.spark, under(store.path, "_ledgers", "deliveries"), schema)
 
 
-def land_feed(feed: DataFrame, fleet_models: DataFrame, folder: str, cutover: date = CUTOVER_DATE) -> DayTable:
+def land_feed(feed: DataFrame, fleet_models: DataFrame, folder: str, cutover: date = CUTOVER_DATE) -> TieredStore:
     """Merge a feed into the store of ``folder`` and write a summary of that store beside it."""
     started = time.monotonic()
     store = merge_feed(feed, fleet_models, folder, cutover)
-    publish_layout(store, time.monotonic() - started, folder)
+    publish_layout(store, feed.count(), time.monotonic() - started, folder)
     return store
 
 
-def merge_feed(feed: DataFrame, fleet_models: DataFrame, folder: str, cutover: date = CUTOVER_DATE) -> DayTable:
+def merge_feed(feed: DataFrame, fleet_models: DataFrame, folder: str, cutover: date = CUTOVER_DATE) -> TieredStore:
     """Let each trace's latest valid delivery replace its stored row, or add it; quarantine the rest.
 
-    Only days that gain, lose or change a trace are rewritten. Returns the store of ``folder``.
+    A day that only gains traces gets new files, and one that loses or changes a trace is rewritten.
+    Human verdicts merged earlier overrule the delivered labels. Returns the store of ``folder``.
     """
     spark = feed.sparkSession
     store = trace_store(spark, folder)
@@ -56,34 +58,42 @@ def merge_feed(feed: DataFrame, fleet_models: DataFrame, folder: str, cutover: d
     replaced = KeySet(winners.where("previous_date is not null"), "trace_id")
 
     with stored_copy(spark, deliveries.with_superseded(checked, winners)) as judged:
-        incoming = deliveries.as_traces(judged.where("reason is null"), cutover)
-        *_, days = run_together(
+        delivered = deliveries.as_traces(judged.where("reason is null"), cutover)
+        incoming = labels.with_standing_verdicts(delivered, winners, store)
+        *_, gaining, altered = run_together(
             spark,
             lambda: quarantine(spark, folder).append_unseen(judged.where("reason is not null"), "delivery_id"),
             lambda: delivery_ledger(store).append(winners.where("is_new")),
-            lambda: _days_that_change(store, incoming, winners, replaced),
+            lambda: days_of(winners.where("previous_date is null")),
+            lambda: _altered_days(store, incoming, winners, replaced),
         )
-        store.rewrite(replaced.drop(store.read_days(days)).unionByName(incoming.where(on_days(days))), days)
+        store.rewrite(
+            lambda days: replaced.drop(store.read_days(days)).unionByName(incoming.where(on_days(days))), altered
+        )
+        if only_gaining := set(gaining) - altered:
+            store.append(replaced.drop(incoming), only_gaining)
     return store
 
 
-def with_origin(store: DayTable) -> DataFrame:
+def with_origin(store: TieredStore) -> DataFrame:
     """The stored traces, marked ``kept``, ``updated`` or ``inserted`` by the feeds merged so far."""
     origins = delivery_ledger(store).read().select("trace_id", "origin").distinct()
     return store.read().join(origins, "trace_id", "left").fillna({"origin": "kept"})
 
 
-def days_affected_by(feed: DataFrame, store: DayTable) -> list[date]:
+def days_affected_by(feed: DataFrame, store: TieredStore) -> list[date]:
     """The days that an already merged feed's traces lie on, or have been taken from."""
     entries = KeySet(feed.where("trace_id is not null"), "trace_id").keep(delivery_ledger(store).read())
     return days_of(entries.selectExpr("explode(array_compact(array(date, previous_date))) as date"))
 
 
-def _against_store(latest: DataFrame, store: DayTable) -> DataFrame:
+def _against_store(latest: DataFrame, store: TieredStore) -> DataFrame:
     """The latest deliveries that no merged delivery is newer than, as ledger rows with ``is_new``."""
     delivered = KeySet(latest, "trace_id")
     merged = delivered.keep(delivery_ledger(store).read()).selectExpr("trace_id", "delivery_id as merged_id", "origin")
-    stored = delivered.keep(store.read()).selectExpr("trace_id", "date as previous_date")
+    # A merge that stopped between the two tiers may have left a moving trace on two days.
+    places = [F.expr("max(date) as previous_date"), F.expr("sort_array(collect_set(date)) as stored_dates")]
+    stored = delivered.keep(store.read()).groupBy("trace_id").agg(*places)
     known = side_by_side([latest, merged, stored], ["trace_id"])
     described = known.where("merged_id is null or delivery_id >= merged_id").withColumns(
         {
@@ -94,12 +104,12 @@ def _against_store(latest: DataFrame, store: DayTable) -> DataFrame:
     return checkpoint(described)
 
 
-def _days_that_change(store: DayTable, incoming: DataFrame, winners: DataFrame, replaced: KeySet) -> set[date]:
-    """The days of new traces, and of stored rows that differ from their replacements."""
-    days = set(days_of(winners.where("previous_date is null")))
-    if previous_days := days_of(winners.selectExpr("previous_date as date").dropna()):
-        before = replaced.keep(store.read_days(previous_days)).withColumn("change", F.lit(-1))
-        after = replaced.keep(incoming).withColumn("change", F.lit(1))
-        balance = stack([before, after]).groupBy(*incoming.columns).agg(F.sum("change").alias("change"))
-        days.update(days_of(balance.where("change != 0")))
-    return days
+def _altered_days(store: TieredStore, incoming: DataFrame, winners: DataFrame, replaced: KeySet) -> set[date]:
+    """The days of stored rows that differ from their replacements, and of those replacements."""
+    previous_days = days_of(winners.selectExpr("explode(stored_dates) as date"))
+    if not previous_days:
+        return set()
+    before = replaced.keep(store.read_days(previous_days)).withColumn("change", F.lit(-1))
+    after = replaced.keep(incoming).withColumn("change", F.lit(1))
+    balance = stack([before, after]).groupBy(*incoming.columns).agg(F.sum("change").alias("change"))
+    return set(days_of(balance.where("change != 0")))

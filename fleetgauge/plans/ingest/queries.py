@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.measures import measures
-from fleetgauge.plans.ingest import deliveries, labels, landing, layouts, upkeep
+from fleetgauge.plans.ingest import compaction, deliveries, labels, landing, layouts, upkeep
 from fleetgauge.plans.ingest.cubes import UsageCubes
 from fleetgauge.settings import CUTOVER_DATE
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import new_folder
 from fleetgauge.sources.tables import read_as_stored, read_table
-from fleetgauge.sources.trace_store import cold_store, open_or_copy, publish_layout, read_tiers, read_traces
+from fleetgauge.sources.trace_store import holds_store, open_or_copy, publish_layout, read_traces, trace_store
 
 
 def land_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,11 +35,11 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def store_layout_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the traces by day, and describe the store's rows, days and files."""
+    """Store the traces by day, or again the days that changed, and describe the store's rows and files."""
     folder = output_dir or new_folder(spark, "store-layout")
-    started = time.monotonic()
-    store = open_or_copy(spark, data_dir, folder)
-    return publish_layout(store, time.monotonic() - started, folder).drop("path", "elapsed_s", "rows_per_s")
+    store, started = trace_store(spark, folder), time.monotonic()
+    copied = upkeep.copy_changed_days(store, data_dir)
+    return publish_layout(store, copied, time.monotonic() - started, folder).drop("path", "elapsed_s", "rows_per_s")
 
 
 def upsert_feed_into_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,11 +71,18 @@ def cold_tier_lifecycle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hot_days: int = upkeep.HOT_DAYS
 ) -> DataFrame:
     """Move a store's older days to a cold tier, then total every day across both tiers."""
-    folder = output_dir or new_folder(spark, "tiers")
-    hot = open_or_copy(spark, data_dir, folder)
-    cold = cold_store(spark, folder)
-    upkeep.archive_expired_days(hot, cold, hot_days)
-    return read_tiers(hot, cold).groupBy("date", "tier").agg(*measures("traces", "tokens", "cost_usd"))
+    store = open_or_copy(spark, data_dir, output_dir or new_folder(spark, "tiers"))
+    upkeep.archive_expired_days(store, hot_days)
+    return store.read_with_tier().groupBy("date", "tier").agg(*measures("traces", "tokens", "cost_usd"))
+
+
+def compact_trace_store(
+    spark: SparkSession, data_dir: str, rows_per_file: int = compaction.ROWS_PER_FILE
+) -> DataFrame:
+    """Compact the data folder's own store into few time-sorted files a day, then total every day."""
+    if not holds_store(spark, data_dir):
+        raise FileNotFoundError(f"{data_dir} holds no trace store to compact")
+    return compaction.compact(trace_store(spark, data_dir), rows_per_file)
 
 
 def hourly_cube_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fleetgauge.plans.shared_sql import LANDED, LIST_COST
 
-_MERGED = f"""{LANDED},
+MERGED = f"""{LANDED},
 merged as (
     select *, if(trace_id in (select trace_id from traces), 'updated', 'inserted') as origin from landed
     union all by name
@@ -25,12 +25,12 @@ from request_feed anti join latest_deliveries using (delivery_id)
 """
 
 UPSERT_FEED_INTO_STORE = f"""
-with {_MERGED}
+with {MERGED}
 select trace_id, date, origin, model, status, total_tokens, cost_usd from merged
 """
 
 HOURLY_CUBE_REFRESH = f"""
-with {_MERGED}
+with {MERGED}
 select date_trunc('hour', ts) as hour_start, model, tenant, count(*) as traces,
     count(*) filter (status != 'ok') as failures,
     coalesce(sum(total_tokens), 0)::bigint as tokens, coalesce(sum(cost_usd), 0) as cost_usd

@@ -1,5 +1,7 @@
-"""Upkeep of a trace store: rebuilding one day, and moving old days to a cold tier."""
+"""Upkeep of a trace store: following its source table, rebuilding a day, and moving days between tiers."""
 
+import json
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
@@ -7,46 +9,93 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.billing import list_cost
 from fleetgauge.functions.calendar import days_of
+from fleetgauge.operators.joins import KeySet
 from fleetgauge.plans.ingest.deliveries import with_prices
+from fleetgauge.plans.ingest.labels import standing_verdicts, with_verdicts
+from fleetgauge.plans.ingest.landing import delivery_ledger
+from fleetgauge.sources import files
 from fleetgauge.sources.day_table import DayTable, on_days
-from fleetgauge.sources.trace_store import read_tiers
+from fleetgauge.sources.derived import day_versions
+from fleetgauge.sources.files import under
+from fleetgauge.sources.trace_store import TieredStore, holds_store, read_traces, trace_store
 
 HOT_DAYS = 30
 
 
-def rebuild_day(store: DayTable, day: date, fleet_models: DataFrame) -> None:
+def copy_changed_days(store: TieredStore, data_dir: str) -> int:
+    """Store anew the days whose files in a data folder have changed since the last copy; count their rows.
+
+    What has been merged into the store meanwhile stays: delivered traces, and human verdicts.
+    """
+    spark = store.spark
+    if holds_store(spark, data_dir) and trace_store(spark, data_dir).path == store.path:
+        return 0
+    marker = under(store.path, "_COPIED_VERSIONS")
+    copied = json.loads(files.read_marker(spark, marker) or "{}")
+    versions = {day.isoformat(): version for day, version in day_versions(spark, data_dir).items()}
+    due = {date.fromisoformat(day) for day in copied | versions if copied.get(day) != versions.get(day)}
+    source, ledger = read_traces(spark, data_dir), delivery_ledger(store)
+
+    def content(days: Collection[date]) -> DataFrame:
+        rows = source.where(on_days(days))
+        if files.exists(spark, ledger.path):
+            delivered = KeySet(ledger.read(), "trace_id")
+            rows = delivered.drop(rows).unionByName(delivered.keep(store.read_days(days)))
+        verdicts = standing_verdicts(rows, store)
+        return rows if verdicts is None else with_verdicts(rows, verdicts)
+
+    store.finish_rewrites()
+    store.rewrite(content, due)
+    files.write_marker(spark, marker, json.dumps(versions))
+    return source.where(on_days(due)).count()
+
+
+def rebuild_day(store: TieredStore, day: date, fleet_models: DataFrame) -> None:
     """Keep each of a day's traces once and reprice it; a cost that cannot be worked out stays."""
+
+    def repriced(days: Collection[date]) -> DataFrame:
+        priced = with_prices(store.read_days(days).distinct(), fleet_models)
+        return priced.withColumn("cost_usd", F.coalesce(list_cost(), "cost_usd"))
+
     store.finish_rewrites()
-    if day in store.days():
-        priced = with_prices(store.read_days([day]).distinct(), fleet_models)
-        store.rewrite(priced.withColumn("cost_usd", F.coalesce(list_cost(), "cost_usd")), [day])
+    store.rewrite(repriced, store.days() & {day})
 
 
-def archive_expired_days(hot: DayTable, cold: DayTable, hot_days: int = HOT_DAYS) -> list[date]:
-    """Move all days but the data's latest ``hot_days`` calendar days to the cold tier.
+def archive_expired_days(store: TieredStore, hot_days: int = HOT_DAYS) -> list[date]:
+    """Leave just the data's latest ``hot_days`` calendar days hot; return the days that went cold.
 
-    A day is retired from the hot store only after its cold copy has been read back and found to
-    have the same rows. ``hot.retired_folders()`` then lists what may be purged. Returns the days moved.
+    A day is retired from a tier only after its copy in the other has been read back and found to have
+    the same rows. Each tier's ``retired_folders()`` then lists what may be purged. Cold days return
+    if the window has grown, or if corrections have emptied the latest days.
     """
     if hot_days < 1:
         raise ValueError(f"at least one day must stay hot, not {hot_days}")
-    hot.finish_rewrites()
-    cold.finish_rewrites()
-    days = days_of(hot.read())
-    expired = [day for day in days if (days[-1] - day).days >= hot_days]
-    leaving = read_tiers(hot, cold).where(on_days(expired)).select(cold.schema.names)
-
-    expected = _fingerprints(leaving)
-    cold.rewrite(leaving, expired)
-    found = _fingerprints(cold.read_days(expired))
-    for day in expired:
-        if found.get(day) != expected[day]:
-            raise RuntimeError(f"the cold copy of {day} differs from the hot one, which is kept")
-        hot.retire(day)
+    store.finish_rewrites()
+    days, archived = days_of(store.read()), store.cold_days()
+    recent = {day for day in days if (days[-1] - day).days < hot_days}
+    expired = sorted(set(days) - recent - archived)
+    _move(expired, store.hot, store.cold, "cold")
+    _move(recent & archived, store.cold, store.hot, "hot")
     return expired
 
 
+def require_same_rows(copy: DataFrame, original: DataFrame, what: str) -> None:
+    """Raise unless every day has the same rows in both frames, whatever their order."""
+    found, expected = _fingerprints(copy), _fingerprints(original)
+    for day in sorted(found | expected):
+        if found.get(day) != expected.get(day):
+            raise RuntimeError(f"the {what} copy of {day} differs from the original, which is kept")
+
+
+def _move(days: Collection[date], source: DayTable, target: DayTable, tier: str) -> None:
+    if days:
+        target.rewrite(source.read_days(days), days)
+        require_same_rows(target.read_days(days), source.read_days(days), tier)
+        for day in sorted(days):
+            source.retire(day)
+
+
 def _fingerprints(rows: DataFrame) -> dict[date, Row]:
-    """Per day: the number of rows and a checksum of all their values, whatever their order."""
+    """Per day: the number of rows and a checksum of all their values."""
     checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
     return {row.date: row for row in rows.groupBy("date").agg(F.count("*"), checksum).collect()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.joins import stack
 from fleetgauge.plans.metrics import rollups
-from fleetgauge.session import run_together
+from fleetgauge.session import run_together, timed
 from fleetgauge.sources.reports import Report
 
 _LATENCIES = "p50_ms double, p90_ms double, p99_ms double"
@@ -37,10 +37,17 @@ FLEET = Report(
 ROLLUPS = (OVERVIEW, BY_MODEL, BY_DAY, BY_TENANT, BY_MODEL_DAY, THROUGHPUT)
 
 
-def publish_rollups(traces: DataFrame, folder: str) -> None:
-    """Compute the six rollups from shared scans and write them into ``folder``."""
-    computed = rollups.all_rollups(traces)
-    run_together(traces.sparkSession, *(partial(report.publish, computed[report.name], folder) for report in ROLLUPS))
+def publish_rollups(traces: DataFrame, folder: str) -> dict[str, float]:
+    """Compute the six rollups and write them into ``folder``; return the seconds that each took.
+
+    All but the throughput come from the same scans, whose time is divided equally among them.
+    """
+    computed, scanning = timed(rollups.all_rollups, traces)
+    writes = (partial(timed, report.publish, computed[report.name], folder) for report in ROLLUPS)
+    return {
+        report.name: writing + (0 if report is THROUGHPUT else scanning / (len(ROLLUPS) - 1))
+        for report, (_, writing) in zip(ROLLUPS, run_together(traces.sparkSession, *writes))
+    }
 
 
 def read_common_measures(spark: SparkSession, folder: str) -> DataFrame:

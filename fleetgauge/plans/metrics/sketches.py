@@ -19,7 +19,8 @@ LATENCY_SUMMARY_K = 2_048
 FLEET_USERS_LG_K = 16
 TENANT_USERS_LG_K = 14
 
-_PERCENTILES = [
+# The latency percentiles of a ``summary``; null if it is empty.
+SUMMARY_PERCENTILES = [
     f"if(kll_sketch_get_n_float(summary) > 0, double(kll_sketch_get_quantile_float(summary, {percent / 100}D)), null) "
     f"as {name}"
     for name, percent in LATENCY_PERCENTS.items()
@@ -40,7 +41,7 @@ def estimated_overview(traces: DataFrame) -> DataFrame:
         F.kll_merge_agg_float("summary", FLEET_LATENCY_K).alias("summary"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"),
     )
-    return merged.selectExpr("total_traces", "total_tokens", "total_cost", *_PERCENTILES, "users")
+    return merged.selectExpr("total_traces", "total_tokens", "total_cost", *SUMMARY_PERCENTILES, "users")
 
 
 def latency_summary_table(spark: SparkSession, path: str) -> DayTable:
@@ -62,7 +63,7 @@ def weekly_latency(summaries: DataFrame) -> DataFrame:
     merged = summaries.groupBy(week_start().alias("week_start"), "model").agg(
         F.expr("sum(n) as n"), F.kll_merge_agg_float("summary", LATENCY_SUMMARY_K).alias("summary")
     )
-    return merged.selectExpr("week_start", "model", "n", *_PERCENTILES)
+    return merged.selectExpr("week_start", "model", "n", *SUMMARY_PERCENTILES)
 
 
 def active_users(traces: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:

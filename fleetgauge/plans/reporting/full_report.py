@@ -1,9 +1,7 @@
 """The full report: rollups, drift, detector and scorecard over one trace table, as 14 files."""
 
 import logging
-import time
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +10,12 @@ from fleetgauge.functions.measures import RATES
 from fleetgauge.operators.joins import side_by_side
 from fleetgauge.plans.detection import evaluation
 from fleetgauge.plans.drift import monitor
+from fleetgauge.plans.drift.numeric import baseline_of
 from fleetgauge.plans.metrics import reports, scorecard
-from fleetgauge.session import run_together
+from fleetgauge.session import run_together, timed
 from fleetgauge.settings import DRIFT_SAMPLE_PER_DAY, EVAL_SAMPLE_SIZE
 from fleetgauge.sources.reports import Report
+from fleetgauge.sources.scratch import checkpoint
 
 TIMINGS = Report("query_timings.json", "stage string, elapsed_ms double")
 
@@ -28,20 +28,31 @@ def publish_report(
     folder: str,
     eval_sample: int = EVAL_SAMPLE_SIZE,
     drift_per_day: int = DRIFT_SAMPLE_PER_DAY,
-) -> None:
+) -> evaluation.TooFewLabelsError | None:
     """Write all reports into ``folder``, replacing those of an earlier run.
 
-    Stages that do not depend on each other run at the same time, so their timings overlap.
+    A young store with too few labels gets empty detector reports and all the others. That shortage is
+    returned, for the caller to raise or to bear. Stages that do not depend on each other run at the
+    same time, so their timings overlap.
     """
-    independent = {
-        "metrics": partial(reports.publish_rollups, traces, folder),
-        "drift": partial(_publish_drift, traces, drift_per_day, folder),
-        "detector": partial(_publish_detector, traces, hedge_terms, eval_sample, folder),
-    }
     spark = traces.sparkSession
-    timings = run_together(spark, *(partial(_timed, *stage) for stage in independent.items()))
-    timings.append(_timed("scorecard", partial(_publish_scorecard, spark, folder)))
+
+    def drift() -> dict[str, float]:
+        sample, sampling = timed(lambda: checkpoint(monitor.response_sample(traces, drift_per_day)))
+        return {"drift_sample": sampling, "drift_timeline": timed(_publish_drift, sample, folder)[1]}
+
+    def detector() -> tuple[evaluation.TooFewLabelsError | None, dict[str, float]]:
+        examples, sampling = timed(evaluation.sampled_examples, traces, hedge_terms, eval_sample)
+        shortage, fitting = timed(_publish_detector, examples, folder)
+        return shortage, {"eval_sample": sampling, "detector": fitting}
+
+    seconds, of_drift, (shortage, of_detector) = run_together(
+        spark, lambda: reports.publish_rollups(traces, folder), drift, detector
+    )
+    seconds |= of_drift | of_detector | {"scorecard": timed(_publish_scorecard, spark, folder)[1]}
+    timings = [{"stage": stage, "elapsed_ms": 1000 * taken} for stage, taken in seconds.items()]
     TIMINGS.publish(frame_of(spark, timings, TIMINGS.schema), folder)
+    return shortage
 
 
 def read_headline(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,25 +71,18 @@ def read_headline(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _timed(name: str, stage: Callable[[], object]) -> dict[str, object]:
-    started = time.monotonic()
-    stage()
-    elapsed_ms = 1000 * (time.monotonic() - started)
-    logger.info("Stage %s took %.0f ms", name, elapsed_ms)
-    return {"stage": name, "elapsed_ms": elapsed_ms}
-
-
-def _publish_drift(traces: DataFrame, per_day: int, folder: str) -> None:
-    monitor.publish_drift(monitor.fit_sample(monitor.response_sample(traces, per_day)), folder)
+def _publish_drift(sample: DataFrame, folder: str) -> None:
+    monitor.publish_drift(monitor.fit_responses(sample, baseline_of(sample)), folder)
 
 
-def _publish_detector(traces: DataFrame, hedge_terms: Sequence[str], sample_size: int, folder: str) -> None:
-    """A young store with few labels still gets its other reports."""
+def _publish_detector(examples: DataFrame, folder: str) -> evaluation.TooFewLabelsError | None:
     try:
-        evaluation.publish_evaluation(*evaluation.fit_on_sample(traces, hedge_terms, sample_size), folder)
+        evaluation.publish_evaluation(*evaluation.fit_on_examples(examples), folder)
     except evaluation.TooFewLabelsError as shortage:
         logger.warning("The detector reports stay empty: %s", shortage)
-        evaluation.publish_no_evaluation(traces.sparkSession, folder)
+        evaluation.publish_no_evaluation(examples.sparkSession, folder)
+        return shortage
+    return None
 
 
 def _publish_scorecard(spark: SparkSession, folder: str) -> None:

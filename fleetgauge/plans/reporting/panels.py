@@ -54,15 +54,24 @@ DETECTOR_HISTOGRAM = Report(
 
 
 def tiles(overview: DataFrame, store_layout: DataFrame) -> DataFrame:
-    """The key figures as formatted tiles, captioned with the size of the store they describe."""
-    caption = store_layout.selectExpr(
-        "format_string('%d daily partitions, %.2f GB of Parquet', n_partitions, gb) as caption"
-    )
+    """The key figures as formatted tiles. The main ones have captions of their own, the others the store's size."""
+    days, size = F.format_string("%d daily partitions", "n_partitions"), F.format_string("%.2f GB of Parquet", "gb")
+    captions = {
+        "total_traces": days,
+        "total_tokens": F.lit("prompt + completion"),
+        "total_cost": size,
+        "p99_latency": F.concat(F.lit("p50 "), display.milliseconds(F.col("p50_latency"))),
+    }
     faces = (
-        F.struct(F.lit(label).alias("label"), F.expr(f"double({name}) as amount"), show(F.col(name)).alias("display"))
+        F.struct(
+            F.lit(label).alias("label"),
+            F.expr(f"double({name}) as amount"),
+            show(F.col(name)).alias("display"),
+            captions.get(name, F.concat_ws(", ", days, size)).alias("caption"),
+        )
         for label, (name, show) in TILE_CONTENTS.items()
     )
-    return side_by_side([overview, caption]).select(F.inline(F.array(*faces)), "caption")
+    return side_by_side([overview, store_layout.select("n_partitions", "gb")]).select(F.inline(F.array(*faces)))
 
 
 def model_spend(by_model: DataFrame, fleet_models: DataFrame) -> DataFrame:

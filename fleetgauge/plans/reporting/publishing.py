@@ -1,5 +1,6 @@
 """One restartable run from raw deliveries to dashboard tables: land, report, publish."""
 
+import json
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +17,7 @@ from fleetgauge.session import run_together
 from fleetgauge.sources import files
 from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
-from fleetgauge.sources.tables import read_hedge_terms, read_table
+from fleetgauge.sources.tables import files_version, read_hedge_terms, read_table, table_files, table_path
 from fleetgauge.sources.trace_store import LAYOUT, trace_store
 
 STAGES = ("land", "report", "publish")
@@ -25,8 +26,8 @@ STAGES = ("land", "report", "publish")
 LISTED_MODELS = Report("listed_models.csv", "model string, display_order int")
 WATCHED_BY_DAY = Report("watched_by_day.csv", "date date, watched_p99_ms double")
 
-_FINISHED = "finished"
-_DUE = "due"
+# The tables of the data folder that each stage reads. The report also reads the store.
+_INPUT_TABLES = {"land": ("request_feed", "fleet_models"), "report": ("fleet_models", "hedge_terms"), "publish": ()}
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class PublishingRun:
         return under(self.folder, "panels")
 
     def resume(self) -> None:
-        """Run every stage that has not finished yet."""
+        """Run every stage that has not finished yet, or whose input has changed since."""
         for stage in STAGES:
             if not self.has_finished(stage):
                 self.run_stage(stage)
@@ -59,13 +60,25 @@ class PublishingRun:
         if unfinished := [earlier for earlier in STAGES[:position] if not self.has_finished(earlier)]:
             raise RuntimeError(f"stage {stage!r} needs {unfinished[0]!r} to finish first")
         for outdated in reversed(STAGES[position:]):
-            files.write_marker(self.spark, self._marker(outdated), _DUE)
+            files.write_marker(self.spark, self._marker(outdated))
+        inputs = self._input_versions(stage)
         {"land": self._land, "report": self._report, "publish": self._publish}[stage]()
-        files.write_marker(self.spark, self._marker(stage), _FINISHED)
+        files.write_marker(self.spark, self._marker(stage), json.dumps(inputs))
 
     def has_finished(self, stage: str) -> bool:
-        """Whether the stage's output is complete and newer than that of the stages before it."""
-        return files.read_marker(self.spark, self._marker(stage)) == _FINISHED
+        """Whether the stage's output is complete, and made from its input as it is now.
+
+        An input that has been taken away since counts as unchanged.
+        """
+        marked = files.read_marker(self.spark, self._marker(stage))
+        return bool(marked) and self._input_versions(stage).items() <= json.loads(marked).items()
+
+    def _input_versions(self, stage: str) -> dict[str, int | None]:
+        present = (name for name in _INPUT_TABLES[stage] if files.exists(self.spark, table_path(self.data_dir, name)))
+        listings = {name: table_files(self.spark, self.data_dir, name) for name in present}
+        if stage == "report":
+            listings["store"] = trace_store(self.spark, self.folder).data_files()
+        return {name: listed.select(files_version()).first()[0] for name, listed in listings.items()}
 
     def _marker(self, stage: str) -> str:
         return under(self.folder, "_stages", stage)

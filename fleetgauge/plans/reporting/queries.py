@@ -5,20 +5,22 @@ Those that write take an ``output_dir``; without one they use a new folder in sh
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.functions.calendar import days_of
+from fleetgauge.functions.calendar import ALL_DAYS, Period, days_of
 from fleetgauge.functions.measures import measures
 from fleetgauge.operators.stability import baseline_days
 from fleetgauge.plans.drift.numeric import column_timeline
+from fleetgauge.plans.ingest.labels import with_deciding_review
 from fleetgauge.plans.metrics import reports, rollups
 from fleetgauge.plans.metrics.grouping import LATENCY_PERCENTS, rollup
-from fleetgauge.plans.reporting import full_report, panels
+from fleetgauge.plans.reporting import full_report, nightly, panels
+from fleetgauge.plans.reporting.dashboard_cubes import DashboardCubes
 from fleetgauge.plans.reporting.publishing import PublishingRun
 from fleetgauge.session import run_together
 from fleetgauge.settings import DRIFT_SAMPLE_PER_DAY, EVAL_SAMPLE_SIZE
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import checkpoint, new_folder
 from fleetgauge.sources.tables import no_rows, read_hedge_terms, read_table
-from fleetgauge.sources.trace_store import folder_with_store, layout, read_traces, trace_store
+from fleetgauge.sources.trace_store import folder_with_store, layout, read_traces, trace_files
 
 
 def full_report_run(
@@ -28,10 +30,15 @@ def full_report_run(
     eval_sample: int = EVAL_SAMPLE_SIZE,
     drift_per_day: int = DRIFT_SAMPLE_PER_DAY,
 ) -> DataFrame:
-    """Write the metrics, drift, detector and scorecard reports, and return their headline."""
+    """Write the metrics, drift, detector and scorecard reports, and return their headline.
+
+    With too few labels for a detector, the other reports are written and the run then fails.
+    """
     report_folder = under(output_dir or new_folder(spark, "full-report"), "reports")
     traces = read_traces(spark, folder_with_store(spark, data_dir))
-    full_report.publish_report(traces, read_hedge_terms(spark, data_dir), report_folder, eval_sample, drift_per_day)
+    hedge_terms = read_hedge_terms(spark, data_dir)
+    if shortage := full_report.publish_report(traces, hedge_terms, report_folder, eval_sample, drift_per_day):
+        raise shortage
     return full_report.read_headline(spark, report_folder)
 
 
@@ -53,12 +60,32 @@ def land_report_and_publish(
     return panels.DAILY.read(spark, run.panel_folder).orderBy("date")
 
 
+def tiered_store_nightly_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hot_days: int = nightly.HOT_DAYS
+) -> DataFrame:
+    """Merge deliveries and verdicts into both tiers, archive, report, and show where each trace ended up."""
+    store = nightly.run_nightly(spark, data_dir, output_dir or new_folder(spark, "nightly"), hot_days)
+    return with_deciding_review(store.read_with_tier(), store).select(
+        "trace_id", "date", "tier", "status", "total_tokens", "cost_usd", "is_hallucination", "review_id"
+    )
+
+
+def dashboards_from_cubes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_DAYS
+) -> DataFrame:
+    """Bring the dashboard cubes up to date, and serve a range of days' panels from them alone."""
+    folder = output_dir or new_folder(spark, "dashboards")
+    cubes = DashboardCubes(spark, under(folder, "dashboard_cubes"))
+    cubes.refresh(data_dir)
+    return cubes.publish(under(folder, "dashboards"), period)
+
+
 def dashboard_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the overview, and turn that file into the dashboard's ten formatted tiles."""
-    folder = output_dir or new_folder(spark, "tiles")
-    stored_in = folder_with_store(spark, data_dir)
-    overview = reports.OVERVIEW.publish(rollups.overview(read_traces(spark, stored_in)), folder)
-    return panels.TILES.publish(panels.tiles(overview, layout(trace_store(spark, stored_in))), folder).drop("caption")
+    folder, traces = output_dir or new_folder(spark, "tiles"), read_traces(spark, data_dir)
+    overview = reports.OVERVIEW.publish(rollups.overview(traces), folder)
+    tiles = panels.tiles(overview, layout(traces, trace_files(spark, data_dir)))
+    return panels.TILES.publish(tiles, folder).drop("caption")
 
 
 def model_spend_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The dashboard tables in DuckDB SQL, each named after the query that it states."""
 
+from fleetgauge.plans.ingest.queries_sql import MERGED
 from fleetgauge.plans.metrics.queries_sql import FLEET_OVERVIEW
 from fleetgauge.plans.shared_sql import CALENDAR, DECILE_DRIFT, LANDED
 
@@ -15,6 +16,18 @@ select date, count(*) as traces, sum(total_tokens)::bigint as tokens, sum(cost_u
 from landed group by date order by date
 """
 
+TIERED_STORE_NIGHTLY_RUN = f"""
+with {MERGED},
+winners as (
+    select * from trace_reviews
+    where verdict is not null and trace_id in (select trace_id from merged where status = 'ok')
+    qualify row_number() over (partition by trace_id order by reviewed_at desc, review_id desc) = 1
+)
+select trace_id, date, if(date > max(date) over () - 14, 'hot', 'cold') as tier, status, total_tokens, cost_usd,
+    coalesce(verdict, is_hallucination) as is_hallucination, review_id
+from merged left join winners using (trace_id)
+"""
+
 DASHBOARD_TILES = f"""
 with amounts as (
     select * from ({FLEET_OVERVIEW})

@@ -1,5 +1,6 @@
-"""The Spark session that the command line runs on, and a way to run independent jobs at once."""
+"""The Spark session that the command line runs on, and ways to time jobs and run them at once."""
 
+import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -22,7 +23,7 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution writes the plan out as text after every stage; this form is the cheapest.
     "spark.sql.ui.explainMode": "simple",
-    # Stream state outgrows the heap when redelivered traces must be recognised however late.
+    # A running aggregate keeps every group, since a row counts however late; that outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,11 +34,7 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for this library. Results do not depend on these settings."""
     builder = SparkSession.builder.appName("fleetgauge").config(map={**SESSION_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    # Spark warns of every window without keys. Here those run over summaries of bounded size only.
-    log_levels = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
-    log_levels.setLevel("org.apache.spark.sql.execution.window.WindowExec", "ERROR")
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -53,3 +50,9 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def timed(job: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
+    """A job's result, and the seconds that it took."""
+    started = time.monotonic()
+    return job(*arguments), time.monotonic() - started

@@ -1,8 +1,8 @@
-"""Parquet tables with one ``date=YYYY-MM-DD`` folder a day, changed a whole day at a time."""
+"""Parquet tables with one ``date=YYYY-MM-DD`` folder a day, which grow by files and change a whole day at a time."""
 
 import posixpath
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,8 +14,8 @@ from fleetgauge.functions.calendar import days_of
 from fleetgauge.operators.joins import join_on
 from fleetgauge.sources import files
 from fleetgauge.sources.files import under
-from fleetgauge.sources.schemas import conform, extended
-from fleetgauge.sources.scratch import checkpoint
+from fleetgauge.sources.schemas import conform, extended, schema_of
+from fleetgauge.sources.scratch import checkpoint, stored_copy
 from fleetgauge.sources.tables import no_rows, read_if_present
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -23,6 +23,7 @@ MAX_ROWS_PER_FILE = 5_000_000
 # Readers of Parquet skip names that start with an underscore.
 _STAGING = "_staging"
 _DAYS = "_DAYS"
+_FILES = "_FILES"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _RETIRED = "_RETIRED"
@@ -32,15 +33,16 @@ def partitioned_writer(rows: DataFrame, folders: Sequence[str], sort_by: Sequenc
     """A zstd writer that puts ``rows`` into partition folders, each file sorted.
 
     Tasks get equally long ranges of the sort order, so a heavy day is written by many of them, in
-    files that do not overlap. Even exact copies are split, by the task they come from. In overwrite
-    mode only the partitions that receive rows are replaced.
+    files that do not overlap. Even exact copies are split, by the task they come from. Finding the
+    ranges reads ``rows`` an extra time, so store costly ones first. In overwrite mode only the
+    partitions that receive rows are replaced.
     """
-    return (
-        rows.repartitionByRange(*folders, *sort_by, F.spark_partition_id())
-        .sortWithinPartitions(*folders, *sort_by)
-        .write.partitionBy(*folders)
-        .options(compression="zstd", partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    )
+    return _sorting_writer(rows.repartitionByRange(*folders, *sort_by, F.spark_partition_id()), folders, sort_by)
+
+
+def _sorting_writer(rows: DataFrame, folders: Sequence[str], sort_by: Sequence[str]) -> DataFrameWriter:
+    writer = rows.sortWithinPartitions(*folders, *sort_by).write.partitionBy(*folders)
+    return writer.options(compression="zstd", partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
 
 
 def on_days(days: Collection[date]) -> Column:
@@ -53,7 +55,8 @@ def on_days(days: Collection[date]) -> Column:
 class DayTable:
     """A day-partitioned table at ``path``. ``columns`` are those in the files, without ``date``.
 
-    Any Parquet reader can read the folder. One writer at a time may change it.
+    One writer at a time may change it. Other Parquet readers see the same rows, except that they
+    also see retired days until those folders are purged.
     """
 
     spark: SparkSession
@@ -80,26 +83,42 @@ class DayTable:
         return self.read().where(on_days(days))
 
     def days(self) -> set[date]:
-        """The days that have a folder and are not retired, found without reading any data."""
+        """The days that are not retired, found without reading any data."""
         folders = files.matching(self.spark, under(self.path, "date=*"))
-        return {_day_of(folder) for folder in folders} - self._days_marked(_RETIRED)
+        staged = {day for stage in self._unpublished_stages() for day in self._staged_days(stage)}
+        return staged | {_day_of(folder) for folder in folders} - self._days_marked(_RETIRED)
+
+    def data_files(self) -> DataFrame:
+        """The ``date``, ``path``, ``length`` and ``modified`` time of the files of :meth:`days`, unopened."""
+        if not (days := self.days()):
+            return no_rows(self.spark, schema_of(date="date", path="string", length="long", modified="timestamp"))
+        listed = self.spark.read.format("binaryFile").load(self.path).where(on_days(days))
+        return listed.selectExpr("date", "path", "length", "modificationTime as modified")
 
     def write(self, rows: DataFrame, days: Collection[date] = ()) -> None:
-        """Replace every day that ``rows`` fall on; any of ``days`` that gets no rows is left empty.
+        """Compute ``rows`` once, and :meth:`copy` them into the table."""
+        with stored_copy(self.spark, conform(rows, self.schema)) as stored:
+            self.copy(stored, days)
 
-        This suits rows that can be computed again after a stop. Rows that are read from the
-        table itself go through :meth:`rewrite`.
+    def copy(self, stored: DataFrame, days: Collection[date] = ()) -> None:
+        """Replace every day that the rows fall on; any of ``days`` that gets no rows is left empty.
+
+        This suits rows that are stored elsewhere, and so can be read repeatedly and again after a
+        stop. Rows that are read from the table itself go through :meth:`rewrite`.
         """
         self.finish_rewrites()
-        self._publish(rows, days)
+        self._publish(stored, days)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, so that no day keeps the results of an earlier fit."""
         self.write(rows, self.days())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to their days. A rerun adds them again, so readers must ignore copies."""
-        partitioned_writer(conform(rows, self.schema), ["date"], self.sort_by).parquet(self.path, "append")
+    def append(self, stored: DataFrame) -> None:
+        """Add rows to their days as new files. A rerun adds them again. A retired day starts afresh."""
+        if retired := self._days_marked(_RETIRED):
+            self._publish(stored.where(on_days(retired)), ())
+            stored = stored.where(~on_days(retired))
+        partitioned_writer(conform(stored, self.schema), ["date"], self.sort_by).parquet(self.path, "append")
 
     def rewrite(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``days``, so that a stop at any point loses nothing.
@@ -107,19 +126,26 @@ class DayTable:
         The new content is staged in full before the first day is replaced. Call
         :meth:`finish_rewrites` before reading the rows that this content derives from.
         """
-        if self._unpublished_stages():
-            raise RuntimeError(f"{self.path} has an interrupted rewrite; call finish_rewrites() first")
+        self._refuse_if_interrupted()
         if not days:
             return
         if self.days().isdisjoint(days):
             self._publish(rows, ())
-            return
-        stage = under(self.path, _STAGING, uuid.uuid4().hex)
-        conform(rows, self.schema).write.parquet(under(stage, "rows"), compression="zstd")
-        files.write_marker(self.spark, under(stage, _DAYS), " ".join(map(date.isoformat, days)))
-        files.write_marker(self.spark, under(stage, _READY))
-        self._publish_stage(stage)
-        self._discard_own_stage(stage)
+        else:
+            self._commit(self._stage(conform(rows, self.schema), days))
+
+    def refile(
+        self, rows: DataFrame, days: Collection[date], file_count: int, verify: Callable[[DataFrame], None]
+    ) -> None:
+        """Like :meth:`rewrite`, into one file for each ``file_number``, which counts from 0 over all days.
+
+        ``verify`` sees the staged rows before they replace anything, and raises to keep the old ones.
+        """
+        self._refuse_if_interrupted()
+        stage = self._stage(conform(rows, extended(self.schema, file_number="integer")), days)
+        files.write_marker(self.spark, under(stage, _FILES), str(file_count))
+        verify(self._read_stage(stage)[0])
+        self._commit(stage)
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that an earlier run staged but did not get to publish."""
@@ -146,9 +172,30 @@ class DayTable:
         """The folder that holds a day's files."""
         return under(self.path, f"date={day.isoformat()}")
 
-    def _publish(self, rows: DataFrame, days: Collection[date]) -> None:
-        emptied = self.days().intersection(days).difference(days_of(rows)) if days else ()
-        partitioned_writer(conform(rows, self.schema), ["date"], self.sort_by).parquet(self.path, "overwrite")
+    def _refuse_if_interrupted(self) -> None:
+        if self._unpublished_stages():
+            raise RuntimeError(f"{self.path} has an interrupted rewrite; call finish_rewrites() first")
+
+    def _stage(self, rows: DataFrame, days: Collection[date]) -> str:
+        stage = under(self.path, _STAGING, uuid.uuid4().hex)
+        rows.write.parquet(under(stage, "rows"), compression="zstd")
+        files.write_marker(self.spark, under(stage, _DAYS), " ".join(map(date.isoformat, days)))
+        return stage
+
+    def _commit(self, own_stage: str) -> None:
+        files.write_marker(self.spark, under(own_stage, _READY))
+        self._publish_stage(own_stage)
+        self._discard_own_stage(own_stage)
+
+    def _publish(self, rows: DataFrame, days: Collection[date], file_count: int = 0) -> None:
+        standing = self.days().intersection(days) if days else set()
+        emptied = standing.difference(days_of(rows)) if standing else ()
+        if file_count:
+            filed = conform(rows.repartitionById(file_count, "file_number"), self.schema)
+            writer = _sorting_writer(filed, ["date"], self.sort_by).option("maxRecordsPerFile", 0)
+        else:
+            writer = partitioned_writer(conform(rows, self.schema), ["date"], self.sort_by)
+        writer.parquet(self.path, "overwrite")
         for day in emptied:
             no_rows(self.spark, self.columns).write.parquet(self.folder_of(day), "overwrite", compression="zstd")
 
@@ -162,13 +209,16 @@ class DayTable:
         stages = under(_STAGING, "*")
         return self._folders_marked(stages, _READY) - self._folders_marked(stages, _PUBLISHED)
 
-    def _read_stage(self, stage: str) -> tuple[DataFrame, list[date]]:
-        days = files.read_marker(self.spark, under(stage, _DAYS)).split()
-        rows = self.spark.read.schema(self.schema).parquet(under(stage, "rows"))
-        return rows, [date.fromisoformat(day) for day in days]
+    def _staged_days(self, stage: str) -> list[date]:
+        return [date.fromisoformat(day) for day in files.read_marker(self.spark, under(stage, _DAYS)).split()]
+
+    def _read_stage(self, stage: str, **more_columns: str) -> tuple[DataFrame, list[date]]:
+        rows = self.spark.read.schema(extended(self.schema, **more_columns)).parquet(under(stage, "rows"))
+        return rows, self._staged_days(stage)
 
     def _publish_stage(self, stage: str) -> None:
-        self._publish(*self._read_stage(stage))
+        file_count = int(files.read_marker(self.spark, under(stage, _FILES)) or 0)
+        self._publish(*self._read_stage(stage, file_number="integer"), file_count)
         files.write_marker(self.spark, under(stage, _PUBLISHED))
 
     def _discard_own_stage(self, stage: str) -> None:

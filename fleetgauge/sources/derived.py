@@ -1,7 +1,7 @@
 """Tables that derive from the traces day by day, kept current without rereading unchanged days."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.functions.literals import records
-from fleetgauge.operators.joins import stack
 from fleetgauge.sources.day_table import DayTable, on_days
 from fleetgauge.sources.schemas import extended, schema_of
 from fleetgauge.sources.scratch import checkpoint
-from fleetgauge.sources.trace_store import cold_store, holds_store, read_traces, trace_store
+from fleetgauge.sources.tables import files_version
+from fleetgauge.sources.trace_store import holds_store, read_traces, trace_store
 
 logger = logging.getLogger(__name__)
 
@@ -23,19 +23,32 @@ def refresh_by_day(
 ) -> DataFrame:
     """Bring the table at ``path`` up to date with a data folder's traces, and return all of it.
 
-    ``derive`` turns the traces of some days into those days' rows of ``schema``, which includes
-    ``date``. Rows are stored with the version of their day, so a run that stopped is finished by the
-    next. Days that have expired from the traces altogether keep their rows.
+    ``derive`` turns the traces of some days into those days' rows of ``schema``, which includes ``date``.
+    """
+    traces, versions = read_traces(spark, data_dir), day_versions(spark, data_dir)
+    return refresh_days(spark, path, schema, versions, lambda days: derive(traces.where(on_days(days))))
+
+
+def refresh_days(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    versions: Mapping[date, int],
+    rows_of: Callable[[Collection[date]], DataFrame],
+) -> DataFrame:
+    """Replace the days of a table that are not of their present version, and return all of it.
+
+    Rows are stored with the version of their day, so a run that stopped is finished by the next.
+    Days that have expired from ``versions`` altogether keep their rows.
     """
     columns = StructType([column for column in schema if column.name != "date"])
     table = DayTable(spark, path, extended(columns, day_version="long"))
     derived_from = dict(table.read().select("date", "day_version").distinct().collect())
-    due = {day: version for day, version in day_versions(spark, data_dir).items() if derived_from.get(day) != version}
+    due = {day: version for day, version in versions.items() if derived_from.get(day) != version}
     logger.info("%d days of %s are due", len(due), path)
     if due:
         listed = records(({"day": day, "version": due[day]} for day in due), schema_of(day="date", version="long"))
-        rows = derive(read_traces(spark, data_dir).where(on_days(due)))
-        table.write(checkpoint(rows.withColumn("day_version", F.map_from_entries(listed)[F.col("date")])), due)
+        table.copy(checkpoint(rows_of(due).withColumn("day_version", F.map_from_entries(listed)[F.col("date")])), due)
     return table.read().select(schema.names)
 
 
@@ -45,13 +58,8 @@ def day_versions(spark: SparkSession, data_dir: str) -> dict[date, int]:
     A store's files are listed and not opened. In a plain table, ``ts`` tells which days a file holds.
     """
     if holds_store(spark, data_dir):
-        tiers = (trace_store(spark, data_dir), cold_store(spark, data_dir))
-        listing = spark.read.format("binaryFile")
-        sources = [listing.load(tier.path).where(on_days(days)) for tier in tiers if (days := tier.days())]
+        listed = trace_store(spark, data_dir).data_files()
     else:
-        sources = [read_traces(spark, data_dir)]
-    if not sources:
-        return {}
-    stamp = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time) as stamp"
-    stamps = stack([dated.selectExpr("date", stamp) for dated in sources]).distinct()
-    return dict(stamps.groupBy("date").agg(F.bit_xor("stamp")).collect())
+        described = ("file_path as path", "file_size as length", "file_modification_time as modified")
+        listed = read_traces(spark, data_dir).selectExpr("date", *(f"_metadata.{each}" for each in described))
+    return dict(listed.distinct().groupBy("date").agg(files_version()).collect())

@@ -1,15 +1,13 @@
 """The input tables of a data folder: ``<name>.parquet``, each one file or a folder of files."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.functions.literals import frame_of
 from fleetgauge.sources import schemas
 from fleetgauge.sources.files import exists, under
 
-# Hand-kept lists are compiled into query plans, so their length is checked first.
-MAX_LIST_ROWS = 100_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -26,10 +24,27 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time of a table's data files, which are not opened."""
+    listed = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return listed.selectExpr("path", "length", "modificationTime as modified")
+
+
+def files_version() -> Column:
+    """Aggregate over a listing of files: a number that changes whenever one comes, goes or changes."""
+    return F.expr("bit_xor(xxhash64(substring_index(path, '/', -1), length, modified))")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of arriving files, with its declared schema."""
+    """Read a table as a stream of arriving files, with its declared schema.
+
+    A store is no source: its days are rewritten, and a stream would take them for new rows.
+    """
+    if not exists(spark, table_path(data_dir, name)):
+        hint = "; a store cannot be streamed, use the batch jobs on it" if exists(spark, under(data_dir, name)) else ""
+        raise FileNotFoundError(f"there is no table {table_path(data_dir, name)} to stream{hint}")
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -47,14 +62,6 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
 
 
-def short_list(rows: DataFrame, what: str) -> list[Row]:
-    """The rows of a hand-kept list, such as a lexicon. Refuses a table that is not one."""
-    listed = rows.take(MAX_LIST_ROWS + 1)
-    if len(listed) > MAX_LIST_ROWS:
-        raise ValueError(f"{what} has more than {MAX_LIST_ROWS} rows")
-    return listed
-
-
 def read_hedge_terms(spark: SparkSession, data_dir: str) -> list[str]:
-    """The lexicon of filler terms that mark unsupported claims."""
-    return sorted(row.term for row in short_list(read_table(spark, data_dir, "hedge_terms"), "hedge_terms"))
+    """The hand-kept lexicon of filler terms that mark unsupported claims, to compile into query plans."""
+    return sorted(row.term for row in read_table(spark, data_dir, "hedge_terms").collect())

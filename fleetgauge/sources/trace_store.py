@@ -1,16 +1,20 @@
 """The trace store: the 19 trace columns as zstd Parquet, a folder a day, each file sorted by time."""
 
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import ALL_DAYS, Period, with_date
-from fleetgauge.operators.joins import KeySet, side_by_side, stack
+from fleetgauge.operators.joins import side_by_side, stack
 from fleetgauge.sources import files, schemas
 from fleetgauge.sources.day_table import DayTable, on_days
 from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.scratch import new_folder
-from fleetgauge.sources.tables import read_as_stored, read_table, table_path
+from fleetgauge.sources.tables import read_as_stored, read_table, table_files, table_path
 
 LAYOUT = Report(
     "store_summary.json",
@@ -19,38 +23,87 @@ LAYOUT = Report(
 )
 
 
-def trace_store(spark: SparkSession, folder: str) -> DayTable:
-    """The trace store of a job's folder, which lies in ``<folder>/traces``."""
-    return DayTable(spark, under(folder, "traces"), schemas.TRACES, sort_by=("ts",))
+@dataclass(frozen=True)
+class TieredStore:
+    """The hot and the cold tier of a folder's traces, read and changed as one table.
+
+    Each day lives in exactly one tier. While it is being moved both hold it, and the hot one counts.
+    """
 
+    hot: DayTable
+    cold: DayTable
 
-def cold_store(spark: SparkSession, folder: str) -> DayTable:
-    """The tier that the old days of a folder's store are moved to, in ``<folder>/cold/traces``."""
-    return trace_store(spark, under(folder, "cold"))
+    @property
+    def spark(self) -> SparkSession:
+        return self.hot.spark
 
+    @property
+    def path(self) -> str:
+        return self.hot.path
 
-def read_tiers(hot: DayTable, cold: DayTable) -> DataFrame:
-    """The whole history as one table, with the ``tier`` in which each row was found.
+    def days(self) -> set[date]:
+        """The days of either tier, found without reading any data."""
+        return self.hot.days() | self.cold.days()
 
-    A day is in both tiers while it is being moved, or when traces for it have landed since.
-    A trace that is in both then comes from the hot one.
-    """
-    recent, archived = hot.read(), cold.read()
-    if shared_days := hot.days() & cold.days():
-        in_both = on_days(shared_days)
-        only_cold = KeySet(recent.where(in_both), "trace_id").drop(archived.where(in_both))
-        archived = archived.where(~in_both).unionByName(only_cold)
-    return stack([recent.withColumn("tier", F.lit("hot")), archived.withColumn("tier", F.lit("cold"))])
+    def cold_days(self) -> set[date]:
+        """The days that are read from the cold tier."""
+        archived = self.cold.days()
+        return archived and archived - self.hot.days()
+
+    def by_tier(self, days: Collection[date]) -> list[tuple[DayTable, set[date]]]:
+        """Each tier that is home to some of ``days``, with those days. A new day is hot."""
+        cold = self.cold_days().intersection(days)
+        return [(tier, own) for tier, own in ((self.cold, cold), (self.hot, set(days) - cold)) if own]
+
+    def read_with_tier(self) -> DataFrame:
+        """The whole history, with the ``tier`` in which each row was found."""
+        recent = self.hot.read().withColumn("tier", F.lit("hot"))
+        if archived := self.cold_days():
+            return recent.unionByName(self.cold.read_days(archived).withColumn("tier", F.lit("cold")))
+        return recent
+
+    def read(self) -> DataFrame:
+        """The whole history."""
+        return self.read_with_tier().drop("tier")
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of ``days``, touching no other day's files."""
+        return self.read().where(on_days(days))
 
+    def data_files(self) -> DataFrame:
+        """The files that :meth:`read` uses, as :meth:`DayTable.data_files` lists them."""
+        return stack([self.hot.data_files(), self.cold.data_files().where(on_days(self.cold_days()))])
 
-def open_or_copy(spark: SparkSession, data_dir: str, folder: str, drop_copies: bool = False) -> DayTable:
+    def rewrite(self, rows: Callable[[set[date]], DataFrame], days: Collection[date]) -> None:
+        """Give ``days`` new content where they live. ``rows`` makes that of one tier's days at a time."""
+        for tier, own in self.by_tier(days):
+            tier.rewrite(rows(own), own)
+
+    def append(self, stored: DataFrame, days: Collection[date]) -> None:
+        """Add those of the rows that fall on ``days``, as new files where each day lives."""
+        for tier, own in self.by_tier(days):
+            tier.append(stored.where(on_days(own)))
+
+    def finish_rewrites(self) -> None:
+        """Complete the rewrites that an earlier run staged in either tier."""
+        self.hot.finish_rewrites()
+        self.cold.finish_rewrites()
+
+
+def trace_store(spark: SparkSession, folder: str) -> TieredStore:
+    """The store of a job's folder, whose tiers lie in ``<folder>/traces`` and ``<folder>/cold/traces``."""
+    paths = (under(folder, "traces"), under(folder, "cold", "traces"))
+    return TieredStore(*(DayTable(spark, path, schemas.TRACES, sort_by=("ts",)) for path in paths))
+
+
+def open_or_copy(spark: SparkSession, data_dir: str, folder: str, drop_copies: bool = False) -> TieredStore:
     """The trace store of ``folder`` as it is or, if there is none yet, a copy of a data folder's traces."""
     store = trace_store(spark, folder)
     marker = under(store.path, "_COPY")
     if not files.exists(spark, store.path) or files.read_marker(spark, marker) == "started":
         traces = read_traces(spark, data_dir)
         files.write_marker(spark, marker, "started")
-        store.write(traces.distinct() if drop_copies else traces)
+        store.hot.copy(traces.distinct() if drop_copies else traces)
         files.write_marker(spark, marker, "finished")
     return store
 
@@ -72,8 +125,7 @@ def read_traces(spark: SparkSession, data_dir: str, period: Period = ALL_DAYS) -
     """A data folder's traces with their ``date``: a plain table, or a store with its cold tier."""
     if not holds_store(spark, data_dir):
         return period.of(with_date(read_table(spark, data_dir, "traces")))
-    hot, cold = trace_store(spark, data_dir), cold_store(spark, data_dir)
-    return period.of(read_tiers(hot, cold).drop("tier") if files.exists(spark, cold.path) else hot.read())
+    return period.of(trace_store(spark, data_dir).read())
 
 
 def read_traces_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,30 +134,34 @@ def read_traces_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_as_stored(spark, data_dir, "traces")
     store = trace_store(spark, data_dir)
     in_files = spark.read.parquet(store.path, mergeSchema=True).columns
-    return read_traces(spark, data_dir).select(*(name for name in store.columns.names if name in in_files))
+    return read_traces(spark, data_dir).select(*(name for name in schemas.TRACES.names if name in in_files))
 
 
-def layout(store: DayTable) -> DataFrame:
-    """One row on what a fresh read of the store finds: rows, days, data files and their size."""
-    rows = store.read().groupBy("date").count()
-    contents = rows.selectExpr(
+def layout(traces: DataFrame, data_files: DataFrame) -> DataFrame:
+    """One row on what a read of some traces finds: rows, days, and the data files with their size."""
+    contents = traces.groupBy("date").count().selectExpr(
         "coalesce(sum(count), 0) as total_traces",
         "min(date) as first_date",
         "max(date) as last_date",
         "coalesce(bigint(datediff(max(date), min(date))) + 1, 0) as n_days",
         "count(*) as n_partitions",
     )
-    # This source lists files without opening them, and skips markers and checksums.
-    data_files = store.spark.read.format("binaryFile").load(store.path)
     footprint = data_files.selectExpr("count(*) as n_files", "coalesce(sum(length), 0) as bytes")
     return side_by_side([contents, footprint]).withColumn("gb", F.expr("bytes / 1e9"))
 
 
-def publish_layout(store: DayTable, elapsed_s: float, folder: str) -> DataFrame:
-    """Write the store's layout as JSON, with the time that writing the store took."""
+def trace_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files behind :func:`read_traces`, each with its ``length``."""
+    if holds_store(spark, data_dir):
+        return trace_store(spark, data_dir).data_files()
+    return table_files(spark, data_dir, "traces")
+
+
+def publish_layout(store: TieredStore, rows_taken: int, elapsed_s: float, folder: str) -> DataFrame:
+    """Write the layout of both tiers as JSON, with how fast this run took in its rows."""
     timing = {
         "path": F.lit(store.path),
         "elapsed_s": F.lit(elapsed_s),
-        "rows_per_s": F.try_divide("total_traces", F.lit(elapsed_s)),
+        "rows_per_s": F.try_divide(F.lit(rows_taken), F.lit(elapsed_s)),
     }
-    return LAYOUT.publish(layout(store).withColumns(timing), folder)
+    return LAYOUT.publish(layout(store.read(), store.data_files()).withColumns(timing), folder)

@@ -1,19 +1,25 @@
 """Running aggregates of the trace and delivery streams.
 
-None of them sets a watermark, as a row counts however late it comes. The state is one entry per
-group, and one id per trace where redeliveries must be recognised.
+None of them sets a watermark, as a row counts however late it comes. The state is at most one entry
+per group; redelivered traces are recognised from a table of ids, not from the state.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.billing import status_of_flags
-from fleetgauge.functions.calendar import start_of, with_date
+from fleetgauge.functions.calendar import days_of, start_of, with_date
 from fleetgauge.functions.measures import RATES, measures
 from fleetgauge.functions.numeric import sum_or_zero
 from fleetgauge.functions.quality import with_quality
+from fleetgauge.session import run_together
+from fleetgauge.sources.day_table import DayTable, on_days
+from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
-from fleetgauge.streaming.redelivery import first_arrivals
+from fleetgauge.sources.schemas import schema_of
+from fleetgauge.sources.scratch import stored_copy
+from fleetgauge.streaming.batch_table import BatchTable
+from fleetgauge.streaming.runner import StreamJob
 
 HOURLY_KEYS = ("hour_start", "model", "tenant")
 
@@ -30,12 +36,38 @@ SCORECARD = Report(
 )
 
 
-def hourly_cube(traces: DataFrame) -> DataFrame:
-    """Counts and sums per hour, model and tenant, in which a redelivered trace counts once."""
+def keep_hourly_cube(job: StreamJob) -> DataFrame:
+    """Keep counts and sums per hour, model and tenant, in which a redelivered trace counts once.
+
+    Each batch stores the ids and the cells of its new traces. The cube's days that it touches are
+    then added up again from all batches' cells, so repeating a batch is harmless.
+    """
     counted = ("is_error", "is_timeout", "is_hallucination", "total_tokens", "cost_usd")
-    unseen = first_arrivals(traces.select("trace_id", "ts", "model", "tenant", *counted))
+    traces = with_date(job.read("traces").select("trace_id", "ts", "model", "tenant", *counted))
+    columns = _hourly_cells(traces).drop("date").schema
+    sums = [F.sum(name).alias(name) for name in columns.names if name not in HOURLY_KEYS]
+    ids = BatchTable(job.spark, under(job.folder, "counted_traces"), schema_of(trace_id="long"))
+    parts = BatchTable(job.spark, under(job.folder, "hourly_cells_by_batch"), columns)
+    cube = DayTable(job.spark, under(job.folder, "live_hourly_cube"), columns, HOURLY_KEYS)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with stored_copy(job.spark, ids.first_arrivals(batch, batch_id)) as unseen:
+            *_, days = run_together(
+                job.spark,
+                lambda: ids.write(unseen, batch_id),
+                lambda: parts.write(_hourly_cells(unseen), batch_id),
+                lambda: days_of(unseen),
+            )
+        if days:
+            cube.write(parts.read().where(on_days(days)).groupBy("date", *HOURLY_KEYS).agg(*sums))
+
+    job.each_batch(traces, "live_hourly_cube", add)
+    return cube.read()
+
+
+def _hourly_cells(traces: DataFrame) -> DataFrame:
     cells = (
-        unseen.withColumn("hour_start", start_of("hour"))
+        traces.withColumn("hour_start", start_of("hour"))
         .groupBy(*HOURLY_KEYS)
         .agg(
             F.expr("count(*) as traces"),

@@ -4,6 +4,8 @@ Each takes an ``output_dir`` for its tables and its progress; without one it use
 shared scratch space. Run again on the same folder, it takes up only the files that are new.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.calendar import with_date
@@ -14,7 +16,6 @@ from fleetgauge.sources.schemas import RELEASE_SCORES
 from fleetgauge.sources.tables import read_hedge_terms, read_table
 from fleetgauge.sources.trace_store import read_traces, trace_store
 from fleetgauge.streaming import live_drift, live_metrics, review_match
-from fleetgauge.streaming.redelivery import first_arrivals
 from fleetgauge.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
@@ -36,9 +37,7 @@ def stream_hourly_cube(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep an hourly cube by model and tenant, which dashboards can read between batches."""
-    job = StreamJob(spark, data_dir, output_dir, pace)
-    cube = live_metrics.hourly_cube(job.read("traces"))
-    return job.keep_current(cube, "live_hourly_cube", live_metrics.HOURLY_KEYS).drop("date")
+    return live_metrics.keep_hourly_cube(StreamJob(spark, data_dir, output_dir, pace)).drop("date")
 
 
 def stream_requests_per_minute(
@@ -65,9 +64,9 @@ def stream_inline_scoring(
     job = StreamJob(spark, data_dir, output_dir, pace)
     releases = read_releases(spark, data_dir)
     featured = with_features(job.read("traces").where("status = 'ok'"), read_hedge_terms(spark, data_dir))
-    unseen = with_date(first_arrivals(featured.select("trace_id", "ts", *FEATURES)))
-    scores = job.append(unseen, "inline_scores", RELEASE_SCORES, lambda batch: score_when_live(batch, releases))
-    return scores.drop("date")
+    narrow = with_date(featured.select("trace_id", "ts", *FEATURES))
+    score = partial(score_when_live, releases=releases)
+    return job.append(narrow, "inline_scores", RELEASE_SCORES, score, each_trace_once=True).drop("date")
 
 
 def stream_drift_alerts(

@@ -5,13 +5,14 @@ streams in its state for good. Instead both go into a day-partitioned log, and e
 its own traces again from the days around it.
 
 A trace with many scores and many reviews has as many pairs as their product. So the table holds a
-row per score and verdict, with the number of ``pairs`` that the row stands for.
+row per score and verdict, with the number of ``pairs`` that the row stands for, and
+:func:`reviews_of_score` reads those pairs' reviews from the log.
 """
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.calendar import days_of, with_date
@@ -20,7 +21,7 @@ from fleetgauge.operators.joins import KeySet, stack
 from fleetgauge.operators.running import running_totals
 from fleetgauge.sources.day_table import DayTable, on_days
 from fleetgauge.sources.files import under
-from fleetgauge.sources.schemas import SCORE_LOG, extended
+from fleetgauge.sources.schemas import SCORE_LOG, TRACE_REVIEWS, extended, schema_of
 from fleetgauge.streaming.runner import StreamJob
 
 MATCH_DAYS = 3
@@ -32,7 +33,7 @@ FLAG_THRESHOLD = 0.5
 def match_streams(job: StreamJob) -> DataFrame:
     """Keep the table of matched pairs current with both streams; return it once they end."""
     events = as_events(job.read("score_log"), job.read("trace_reviews"))
-    log = DayTable(job.spark, under(job.folder, "score_and_review_log"), events.drop("date").schema, ("trace_id",))
+    log = _event_log(job.spark, job.folder)
     columns = extended(SCORE_LOG, verdict="boolean", pairs="long")
     matched = DayTable(job.spark, under(job.folder, "matched_pairs"), columns, ("trace_id",))
 
@@ -46,6 +47,15 @@ def match_streams(job: StreamJob) -> DataFrame:
     return matched.read()
 
 
+def reviews_of_score(spark: SparkSession, folder: str, trace_id: int, scored_at: datetime) -> DataFrame:
+    """The reviews that a score in the matched table of ``folder`` is paired with, from four days of the log."""
+    since = f"timestamp_ntz'{scored_at.isoformat()}'"
+    nearby = _event_log(spark, folder).read_days(_shifted([scored_at.date()], range(MATCH_DAYS + 1)))
+    reviews = nearby.where((F.col("trace_id") == trace_id) & F.col("verdict").isNotNull())
+    in_time = reviews.where(f"moment between {since} and {since} + interval {MATCH_DAYS} days")
+    return in_time.withColumnRenamed("moment", "reviewed_at").select(TRACE_REVIEWS.names).distinct()
+
+
 def as_events(score_log: DataFrame, reviews: DataFrame) -> DataFrame:
     """Usable scores and reviews as one series of events, each at its ``moment`` and ``date``."""
     scores = score_log.where("score is not null").withColumnRenamed("scored_at", "moment")
@@ -82,5 +92,11 @@ def daily_precision(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("scorer", "date").agg(*counts).withColumns(confusion_rates()).drop("f1")
 
 
+def _event_log(spark: SparkSession, folder: str) -> DayTable:
+    scores = schema_of(trace_id="long", moment="timestamp_ntz", scorer="string", score="double")
+    columns = extended(scores, review_id="long", reviewer="string", verdict="boolean")
+    return DayTable(spark, under(folder, "score_and_review_log"), columns, ("trace_id",))
+
+
 def _shifted(days: Iterable[date], offsets: range) -> set[date]:
     return {day + timedelta(days=offset) for day in days for offset in offsets}

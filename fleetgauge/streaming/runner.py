@@ -5,15 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.sources.day_table import DayTable, partitioned_writer
+from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.files import exists, under
 from fleetgauge.sources.reports import Report
-from fleetgauge.sources.schemas import conform, extended
 from fleetgauge.sources.scratch import new_folder, stored_copy
-from fleetgauge.sources.tables import no_rows, read_if_present, stream_table
+from fleetgauge.sources.tables import no_rows, stream_table
+from fleetgauge.streaming.batch_table import BatchTable
 
 
 @dataclass(frozen=True)
@@ -71,21 +70,21 @@ class StreamJob:
         return report.read(self.spark, self.folder)
 
     def append(
-        self, stream: DataFrame, name: str, columns: StructType, make_rows: Callable[[DataFrame], DataFrame]
+        self,
+        stream: DataFrame,
+        name: str,
+        columns: StructType,
+        make_rows: Callable[[DataFrame], DataFrame],
+        each_trace_once: bool = False,
     ) -> DataFrame:
-        """Add rows made from each batch to a table of ``date`` and ``columns``; return it once it ends.
-
-        Within a day each batch has a folder of its own, which a repeat of the batch replaces.
-        """
-        path = under(self.folder, name)
-        schema = extended(columns, date="date", batch_id="long")
+        """Add rows made from each batch to a table of ``date`` and ``columns``; return it once it ends."""
+        table = BatchTable(self.spark, under(self.folder, name), columns)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            rows = conform(make_rows(batch).withColumn("batch_id", F.lit(batch_id)), schema)
-            partitioned_writer(rows, ["date", "batch_id"], []).parquet(path, "overwrite")
+            table.write(make_rows(table.first_arrivals(batch, batch_id) if each_trace_once else batch), batch_id)
 
         self.each_batch(stream, name, write)
-        return read_if_present(self.spark, path, schema).drop("batch_id")
+        return table.read()
 
     def _hand_over(self, apply: Callable[[DataFrame, int], object], batch: DataFrame, batch_id: int) -> None:
         """Pass a batch on through scratch space.

@@ -24,6 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """Ten thousand traces over sixty days, with a drift that sets in at the cutover."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -41,22 +41,24 @@ def tfidf_matrix(texts, is_baseline):
     return matrix / np.where(lengths > 0, lengths, 1), terms
 
 
-def text_scores(texts, is_baseline):
+def text_scores(texts, is_baseline, floor=1e-6):
     matrix, _ = tfidf_matrix(texts, is_baseline)
     direction = np.abs(np.linalg.svd(matrix[is_baseline], full_matrices=False).Vh[0])
     scores = np.array([math.fsum(row * direction) for row in matrix])
-    return np.where(scores < 1e-6, 0.0, scores)
+    return np.where(scores < floor, 0.0, scores)
 
 
-def drift_timeline(rows, values):
-    """Rows of date, n, mean, PSI, KL, alert and watch."""
-    values, is_baseline = np.asarray(values), baseline_mask(rows)
-    ordered = np.sort(values[is_baseline])
-    edges = np.interp(np.arange(1, 10) * (len(ordered) - 1) / 10, np.arange(len(ordered)), ordered)
+def decile_shares(baseline):
+    """A function that gives some values' floored shares of the baseline's ten bins."""
+    edges = np.interp(np.arange(1, 10) * (len(baseline) - 1) / 10, np.arange(len(baseline)), np.sort(baseline))
+    return lambda some: np.maximum(np.bincount((some[:, None] >= edges).sum(axis=1), minlength=10) / len(some), 1e-6)
 
-    def shares(some):
-        return np.maximum(np.bincount((some[:, None] >= edges).sum(axis=1), minlength=10) / len(some), 1e-6)
 
+def drift_timeline(rows, values):
+    """Rows of date, n, mean, PSI, KL, alert and watch."""
+    values = np.asarray(values)
+    ordered = np.sort(values[baseline_mask(rows)])
+    shares = decile_shares(ordered)
     days = np.array([each["ts"].date() for each in rows])
     timeline = []
     for day in sorted(set(days)):

@@ -47,7 +47,7 @@ def test_rollups_follow_a_store_through_corrections_and_expiry(spark, tmp_path,
 
     feed = [delivery(1, 4, ts=at(2), latency_ms=9.0), delivery(2, 5, ts=at(3))]
     merge_feed(table_frame(spark, "request_feed", feed), table_frame(spark, "fleet_models"), out)
-    store.retire(at(0).date())
+    store.hot.retire(at(0).date())
     whole_history = write_tables(tmp_path / "end", traces=untouched + feed)
     assert_matches_sql(daily_rollup_refresh(spark, out, out), DAILY_ROLLUP_REFRESH, whole_history)
     assert rewritten(before, data_files(f"{out}/daily_rollups")) == ["2026-01-02", "2026-01-03", "2026-01-04"]
@@ -114,3 +114,12 @@ def test_models_share_a_direction_and_each_is_judged_on_its_own_bins(spark, tmp_
     (unjudged,) = (row for row in found if row.model == "late")
     assert (unjudged.n, unjudged.psi, unjudged.alert) == (32, None, False)
     assert unjudged.score_mean == pytest.approx(sum(scores) / 32, rel=1e-5)
+
+
+def test_busy_days_are_measured_whole(spark, tmp_path):
+    traces = [trace(i, ts=at(i % 3), response=BOATS[i % 4]) for i in range(9_600)]
+    data_dir = write_tables(tmp_path, traces=traces[:50])
+    for first in range(40):
+        add_file(data_dir, "traces", traces[first::40])
+    for job in (daily_drift_check, model_response_drift):
+        assert [day.n for day in job(spark, data_dir).collect()] == [3_200] * 3

@@ -1,5 +1,7 @@
 """Changing a store: in pieces, twice, and after a stop, always with the same outcome."""
 
+from pathlib import Path
+
 import pytest
 
 from fleetgauge.functions.calendar import with_date
@@ -8,10 +10,10 @@ from fleetgauge.plans.ingest.cubes import UsageCubes
 from fleetgauge.plans.ingest.layouts import TenantStore
 from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.schemas import REQUEST_FEED
-from fleetgauge.sources.trace_store import open_or_copy, read_tiers, read_traces, trace_store
+from fleetgauge.sources.trace_store import open_or_copy, read_traces, trace_store
 from tests.support.compare import assert_matches_sql, assert_same_rows, data_files, plan_of, run_sql
 from tests.support.stops import stopped_at
-from tests.support.tables import at, delivery, table_frame, trace, write_tables
+from tests.support.tables import add_file, at, delivery, listed_model, table_frame, trace, write_tables
 
 
 def merge(spark, deliveries, folder):
@@ -19,12 +21,18 @@ def merge(spark, deliveries, folder):
     return landing.merge_feed(feed, table_frame(spark, "fleet_models"), folder)
 
 
+def tiers_of(store):
+    return sorted(store.read_with_tier().select("trace_id", "tier").collect())
+
+
 def changed_days(before, after):
     return sorted(int(day[-2:]) for day in after if after[day] != before.get(day))
 
 
 def test_landing_after_a_stop_accounts_for_every_delivery_once(spark, brief, brief_dir, out):
-    with stopped_at(DayTable, "rewrite"):
+    with stopped_at(DayTable, "append"):
+        queries.land_traces(spark, brief_dir, out)
+    with stopped_at(DayTable, "append", after=True):
         queries.land_traces(spark, brief_dir, out)
     queries.land_traces(spark, brief_dir, out)
     written = data_files(f"{out}/traces")
@@ -51,7 +59,7 @@ def test_a_feed_in_pieces_and_newest_first_merges_like_the_whole(spark, brief, b
 
 def test_only_days_that_gain_lose_or_change_a_trace_are_rewritten(spark, out):
     store = trace_store(spark, out)
-    store.write(with_date(table_frame(spark, "traces", [trace(day, ts=at(day - 1)) for day in range(1, 7)])))
+    store.hot.write(with_date(table_frame(spark, "traces", [trace(day, ts=at(day - 1)) for day in range(1, 7)])))
     before = data_files(store.path)
     feed = [
         delivery(1, 1, ts=at(0)),
@@ -101,34 +109,82 @@ def test_rebuild_touches_one_day_and_survives_a_stop(spark, brief_dir, out):
 
 
 def test_history_stays_whole_while_days_move_to_the_cold_tier(spark, brief_dir, out):
-    hot, cold = trace_store(spark, out), trace_store(spark, f"{out}/cold")
+    store = trace_store(spark, out)
     history = read_traces(spark, brief_dir).collect()
     with stopped_at(DayTable, "retire", call=3):
         queries.cold_tier_lifecycle(spark, brief_dir, out)
-    assert_same_rows(read_tiers(hot, cold).drop("tier").collect(), history, tolerance=0)
+    assert_same_rows(store.read().collect(), history, tolerance=0)
 
     assert_matches_sql(queries.cold_tier_lifecycle(spark, brief_dir, out), queries_sql.COLD_TIER_LIFECYCLE, brief_dir)
-    assert_same_rows(read_tiers(hot, cold).drop("tier").collect(), history, tolerance=0)
-    assert hot.retired_folders() == [hot.folder_of(day) for day in sorted(cold.days())]
-    assert upkeep.archive_expired_days(hot, cold) == []
+    assert_same_rows(store.read().collect(), history, tolerance=0)
+    assert store.hot.retired_folders() == [store.hot.folder_of(day) for day in sorted(store.cold.days())]
+    assert upkeep.archive_expired_days(store) == []
+
 
+def test_a_late_trace_adds_a_file_where_its_day_lives_and_touches_no_other(spark, out):
+    store = merge(spark, [delivery(1, 1), delivery(2, 2, ts=at(40))], out)
+    upkeep.archive_expired_days(store)
+    before = set(Path(out).rglob("date=*/*.parquet"))
+    merge(spark, [delivery(3, 3), delivery(4, 4, ts=at(40))], out)
+    assert tiers_of(store) == [(1, "cold"), (2, "hot"), (3, "cold"), (4, "hot")]
+    after = set(Path(out).rglob("date=*/*.parquet"))
+    assert before < after and len(after - before) == 2
 
-def test_a_trace_that_lands_on_a_cold_day_joins_that_day(spark, out):
-    hot, cold = merge(spark, [delivery(1, 1), delivery(2, 2, ts=at(40))], out), trace_store(spark, f"{out}/cold")
-    upkeep.archive_expired_days(hot, cold)
-    merge(spark, [delivery(3, 3)], out)
-    assert read_tiers(hot, cold).count() == 3
-    upkeep.archive_expired_days(hot, cold)
-    placed = read_tiers(hot, cold).select("trace_id", "tier").collect()
-    assert sorted(placed) == [(1, "cold"), (2, "hot"), (3, "cold")]
+
+@pytest.mark.parametrize(("stopped_before", "found_meanwhile"), [(1, [1, 2, 3]), (2, [2, 2, 3])])
+def test_traces_that_swap_tiers_end_up_once_each_after_a_stop(spark, out, stopped_before, found_meanwhile):
+    store = merge(spark, [delivery(1, 1), delivery(2, 2, ts=at(40)), delivery(3, 3, ts=at(40))], out)
+    upkeep.archive_expired_days(store)
+    swap = [delivery(4, 1, ts=at(40)), delivery(5, 2)]
+    with stopped_at(DayTable, "rewrite", call=stopped_before):
+        merge(spark, swap, out)
+    assert [trace_id for trace_id, _ in tiers_of(store)] == found_meanwhile
+    assert tiers_of(merge(spark, swap, out)) == [(1, "hot"), (2, "cold"), (3, "hot")]
+
+
+def test_cold_days_are_rebuilt_in_place_and_return_when_they_are_the_latest(spark, out):
+    store = merge(spark, [delivery(1, 1), delivery(2, 2, ts=at(40))], out)
+    upkeep.archive_expired_days(store)
+    upkeep.rebuild_day(store, at(0).date(), table_frame(spark, "fleet_models", [listed_model("small", 1e4, 0.0, 1)]))
+    assert store.cold.read().first().cost_usd == 1
+    upkeep.archive_expired_days(merge(spark, [delivery(3, 2, ts=at(1))], out))
+    assert tiers_of(store) == [(1, "hot"), (2, "hot")] and store.cold.days() == set()
 
 
 def test_a_day_whose_cold_copy_is_wrong_stays_hot(spark, out, monkeypatch):
-    hot = merge(spark, [delivery(1, 1), delivery(2, 2, ts=at(40))], out)
+    store = merge(spark, [delivery(1, 1), delivery(2, 2, ts=at(40))], out)
     monkeypatch.setattr(DayTable, "rewrite", lambda table, rows, days: table.write(rows.replace("north", "nort")))
     with pytest.raises(RuntimeError, match="cold copy of 2026-01-01"):
-        upkeep.archive_expired_days(hot, trace_store(spark, f"{out}/cold"))
-    assert hot.read().count() == 2
+        upkeep.archive_expired_days(store)
+    assert store.hot.read().count() == 2
+
+
+def test_verdicts_hold_for_traces_that_land_or_succeed_later(spark, out):
+    merge(spark, [delivery(1, 1, errored=True), delivery(2, 3)], out)
+    reviews = [{"review_id": 10 * i, "trace_id": i, "reviewed_at": at(1), "verdict": True} for i in (1, 2, 3)]
+    labels.merge_reviews(table_frame(spark, "trace_reviews", reviews), out)
+    for _ in range(2):
+        store = merge(spark, [delivery(3, 1, flagged=None), delivery(4, 2), delivery(5, 3, errored=True)], out)
+        history = sorted(labels.label_history(store).collect())
+        assert history == [(1, None, True, 10), (2, False, True, 20), (3, False, False, None)]
+
+
+def test_the_stored_copy_follows_its_table_and_keeps_what_was_merged(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "data", traces=[trace(1), trace(2), trace(3, ts=at(40))])
+    queries.store_layout_summary(spark, data_dir, out)
+    store = merge(spark, [delivery(1, 2, ts=at(40)), delivery(2, 9)], out)
+    review = {"review_id": 1, "trace_id": 1, "reviewed_at": at(1), "verdict": True}
+    upkeep.archive_expired_days(labels.merge_reviews(table_frame(spark, "trace_reviews", [review]), out))
+    untouched = data_files(store.path)
+
+    add_file(data_dir, "traces", [trace(4)])
+    summary = queries.store_layout_summary(spark, data_dir, out).first()
+    assert tiers_of(store) == [(1, "cold"), (2, "hot"), (3, "hot"), (4, "cold"), (9, "cold")]
+    assert store.read().where("is_hallucination").select("trace_id").collect() == [(1,)]
+    assert data_files(store.path) == untouched
+    in_use = untouched["date=2026-02-10"] + data_files(store.cold.path)["date=2026-01-01"]
+    assert (summary.total_traces, summary.n_files) == (5, len(in_use))
+    assert summary.bytes == sum(path.stat().st_size for path in in_use)
 
 
 def test_cubes_catch_up_after_a_stop_and_the_days_are_the_sum_of_their_hours(spark, brief_dir, out):

@@ -4,25 +4,21 @@ from unittest import mock
 
 import pytest
 
-from fleetgauge.operators import logistic, svd
+from fleetgauge.operators import lanczos, logistic, svd
 from fleetgauge.plans.detection.queries import detector_holdout_scores
-from fleetgauge.plans.drift.queries import daily_response_sample, response_drift_scores
+from fleetgauge.plans.drift.queries import daily_response_sample, response_drift_job, response_drift_scores
 from fleetgauge.plans.metrics.queries import metrics_by_model
 from tests.support.compare import assert_same_rows
-
-
-def lose_executor_data(spark):
-    """Leave the session as it would be once all of its executors had been replaced."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    for rdd_id in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.support.stops import lose_executor_data
 
 
 @pytest.mark.parametrize(
     ("query", "operator", "one_pass"),
-    [(response_drift_scores, svd, "_gram_times"), (detector_holdout_scores, logistic, "_loss_derivatives")],
+    [
+        (response_drift_scores, lanczos, "_with_image"),
+        (response_drift_job, svd, "_gram_times"),
+        (detector_holdout_scores, logistic, "_loss_derivatives"),
+    ],
 )
 def test_a_fit_goes_on_after_a_loss_between_its_passes(spark, brief_dir, query, operator, one_pass):
     undisturbed = getattr(operator, one_pass)

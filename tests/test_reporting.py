@@ -10,13 +10,16 @@ from fleetgauge.plans.audits import validation
 from fleetgauge.plans.audits.queries import dataset_validation_suite
 from fleetgauge.plans.detection import evaluation
 from fleetgauge.plans.drift import monitor
+from fleetgauge.plans.ingest import queries as ingest
 from fleetgauge.plans.metrics import queries_sql as metrics_sql
 from fleetgauge.plans.metrics import reports
-from fleetgauge.plans.reporting import full_report, panels, publishing, queries, queries_sql
+from fleetgauge.plans.reporting import full_report, nightly, panels, publishing, queries, queries_sql
+from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.schemas import MissingColumnsError
+from fleetgauge.sources.trace_store import LAYOUT, trace_store
 from tests.support.compare import assert_matches_sql
 from tests.support.stops import stopped_at
-from tests.support.tables import add_file, table_frame, trace
+from tests.support.tables import add_file, at, delivery, table_frame, trace, write_tables
 
 ROLLUP_STATEMENTS = {
     reports.OVERVIEW: metrics_sql.FLEET_OVERVIEW,
@@ -68,7 +71,55 @@ def test_headline_repeats_the_written_reports(spark, report_run):
     assert all(headline[f"clf_{name}"] == classifier[name] for name in ("precision", "recall", "f1"))
     assert (classifier.n_train, classifier.n_test) == (210, 90)
     timings = dict(full_report.TIMINGS.read(spark, folder).collect())
-    assert timings.keys() == {"metrics", "drift", "detector", "scorecard"}
+    others = {"drift_sample", "drift_timeline", "eval_sample", "detector", "scorecard"}
+    assert timings.keys() == {report.name for report in reports.ROLLUPS} | others
+
+
+def test_too_few_labels_stop_the_full_report_once_the_rest_is_written(spark, tmp_path, out):
+    with pytest.raises(evaluation.TooFewLabelsError, match="two traces of each label"):
+        queries.full_report_run(spark, write_tables(tmp_path / "data", traces=[trace(1), trace(2)]), out)
+    assert reports.FLEET.read(spark, f"{out}/reports").first().total_traces == 2
+
+
+def test_tiles_describe_a_plain_table_without_copying_it(spark, brief_dir, out):
+    with mock.patch.object(DayTable, "_publish", side_effect=AssertionError("wrote a store")):
+        queries.dashboard_tiles(spark, brief_dir, out)
+    assert panels.TILES.read(spark, out).collect()[-1].caption == "7 daily partitions, 0.00 GB of Parquet"
+
+
+def test_one_store_serves_landing_review_archiving_correction_replay_and_publishing(spark, tmp_path, out):
+    feed = [delivery(1, 1), delivery(2, 2), delivery(3, 3, ts=at(1)), delivery(4, 4, ts=at(40))]
+    review = {"review_id": 7, "trace_id": 2, "reviewed_at": at(2), "verdict": True}
+    data_dir = write_tables(tmp_path / "data", request_feed=feed, trace_reviews=[review])
+    ingest.land_traces(spark, data_dir, out)
+    ingest.merge_review_labels(spark, data_dir, out)
+    ingest.cold_tier_lifecycle(spark, data_dir, out)
+    add_file(data_dir, "trace_reviews", [review | {"review_id": 8, "trace_id": 3}])
+    ingest.merge_review_labels(spark, data_dir, out)
+    add_file(data_dir, "request_feed", [delivery(5, 1, ts=at(40))])
+    assert ingest.upsert_feed_into_store(spark, data_dir, out).count() == 4
+    assert [day.traces for day in queries.land_report_and_publish(spark, data_dir, out).collect()] == [1, 1, 2]
+
+    add_file(data_dir, "request_feed", [delivery(6, 5, ts=at(41))])
+    assert [day.traces for day in queries.land_report_and_publish(spark, data_dir, out).collect()] == [1, 1, 2, 1]
+    stored = trace_store(spark, out).read_with_tier()
+    assert sorted(stored.select("trace_id", "tier", "is_hallucination").collect()) == [
+        (trace_id, "cold" if trace_id in (2, 3) else "hot", trace_id in (2, 3)) for trace_id in range(1, 6)
+    ]
+    layout = LAYOUT.read(spark, out).first()
+    assert (layout.total_traces, layout.n_partitions, layout.n_files) == (5, 4, len(stored.inputFiles()))
+
+
+def test_the_nightly_run_resumes_and_takes_up_a_feed_that_comes_after_its_reviews(spark, brief, tmp_path, out):
+    data_dir = write_tables(tmp_path / "data", **brief | {"request_feed": brief["request_feed"][::2]})
+    with stopped_at(nightly, "publish_layout"):
+        queries.tiered_store_nightly_run(spark, data_dir, out)
+    add_file(data_dir, "request_feed", brief["request_feed"][1::2])
+    result = queries.tiered_store_nightly_run(spark, data_dir, out)
+    assert_matches_sql(result, queries_sql.TIERED_STORE_NIGHTLY_RUN, data_dir)
+    overview = reports.OVERVIEW.read(spark, f"{out}/reports").first()
+    assert overview.total_traces == LAYOUT.read(spark, out).first().total_traces == result.count()
+    assert full_report.TIMINGS.read(spark, f"{out}/reports").count() == 11
 
 
 def test_publishing_resumes_without_redoing_finished_stages(spark, odd_dir, out):

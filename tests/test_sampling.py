@@ -16,7 +16,7 @@ from fleetgauge.plans.drift.queries import daily_response_sample
 from fleetgauge.sources.trace_store import read_traces
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
-from tests.support.tables import frame
+from tests.support.tables import at, frame, trace, write_tables
 
 
 @pytest.fixture
@@ -82,6 +82,20 @@ def test_daily_sample_is_balanced(spark, odd, odd_dir):
     assert drawn == {day: min(size, 10) for day, size in available.items()}
 
 
+def test_a_days_sample_mirrors_its_hours_and_models_whatever_other_days_hold(spark, tmp_path):
+    busy = [trace(i, ts=at(0, min(i // 500, 9)), model="large" if i % 5 else "small") for i in range(12_000)]
+    alone = write_tables(tmp_path / "alone", traces=busy + busy[:2_000])
+    among_others = write_tables(tmp_path / "among", traces=[trace(-i, ts=at(1)) for i in range(1, 4_000)] + busy[::-1])
+    ids, again = (
+        sorted(row.trace_id for row in daily_response_sample(spark, folder).where("trace_id >= 0").collect())
+        for folder in (alone, among_others)
+    )
+    assert ids == again and len(set(ids)) == 3_000
+    for column in ("ts", "model"):
+        drawn, whole = Counter(busy[i][column] for i in ids), Counter(each[column] for each in busy)
+        assert all(abs(drawn[value] / 3_000 - count / 12_000) <= 0.05 for value, count in whole.items())
+
+
 def test_spot_check_mirrors_the_traffic_and_prices_its_rows(spark, sample_dir):
     sample = cost_spot_check(spark, sample_dir).collect()
     traces = brute_force.once_each(brute_force.stored_rows(sample_dir, "traces"))

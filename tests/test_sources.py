@@ -16,6 +16,7 @@ from fleetgauge.sources.day_table import DayTable
 from fleetgauge.sources.reports import Report
 from fleetgauge.sources.schemas import TRACES, MissingColumnsError
 from fleetgauge.sources.trace_store import open_or_copy, read_traces, trace_store
+from fleetgauge.streaming.batch_table import BatchTable
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.odd_fleet import TENANTS
 from tests.support.sessions import PLAIN_SHUFFLES, session_settings
@@ -28,7 +29,7 @@ DAYS = [at(day).date() for day in range(3)]
 @pytest.fixture
 def store(spark, out):
     """Traces 0 to 5, two on each of three days."""
-    table = trace_store(spark, out)
+    table = trace_store(spark, out).hot
     table.write(with_date(table_frame(spark, "traces", [trace(i, ts=at(i // 2)) for i in range(6)])))
     return table
 
@@ -59,11 +60,26 @@ def test_store_keeps_every_value_in_sorted_zstd_files_and_describes_them(spark,
 def test_a_day_of_nothing_but_copies_is_written_by_several_tasks(spark, out):
     copies = with_date(table_frame(spark, "traces", [trace(1)] * 4_000))
     with session_settings(spark, PLAIN_SHUFFLES):
-        trace_store(spark, out).write(copies.repartition(8))
+        trace_store(spark, out).hot.write(copies.repartition(8))
     (paths,) = data_files(f"{out}/traces").values()
     assert max(pq.ParquetFile(path).metadata.num_rows for path in paths) <= 1_000
 
 
+def test_a_write_computes_its_rows_once(spark, store, out):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = with_date(table_frame(spark, "traces", [trace(i, ts=at(i)) for i in range(2)]).mapInArrow(counted, TRACES))
+    store.replace(rows)
+    assert (computed.value, ids(store.read())) == (2, [0, 1])
+    BatchTable(spark, f"{out}/batches", TRACES).write(rows, batch_id=0)
+    assert computed.value == 4
+
+
 def test_rows_that_lack_a_column_are_refused(store):
     with pytest.raises(MissingColumnsError, match="status, regime"):
         store.write(store.read().drop("regime", "status"))
@@ -98,7 +114,7 @@ def test_upsert_replaces_by_key_and_adds_the_rest(spark, store):
 
 def test_only_a_half_filled_store_is_filled_again(spark, brief, brief_dir, store, out, tmp_path):
     assert open_or_copy(spark, brief_dir, out).read().count() == 6
-    with stopped_at(DayTable, "write"):
+    with stopped_at(DayTable, "copy"):
         open_or_copy(spark, brief_dir, str(tmp_path))
     assert open_or_copy(spark, brief_dir, str(tmp_path)).read().count() == len(brief["traces"])
 

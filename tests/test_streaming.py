@@ -1,6 +1,7 @@
 """Every stream ends with its batch result, though its input is shuffled and it stops on the way."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -98,3 +99,27 @@ def test_a_trace_with_millions_of_pairs_is_counted_without_forming_them(spark):
     pairs = review_match.matched_pairs(review_match.as_events(scores, reviews))
     assert pairs.count() == 8_000
     assert review_match.daily_precision(pairs).first()[2:] == (2_000_000, 6_000_000, 2_000_000, 6_000_000, 0.25, 0.5)
+
+
+def test_a_matched_scores_reviews_can_be_read_back(spark, tmp_path, out):
+    moments = [at(0, 11), at(0), at(3), at(3), at(3, minutes=1)]
+    reviews = [{"review_id": i, "trace_id": 1, "reviewed_at": ts, "verdict": i > 2} for i, ts in enumerate(moments)]
+    others = [reviews[1], reviews[1] | {"review_id": 8, "trace_id": 2}, reviews[1] | {"review_id": 9, "verdict": None}]
+    score = {"trace_id": 1, "scorer": "s", "score": 0.9, "scored_at": at(0)}
+    data_dir = write_tables(tmp_path / "data", score_log=[score], trace_reviews=reviews + others)
+    assert queries.stream_score_review_match(spark, data_dir, out).first()[2:4] == (1, 2)
+    assert sorted(row.review_id for row in review_match.reviews_of_score(spark, out, 1, at(0)).collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("query", [queries.stream_hourly_cube, queries.stream_inline_scoring])
+def test_recognising_copies_needs_no_state(spark, tmp_path, out, query):
+    assert query(spark, write_tables(tmp_path / "data", traces=[trace(1)] * 2), out).count() == 1
+    assert not list(Path(out, "_progress").glob("*/state"))
+
+
+def test_a_missing_table_or_a_store_is_refused_as_a_source(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        queries.stream_model_scorecard(spark, str(tmp_path / "nowhere"))
+    (tmp_path / "traces").mkdir()
+    with pytest.raises(FileNotFoundError, match="a store cannot be streamed"):
+        queries.stream_hourly_cube(spark, str(tmp_path))

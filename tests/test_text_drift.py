@@ -6,20 +6,22 @@ import numpy as np
 import pytest
 
 from fleetgauge.functions.text import HASH_BUCKETS
-from fleetgauge.operators import svd, tfidf
+from fleetgauge.operators import lanczos, svd, tfidf
 from fleetgauge.operators.tfidf import TfidfModel, count_terms
 from fleetgauge.plans.drift import monitor, queries, text
 from fleetgauge.settings import CUTOVER_DATE
 from fleetgauge.sources.trace_store import read_traces
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, data_files
-from tests.support.tables import frame
+from tests.support.sessions import PLAIN_SHUFFLES, largest_task, session_settings
+from tests.support.tables import at, frame, trace, write_tables
 
 
 @pytest.fixture(params=["broadcast vocabulary", "shuffled vocabulary"])
 def any_vocabulary(request, monkeypatch):
     if request.param == "shuffled vocabulary":
         monkeypatch.setattr(tfidf, "COMMON_TERMS", 40)
+        monkeypatch.setattr(lanczos, "BLOCK_CELLS", 500)
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +29,8 @@ def traces(odd):
     return brute_force.once_each(odd["traces"])
 
 
-def scores_of(traces, column):
-    return brute_force.text_scores([each[column] for each in traces], brute_force.baseline_mask(traces))
+def scores_of(traces, column, floor=1e-6):
+    return brute_force.text_scores([each[column] for each in traces], brute_force.baseline_mask(traces), floor)
 
 
 def baseline_svd(traces):
@@ -38,8 +40,8 @@ def baseline_svd(traces):
     return np.linalg.svd(matrix[is_baseline][:, used], full_matrices=False), np.array(terms)[used]
 
 
-def corpus(spark, texts, **columns):
-    return count_terms(frame(spark, trace_id=list(range(len(texts))), text=texts, **columns), "text")
+def corpus(spark, texts, hashed=False, **columns):
+    return count_terms(frame(spark, trace_id=list(range(len(texts))), text=texts, **columns), "text", hashed)
 
 
 def test_hashed_counts_keep_every_occurrence(spark, traces, odd_dir):
@@ -70,7 +72,7 @@ def test_scores_equal_a_dense_computation_and_equal_texts_tie(spark, traces, odd
 
 
 def test_prompt_timeline_equals_a_dense_computation(spark, traces, odd_dir):
-    expected = brute_force.drift_timeline(traces, scores_of(traces, "prompt"))
+    expected = brute_force.drift_timeline(traces, scores_of(traces, "prompt", floor=1e-12))
     assert_same_rows(queries.prompt_drift_timeline(spark, odd_dir).collect(), expected, 1e-7)
 
 
@@ -98,12 +100,65 @@ def test_groups_of_one_text_of_tied_directions_and_of_no_terms_are_fitted_togeth
 def test_a_search_that_hits_a_limit_still_finds_the_leading_vector(spark, traces, monkeypatch, limit, lowered):
     monkeypatch.setattr(svd, limit, lowered)
     texts = [each["prompt"] for each in traces[:60]]
-    scored = TfidfModel.fit_embedding(corpus(spark, texts)).score(corpus(spark, texts)).orderBy("trace_id").collect()
+    documents = corpus(spark, texts, hashed=True)
+    scored = TfidfModel.fit_embedding(documents).score(documents).orderBy("trace_id").collect()
     assert [row.score for row in scored] == pytest.approx(brute_force.text_scores(texts, np.ones(60, bool)), abs=1e-8)
 
 
+def test_a_term_that_the_baseline_never_saw_is_split_across_tasks_when_it_floods(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "COMMON_TERMS", 1)
+    model = TfidfModel.fit(corpus(spark, ["aa bb", "aa cc"]))
+    flood = count_terms(spark.range(32_000, numPartitions=16).selectExpr("id as trace_id", "'zz' as text"), "text")
+    with session_settings(spark, PLAIN_SHUFFLES):
+        assert largest_task(model._look_up(flood)) <= 8_000
+
+
+def test_prompts_keep_scores_too_small_to_count_for_responses(spark, tmp_path):
+    chain = ["aa"] * 60 + ["aa bb", "bb cc", "cc dd", "dd ee"]
+    traces = [trace(i, ts=at(i % 2), prompt=prompt) for i, prompt in enumerate(chain)]
+    traces.append(trace(99, ts=at(2), prompt="dd"))
+    faint = sorted(queries.prompt_drift_timeline(spark, write_tables(tmp_path, traces=traces)).collect())[-1].score_mean
+    assert 0 < faint < 1e-6 and faint == pytest.approx(scores_of(traces, "prompt", floor=0)[-1], rel=1e-3)
+
+
+def test_each_slice_of_a_drifting_day_is_left_out_in_turn(spark, brief, brief_dir):
+    traces = brute_force.once_each(brief["traces"])
+    scores, is_baseline = scores_of(traces, "response"), brute_force.baseline_mask(traces)
+    shares = brute_force.decile_shares(scores[is_baseline])
+
+    def index(some):
+        actual, expected = shares(scores[some]), shares(scores[is_baseline])
+        return float((actual - expected) @ np.log(actual / expected))
+
+    expected = []
+    for day in {each["ts"].date() for each in traces}:
+        today = np.array([each["ts"].date() == day for each in traces])
+        for dimension in ("model", "tenant", "topic", "user_id") if index(today) >= 0.1 else ():
+            names = np.array([None if each[dimension] is None else str(each[dimension]) for each in traces], object)
+            for name in set(names[today]):
+                own, others = today & (names == name), today & (names != name)
+                rest = index(others) if others.any() else None
+                band = rest if rest is None else "alert" if rest >= 0.25 else "watch" if rest >= 0.1 else "stable"
+                expected.append((day, dimension, name, own.sum(), index(today), rest, band))
+    assert_same_rows(queries.drift_alert_attribution(spark, brief_dir).collect(), expected, 1e-7)
+
+
+def test_a_sample_that_has_to_choose_stays_within_the_error_bounds(spark, tmp_path):
+    draw, vocabulary = np.random.default_rng(0), np.array("sail keel mast rope deck helm orbit comet".split())
+    traces = [
+        trace(10_000 * day + i, ts=at(day), response=" ".join(vocabulary[draw.integers(used, size=3 + i % 6)]))
+        for day, used in enumerate([6, 6, 6, 7])
+        for i in range(4_500)
+    ]
+    found = queries.response_drift_job(spark, write_tables(tmp_path, traces=traces)).collect()
+    for day, (_, _, mean, psi, kl, *_) in zip(found, brute_force.drift_timeline(traces, scores_of(traces, "response"))):
+        assert (day.n, day.score_mean) == (3_000, pytest.approx(mean, rel=0.2))
+        assert abs(day.psi - psi) <= 0.03 + 0.3 * psi and abs(day.kl - kl) <= 0.03 + 0.3 * kl
+    assert [day.alert for day in found] == [False, False, False, True]
+
+
 def test_directions_that_the_baseline_lacks_are_zero(spark):
-    documents = corpus(spark, ["aa bb cc", "aa bb cc", "dd ee"])
+    documents = corpus(spark, ["aa bb cc", "aa bb cc", "dd ee"], hashed=True)
     embedded = TfidfModel.fit_embedding(documents, dimensions=4).embed(documents, 4).orderBy("trace_id").collect()
     np.testing.assert_allclose([row.embedding for row in embedded], np.eye(4)[[0, 0, 1]], atol=1e-9)
 
