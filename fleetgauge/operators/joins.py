@@ -111,17 +111,16 @@ def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], row_weight:
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row for each value of a key whose rows are exact copies.
 
-    Repeats are found on the key alone, and if they are few no other row is shuffled. Rows from fewer
-    files than there are cores are all shuffled, which spreads the work that follows.
+    Repeats are found on the key alone, and if they are few only their rows are compared. Rows from
+    fewer files than there are cores are then dealt out by key, which spreads the work that follows.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores:
-        return rows.distinct()
     repeated = checkpoint(rows.groupBy(key).count().where("count > 1").select(key))
     if not is_small(repeated):
-        return rows.distinct()
+        return rows.dropDuplicates([key])
     once, copied = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
-    return once.unionByName(copied.distinct())
+    unique = once.unionByName(copied.distinct())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return unique.repartition(key) if len(rows.inputFiles()) < cores else unique
 
 
 class KeySet:

@@ -65,6 +65,7 @@ def table_checks(traces: DataFrame, fleet_models: DataFrame, tenant_roster: Data
             F.expr("count_if(prompt is null) as null_prompt"),
             F.expr("count_if(cost_usd is null) as null_cost"),
             F.expr("count_if(not agrees) as cost_formula"),
+            *measures("cost_usd"),
             *measure_parts("error_rate", "timeout_rate"),
         )
     )

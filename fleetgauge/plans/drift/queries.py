@@ -67,8 +67,7 @@ def baseline_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response's terms, weighted by their rarity in the baseline and scaled to unit length."""
     traces = read_traces(spark, data_dir)
-    model = TfidfModel.fit(_baseline_responses(traces))
-    return model.weights(text.documents(traces, "response")).select("trace_id", "term", "tf", "weight")
+    return text.response_weights(traces, TfidfModel.fit(_baseline_responses(traces)))
 
 
 def baseline_leading_component(spark: SparkSession, data_dir: str) -> DataFrame:

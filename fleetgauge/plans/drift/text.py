@@ -54,6 +54,12 @@ def bucket_counts(traces: DataFrame) -> DataFrame:
     )
 
 
+def response_weights(traces: DataFrame, model: TfidfModel) -> DataFrame:
+    """Every response's weighted terms. The shuffle that drops copies also keeps a text's terms together."""
+    responses = traces.select("trace_id", "response").dropDuplicates(["trace_id"])
+    return model.weights(count_terms(responses, "response")).select("trace_id", "term", "tf", "weight")
+
+
 def drift_scores(
     traces: DataFrame, column: str, baseline: Sequence[date], carry: Sequence[str] = (), floor: float = SCORE_FLOOR
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetgauge import cli
 from fleetgauge.functions.calendar import Period
 from fleetgauge.session import run_together
 from fleetgauge.streaming.runner import Pace
+from fleetgauge.sources.trace_store import folder_with_store
 from tests.support.compare import STATEMENTS
 
 ONE_ROW_EVEN_SO = {
@@ -16,7 +17,6 @@ ONE_ROW_EVEN_SO = {
     "approx_fleet_overview",
     "random_scorer_baseline",
     "drift_triggered_retraining",
-    "full_report_run",
 }
 
 
@@ -48,9 +48,10 @@ def test_a_job_prints_or_saves_its_result(spark, odd_dir, out, capsys, monkeypat
 
 def test_jobs_without_a_statement_cope_with_empty_tables(spark, empty_dir):
     jobs = {name: job for name, job in cli.jobs().items() if name not in STATEMENTS}
-    for name in ("hallucination_detector_job", "detector_validated_thresholds"):
+    for name in ("hallucination_detector_job", "detector_validated_thresholds", "full_report_run"):
         with pytest.raises(ValueError, match="two traces of each label"):
             jobs.pop(name)(spark, empty_dir)
+    assert jobs.pop("compact_trace_store")(spark, folder_with_store(spark, empty_dir)).isEmpty()
 
     def size_of(job):
         return len(job(spark, empty_dir).collect())

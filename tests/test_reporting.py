@@ -81,10 +81,11 @@ def test_too_few_labels_stop_the_full_report_once_the_rest_is_written(spark, tmp
     assert reports.FLEET.read(spark, f"{out}/reports").first().total_traces == 2
 
 
-def test_tiles_describe_a_plain_table_without_copying_it(spark, brief_dir, out):
+def test_tiles_describe_a_plain_table_without_copying_it(spark, brief, brief_dir, out):
     with mock.patch.object(DayTable, "_publish", side_effect=AssertionError("wrote a store")):
         queries.dashboard_tiles(spark, brief_dir, out)
-    assert panels.TILES.read(spark, out).collect()[-1].caption == "7 daily partitions, 0.00 GB of Parquet"
+    days = len({each["ts"].date() for each in brief["traces"]})
+    assert panels.TILES.read(spark, out).collect()[-1].caption == f"{days} daily partitions, 0.00 GB of Parquet"
 
 
 def test_one_store_serves_landing_review_archiving_correction_replay_and_publishing(spark, tmp_path, out):
@@ -107,7 +108,8 @@ def test_one_store_serves_landing_review_archiving_correction_replay_and_publish
         (trace_id, "cold" if trace_id in (2, 3) else "hot", trace_id in (2, 3)) for trace_id in range(1, 6)
     ]
     layout = LAYOUT.read(spark, out).first()
-    assert (layout.total_traces, layout.n_partitions, layout.n_files) == (5, 4, len(stored.inputFiles()))
+    in_use = [path for path in Path(out).rglob("date=*/*.parquet") if not (path.parent / "_RETIRED").exists()]
+    assert (layout.total_traces, layout.n_partitions, layout.n_files) == (5, 4, len(in_use))
 
 
 def test_the_nightly_run_resumes_and_takes_up_a_feed_that_comes_after_its_reviews(spark, brief, tmp_path, out):
