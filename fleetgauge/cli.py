@@ -6,9 +6,10 @@ Every entry point of the library is a job, and its parameters are that job's opt
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
+from types import ModuleType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
@@ -45,25 +46,37 @@ OPTION_HELP = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All entry points by name. Each takes a session and a data folder, then its own parameters."""
+    """All entry points for traces by name. Each takes a session and a data folder, then its own parameters."""
+    return jobs_in(ingest, metrics, audits, drift, detection, reporting, streams)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define, by name."""
     return {
         name: function
-        for module in (ingest, metrics, audits, drift, detection, reporting, streams)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of the trace jobs."""
+    return parser_for("fleetgauge", "Analyse the request traces of a model fleet.", jobs(), OPTION_HELP)
+
+
+def parser_for(
+    program: str, purpose: str, named_jobs: Mapping[str, Callable[..., DataFrame]], option_help: Mapping[str, str]
+) -> argparse.ArgumentParser:
     """A parser with a subcommand for each job."""
-    parser = argparse.ArgumentParser("fleetgauge", description="Analyse the request traces of a model fleet.")
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in named_jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         for parameter in _own_parameters(job):
-            _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            _add_option(command, parameter.name, parameter.annotation, parameter.default, option_help)
         command.add_argument("--save", metavar="FOLDER", help="write the result into a new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -82,8 +95,12 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or print its result."""
-    options = build_parser().parse_args(arguments)
+    """Run the trace job that the arguments name."""
+    run(build_parser().parse_args(arguments))
+
+
+def run(options: argparse.Namespace) -> None:
+    """Run the job of some parsed options, and save or print its result."""
     logging.basicConfig()
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
 
@@ -100,13 +117,15 @@ def _own_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return own
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+def _add_option(
+    command: argparse.ArgumentParser, name: str, annotation: Any, default: Any, option_help: Mapping[str, str]
+) -> None:
     """Add an option for a parameter or, if it is a dataclass, one for each of its fields."""
     if is_dataclass(default):
         for field in fields(default):
-            _add_option(command, field.name, field.type, getattr(default, field.name))
+            _add_option(command, field.name, field.type, getattr(default, field.name), option_help)
         return
     kind, *_ = get_args(annotation) or [annotation]
     parse = date.fromisoformat if kind is date else kind
-    meaning = OPTION_HELP[name] if default is None else f"{OPTION_HELP[name]} (default: {default})"
+    meaning = option_help[name] if default is None else f"{option_help[name]} (default: {default})"
     command.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help=meaning)
