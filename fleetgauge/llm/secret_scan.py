@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.llm.corpus import short_lived_shuffles, text_or_empty
 from fleetgauge.operators.joins import is_small, salted_join
-from fleetgauge.sources.scratch import checkpoint, stored_copy
-from fleetgauge.sources.tables import no_rows, read_if_present
+from fleetgauge.sources.journal import Journal
+from fleetgauge.sources.scratch import checkpoint, new_folder, stored_copy
 
 
 class SecretRule(NamedTuple):
@@ -71,21 +71,18 @@ def scan_versions(
     empty, null keys are kept, repeated rows stay repeated, and other columns are ignored.
 
     The ledger in ``ledger_dir`` is only ever appended to, a whole pair to a row, so a run that
-    stopped is finished by running it again. Without that folder the ledger lasts for this run only.
+    stopped is finished by running it again. By default a new one starts in shared scratch space.
     """
     spark = versions.sparkSession
     schema = StructType.fromDDL(f"blob string, rule_version string, spans {_SPANS}")
+    ledger = Journal(spark, ledger_dir or new_folder(spark, "secret-ledger"), schema)
     blob = F.sha2(text_or_empty(), 256).alias("blob")
     with short_lived_shuffles(spark):
         paths = checkpoint(versions.select(*keys, blob))
-        known = read_if_present(spark, ledger_dir, schema) if ledger_dir else no_rows(spark, schema)
-        with stored_copy(spark, _unseen_pairs(paths, known, rules)) as unseen:
-            entries = _scan(versions.select(blob, text_or_empty().alias("text")), unseen, rules)
-            if ledger_dir:
-                if not unseen.isEmpty():
-                    entries.write.parquet(ledger_dir, mode="append", compression="zstd")
-                entries = read_if_present(spark, ledger_dir, schema)
-            findings = checkpoint(_findings(entries, rules))
+        with stored_copy(spark, _unseen_pairs(paths, ledger.read(), rules)) as unseen:
+            if not unseen.isEmpty():
+                ledger.append(_scan(versions.select(blob, text_or_empty().alias("text")), unseen, rules))
+        findings = checkpoint(_findings(ledger.read(), rules))
         found = salted_join(paths, findings, ["blob"], "left")
     return found.withColumn("spans", F.coalesce("spans", F.array()))
 
