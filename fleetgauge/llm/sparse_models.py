@@ -98,7 +98,8 @@ class TelltaleTerms:
         features, holders = rows.features[order], rows.rows[order]
         firsts = run_starts(features)
         holding, hits = np.diff(firsts, append=len(features)), np.add.reduceat(labels[holders], firsts, dtype=int)
-        expected_by_chance = len(firsts) * (hits.sum() / max(len(features), 1)) ** hits
+        as_frequent = len(holding) - np.searchsorted(np.sort(holding), hits)
+        expected_by_chance = as_frequent * (hits.sum() / max(len(features), 1)) ** hits
         candidates = np.flatnonzero((hits >= least_precision * holding) & (expected_by_chance < 0.1))
 
         unexplained, terms = labels.astype(bool), []
