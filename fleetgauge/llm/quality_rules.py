@@ -118,8 +118,9 @@ def _features() -> Column:
 
 
 def _anomaly_score(judged: DataFrame, rules: QualityRules) -> Column:
-    sample = drawn(judged, rules.most_fitted_rows, "forest", rules.seed).select("doc_id", _features())
-    points = np.array([features for _, features in sorted(sample.collect())])
+    sample = drawn(judged, rules.most_fitted_rows, "forest", rules.seed).select(_features())
+    # Copies count once, or a much copied piece of junk would look like the norm.
+    points = np.array(sorted({tuple(features) for (features,) in sample.collect()}))
     if len(points) < 2:
         return F.lit(None).cast("double")
     forest = IsolationForest.fit(points, rules.trees, rules.points_per_tree, rules.seed)
