@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numeric import task_shard
@@ -25,9 +25,9 @@ KEY_RANGES = 32
 def is_small(rows: DataFrame, row_weight: int = 1) -> bool:
     """Whether ``rows`` may be broadcast, if each is as large as ``row_weight`` ordinary ones.
 
-    The check runs a job, so pass a stored or checkpointed frame.
+    The check reads rows until it has seen too many, so pass a stored or checkpointed frame.
     """
-    return rows.count() * row_weight <= BROADCAST_ROWS
+    return rows.select().offset(BROADCAST_ROWS // row_weight).isEmpty()
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,7 +46,7 @@ def look_up(
 
     A caller that has counted the table passes ``table_rows``, which saves counting it again.
     """
-    if (table.count() if table_rows is None else table_rows) * row_weight <= BROADCAST_ROWS:
+    if is_small(table, row_weight) if table_rows is None else table_rows * row_weight <= BROADCAST_ROWS:
         return join_on(rows, F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)
 
@@ -76,11 +76,18 @@ def join_in_parts(
 
 def is_among_heaviest(counts: DataFrame, key: str, count: str) -> Column:
     """Whether a key is one of the at most ``MAX_HEAVY_KEYS`` heaviest, going by a stored table of counts."""
-    heaviest = counts.where(F.col(count) > MIN_HEAVY_ROWS).orderBy(F.desc(count), key).limit(MAX_HEAVY_KEYS)
+    heaviest = first_rows(counts.where(F.col(count) > MIN_HEAVY_ROWS), MAX_HEAVY_KEYS, F.desc(count), F.col(key))
     hashes = [f"{value}L" for (value,) in heaviest.select(F.xxhash64(key)).collect()]
     return F.expr(f"xxhash64(`{key}`) in ({', '.join(hashes)})") if hashes else F.lit(False)
 
 
+def first_rows(rows: DataFrame, count: int, *order: Column) -> DataFrame:
+    """The first few rows in an order. Shards of tasks preselect, since each task alone would send ``count``."""
+    place = F.row_number().over(Window.partitionBy("_shard").orderBy(*order))
+    placed = rows.withColumn("_shard", task_shard()).withColumn("_place", place)
+    return placed.where(F.col("_place") <= count).drop("_shard", "_place").orderBy(*order).limit(count)
+
+
 def _heavy_values(rows: DataFrame, value: str) -> list[int]:
     """The at most ``MAX_HEAVY_KEYS`` heavy values of an expression, from sketches of frequent items."""
     sketched = rows.groupBy(task_shard()).agg(
