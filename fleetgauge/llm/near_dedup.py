@@ -3,15 +3,18 @@
 Documents with equal shingle sets are first reduced to one. Those that then share a band are
 candidates. Candidates are never listed as pairs: they meet in *cells* of bounded size, where their
 signatures are compared batch by batch, survivors are verified on their full sets, and only the links
-that join two groups leave the task. That takes two sweeps:
-
-1. Each document meets the smallest id that it shares a band with, and the others who chose that one.
-   This joins up most of every group, however large, in linear time.
-2. In buckets that are still divided, the members outside the largest group meet all other members,
-   block by block. So every candidate pair is either examined or already connected.
+that join two groups leave the task. Cells are formed in three ways:
+
+1. Each document meets the smallest id that it shares a band with, and a block of the others who
+   chose that one. This joins up most of every group in linear time.
+2. In large buckets that are still divided, each block of members outside the largest group probes
+   one block of it. That is linear too, and is repeated for as long as it halves what is left.
+3. Then the members outside a bucket's largest group meet all other members, block by block. So every
+   candidate pair is either examined or already connected.
 """
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -30,6 +33,9 @@ from fleetgauge.sources.scratch import checkpoint, stored_copy
 # When blocks are filled, a document counts once more for each so many of its shingles.
 SHINGLES_PER_SEAT = 2048
 
+# A bucket is worth probing if it would otherwise take more cells than this.
+FEW_CELLS = 16
+
 _ANY_BAND = -1
 
 
@@ -75,8 +81,15 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash, block_s
         rows = annotate(texts, annotate(distinct, chosen.select("doc_id"), "left_semi"), "inner")
         with stored_copy(spark, rows) as candidates:
             groups = connected_components(_links(_first_sweep(chosen), candidates, minhash))
-            cells = _hopeful(_second_sweep(placed, chosen, groups, block_size), candidates, minhash)
-            return connected_components(groups.union(_links(cells, candidates, minhash)))
+            cells_before = math.inf
+            while True:
+                members, cells_left = _in_divided_buckets(placed, chosen, groups, block_size)
+                is_probe = 0 < cells_left <= cells_before / 2
+                cells = _cells_of(_probes(members) if is_probe else _every_meeting(members))
+                links = _links(_hopeful(cells, candidates, minhash), candidates, minhash)
+                groups, cells_before = connected_components(groups.union(links)), cells_left
+                if not is_probe:
+                    return groups
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -103,11 +116,12 @@ def _first_sweep(chosen: DataFrame) -> DataFrame:
     return members.select("cell", "doc_id", F.lit(_ANY_BAND).alias("band"), F.array("doc_id").alias("circles"))
 
 
-def _second_sweep(placed: DataFrame, chosen: DataFrame, groups: DataFrame, block_size: int) -> DataFrame:
-    """Cells for the pairs that the first sweep neither examined nor connected.
+def _in_divided_buckets(
+    placed: DataFrame, chosen: DataFrame, groups: DataFrame, block_size: int
+) -> tuple[DataFrame, int]:
+    """The members of buckets that still hold unsettled pairs, and how many cells the large ones would take.
 
-    Two members of a cell are compared only if they differ in all of their ``circles``: their group,
-    their cell of the first sweep, and their side of a cell that is made of two blocks.
+    Each member has a ``block``. Those of a bucket's largest group are numbered after the ``other_blocks``.
     """
     known = annotate(chosen, groups).select("doc_id", "cell", F.coalesce("component_id", "doc_id").alias("group"))
     members = checkpoint(annotate(placed.drop("leader"), known, "inner"))
@@ -120,14 +134,35 @@ def _second_sweep(placed: DataFrame, chosen: DataFrame, groups: DataFrame, block
         F.expr(f"ceil(max(seats) / {block_size}) as main_blocks"),
         F.expr(f"ceil((sum(seats) - max(seats)) / {block_size}) as other_blocks"),
     )
-    members = look_up(members, checkpoint(buckets.where("is_open")), ["bucket"], "inner")
-
-    # The largest group's blocks are numbered after the others, and need not meet each other.
-    is_main = F.col("group") == F.col("main_group")
     main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
-    block = F.when(is_main, other_blocks + _block_among(main_blocks)).otherwise(_block_among(other_blocks))
-    partners = F.sequence(F.lit(0), F.when(is_main, other_blocks).otherwise(other_blocks + main_blocks) - 1)
-    meetings = members.select("*", block.alias("block"), F.explode(partners).alias("partner"))
+    divided = checkpoint(buckets.where("is_open").withColumn("cells", other_blocks * (other_blocks + main_blocks)))
+    (cells,) = divided.where(F.col("cells") > FEW_CELLS).selectExpr("coalesce(sum(cells), 0)").first()
+
+    in_main_group = F.when(F.col("group") == F.col("main_group"), other_blocks + _block_among(main_blocks))
+    block = in_main_group.otherwise(_block_among(other_blocks))
+    return look_up(members, divided, ["bucket"], "inner").withColumn("block", block), cells
+
+
+def _probes(members: DataFrame) -> DataFrame:
+    """In large buckets, each other block meets itself and, as its ``partner``, one of the largest group."""
+    of_others = "array(block, other_blocks + block % main_blocks)"
+    of_main = "if(block < 2 * other_blocks, sequence(block - other_blocks, other_blocks - 1, main_blocks), null)"
+    partners = f"explode(if(block < other_blocks, {of_others}, {of_main})) as partner"
+    return members.where(F.col("cells") > FEW_CELLS).selectExpr("*", partners)
+
+
+def _every_meeting(members: DataFrame) -> DataFrame:
+    """Each block meets every ``partner`` in its bucket, but those of the largest group not each other."""
+    last = "other_blocks + if(block < other_blocks, main_blocks, 0) - 1"
+    return members.selectExpr("*", f"explode(sequence(0, {last})) as partner")
+
+
+def _cells_of(meetings: DataFrame) -> DataFrame:
+    """A cell for each two blocks that meet.
+
+    Two members of a cell are compared only if they differ in all of their ``circles``: their group,
+    their cell of the first sweep, and their side of a cell that is made of two blocks.
+    """
     return meetings.selectExpr(
         "xxhash64(bucket, band, least(block, partner), greatest(block, partner)) as cell",
         "doc_id",

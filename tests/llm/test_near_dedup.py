@@ -2,14 +2,16 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetgauge.llm import queries
+from fleetgauge.llm import near_dedup, queries
 from fleetgauge.llm.components import connected_components
 from fleetgauge.llm.minhash import MinHash
 from fleetgauge.llm.near_dedup import near_duplicate_groups
@@ -70,6 +72,16 @@ def test_report_links_from_85_percent_and_reads_long_texts_whole(spark, tmp_path
     assert [found[doc_id].component_id for doc_id in texts] == [1, 1, 3, 4]
 
 
+def test_a_huge_group_led_by_an_outsider_is_joined_without_meeting_block_by_block(spark):
+    original = prose(1, 200)
+    texts = {0: edited(original, 5, 0)} | {doc_id: edited(original, 1, doc_id) for doc_id in range(1, 1200)}
+    with mock.patch.object(near_dedup, "_every_meeting", wraps=near_dedup._every_meeting) as last_resort:
+        found = near_duplicate_groups(documents(spark, texts), MinHash(0.85), block_size=32).collect()
+    assert Counter(row.component_id for row in found) == {0: 1, 1: 1199}
+    (left_over,) = last_resort.call_args.args
+    assert left_over.selectExpr("max(other_blocks)").first()[0] == 1
+
+
 def test_pruning_bounds_follow_the_beta_posterior():
     minhash = MinHash(0.8, miss_probability=1e-4)
     similarity = np.linspace(0, 1, 200_001)
