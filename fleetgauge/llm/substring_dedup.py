@@ -28,8 +28,9 @@ from fleetgauge.llm.stretches import (
     spans_by_document,
 )
 from fleetgauge.llm.suffix_automaton import SuffixAutomaton
+from fleetgauge.operators.joins import first_rows
 
-MOST_BROADCAST_SHARDS = 1024
+MOST_BROADCAST_SHARDS = 1000
 
 
 def remove_repeated_passages(
@@ -50,7 +51,8 @@ def remove_repeated_passages(
     def build_and_stream(shard: pa.Table) -> pa.Table:
         return repeated_spans(in_corpus_order(shard), length).drop_columns("stretch")
 
-    search = RepeatSearch(word_tokens, length, min(length, max(length // 2, 4)), shard_words, repeated_spans)
+    gram = min(length, max(length // 2, 4))
+    search = RepeatSearch(word_tokens, length, gram, shard_words, 2 * shard_words, repeated_spans)
     with short_lived_shuffles(docs.sparkSession):
         texts = document_texts(docs)
         with shared_stretches(texts, search) as (stretches, settled):
@@ -71,7 +73,7 @@ def _busiest_shards(stretches: DataFrame, budget: int) -> list[int]:
     """The shards with the most stretches, as far as their text fits into ``budget`` bytes."""
     loads = stretches.groupBy("shard").agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("size"))
     chosen = []
-    for shard, _, size in loads.orderBy(F.desc("rows"), "shard").take(MOST_BROADCAST_SHARDS):
+    for shard, _, size in first_rows(loads, MOST_BROADCAST_SHARDS, F.desc("rows"), F.col("shard")).collect():
         if size <= budget:
             chosen.append(shard)
             budget -= size
