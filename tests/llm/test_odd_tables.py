@@ -2,12 +2,14 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetgauge.llm import queries
 from fleetgauge.operators import joins
 from tests.llm.corpora import ODD_TEXTS, document_table, graded_texts, write_corpus
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.sessions import session_settings
+from tests.support.stops import lose_executor_data
 
 BY_DOCUMENT = [
     queries.repeated_bytes,
@@ -47,11 +49,31 @@ def tidy_and_messy(tmp_path_factory):
 def test_neither_mess_nor_the_plans_for_large_tables_change_a_result(spark, tidy_and_messy, query, monkeypatch):
     tidy, messy = tidy_and_messy
     expected = query(spark, tidy).collect()
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "5"}):
         assert_same_rows(query(spark, messy).collect(), expected)
 
 
+@pytest.mark.parametrize("query", [queries.repeated_passages, queries.near_duplicates, queries.packed_pieces])
+def test_losing_all_executor_data_after_every_step_changes_nothing(spark, tidy_and_messy, query, monkeypatch):
+    def then_lose(step):
+        def interrupted(*arguments, **options):
+            outcome = step(*arguments, **options)
+            lose_executor_data(spark)
+            return outcome
+
+        return interrupted
+
+    undisturbed = query(spark, tidy_and_messy[0])
+    expected = undisturbed.collect()
+    frame = type(undisturbed)
+    for owner, name in ((frame, "checkpoint"), (frame, "collect"), (DataFrameWriter, "parquet")):
+        monkeypatch.setattr(owner, name, then_lose(getattr(owner, name)))
+    disturbed = query(spark, tidy_and_messy[0])
+    for _ in range(2):
+        assert_same_rows(disturbed.collect(), expected)
+
+
 @pytest.mark.parametrize("query", [*BY_DOCUMENT, queries.url_verdicts, queries.packed_pieces])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, document_table({}))).collect() == []
