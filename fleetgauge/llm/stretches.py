@@ -52,7 +52,8 @@ class RepeatSearch:
     tokenize: Callable[[pa.Array | pa.ChunkedArray], Tokens]
     window: int  # tokens in a window
     gram: int  # tokens in an anchor
-    shard_tokens: int  # tokens that the method can comfortably hold at once
+    shard_tokens: int  # tokens that the method works through best at once
+    most_tokens: int  # tokens that it can hold at once, if a single anchor brings that many
     # Takes stretches in corpus order and the window length. Returns a span for each run of consecutive
     # windows that repeat earlier ones, with the row number of its ``stretch``.
     find_repeats: Callable[[pa.Table, int], pa.Table]
@@ -131,7 +132,7 @@ def _homes_by_document(texts: DataFrame, search: RepeatSearch) -> Iterator[DataF
         (load,) = shared.selectExpr("coalesce(sum(load), 0)").first()
         fair_share = max(load // shuffle_partitions(spark), 2 * RARE_OCCURRENCES * search.window)
         home = (
-            F.when(F.col("load") > min(fair_share, 2 * search.shard_tokens), _CROWDED)
+            F.when(F.col("load") > min(fair_share, search.most_tokens), _CROWDED)
             .when(F.col("occurrences") > RARE_OCCURRENCES, F.col("anchor"))
             .otherwise(F.col("block"))
         )
@@ -188,12 +189,12 @@ def _cut_stretches(batches: Iterable[pa.RecordBatch], search: RepeatSearch) -> I
         if is_crowded.any():
             crowded.append(stretches.filter(is_crowded))
             waiting += _token_count(crowded[-1])
-        if waiting > search.shard_tokens:
+        if waiting > search.most_tokens // 2:
             repeats, firsts = _thin_out(pa.concat_tables(crowded), search)
             yield from repeats.to_batches()
             # A few survivors stay on, to strike out their copies in the rest of the task's input.
             crowded, waiting = [firsts], _token_count(firsts)
-            if waiting > search.shard_tokens // 2:
+            if waiting > search.most_tokens // 4:
                 yield from _single_windows(crowded.pop(), search)
                 waiting = 0
     if crowded:

@@ -44,7 +44,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int =
     def sort_shard(shard: pa.Table) -> pa.Table:
         return repeated_spans(in_corpus_order(shard), length).drop_columns("stretch")
 
-    search = RepeatSearch(byte_tokens, length, min(length, max(length // 3, 16)), shard_bytes, repeated_spans)
+    gram = min(length, max(length // 3, 16))
+    search = RepeatSearch(byte_tokens, length, gram, shard_bytes, 2 * shard_bytes, repeated_spans)
     with short_lived_shuffles(docs.sparkSession):
         texts = document_texts(docs)
         with shared_stretches(texts, search) as (stretches, settled):

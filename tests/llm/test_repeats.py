@@ -78,7 +78,7 @@ def test_very_long_texts_are_searched_to_their_ends(spark):
 
 def test_a_passage_in_every_document_does_not_meet_in_one_shard(spark):
     texts = {n: f"{prose(n, 20)} {prose(-7000, 14)} {prose(5000 + n, 20)}" for n in range(3000)}
-    search = RepeatSearch(byte_tokens, 100, 33, 2**14, suffix_dedup.repeated_spans)
+    search = RepeatSearch(byte_tokens, 100, 33, 2**14, 2**15, suffix_dedup.repeated_spans)
     docs = documents(spark, texts)
     with shared_stretches(docs.select("doc_id", "text"), search) as (stretches, _):
         sizes = stretches.groupBy("shard").agg(F.sum(F.length("text")).alias("size"))
