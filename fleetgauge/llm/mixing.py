@@ -64,8 +64,9 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``rate`` and ``copies``.
     Null is a source of its own, a null text has no words, and a source without words or weight is
-    not taken. Rows that share an id count once, rows without one are left out, and other columns
-    are ignored. Reruns agree, however the rows are partitioned.
+    not taken. A document is taken whole or not at all, however long. Rows that share an id count once,
+    rows without one are left out, no rows give no rows, and other columns are ignored. Reruns agree,
+    however the rows are partitioned.
     """
     sizes = _sizes(distinct_documents(docs.select("doc_id", "text", "source")))
     rated = look_up(sizes, _source_rates(sizes, mixture), ["source"], "inner", row_weight=2)

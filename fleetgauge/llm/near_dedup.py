@@ -46,8 +46,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_s
     of each group. ``block_size`` bounds the documents that a task compares at once and does not
     change the result.
 
-    A text that is null or has no words is linked with nothing. Rows that share an id count once,
-    rows without one are left out, and other columns are ignored.
+    A text that is null or has no words is linked with nothing, and a long one is compared whole. A pair
+    right at the threshold is linked. Rows that share an id count once, rows without one are left out,
+    no rows give no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
     with short_lived_shuffles(spark):

@@ -53,9 +53,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, training: CoTraining =
     the combined ``quality_score``, ``is_toxic`` and ``kept``. Abuse shows in a document's terms only,
     so the content view alone learns which terms give it away, and such a document is not kept.
 
-    Unless labels of both qualities exist, every score is 1. A null text is empty, and a null source
-    or language is one of its own. Rows that share an id count once, rows without one are left out,
-    null labels teach nothing, and other columns are ignored.
+    A score of one half or more is good. Unless labels of both qualities exist, every score is 1. A null
+    text is empty, a long one is read whole, and a null source or language is one of its own. Rows that
+    share an id count once, rows without one are left out, no rows give no rows, null labels teach
+    nothing, and other columns are ignored.
     """
     spark = docs.sparkSession
     with short_lived_shuffles(spark), stored_copy(spark, document_views(docs)) as views:

@@ -66,8 +66,9 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, rules: QualityRules
     that pass the fixed limits. If rejecting helps on none of them, or there are fewer than two, it is
     null and the fixed limits decide alone.
 
-    A null text has no words and fails. Rows that share an id count once, rows without one are left
-    out, null labels teach nothing, and other columns are ignored.
+    Of equally good thresholds the highest wins. A null text has no words and fails, and a long one is
+    measured whole. Rows that share an id count once, rows without one are left out, no rows give no
+    rows, null labels teach nothing, and other columns are ignored.
     """
     columns = ", ".join(f"{name} long" for name in ("doc_id", *STATISTICS))
     words, repeated = F.col("n_words"), F.col("n_repeat_words")

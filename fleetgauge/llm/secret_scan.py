@@ -68,7 +68,8 @@ def scan_versions(
 
     Returns the ``keys`` that name the version, its ``blob``, and its ``spans`` (``kind``, ``start``,
     ``end``, ``start_byte``, ``end_byte``) by start, then in the order of the rules. A null text is
-    empty, null keys are kept, repeated rows stay repeated, and other columns are ignored.
+    empty and a long one is scanned whole. Null keys are kept, repeated rows stay repeated, no rows give
+    no rows, and other columns are ignored.
 
     The ledger in ``ledger_dir`` is only ever appended to, a whole pair to a row, so a run that
     stopped is finished by running it again. By default a new one starts in shared scratch space.

@@ -44,8 +44,9 @@ def remove_repeated_passages(
     the result.
 
     Returns ``doc_id``, ``n_words``, ``removed`` (maximal spans of words, end exclusive) and ``text``,
-    the kept words joined by one space. A null text has no words. Rows that share an id count once,
-    rows without one are left out, and other columns are ignored.
+    the kept words joined by one space. A null text has no words, and a long one is searched whole.
+    Rows that share an id count once, rows without one are left out, no rows give no rows, and other
+    columns are ignored.
     """
 
     def build_and_stream(shard: pa.Table) -> pa.Table:

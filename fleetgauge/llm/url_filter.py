@@ -58,7 +58,8 @@ def filter_urls(
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``. A url that
     is null or lacks ``://`` has an empty host and path, no part in the graph, and is allowed. Null
-    html has no links. Repeated rows are each judged, and other columns are ignored.
+    html has no links, and long html is searched whole. Repeated rows are each judged, no rows give
+    no rows, and other columns are ignored.
     """
     spark = pages.sparkSession
     located = pages.select("page_id", _fold_case(_url_part(1)).alias("host"), _url_part(2).alias("path"), "html")

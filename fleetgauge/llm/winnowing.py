@@ -69,7 +69,8 @@ def fingerprint_documents(
     """Add ``text_marks``, the fingerprint of ``text``, to every row, without a shuffle.
 
     Each other text column in ``compared`` gets ``<name>_marks`` and ``<name>_likeness`` to ``text``.
-    Null texts are empty, repeated rows stay repeated, and columns of these names are replaced.
+    Null texts are empty and long ones are read whole. Repeated rows stay repeated, no rows give no
+    rows, and columns of these names are replaced.
     """
     marked = docs.withColumns(
         {f"{name}_marks": fingerprint(text_or_empty(name), gram, window) for name in ("text", *compared)}
