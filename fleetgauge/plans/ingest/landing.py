@@ -47,7 +47,7 @@ def land_feed(feed: DataFrame, fleet_models: DataFrame, folder: str, cutover: da
 def merge_feed(feed: DataFrame, fleet_models: DataFrame, folder: str, cutover: date = CUTOVER_DATE) -> TieredStore:
     """Let each trace's latest valid delivery replace its stored row, or add it; quarantine the rest.
 
-    A day that only gains traces gets new files, and one that loses or changes a trace is rewritten.
+    A day that only gains new traces gets new files. One that a correction touches is rewritten.
     Human verdicts merged earlier overrule the delivered labels. Returns the store of ``folder``.
     """
     spark = feed.sparkSession
