@@ -16,7 +16,6 @@ So every sequence fills its tier exactly, but for at most one in each pool.
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.corpus import text_or_empty
 from fleetgauge.llm.token_ids import Encoder
 from fleetgauge.operators.joins import is_among_heaviest
+from fleetgauge.session import shuffle_partitions
 
 # A pool numbers its sequences and steps from its own number times this.
 IDS_PER_POOL = 2**32
@@ -78,10 +78,12 @@ def pack_documents(
     # The copies of a much repeated row are kept apart by the task that read them.
     is_heavy = is_among_heaviest(texts.groupBy("doc_id").count(), "doc_id", "count")
     lot = F.xxhash64("doc_id", "text", F.when(is_heavy, F.spark_partition_id()))
-    packer = _PoolPacker(Path(tokenizer_path).read_text("utf-8"), tiers, end_id)
+    encode = Encoder(Path(tokenizer_path).read_text("utf-8"))
     columns = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
-    pooled = texts.withColumn("pool", F.pmod(lot, F.lit(pools))).groupBy("pool")
-    return pooled.applyInArrow(lambda pool: packer.pack(pool), columns)
+    # Pools are dealt to the tasks in turn, since hashing so few of them would load the tasks unevenly.
+    pooled = texts.withColumn("pool", F.pmod(lot, F.lit(pools)).cast("int"))
+    dealt = pooled.repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
+    return dealt.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, encode, tiers, end_id), columns)
 
 
 def pack_tiers(lengths: Iterable[int], sizes: Sequence[int]) -> dict[int, list[list[Piece]]]:
@@ -162,36 +164,24 @@ def _cost(sequence: list[Piece]) -> int:
     return sum(piece.length**2 for piece in sequence)
 
 
-@dataclass
-class _PoolPacker:
-    """Packs pool after pool in one task, setting up the tokenizer once."""
-
-    tokenizer: str
-    tiers: Tiers
-    end_id: int
-
-    @cached_property
-    def _encode(self) -> Encoder:
-        return Encoder(self.tokenizer)
-
-    def pack(self, pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        doc_ids = pool["doc_id"].to_pylist()
-        ids = [np.append(self._encode(text), np.uint32(self.end_id)).astype("<u4") for text in pool["text"].to_pylist()]
-        step_tokens = self.tiers.windows_per_rank * self.tiers.sizes[-1]
-
-        sequence_id = step_id = pool["pool"][0].as_py() * IDS_PER_POOL
-        numbers, contents = [], []
-        for tier, sequences in pack_tiers(map(len, ids), self.tiers.sizes).items():
-            for step in balance_steps(sequences, self.tiers.ranks * (step_tokens // tier), self.tiers.ranks):
-                for rank, sequence in step:
-                    offset = 0
-                    for length, row, start in sequence:
-                        place = (sequence_id, offset, tier, step_id, rank)
-                        numbers.append((doc_ids[row], start, length, len(ids[row]), *place))
-                        contents.append(ids[row][start : start + length].tobytes())
-                        offset += length
-                    sequence_id += 1
-                step_id += 1
-        columns = {name: pa.array(values, pa.int64()) for name, values in zip(_NUMBERS, zip(*numbers))}
-        return pa.table({**columns, "ids": pa.array(contents, pa.binary())})
+def _pack_pool(pool: pa.Table, encode: Encoder, tiers: Tiers, end_id: int) -> pa.Table:
+    pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    doc_ids, end = pool["doc_id"].to_pylist(), np.array([end_id], np.uint32)
+    ids = [np.concatenate([encode(text), end], dtype="<u4") for text in pool["text"].to_pylist()]
+    step_tokens = tiers.windows_per_rank * tiers.sizes[-1]
+
+    sequence_id = step_id = pool["pool"][0].as_py() * IDS_PER_POOL
+    numbers, contents = [], []
+    for tier, sequences in pack_tiers(map(len, ids), tiers.sizes).items():
+        for step in balance_steps(sequences, tiers.ranks * (step_tokens // tier), tiers.ranks):
+            for rank, sequence in step:
+                offset = 0
+                for length, row, start in sequence:
+                    place = (sequence_id, offset, tier, step_id, rank)
+                    numbers.append((doc_ids[row], start, length, len(ids[row]), *place))
+                    contents.append(ids[row][start : start + length].tobytes())
+                    offset += length
+                sequence_id += 1
+            step_id += 1
+    columns = {name: pa.array(values, pa.int64()) for name, values in zip(_NUMBERS, zip(*numbers))}
+    return pa.table({**columns, "ids": pa.array(contents, pa.binary())})

@@ -26,19 +26,24 @@ class Encoder:
 
     A plain byte-level BPE is run by tiktoken, from the same vocabulary, which is five times as fast.
     Any other tokenizer, and any text that holds an added token, goes through ``tokenizers`` itself.
+    The definition is examined where the encoder is made, and the encoder is then cheap to send to tasks.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
         parts = json.loads(definition)
         self._added_tokens = [token["content"] for token in parts["added_tokens"]]
-        self._ranked = _by_rank(parts["model"]["vocab"], self._added_tokens) if _is_plain_byte_bpe(parts) else None
+        self._ranks = _ranks(parts["model"]["vocab"], self._added_tokens) if _is_plain_byte_bpe(parts) else None
 
     def __call__(self, text: str) -> np.ndarray:
-        if self._ranked and not any(token in text for token in self._added_tokens) and not _has_vast_blank(text):
+        if self._ranks and not any(token in text for token in self._added_tokens) and not _has_vast_blank(text):
             return self._ranked.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    @cached_property
+    def _ranked(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
     @cached_property
     def _general(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -60,16 +65,15 @@ def _is_plain_byte_bpe(parts: dict) -> bool:
     return merged == list(range(256, 256 + len(merged)))
 
 
-def _by_rank(vocabulary: dict[str, int], added_tokens: list[str]) -> tiktoken.Encoding:
+def _ranks(vocabulary: dict[str, int], added_tokens: list[str]) -> dict[bytes, int]:
     # The vocabulary writes printable Latin-1 bytes as themselves, and the others from U+0100 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     stand_ins = dict(enumerate(sorted(set(range(0x100)) - set(printable)), 0x100))
-    ranks = {
+    return {
         token.translate(stand_ins).encode("latin-1"): rank
         for token, rank in vocabulary.items()
         if token not in added_tokens
     }
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _has_vast_blank(text: str) -> bool:

@@ -16,7 +16,9 @@ from fleetgauge.llm import queries
 from fleetgauge.llm.packing import balance_steps, pack_documents, pack_tiers
 from fleetgauge.llm.recipe import TOKENIZER
 from fleetgauge.llm.token_ids import Encoder, tokenizer_file
+from fleetgauge.sources.scratch import checkpoint
 from tests.llm.corpora import ODD_TEXTS, document_table, documents, prose, write_corpus
+from tests.support.compare import plan_of
 
 
 def grouped(rows, key, order):
@@ -49,7 +51,9 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, tmp_path):
 
 def test_repeated_rows_and_rows_without_an_id_are_all_packed_over_many_pools(spark):
     docs = documents(spark, [(1, "a b")] * 600 + [(None, "a"), (1, "a")] + [(2 + n, "a b c") for n in range(300)])
-    pieces = pack_documents(docs, tokenizer_file(TOKENIZER), pool_bytes=2000).collect()
+    packed = pack_documents(checkpoint(docs), tokenizer_file(TOKENIZER), pool_bytes=2000)
+    assert plan_of(packed).count(") Exchange") == 1
+    pieces = packed.collect()
     tokens = Counter()
     for piece in pieces:
         tokens[piece.doc_id] += len(piece.ids) // 4
