@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetgauge.llm.arrays import byte_tokens, eight_bytes_at, ranges, text_slices
+from fleetgauge.llm.arrays import byte_tokens, eight_bytes_at, ranges, run_starts, text_slices
 from fleetgauge.llm.corpus import annotate, document_texts, short_lived_shuffles
 from fleetgauge.llm.stretches import (
     SPAN_COLUMNS,
@@ -27,6 +27,9 @@ from fleetgauge.llm.stretches import (
 
 DIGIT_BYTES = 8
 
+# The suffixes of this much text are sorted within the processor's cache.
+CACHED_BYTES = 2**16
+
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int = 2**20) -> DataFrame:
     """Remove each byte covered by a string of ``length`` UTF-8 bytes that also starts earlier.
@@ -45,7 +48,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int =
         return repeated_spans(in_corpus_order(shard), length).drop_columns("stretch")
 
     gram = min(length, max(length // 3, 16))
-    search = RepeatSearch(byte_tokens, length, gram, shard_bytes, 2 * shard_bytes, repeated_spans)
+    search = RepeatSearch(byte_tokens, length, gram, min(shard_bytes, CACHED_BYTES), 2 * shard_bytes, repeated_spans)
     with short_lived_shuffles(docs.sparkSession):
         texts = document_texts(docs)
         with shared_stretches(texts, search) as (stretches, settled):
@@ -80,14 +83,16 @@ def tied_suffixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[n
     for sorted_depth in range(0, depth, DIGIT_BYTES):
         if len(suffixes) < 2:
             return suffixes[:0], suffixes[:0]
-        digits = digits_at[sorted_depth:][suffixes]
-        digits >>= 8 * max(sorted_depth + DIGIT_BYTES - depth, 0)
+        digits = digits_at[sorted_depth:].take(suffixes)
+        if sorted_depth + DIGIT_BYTES > depth:
+            digits >>= 8 * (sorted_depth + DIGIT_BYTES - depth)
         divisions = np.flatnonzero((digits[1:] != digits[:-1]) & ~opens_group[1:])
         if not len(divisions):
             continue
 
         limits = np.append(np.flatnonzero(opens_group), len(suffixes))
-        divided = np.unique(np.searchsorted(limits, divisions, side="right") - 1)
+        divided = np.searchsorted(limits, divisions, side="right") - 1
+        divided = divided[run_starts(divided)]
         sizes = limits[divided + 1] - limits[divided]
         places = ranges(limits[divided], sizes)
         order = places[_order_within_groups(digits[places], sizes)]
