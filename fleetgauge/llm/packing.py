@@ -68,9 +68,10 @@ def pack_documents(
     ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence), ``tier`` (the sequence's context size),
     ``step_id``, ``rank`` and ``ids`` (little-endian unsigned 32-bit numbers).
 
-    A null text is empty and so is the end id alone. Every row is packed, also one whose id is null
-    or repeated, because a mix repeats documents on purpose. Other columns are ignored. The tokenizer
-    file is read where the session runs, and travels with the tasks.
+    A null text is empty and so is the end id alone; a long one fills many sequences. Every row is
+    packed, also one whose id is null or repeated, because a mix repeats documents on purpose. No rows
+    give no rows, and other columns are ignored. The tokenizer file is read where the session runs,
+    and travels with the tasks.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     (size,) = texts.select(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()

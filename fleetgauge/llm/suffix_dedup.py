@@ -39,9 +39,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int =
     sorted at once and does not change the result.
 
     Returns ``doc_id``, ``n_bytes``, ``removed`` (maximal spans of bytes, end exclusive) and ``kept``,
-    which is binary because a cut may fall inside a character. A null text is empty, and a text
-    shorter than ``length`` stays whole. Rows that share an id count once, rows without one are left
-    out, and other columns are ignored.
+    which is binary because a cut may fall inside a character. A null text is empty, one shorter than
+    ``length`` stays whole, and a long one is searched whole. Rows that share an id count once, rows
+    without one are left out, no rows give no rows, and other columns are ignored.
     """
 
     def sort_shard(shard: pa.Table) -> pa.Table:
