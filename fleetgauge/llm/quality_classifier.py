@@ -61,9 +61,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, training: CoTraining =
     spark = docs.sparkSession
     with short_lived_shuffles(spark), stored_copy(spark, document_views(docs)) as views:
         known = checkpoint(agreed_labels(labels, "quality", "toxic").join(views, "doc_id", "left_semi"))
-        sample = _one_of_each_family(_fetch(views, drawn(known, training.most_labelled_rows, "labels", training.seed)))
-        rated, screened = (sample.filter(pc.is_valid(sample[name])) for name in ("quality", "toxic"))
-        telltales = TelltaleTerms.fit(SparseRows.unpack(screened["content"]), _labels(screened, "toxic"))
+        rated, telltales = _learn_from(views, drawn(known, training.most_labelled_rows, "labels", training.seed))
 
         good = _labels(rated).sum()
         if 0 < good < len(rated):
@@ -87,6 +85,14 @@ def classify_quality(docs: DataFrame, labels: DataFrame, training: CoTraining =
     )
 
 
+def _learn_from(views: DataFrame, labelled: DataFrame) -> tuple[pa.Table, TelltaleTerms]:
+    """Of a bounded number of labelled documents: those rated for quality, and what gives toxic ones away."""
+    sample = _one_of_each_family(_fetch(views, labelled))
+    screened = sample.select(["content", "toxic"]).drop_null()
+    telltales = TelltaleTerms.fit(screened["content"], _labels(screened, "toxic"))
+    return sample.select([*VIEWS, "quality"]).drop_null(), telltales
+
+
 def _co_train(views: DataFrame, rated: pa.Table, labelled: DataFrame, training: CoTraining) -> dict[str, LinearModel]:
     """Each view's calibrated classifier, after the exchanges."""
     is_held_out = np.arange(len(rated)) % HELD_OUT_ONE_IN == HELD_OUT_ONE_IN - 1
@@ -95,7 +101,7 @@ def _co_train(views: DataFrame, rated: pa.Table, labelled: DataFrame, training:
 
     def fit(view: str) -> LinearModel:
         importance = np.where(np.arange(len(examples[view])) < len(taught), 1.0, training.pseudo_label_weight)
-        rows = SparseRows.unpack(examples[view][view])
+        rows = SparseRows.in_parts(examples[view][view])
         return LinearModel.fit(rows, _labels(examples[view]), importance, training.penalty)
 
     models = {view: fit(view) for view in VIEWS}
@@ -108,7 +114,7 @@ def _co_train(views: DataFrame, rated: pa.Table, labelled: DataFrame, training:
             examples[view] = pa.concat_tables([examples[view], lesson], promote_options="default")
             models[view] = fit(view)
         labelled = labelled.union(pseudo_labels.select("doc_id"))
-    return {view: models[view].calibrated(SparseRows.unpack(held_out[view]), _labels(held_out)) for view in VIEWS}
+    return {view: models[view].calibrated(SparseRows.in_parts(held_out[view]), _labels(held_out)) for view in VIEWS}
 
 
 def _confident(scores: DataFrame, good_share: float, training: CoTraining, exchange: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Small models over sparse rows, each fitted to a bounded sample and then sent to every task."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -16,6 +16,9 @@ ENTRY = np.dtype([("feature", "<u4"), ("value", "<f2")])
 # Features are folded into this many weights.
 WEIGHTS = 2**17
 
+# A fit works through its sample this many rows at a time, so that its working arrays stay small.
+ROWS_AT_ONCE = 256
+
 
 class SparseRows(NamedTuple):
     """The entries of ``count`` rows, row after row."""
@@ -33,6 +36,11 @@ class SparseRows(NamedTuple):
         rows = np.repeat(np.arange(len(column)), np.diff(offsets) // ENTRY.itemsize)
         return cls(len(column), rows, entries["feature"].astype(np.int64), entries["value"].astype(np.float64))
 
+    @classmethod
+    def in_parts(cls, column: pa.Array | pa.ChunkedArray) -> Iterator["SparseRows"]:
+        """The same rows, a few at a time."""
+        return (cls.unpack(column.slice(first, ROWS_AT_ONCE)) for first in range(0, len(column), ROWS_AT_ONCE))
+
     def pack(self) -> pa.Array:
         """One binary value for each row."""
         entries = np.empty(len(self.rows), ENTRY)
@@ -50,30 +58,39 @@ class LinearModel:
     intercept: float
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray, importance: np.ndarray, penalty: float) -> "LinearModel":
+    def fit(
+        cls, parts: Iterable[SparseRows], labels: np.ndarray, importance: np.ndarray, penalty: float
+    ) -> "LinearModel":
         """Minimise the log loss, weighted by ``importance``, plus an L2 penalty."""
-        used, columns = np.unique(rows.features % WEIGHTS, return_inverse=True)
+        compact = [
+            SparseRows(count, rows.astype(np.int32), (features % WEIGHTS).astype(np.int32), values.astype(np.float32))
+            for count, rows, features, values in parts
+        ]
 
         def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-            log_odds = np.bincount(rows.rows, point[columns] * rows.values, rows.count) + point[-1]
-            errors = importance * (probability(log_odds) - labels)
-            loss = importance @ (np.logaddexp(0, log_odds) - labels * log_odds) + penalty * (point @ point) / 2
-            gradient = np.append(np.bincount(columns, errors[rows.rows] * rows.values, len(used)), errors.sum())
-            return loss, gradient + penalty * point
-
-        best = _minimise(loss_and_gradient, np.zeros(len(used) + 1))
-        return cls(np.bincount(used, best[:-1], WEIGHTS), float(best[-1]))
+            loss, gradient, own = penalty * (point @ point) / 2, penalty * point, slice(0)
+            for count, rows, features, values in compact:
+                own = slice(own.stop, own.stop + count)
+                log_odds = np.bincount(rows, point.take(features) * values, count) + point[-1]
+                errors = importance[own] * (probability(log_odds) - labels[own])
+                loss += importance[own] @ (np.logaddexp(0, log_odds) - labels[own] * log_odds)
+                np.add.at(gradient, features, errors.take(rows) * values)
+                gradient[-1] += errors.sum()
+            return loss, gradient
+
+        best = _minimise(loss_and_gradient, np.zeros(WEIGHTS + 1))
+        return cls(best[:-1], float(best[-1]))
 
     def log_odds(self, rows: SparseRows) -> np.ndarray:
         """Each row's log odds of the label being true."""
         return np.bincount(rows.rows, self.weights[rows.features % WEIGHTS] * rows.values, rows.count) + self.intercept
 
-    def calibrated(self, rows: SparseRows, labels: np.ndarray) -> "LinearModel":
+    def calibrated(self, parts: Iterable[SparseRows], labels: np.ndarray) -> "LinearModel":
         """The model with its log odds stretched and shifted to fit held-out rows (Platt scaling).
 
         The fewer rows there are, the less it changes.
         """
-        inputs = np.column_stack([self.log_odds(rows), np.ones(rows.count)])
+        inputs = np.column_stack([np.concatenate([[], *map(self.log_odds, parts)]), np.ones(len(labels))])
         unchanged = np.array([1.0, 0.0])
 
         def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -92,22 +109,25 @@ class TelltaleTerms:
     terms: np.ndarray
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray, least_precision: float = 0.9) -> "TelltaleTerms":
+    def fit(cls, packed: pa.ChunkedArray, labels: np.ndarray, least_precision: float = 0.9) -> "TelltaleTerms":
         """Take precise terms that chance cannot explain, the commonest first, if they explain a new row."""
-        order = np.argsort(rows.features)
-        features, holders = rows.features[order], rows.rows[order]
-        firsts = run_starts(features)
-        holding, hits = np.diff(firsts, append=len(features)), np.add.reduceat(labels[holders], firsts, dtype=int)
+        used = np.sort(text_bytes(packed)[0].view(ENTRY)["feature"])
+        firsts = run_starts(used)
+        vocabulary, holding = used[firsts], np.diff(firsts, append=len(used))
+        positives = SparseRows.unpack(packed.filter(labels.astype(bool)))
+        suspects, hits = np.unique(positives.features, return_counts=True)
+
         as_frequent = len(holding) - np.searchsorted(np.sort(holding), hits)
-        expected_by_chance = as_frequent * (hits.sum() / max(len(features), 1)) ** hits
-        candidates = np.flatnonzero((hits >= least_precision * holding) & (expected_by_chance < 0.1))
-
-        unexplained, terms = labels.astype(bool), []
-        for term in candidates[np.argsort(-hits[candidates], kind="stable")]:
-            own = holders[firsts[term] : firsts[term] + holding[term]]
-            if unexplained[own].any():
-                unexplained[own] = False
-                terms.append(features[firsts[term]])
+        expected_by_chance = as_frequent * (hits.sum() / max(len(used), 1)) ** hits
+        is_precise = hits >= least_precision * holding[np.searchsorted(vocabulary, suspects)]
+        candidates = np.flatnonzero(is_precise & (expected_by_chance < 0.1))
+
+        unexplained, terms = np.ones(positives.count, bool), []
+        for term in suspects[candidates[np.argsort(-hits[candidates], kind="stable")]]:
+            holders = positives.rows[positives.features == term]
+            if unexplained[holders].any():
+                unexplained[holders] = False
+                terms.append(term)
         return cls(np.array(terms, np.int64))
 
     def are_in(self, rows: SparseRows) -> np.ndarray:

@@ -134,7 +134,7 @@ def test_the_logistic_fit_reaches_the_minimum_and_calibration_undoes_overconfide
     points = draw.normal(size=(4000, 3))
     labels = draw.random(4000) < probability(points @ [1, -2, 0] + 0.5)
     rows = SparseRows(4000, np.repeat(np.arange(4000), 3), np.tile(np.arange(3), 4000), points.ravel())
-    model = LinearModel.fit(rows, labels, np.ones(4000), penalty=1.0)
+    model = LinearModel.fit([rows], labels, np.ones(4000), penalty=1.0)
     assert np.abs((probability(model.log_odds(rows)) - labels) @ points + model.weights[:3]).max() < 4
-    calibrated = LinearModel(3 * model.weights, 0.0).calibrated(rows, labels)
+    calibrated = LinearModel(3 * model.weights, 0.0).calibrated([rows], labels)
     assert [*calibrated.weights[:3], calibrated.intercept] == pytest.approx([1, -2, 0, 0.5], abs=0.15)
