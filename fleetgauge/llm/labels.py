@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.draws import as_fraction
+from fleetgauge.operators.sampling import SHORTLIST_FACTOR, SHORTLIST_SPARE
+
 
 def agreed_labels(labels: DataFrame, *names: str) -> DataFrame:
     """One row for each judged ``doc_id``, with each named 0/1 label as a boolean.
@@ -15,5 +18,10 @@ def agreed_labels(labels: DataFrame, *names: str) -> DataFrame:
 
 
 def drawn(rows: DataFrame, size: int, purpose: str, seed: int) -> DataFrame:
-    """At most ``size`` rows chosen by a hash of ``doc_id``, and so the same under any partitioning."""
-    return rows.orderBy(F.xxhash64(F.lit(f"{purpose}:{seed}"), "doc_id")).limit(size)
+    """At most ``size`` rows chosen by a hash of ``doc_id``, and so the same under any partitioning.
+
+    The rows are counted first, so that only a shortlist leaves the tasks, however many there are.
+    """
+    lot = F.xxhash64(F.lit(f"{purpose}:{seed}"), "doc_id")
+    odds = (SHORTLIST_FACTOR * size + SHORTLIST_SPARE) / max(rows.count(), 1)
+    return rows.where(as_fraction(lot) <= odds).orderBy(lot).limit(size)
