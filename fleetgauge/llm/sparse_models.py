@@ -104,23 +104,35 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class TelltaleTerms:
-    """Terms whose mere presence gives a label away, however long the text around them."""
+    """Terms that give a label away, for rows that hold the root of each term's share of its text.
+
+    One of the ``terms`` is enough, however long the text around it. The ``hints`` are less certain and
+    also stray into innocent texts, so they count only if together they make up ``least_share`` of one.
+    """
 
     terms: np.ndarray
+    hints: np.ndarray
+    least_share: float
 
     @classmethod
-    def fit(cls, packed: pa.ChunkedArray, labels: np.ndarray, least_precision: float = 0.9) -> "TelltaleTerms":
-        """Take precise terms that chance cannot explain, the commonest first, if they explain a new row."""
+    def fit(
+        cls, packed: pa.ChunkedArray, labels: np.ndarray, least_precision: float = 0.9, hint_precision: float = 0.7
+    ) -> "TelltaleTerms":
+        """Take precise terms that chance cannot explain, the commonest first, if they explain a new row.
+
+        Every fairly precise term that chance can hardly explain is a hint. The least share is the one
+        that 19 in 20 of the true rows with any hint reach.
+        """
         used = np.sort(text_bytes(packed)[0].view(ENTRY)["feature"])
         firsts = run_starts(used)
         vocabulary, holding = used[firsts], np.diff(firsts, append=len(used))
         positives = SparseRows.unpack(packed.filter(labels.astype(bool)))
         suspects, hits = np.unique(positives.features, return_counts=True)
 
+        seen, hit_rate = holding[np.searchsorted(vocabulary, suspects)], hits.sum() / max(len(used), 1)
         as_frequent = len(holding) - np.searchsorted(np.sort(holding), hits)
-        expected_by_chance = as_frequent * (hits.sum() / max(len(used), 1)) ** hits
-        is_precise = hits >= least_precision * holding[np.searchsorted(vocabulary, suspects)]
-        candidates = np.flatnonzero(is_precise & (expected_by_chance < 0.1))
+        candidates = np.flatnonzero((hits >= least_precision * seen) & (as_frequent * hit_rate**hits < 0.1))
+        hints = suspects[(hits >= hint_precision * seen) & (as_frequent * _chance_of(hits, seen, hit_rate) < 1)]
 
         unexplained, terms = np.ones(positives.count, bool), []
         for term in suspects[candidates[np.argsort(-hits[candidates], kind="stable")]]:
@@ -128,11 +140,25 @@ class TelltaleTerms:
             if unexplained[holders].any():
                 unexplained[holders] = False
                 terms.append(term)
-        return cls(np.array(terms, np.int64))
+        shares = _share_of(hints, positives)
+        return cls(np.array(terms, np.int64), hints, np.quantile(shares[shares > 0], 0.05) if shares.any() else 1.0)
 
     def are_in(self, rows: SparseRows) -> np.ndarray:
-        """Whether each row holds any of the terms."""
-        return np.bincount(rows.rows[np.isin(rows.features, self.terms)], minlength=rows.count) > 0
+        """Whether each row holds any of the terms, or enough of the hints."""
+        return (_share_of(self.terms, rows) > 0) | (_share_of(self.hints, rows) >= self.least_share)
+
+
+def _share_of(terms: np.ndarray, rows: SparseRows) -> np.ndarray:
+    listed = np.isin(rows.features, terms)
+    return np.bincount(rows.rows[listed], rows.values[listed] ** 2, rows.count)
+
+
+def _chance_of(hits: np.ndarray, tries: np.ndarray, rate: float) -> np.ndarray:
+    """Chernoff's bound on the probability of at least so many hits, if each try hits at this rate."""
+    misses = tries - hits
+    log_chance = hits * np.log(rate * tries / hits)
+    log_chance += misses * np.log(np.maximum((1 - rate) * tries, 1) / np.maximum(misses, 1))
+    return np.exp(np.where(hits > rate * tries, log_chance, 0))
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:

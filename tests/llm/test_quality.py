@@ -86,6 +86,23 @@ def test_the_classifier_rejects_junk_and_abuse_and_keeps_the_rest(spark, graded,
     assert found[-1].kept
 
 
+def test_doubtful_terms_count_against_a_text_only_where_they_are_dense(spark):
+    # Made-up insults. Among the labels, "dolt" never comes without "nincompoop", and some clean texts use it.
+    texts = {doc_id: f"{prose(doc_id, 100)} nincompoop dolt" for doc_id in range(40)}
+    texts |= {doc_id: prose(doc_id, 600) + " dolt" * (doc_id < 48) for doc_id in range(40, 200)}
+    labels = labels_of(spark, [(doc_id, 1, int(doc_id < 40)) for doc_id in texts])
+    unseen = {-1: f"dolt {prose(-1, 60)} dolt", -2: f"{prose(-2, 2000)} dolt", -3: f"{prose(-3, 2000)} nincompoop"}
+    found = by_id(classify_quality(documents(spark, texts | unseen), labels))
+    assert [found[doc_id].is_toxic for doc_id in unseen] == [True, False, True]
+    assert all(found[doc_id].is_toxic == (doc_id < 40) for doc_id in texts)
+
+
+def test_labels_that_are_all_toxic_give_no_term_away(spark):
+    docs = documents(spark, {doc_id: prose(doc_id, 50) for doc_id in range(30)})
+    found = classify_quality(docs, labels_of(spark, [(doc_id, 1, 1) for doc_id in range(20)]))
+    assert not any(row.is_toxic for row in found.collect())
+
+
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
     def advert(seed, vocabulary):
         return " ".join(random.Random(seed).choices([f"{vocabulary}{letter}" for letter in "ABCDEFGHIJKL"], k=40))
