@@ -71,7 +71,7 @@ def values_near_ranks(
     nearby = look_up(banded.where("value is not null").withColumn("probe", probe), probes, ["probe"], "left_semi")
     if pooling:
         nearby = look_up(pooling.spread(nearby), bands, in_band, "left_semi")
-    return _ranked(nearby.groupBy(*in_band, "value").count(), bands, in_band)
+    return _ranked(nearby.groupBy(*in_band, "value").count(), bands, by)
 
 
 def at_rank(rank: str, column: str = "value") -> str:
@@ -143,10 +143,14 @@ def _bands_with_ranks(counted: DataFrame, by: Sequence[str], ranks: Sequence[str
     return checkpoint(placed.where(f"band is null or {holds_rank}"))
 
 
-def _ranked(tallies: DataFrame, bands: DataFrame, in_band: Sequence[str]) -> DataFrame:
+def _ranked(tallies: DataFrame, bands: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count up through each band, from an opening row that stands for all values before the band."""
+    in_band = [*by, "band"]
     rows = stack([tallies, bands.withColumnRenamed("band_start", "count").drop("band_rows")])
     few_distinct = isinstance(tallies.schema["value"].dataType, FloatType)
+    if few_distinct and by:
+        # A few such bands fit one task, so this one shuffle also serves the caller's grouping by the keys.
+        rows = rows.repartition(*by)
     if few_distinct or bands.where(f"band_rows > {CROWDED_BAND_ROWS}").isEmpty():
         so_far = Window.partitionBy(*in_band).orderBy("value")
         summed = rows.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in ("count", "n")})
