@@ -6,30 +6,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.text import count_listed, jaccard, tokens
+from fleetgauge.operators.joins import is_small, look_up, salted_join
 
 FEATURES = ("groundedness", "hedge_count", "resp_len", "log_completion_tokens", "log_prompt_tokens", "n_tool_calls")
+FEATURE_INPUTS = ("prompt", "response", "completion_tokens", "prompt_tokens", "n_tool_calls")
 
 # What each hedge term adds to the heuristic score, and how many of them count.
 HEDGE_WEIGHT = 0.15
 MAX_HEDGES = 4
 
+# A term that is written into a query plan weighs as much as so many broadcast rows.
+COMPILED_TERM_WEIGHT = 50
 
-def with_features(traces: DataFrame, hedge_terms: Sequence[str]) -> DataFrame:
-    """Add the six features. None is ever null: a missing or negative number counts as 0."""
+
+def with_features(traces: DataFrame, hedge_terms: DataFrame) -> DataFrame:
+    """Add the six features. None is ever null: a missing or negative number counts as 0.
+
+    ``hedge_terms`` is the stored lexicon of filler that marks unsupported claims, one ``term`` a row.
+    """
     split = traces.withColumns({"_asked": tokens("prompt"), "_answered": tokens("response")})
-    return split.withColumns(
+    measured = split.withColumns(
         {
             "groundedness": jaccard("_asked", "_answered"),
-            "hedge_count": count_listed("_answered", hedge_terms),
             "resp_len": F.size("_answered"),
             "log_completion_tokens": F.expr("log1p(greatest(completion_tokens, 0))"),
             "log_prompt_tokens": F.expr("log1p(greatest(prompt_tokens, 0))"),
             "n_tool_calls": F.expr("greatest(n_tool_calls, 0)"),
         }
-    ).drop("_asked", "_answered")
+    )
+    return _with_hedge_count(measured, hedge_terms.select("term")).drop("_asked", "_answered")
+
+
+def _with_hedge_count(traces: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """A short lexicon is matched within each row, without a shuffle. A longer one is joined to the tokens."""
+    if is_small(lexicon, COMPILED_TERM_WEIGHT):
+        listed = sorted(term for (term,) in lexicon.collect())
+        return traces.withColumn("hedge_count", count_listed("_answered", listed))
+    said = traces.select("trace_id", F.posexplode("_answered").alias("position", "term"))
+    hedges = look_up(said, lexicon, ["term"], "left_semi")
+    counts = hedges.groupBy("trace_id").agg(F.expr("int(count(distinct position)) as hedge_count"))
+    return salted_join(traces, counts, ["trace_id"], "left").fillna({"hedge_count": 0})
 
 
-def feature_rows(traces: DataFrame, hedge_terms: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def feature_rows(traces: DataFrame, hedge_terms: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row of features per trace. Copies are dropped afterwards, so no text is shuffled."""
     return with_features(traces, hedge_terms).select("trace_id", *carry, *FEATURES).distinct()
 
@@ -40,7 +59,7 @@ def labelled(traces: DataFrame) -> DataFrame:
     return judged.withColumnRenamed("is_hallucination", "label")
 
 
-def labelled_features(traces: DataFrame, hedge_terms: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def labelled_features(traces: DataFrame, hedge_terms: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row of ``label`` and features per labelled trace: what detectors learn from."""
     return feature_rows(labelled(traces), hedge_terms, ["label", *carry])
 

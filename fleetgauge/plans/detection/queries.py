@@ -11,7 +11,7 @@ from fleetgauge.operators.sampling import stratified_holdout
 from fleetgauge.plans.detection import evaluation, features, releases, retraining, scorers, signals, training
 from fleetgauge.settings import EVAL_SAMPLE_SIZE, SEED, TEST_FRACTION
 from fleetgauge.sources.scratch import checkpoint, new_folder
-from fleetgauge.sources.tables import read_hedge_terms, read_table
+from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.trace_store import read_traces
 
 
@@ -164,8 +164,8 @@ def score_histogram_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorers.score_histograms(_examples(spark, data_dir))
 
 
-def _traces_and_hedges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    return read_traces(spark, data_dir), read_hedge_terms(spark, data_dir)
+def _traces_and_hedges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_traces(spark, data_dir), read_table(spark, data_dir, "hedge_terms")
 
 
 def _examples(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,5 @@
 """What the raw signals say before any model is trained, and the baselines a model must beat."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ GROUNDEDNESS_SAMPLE_SIZE = 3_000
 OPERATING_POINT = ("threshold", "precision", "recall", "f1")
 
 
-def daily_groundedness(traces: DataFrame, hedge_terms: Sequence[str]) -> DataFrame:
+def daily_groundedness(traces: DataFrame, hedge_terms: DataFrame) -> DataFrame:
     """Mean groundedness and hedging of successful requests per day and model; needs no labels."""
     return (
         features.with_features(traces.where("status = 'ok'"), hedge_terms)
@@ -60,7 +58,7 @@ def hedge_usage(traces: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def heuristic_metrics(traces: DataFrame, hedge_terms: Sequence[str]) -> DataFrame:
+def heuristic_metrics(traces: DataFrame, hedge_terms: DataFrame) -> DataFrame:
     """The heuristic's ranking metrics and best operating point on all labelled traces."""
     examples = features.labelled_features(traces, hedge_terms).withColumn("score", features.heuristic_rank())
     if_both_labels = (f"if(roc_auc is not null, {name}, null) as {name}" for name in OPERATING_POINT)

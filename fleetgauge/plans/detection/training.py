@@ -51,12 +51,12 @@ def load_detector(spark: SparkSession, folder: str) -> LogisticModel | None:
     return LogisticModel(*zip(*rows.values()), intercept)
 
 
-def train_detector(traces: DataFrame, hedge_terms: Sequence[str], folder: str) -> DataFrame:
+def train_detector(traces: DataFrame, hedge_terms: DataFrame, folder: str) -> DataFrame:
     """Fit on every labelled trace and save the detector into ``folder``; return it as saved."""
     return save_detector(traces.sparkSession, fit_logistic(labelled_features(traces, hedge_terms), FEATURES), folder)
 
 
-def score_unlabelled(traces: DataFrame, hedge_terms: Sequence[str], folder: str) -> DataFrame:
+def score_unlabelled(traces: DataFrame, hedge_terms: DataFrame, folder: str) -> DataFrame:
     """Score the unlabelled successful traces with the detector saved in ``folder``; store by day."""
     spark = traces.sparkSession
     scores = DayTable(spark, under(folder, "scores"), schema_of(trace_id="long", model="string", score="double"))
@@ -70,7 +70,7 @@ def score_unlabelled(traces: DataFrame, hedge_terms: Sequence[str], folder: str)
 
 
 def holdout_scores(
-    traces: DataFrame, hedge_terms: Sequence[str], test_fraction: float = TEST_FRACTION, seed: int = SEED
+    traces: DataFrame, hedge_terms: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Every labelled trace with its ``split_name``, and a ``score`` if it was held out of the fit."""
     split = stratified_holdout(checkpoint(labelled_features(traces, hedge_terms)), test_fraction, seed)
@@ -79,7 +79,7 @@ def holdout_scores(
     return split.select("trace_id", F.col("label").alias("is_hallucination"), "split_name", score.alias("score"))
 
 
-def weekly_backtest(traces: DataFrame, hedge_terms: Sequence[str], folder: str) -> DataFrame:
+def weekly_backtest(traces: DataFrame, hedge_terms: DataFrame, folder: str) -> DataFrame:
     """For each week, train on all earlier weeks and measure on that week.
 
     Each week's detector is a version of its own in ``folder``, and saved ones are not trained again.

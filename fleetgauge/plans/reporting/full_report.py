@@ -1,7 +1,6 @@
 """The full report: rollups, drift, detector and scorecard over one trace table, as 14 files."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 def publish_report(
     traces: DataFrame,
-    hedge_terms: Sequence[str],
+    hedge_terms: DataFrame,
     folder: str,
     eval_sample: int = EVAL_SAMPLE_SIZE,
     drift_per_day: int = DRIFT_SAMPLE_PER_DAY,

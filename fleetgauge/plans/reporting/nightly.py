@@ -12,7 +12,7 @@ from fleetgauge.plans.ingest.upkeep import archive_expired_days
 from fleetgauge.plans.reporting.full_report import publish_report
 from fleetgauge.session import timed
 from fleetgauge.sources.files import under
-from fleetgauge.sources.tables import read_hedge_terms, read_table
+from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.trace_store import TieredStore, open_or_copy, publish_layout
 
 HOT_DAYS = 14
@@ -29,5 +29,5 @@ def run_nightly(spark: SparkSession, data_dir: str, folder: str, hot_days: int =
     archive_expired_days(store, hot_days)
 
     publish_layout(store, feed.count(), merging, folder)
-    publish_report(store.read(), read_hedge_terms(spark, data_dir), under(folder, "reports"))
+    publish_report(store.read(), read_table(spark, data_dir, "hedge_terms"), under(folder, "reports"))
     return store

@@ -17,7 +17,7 @@ from fleetgauge.session import run_together
 from fleetgauge.sources import files
 from fleetgauge.sources.files import under
 from fleetgauge.sources.reports import Report
-from fleetgauge.sources.tables import files_version, read_hedge_terms, read_table, table_files, table_path
+from fleetgauge.sources.tables import files_version, read_table, table_files, table_path
 from fleetgauge.sources.trace_store import LAYOUT, trace_store
 
 STAGES = ("land", "report", "publish")
@@ -92,7 +92,7 @@ class PublishingRun:
         fleet_models = read_table(self.spark, self.data_dir, "fleet_models")
         run_together(
             self.spark,
-            lambda: publish_report(traces, read_hedge_terms(self.spark, self.data_dir), self.report_folder),
+            lambda: publish_report(traces, read_table(self.spark, self.data_dir, "hedge_terms"), self.report_folder),
             lambda: WATCHED_BY_DAY.publish(rollups.watched_by_day(traces, fleet_models), self.report_folder),
             lambda: LISTED_MODELS.publish(fleet_models, self.report_folder),
         )

@@ -19,7 +19,7 @@ from fleetgauge.session import run_together
 from fleetgauge.settings import DRIFT_SAMPLE_PER_DAY, EVAL_SAMPLE_SIZE
 from fleetgauge.sources.files import under
 from fleetgauge.sources.scratch import checkpoint, new_folder
-from fleetgauge.sources.tables import no_rows, read_hedge_terms, read_table
+from fleetgauge.sources.tables import no_rows, read_table
 from fleetgauge.sources.trace_store import folder_with_store, layout, read_traces, trace_files
 
 
@@ -36,7 +36,7 @@ def full_report_run(
     """
     report_folder = under(output_dir or new_folder(spark, "full-report"), "reports")
     traces = read_traces(spark, folder_with_store(spark, data_dir))
-    hedge_terms = read_hedge_terms(spark, data_dir)
+    hedge_terms = read_table(spark, data_dir, "hedge_terms")
     if shortage := full_report.publish_report(traces, hedge_terms, report_folder, eval_sample, drift_per_day):
         raise shortage
     return full_report.read_headline(spark, report_folder)

@@ -60,8 +60,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet folder, or no rows if nothing has been written there yet."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
-
-
-def read_hedge_terms(spark: SparkSession, data_dir: str) -> list[str]:
-    """The hand-kept lexicon of filler terms that mark unsupported claims, to compile into query plans."""
-    return sorted(row.term for row in read_table(spark, data_dir, "hedge_terms").collect())

@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.calendar import with_date
-from fleetgauge.plans.detection.features import FEATURES, with_features
+from fleetgauge.plans.detection.features import FEATURE_INPUTS, FEATURES, with_features
 from fleetgauge.plans.detection.releases import read_releases, score_when_live
 from fleetgauge.plans.ingest.landing import merge_feed
 from fleetgauge.sources.schemas import RELEASE_SCORES
-from fleetgauge.sources.tables import read_hedge_terms, read_table
+from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.trace_store import read_traces, trace_store
 from fleetgauge.streaming import live_drift, live_metrics, review_match
 from fleetgauge.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -62,11 +62,15 @@ def stream_inline_scoring(
 ) -> DataFrame:
     """Score each successful trace once, with the detector release that was live at its time."""
     job = StreamJob(spark, data_dir, output_dir, pace)
-    releases = read_releases(spark, data_dir)
-    featured = with_features(job.read("traces").where("status = 'ok'"), read_hedge_terms(spark, data_dir))
-    narrow = with_date(featured.select("trace_id", "ts", *FEATURES))
-    score = partial(score_when_live, releases=releases)
-    return job.append(narrow, "inline_scores", RELEASE_SCORES, score, each_trace_once=True).drop("date")
+    hedge_terms = read_table(spark, data_dir, "hedge_terms")
+
+    def features_of(batch: DataFrame) -> DataFrame:
+        return with_date(with_features(batch, hedge_terms).select("trace_id", "ts", *FEATURES))
+
+    successful = job.read("traces").where("status = 'ok'").select("trace_id", "ts", *FEATURE_INPUTS)
+    score = partial(score_when_live, releases=read_releases(spark, data_dir))
+    scores = job.append(successful, "inline_scores", RELEASE_SCORES, score, each_trace_once=True, narrow=features_of)
+    return scores.drop("date")
 
 
 def stream_drift_alerts(

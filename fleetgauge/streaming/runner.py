@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,12 +40,22 @@ class StreamJob:
         return stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
 
     def each_batch(
-        self, stream: DataFrame, name: str, apply: Callable[[DataFrame, int], object], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        name: str,
+        apply: Callable[[DataFrame, int], object],
+        output_mode: str = "append",
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Call ``apply(rows, batch_id)`` for every batch; after a stop, the last one comes again."""
+        """Call ``apply(rows, batch_id)`` for every batch; after a stop, the last one comes again.
+
+        ``narrow`` first reduces each batch, and may use joins and aggregates that a stream does not allow.
+        """
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
-        writer = writer.foreachBatch(partial(self._hand_over, apply))
+        writer = writer.foreachBatch(
+            lambda batch, batch_id: self._hand_over(apply, narrow(batch) if narrow else batch, batch_id)
+        )
         query = writer.start(checkpointLocation=under(self.folder, "_progress", name))
         try:
             query.awaitTermination()
@@ -76,6 +85,7 @@ class StreamJob:
         columns: StructType,
         make_rows: Callable[[DataFrame], DataFrame],
         each_trace_once: bool = False,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Add rows made from each batch to a table of ``date`` and ``columns``; return it once it ends."""
         table = BatchTable(self.spark, under(self.folder, name), columns)
@@ -83,7 +93,7 @@ class StreamJob:
         def write(batch: DataFrame, batch_id: int) -> None:
             table.write(make_rows(table.first_arrivals(batch, batch_id) if each_trace_once else batch), batch_id)
 
-        self.each_batch(stream, name, write)
+        self.each_batch(stream, name, write, narrow=narrow)
         return table.read()
 
     def _hand_over(self, apply: Callable[[DataFrame, int], object], batch: DataFrame, batch_id: int) -> None:
