@@ -27,6 +27,7 @@ class SecretRule(NamedTuple):
     pattern: str  # a Java regular expression that never matches the empty text
     group: int = 0  # the group that is the secret, which must end where the match ends
     least_length: int = 1
+    whole_match: bool = False  # whether the span is the whole match, and not the secret alone
 
     @property
     def version(self) -> str:
@@ -52,6 +53,9 @@ RULES = (
     SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1),
 )
 
+# A report points at a whole assignment, from its name on. Masking leaves that name readable.
+REPORT_RULES = tuple(rule._replace(whole_match=rule.kind == "assign") for rule in RULES)
+
 # A span counts code points from 0, end exclusive, and gives the same place in UTF-8 bytes as well.
 _SPANS = "array<struct<start: long, end: long, start_byte: long, end_byte: long>>"
 _MATCHED_TEXTS = "array<struct<before: string, whole: string, secret: string>>"
@@ -143,15 +147,16 @@ def _scan(contents: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -
 
 
 def _matches(rule: SecretRule) -> Column:
-    """For each match, how much text has ``passed`` since the one before, and its secret's ``length``.
+    """For each match, how much text has ``passed`` since the one before, and its span's ``length``.
 
     That length is null for a match whose secret is too short.
     """
 
     def measure(match: Column) -> Column:
         passed, secret = F.concat(match["before"], match["whole"]), match["secret"]
-        length = F.when(F.length(secret) >= rule.least_length, F.length(secret))
-        return F.struct(F.length(passed), F.octet_length(passed), length, F.octet_length(secret))
+        spanned = match["whole"] if rule.whole_match else secret
+        length = F.when(F.length(secret) >= rule.least_length, F.length(spanned))
+        return F.struct(F.length(passed), F.octet_length(passed), length, F.octet_length(spanned))
 
     def measure_all(secrets: Column) -> Column:
         before = F.slice(F.split("text", rule.pattern), 1, F.size(secrets))
