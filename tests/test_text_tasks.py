@@ -11,6 +11,7 @@ from tests.support.tables import add_file, at, trace, write_tables
 FITTING_JOBS = [
     drift.tenant_response_drift,
     drift.baseline_leading_component,
+    drift.drift_alert_attribution,
 ]
 
 
