@@ -12,6 +12,7 @@ FITTING_JOBS = [
     drift.tenant_response_drift,
     drift.baseline_leading_component,
     drift.drift_alert_attribution,
+    drift.response_drift_scores,
 ]
 
 
