@@ -5,6 +5,7 @@ import pytest
 from fleetgauge.operators import tfidf
 from fleetgauge.operators.tfidf import TfidfModel
 from fleetgauge.plans.drift import queries as drift
+from fleetgauge.streaming import queries as streams
 from tests.support.sessions import largest_task
 from tests.support.tables import add_file, at, trace, write_tables
 
@@ -13,6 +14,7 @@ FITTING_JOBS = [
     drift.baseline_leading_component,
     drift.drift_alert_attribution,
     drift.response_drift_scores,
+    streams.stream_response_drift_scores,
 ]
 
 
