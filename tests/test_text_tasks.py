@@ -4,6 +4,7 @@ import pytest
 
 from fleetgauge.operators import tfidf
 from fleetgauge.operators.tfidf import TfidfModel
+from fleetgauge.plans.detection import queries as detection
 from fleetgauge.plans.drift import queries as drift
 from fleetgauge.streaming import queries as streams
 from tests.support.sessions import largest_task
@@ -15,6 +16,7 @@ FITTING_JOBS = [
     drift.drift_alert_attribution,
     drift.response_drift_scores,
     streams.stream_response_drift_scores,
+    detection.drift_triggered_retraining,
 ]
 
 
