@@ -17,6 +17,7 @@ FITTING_JOBS = [
     drift.response_drift_scores,
     streams.stream_response_drift_scores,
     detection.drift_triggered_retraining,
+    drift.prompt_drift_timeline,
 ]
 
 
