@@ -18,6 +18,7 @@ FITTING_JOBS = [
     streams.stream_response_drift_scores,
     detection.drift_triggered_retraining,
     drift.prompt_drift_timeline,
+    drift.daily_drift_check,
 ]
 
 
