@@ -19,6 +19,7 @@ FITTING_JOBS = [
     detection.drift_triggered_retraining,
     drift.prompt_drift_timeline,
     drift.daily_drift_check,
+    drift.model_response_drift,
 ]
 
 
