@@ -20,6 +20,7 @@ FITTING_JOBS = [
     drift.prompt_drift_timeline,
     drift.daily_drift_check,
     drift.model_response_drift,
+    drift.response_embeddings,
 ]
 
 
