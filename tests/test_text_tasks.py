@@ -2,14 +2,16 @@
 
 import pytest
 
-from fleetgauge.operators import tfidf
+from fleetgauge.operators import lanczos, tfidf
 from fleetgauge.operators.tfidf import TfidfModel
 from fleetgauge.plans.detection import queries as detection
 from fleetgauge.plans.drift import queries as drift
 from fleetgauge.streaming import queries as streams
-from tests.support.sessions import largest_task
+from tests.support.sessions import largest_task, session_settings
 from tests.support.tables import add_file, at, trace, write_tables
 
+ONE_SHUFFLE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
+
 FITTING_JOBS = [
     drift.tenant_response_drift,
     drift.baseline_leading_component,
@@ -22,6 +24,9 @@ FITTING_JOBS = [
     drift.model_response_drift,
     drift.response_embeddings,
 ]
+UNHASHED_JOBS = [
+    drift.baseline_leading_component,
+]
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +51,16 @@ def test_a_baseline_from_one_file_is_fitted_by_as_many_tasks_as_its_text_needs(s
     monkeypatch.setattr(TfidfModel, "fit_embedding", inspect)
     with pytest.raises(RuntimeError, match="stopped for the test"):
         job(spark, many_files_dir)
+
+
+@pytest.mark.parametrize("job", UNHASHED_JOBS)
+def test_a_matrix_is_multiplied_by_as_many_tasks_as_its_blocks_need(spark, many_files_dir, monkeypatch, job):
+    def inspect(state, blocks, *args):
+        assert blocks.count() > 50
+        assert largest_task(blocks) <= 12
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(lanczos, "BLOCK_CELLS", 50)
+    monkeypatch.setattr(lanczos, "_with_image", inspect)
+    with session_settings(spark, ONE_SHUFFLE_PARTITION), pytest.raises(RuntimeError, match="stopped for the test"):
+        job(spark, many_files_dir)
