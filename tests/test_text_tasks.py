@@ -5,6 +5,7 @@ import pytest
 from fleetgauge.operators import lanczos, tfidf
 from fleetgauge.operators.tfidf import TfidfModel
 from fleetgauge.plans.detection import queries as detection
+from fleetgauge.plans.drift import attribution
 from fleetgauge.plans.drift import queries as drift
 from fleetgauge.streaming import queries as streams
 from tests.support.sessions import largest_task, session_settings
@@ -26,6 +27,7 @@ FITTING_JOBS = [
 ]
 UNHASHED_JOBS = [
     drift.baseline_leading_component,
+    drift.drift_alert_attribution,
 ]
 
 
@@ -64,3 +66,22 @@ def test_a_matrix_is_multiplied_by_as_many_tasks_as_its_blocks_need(spark, many_
     monkeypatch.setattr(lanczos, "_with_image", inspect)
     with session_settings(spark, ONE_SHUFFLE_PARTITION), pytest.raises(RuntimeError, match="stopped for the test"):
         job(spark, many_files_dir)
+
+
+@pytest.fixture
+def rare_terms_dir(tmp_path, monkeypatch):
+    """400 traces that need several tasks, each with a word that is too rare for the broadcast."""
+    monkeypatch.setattr(tfidf, "COMMON_TERMS", 40)
+    monkeypatch.setattr(tfidf, "TASK_TEXT_BYTES", 5_000)
+    traces = [trace(i, ts=at(i % 2), response="sail keel mast rope " * 5 + f"knot{i}") for i in range(400)]
+    return write_tables(tmp_path, traces=traces)
+
+
+def test_slices_are_scored_in_the_tasks_of_their_texts_under_a_large_vocabulary(spark, rare_terms_dir, monkeypatch):
+    def inspect(scores):
+        assert largest_task(scores) <= 80
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(attribution, "checkpoint", inspect)
+    with session_settings(spark, ONE_SHUFFLE_PARTITION), pytest.raises(RuntimeError, match="stopped for the test"):
+        drift.drift_alert_attribution(spark, rare_terms_dir)
