@@ -1,5 +1,6 @@
 """How the work on texts is shared among tasks. All texts here are made up."""
 
+import numpy as np
 import pytest
 
 from fleetgauge.operators import lanczos, tfidf
@@ -7,7 +8,9 @@ from fleetgauge.operators.tfidf import TfidfModel
 from fleetgauge.plans.detection import queries as detection
 from fleetgauge.plans.drift import attribution
 from fleetgauge.plans.drift import queries as drift
+from fleetgauge.sources.trace_store import read_traces
 from fleetgauge.streaming import queries as streams
+from tests.support import brute_force
 from tests.support.sessions import largest_task, session_settings
 from tests.support.tables import add_file, at, trace, write_tables
 
@@ -28,6 +31,7 @@ FITTING_JOBS = [
 UNHASHED_JOBS = [
     drift.baseline_leading_component,
     drift.drift_alert_attribution,
+    drift.response_drift_scores,
 ]
 
 
@@ -85,3 +89,12 @@ def test_slices_are_scored_in_the_tasks_of_their_texts_under_a_large_vocabulary(
     monkeypatch.setattr(attribution, "checkpoint", inspect)
     with session_settings(spark, ONE_SHUFFLE_PARTITION), pytest.raises(RuntimeError, match="stopped for the test"):
         drift.drift_alert_attribution(spark, rare_terms_dir)
+
+
+def test_responses_are_scored_in_the_tasks_of_their_texts_under_a_large_vocabulary(spark, rare_terms_dir):
+    texts = [row.response for row in read_traces(spark, rare_terms_dir).orderBy("trace_id").collect()]
+    with session_settings(spark, ONE_SHUFFLE_PARTITION):
+        scored = drift.response_drift_scores(spark, rare_terms_dir)
+        assert largest_task(scored) <= 80
+        scores = [row.score for row in sorted(scored.collect())]
+    assert scores == pytest.approx(brute_force.text_scores(texts, np.ones(400, bool)))
