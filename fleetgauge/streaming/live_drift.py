@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.functions.calendar import with_date
 from fleetgauge.operators import stability
-from fleetgauge.operators.tfidf import TfidfModel, count_terms
+from fleetgauge.operators.tfidf import TfidfModel, count_terms, text_tasks
 from fleetgauge.plans.drift import text
 from fleetgauge.plans.drift.numeric import baseline_of
 from fleetgauge.sources.files import run_once, under
@@ -40,7 +40,8 @@ def score_responses(job: StreamJob, traces: DataFrame) -> DataFrame:
     model = TfidfModel.load(job.spark, path)
 
     def score(batch: DataFrame) -> DataFrame:
-        return model.score(count_terms(batch.repartition("delivery_id"), "response"))
+        dealt = batch.repartition(text_tasks(batch, "response"), "delivery_id")
+        return model.score(count_terms(dealt, "response"))
 
     responses = with_date(job.read("request_feed"), "received_at").select("delivery_id", "trace_id", "date", "response")
     columns = schema_of(delivery_id="long", trace_id="long", score="double")

@@ -12,7 +12,7 @@ from fleetgauge.sources.trace_store import read_traces
 from fleetgauge.streaming import queries as streams
 from tests.support import brute_force
 from tests.support.sessions import largest_task, session_settings
-from tests.support.tables import add_file, at, trace, write_tables
+from tests.support.tables import add_file, at, delivery, trace, write_tables
 
 ONE_SHUFFLE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
 
@@ -32,6 +32,7 @@ UNHASHED_JOBS = [
     drift.baseline_leading_component,
     drift.drift_alert_attribution,
     drift.response_drift_scores,
+    streams.stream_response_drift_scores,
 ]
 
 
@@ -98,3 +99,20 @@ def test_responses_are_scored_in_the_tasks_of_their_texts_under_a_large_vocabula
         assert largest_task(scored) <= 80
         scores = [row.score for row in sorted(scored.collect())]
     assert scores == pytest.approx(brute_force.text_scores(texts, np.ones(400, bool)))
+
+
+def test_a_backlog_of_deliveries_is_scored_by_as_many_tasks_as_its_text_needs(spark, tmp_path, monkeypatch):
+    score, largest = TfidfModel.score, []
+
+    def inspect(model, documents):
+        largest.append(largest_task(documents))
+        return score(model, documents)
+
+    response = "sail keel mast rope " * 5
+    backlog = [delivery(i, i % 3, response=response) for i in range(400)]
+    folder = write_tables(tmp_path, traces=[trace(0, response=response)], request_feed=backlog)
+    monkeypatch.setattr(tfidf, "TASK_TEXT_BYTES", 5_000)
+    monkeypatch.setattr(TfidfModel, "score", inspect)
+    scored = sorted(streams.stream_response_drift_scores(spark, folder).collect())
+    assert scored == [(i, i % 3, pytest.approx(1)) for i in range(400)]
+    assert max(largest) <= 80
