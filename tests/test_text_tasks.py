@@ -34,6 +34,9 @@ UNHASHED_JOBS = [
     drift.response_drift_scores,
     streams.stream_response_drift_scores,
 ]
+HASHED_JOBS = [
+    detection.drift_triggered_retraining,
+]
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +119,16 @@ def test_a_backlog_of_deliveries_is_scored_by_as_many_tasks_as_its_text_needs(sp
     scored = sorted(streams.stream_response_drift_scores(spark, folder).collect())
     assert scored == [(i, i % 3, pytest.approx(1)) for i in range(400)]
     assert max(largest) <= 80
+
+
+@pytest.mark.parametrize("job", HASHED_JOBS)
+def test_a_hashed_matrix_stays_in_the_tasks_of_its_texts(spark, many_files_dir, monkeypatch, job):
+    def inspect(matrix, *args):
+        assert matrix.count() == 400
+        assert largest_task(matrix) <= 80
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(tfidf, "TASK_TEXT_BYTES", 5_000)
+    monkeypatch.setattr(tfidf, "sparse_singular_vectors", inspect)
+    with session_settings(spark, ONE_SHUFFLE_PARTITION), pytest.raises(RuntimeError, match="stopped for the test"):
+        job(spark, many_files_dir)
