@@ -4,14 +4,15 @@ import numpy as np
 import pytest
 
 from fleetgauge.operators import lanczos, tfidf
-from fleetgauge.operators.tfidf import TfidfModel
+from fleetgauge.operators.tfidf import TfidfModel, count_terms
 from fleetgauge.plans.detection import queries as detection
 from fleetgauge.plans.drift import attribution
 from fleetgauge.plans.drift import queries as drift
 from fleetgauge.sources.trace_store import read_traces
 from fleetgauge.streaming import queries as streams
 from tests.support import brute_force
-from tests.support.sessions import largest_task, session_settings
+from tests.support.compare import assert_same_rows
+from tests.support.sessions import PLAIN_SHUFFLES, largest_task, session_settings
 from tests.support.tables import add_file, at, delivery, trace, write_tables
 
 ONE_SHUFFLE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
@@ -136,3 +137,18 @@ def test_a_hashed_matrix_stays_in_the_tasks_of_its_texts(spark, many_files_dir,
     monkeypatch.setattr(tfidf, "sparse_singular_vectors", inspect)
     with session_settings(spark, ONE_SHUFFLE_PARTITION), pytest.raises(RuntimeError, match="stopped for the test"):
         job(spark, many_files_dir)
+
+
+@pytest.mark.parametrize(("by", "flood"), [([], ""), (["tenant"], " zz")])
+def test_rare_terms_are_joined_by_as_many_tasks_as_they_need(spark, monkeypatch, by, flood):
+    def corpus(ending):
+        columns = ["id as trace_id", "if(id % 2 = 0, null, 'a') as tenant", f"concat('knot', id, '{ending}') as text"]
+        return count_terms(spark.range(1_000, numPartitions=10).selectExpr(*columns), "text")
+
+    expected = TfidfModel.fit(corpus(""), by).weights(corpus(flood)).select("trace_id", "term", "df", "weight")
+    monkeypatch.setattr(tfidf, "COMMON_TERMS", 1)
+    monkeypatch.setattr(tfidf, "TASK_RARE_TERMS", 200, raising=False)
+    model = TfidfModel.fit(corpus(""), by)
+    with session_settings(spark, PLAIN_SHUFFLES | ONE_SHUFFLE_PARTITION):
+        assert largest_task(model._look_up(corpus(flood))) <= 500
+        assert_same_rows(model.weights(corpus(flood)).select(expected.columns).collect(), expected.collect())
