@@ -1,5 +1,7 @@
 """How the work on texts is shared among tasks. All texts here are made up."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -11,7 +13,7 @@ from fleetgauge.plans.drift import queries as drift
 from fleetgauge.sources.trace_store import read_traces
 from fleetgauge.streaming import queries as streams
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.sessions import PLAIN_SHUFFLES, largest_task, session_settings
 from tests.support.tables import add_file, at, delivery, trace, write_tables
 
@@ -152,3 +154,18 @@ def test_rare_terms_are_joined_by_as_many_tasks_as_they_need(spark, monkeypatch,
     with session_settings(spark, PLAIN_SHUFFLES | ONE_SHUFFLE_PARTITION):
         assert largest_task(model._look_up(corpus(flood))) <= 500
         assert_same_rows(model.weights(corpus(flood)).select(expected.columns).collect(), expected.collect())
+
+
+def test_no_task_multiplies_more_than_its_share_of_blocks_and_no_pass_moves_them(spark, many_files_dir, monkeypatch):
+    with_image = lanczos._with_image
+
+    def inspect(state, blocks, tasks):
+        assert blocks.count() > 50
+        assert largest_task(blocks) <= lanczos.TASK_BLOCKS
+        assert not re.search(r"\(block#.*ENSURE_REQUIREMENTS", plan_of(with_image(state, blocks, tasks)))
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(lanczos, "BLOCK_CELLS", 50)
+    monkeypatch.setattr(lanczos, "_with_image", inspect)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        drift.prompt_drift_timeline(spark, many_files_dir)
