@@ -169,3 +169,21 @@ def test_no_task_multiplies_more_than_its_share_of_blocks_and_no_pass_moves_them
     monkeypatch.setattr(lanczos, "_with_image", inspect)
     with pytest.raises(RuntimeError, match="stopped for the test"):
         drift.prompt_drift_timeline(spark, many_files_dir)
+
+
+def test_a_fit_holds_its_hashed_counts_in_little_more_than_eight_bytes_each(spark, tmp_path, monkeypatch):
+    def held():
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def inspect(documents, by):
+        (counts,) = documents.selectExpr("sum(size(term_counts))").first()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        assert 0 < sum(size for rdd, size in held().items() if rdd not in earlier) <= 10 * counts
+        raise RuntimeError("stopped for the test")
+
+    response = " ".join(f"knot{i}" for i in range(100))
+    folder = write_tables(tmp_path, traces=[trace(i, ts=at(i % 3), response=response) for i in range(300)])
+    earlier = held()
+    monkeypatch.setattr(TfidfModel, "fit", inspect)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        drift.daily_drift_check(spark, folder)
