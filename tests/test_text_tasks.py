@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from fleetgauge.operators import lanczos, tfidf
+from fleetgauge.operators import lanczos, svd, tfidf
 from fleetgauge.operators.tfidf import TfidfModel, count_terms
 from fleetgauge.plans.detection import queries as detection
 from fleetgauge.plans.drift import attribution
@@ -187,3 +187,21 @@ def test_a_fit_holds_its_hashed_counts_in_little_more_than_eight_bytes_each(spar
     monkeypatch.setattr(TfidfModel, "fit", inspect)
     with pytest.raises(RuntimeError, match="stopped for the test"):
         drift.daily_drift_check(spark, folder)
+
+
+def test_the_images_of_a_hashed_matrix_are_added_up_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    ones = ["sequence(0L, 399L) as columns", "array_repeat(1D, 400) as weights"]
+    matrix = spark.range(10, numPartitions=10).selectExpr(*ones)
+    to_arrow, largest = type(matrix).toArrow, []
+
+    def inspect(sums):
+        largest.append(largest_task(sums))
+        return to_arrow(sums)
+
+    monkeypatch.setattr(svd, "MAX_UNSUMMED_VALUES", 0)
+    monkeypatch.setattr(svd, "TASK_VALUES", 500, raising=False)
+    monkeypatch.setattr(type(matrix), "toArrow", inspect)
+    with session_settings(spark, ONE_SHUFFLE_PARTITION):
+        image = svd._gram_times(matrix, 10, np.arange(400), np.ones((400, 1)))
+    np.testing.assert_array_equal(image, np.full((400, 1), 4_000))
+    assert max(largest) <= 80
