@@ -10,6 +10,7 @@ from fleetgauge.operators.tfidf import TfidfModel, count_terms
 from fleetgauge.plans.detection import queries as detection
 from fleetgauge.plans.drift import attribution
 from fleetgauge.plans.drift import queries as drift
+from fleetgauge.sources import day_table
 from fleetgauge.sources.trace_store import read_traces
 from fleetgauge.streaming import queries as streams
 from tests.support import brute_force
@@ -205,3 +206,14 @@ def test_the_images_of_a_hashed_matrix_are_added_up_by_as_many_tasks_as_they_nee
         image = svd._gram_times(matrix, 10, np.arange(400), np.ones((400, 1)))
     np.testing.assert_array_equal(image, np.full((400, 1), 4_000))
     assert max(largest) <= 80
+
+
+def test_embeddings_are_written_by_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch, out):
+    folder = write_tables(tmp_path, traces=[trace(i, ts=at(i % 2), response="sail keel mast") for i in range(400)])
+    monkeypatch.setattr(tfidf, "TASK_TEXT_BYTES", 1_500)
+    monkeypatch.setattr(day_table, "TASK_ROWS", 50, raising=False)
+    with session_settings(spark, ONE_SHUFFLE_PARTITION):
+        embedded = drift.response_embeddings(spark, folder, out).collect()
+    assert sorted(row.trace_id for row in embedded) == list(range(400))
+    files = spark.read.parquet(f"{out}/embeddings").groupBy("_metadata.file_path").count().collect()
+    assert max(rows for _, rows in files) <= 80
